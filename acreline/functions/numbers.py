@@ -36,7 +36,6 @@ def total(value: Column | str, data_type: str = "bigint") -> Column:
     return F.coalesce(F.sum(value), F.lit(0)).cast(data_type)
 
 
-def money_text(amount: Column) -> Column:
-    """A two-place decimal as text with no zero before the point: ``5000.00``, ``.00``, ``-.50``."""
-    text = amount.cast("string")
-    return F.when(F.abs(amount) < 1, F.replace(text, F.lit("0."), F.lit("."))).otherwise(text)
+def money_text(amount: str) -> Column:
+    """A two-place decimal column as text with no zero before the point: ``5000.00``, ``.00``, ``-.50``."""
+    return F.replace(F.ltrim(F.col(amount).cast("string"), F.lit("0")), F.lit("-0."), F.lit("-."))

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from acreline.operators.joins import skew_join
 
+# Wider blocks mean fewer keys per text, but more texts that share a key without matching.
+BLOCK_WIDTH = 2
+
 
 def wildcard_join(patterns: DataFrame, texts: DataFrame, pattern: str, text: str) -> DataFrame:
     """Pair every row of ``patterns`` with the rows of ``texts`` that its pattern matches in full.
@@ -62,33 +65,34 @@ def _caseless(text: str) -> Column:
     return F.lower(F.translate(text, "İΣ", "iσ"))
 
 
-def one_edit_pairs(left: DataFrame, right: DataFrame, fixed_prefix: int = 0) -> DataFrame:
+def one_edit_pairs(queries: DataFrame, dictionary: DataFrame, fixed_prefix: int = 0) -> DataFrame:
     """The distinct pairs of texts that differ by exactly one inserted, deleted or replaced character.
 
     Each input is a single column of distinct texts, and the two are named differently. The edit must lie
     past the first ``fixed_prefix`` characters.
 
-    A *gap* is a text with one position marked as unknown, either in place of a character or between two.
-    Texts are one edit apart exactly when they share a gap, so an equi-join on hashed gaps finds them all
-    and next to nothing else, however many texts share the prefix.
+    A dictionary text is cut into short blocks. One edit touches one block and leaves the text before and
+    after it intact, so each block yields a key of those two parts, and an equi-join on the keys finds every
+    match. Texts share a key only if they differ within that block alone, so no key grows with the data.
+    The queries, usually far fewer, are keyed for each of the three lengths that a match can have.
     """
-    (left_text,), (right_text,) = left.columns, right.columns
+    (query,), (entry,) = queries.columns, dictionary.columns
+    length = F.length(query)
+    probes = queries.withColumn("_length", F.explode(F.array(length - 1, length, length + 1)))
+    entries = dictionary.withColumn("_length", F.length(entry))
     return (
-        skew_join(_gaps(left, fixed_prefix), _gaps(right, fixed_prefix), "_gap")
-        .filter(F.levenshtein(left_text, right_text, threshold=1) == 1)
-        .select(left_text, right_text)
+        skew_join(_block_keys(entries, entry, fixed_prefix), _block_keys(probes, query, fixed_prefix), "_key")
+        .filter(F.levenshtein(query, entry, threshold=1) == 1)
+        .select(query, entry)
         .distinct()
     )
 
 
-def _gaps(texts: DataFrame, fixed_prefix: int) -> DataFrame:
-    text, position = F.col(texts.columns[0]), F.col("_position")
-    gaps = [
-        F.xxhash64(position, F.left(text, position), F.substr(text, position + 1 + covered))
-        for covered in (0, 1)
-    ]
+def _block_keys(texts: DataFrame, text: str, fixed_prefix: int) -> DataFrame:
+    length, start = F.col("_length"), F.col("_start")
+    before, after = F.left(text, start), F.right(text, length - start - BLOCK_WIDTH)
     return (
-        texts.filter(F.length(text) >= fixed_prefix)
-        .withColumn("_position", F.explode(F.sequence(F.lit(fixed_prefix), F.length(text))))
-        .select(text, F.explode(F.array(*gaps)).alias("_gap"))
+        texts.filter(length >= fixed_prefix)
+        .withColumn("_start", F.explode(F.sequence(F.lit(fixed_prefix), length, F.lit(BLOCK_WIDTH))))
+        .select(text, F.xxhash64(length, start, before, after).alias("_key"))
     )

@@ -11,7 +11,7 @@ from acreline.functions.numbers import MONEY
 from acreline.functions.parcels import county_of
 from acreline.functions.text import lookup, lookup_prefix
 from acreline.operators.joins import skew_join
-from acreline.plans.budget.actions import needs_order
+from acreline.plans.budget.actions import needs_order, per_policy, policy_need, with_actions
 from acreline.plans.orders.ledger import IN_FLIGHT, INCURRED, PROJECTED
 from acreline.plans.orders.prices import PRODUCTS
 from acreline.plans.orders.workflow import is_title_complete
@@ -97,6 +97,12 @@ def with_costs(rows: DataFrame) -> DataFrame:
     )
 
 
+def under_policies(parcels: DataFrame, policies: Sequence[Policy]) -> DataFrame:
+    """Repeat graded and priced parcels under each policy, with the action and the costs that it leads to."""
+    rows = without_unlisted_counties(per_policy(parcels, policies), policies)
+    return with_costs(with_actions(rows, policy_need(policies)))
+
+
 def with_timing(parcels: DataFrame, settings: Settings) -> DataFrame:
     """Add the business plan year, which of its three formulas applied, and the date of spending.
 

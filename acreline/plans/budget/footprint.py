@@ -64,10 +64,12 @@ def _earliest_events() -> list[Column]:
     """Aggregates for the first well in each schedule. Among wellbores, an undated well counts as first."""
     tie_break = nulls_last("well_name", "dev_run")
     columns = []
-    for (date, wellbores_only), names in EARLIEST_EVENTS.items():
+    for (date, wellbores_only), (date_name, run_name, well_name) in EARLIEST_EVENTS.items():
         candidate = F.col("wellbore_status") == WELLBORE if wellbores_only else F.isnotnull(date)
         first = least_row(date, *tie_break, where=candidate)
-        columns += [first[field].alias(name) for field, name in zip((date, "dev_run", "well_name"), names)]
+        # A plain minimum lets the many analyses that need only the date aggregate without sorting.
+        first_date = first[date] if wellbores_only else F.min(date)
+        columns += [first_date.alias(date_name), first.dev_run.alias(run_name), first.well_name.alias(well_name)]
     return columns
 
 
@@ -76,9 +78,10 @@ def parcel_rollup(footprint: DataFrame) -> DataFrame:
 
     A drilling date is listed once for each different draft date that it is paired with.
     """
+    kinds = [F.when(F.bool_or(F.col("wellbore_status") == kind), kind) for kind in sorted(CONTACT_TIERS)]
     date_pairs = F.collect_set(F.when(F.isnotnull("start_date"), F.struct("start_date", "sandbox_start")))
     return footprint.groupBy("parcel_number").agg(
-        distinct_list("wellbore_status").alias("wellbore_statuses"),
+        F.concat_ws(",", *kinds).alias("wellbore_statuses"),
         distinct_list("well_name").alias("wells"),
         distinct_list("dev_run").alias("devruns"),
         comma_list(F.sort_array(date_pairs["start_date"])).alias("hz_dates"),

@@ -36,7 +36,7 @@ def well_needs(budget: Budget) -> DataFrame:
     not free: it takes the mean price of the same action elsewhere, and stays null if there is none.
     """
     orders = materialized(
-        budget.current().filter(needs_order()).select("parcel_number", "title_order_action", "action_price")
+        budget.current_policy().filter(needs_order()).select("parcel_number", "title_order_action", "action_price")
     )
     typical = orders.groupBy("title_order_action").agg(F.avg("action_price").cast(MONEY).alias("typical"))
     # There are four actions, which bounds the broadcast.

@@ -14,7 +14,7 @@ def unpriced_work(budget: Budget) -> DataFrame:
     """Needed orders without a price, by policy, place, year and action, with the reason."""
     reason = F.when(F.isnull("dev_year"), "no date").when(F.isnull("county"), "no county").otherwise("no forecast")
     return (
-        budget.costed()
+        budget.all_policies()
         .filter(F.isnull("action_price"))
         .withColumn("dev_year", F.year("earliest_dev_date"))
         .groupBy("budget_type", "state", "county", "dev_year", "title_order_action")
@@ -31,7 +31,7 @@ def hidden_orders(budget: Budget) -> DataFrame:
 
     Either the order is filed under a split piece, or a cancelled or status-less order outranks it.
     """
-    untitled = budget.with_title(budget.parcels).filter(F.isnull("order_id")).select("parcel_number")
+    untitled = budget.with_title(budget.scheduled_parcels()).filter(F.isnull("order_id")).select("parcel_number")
     standing = (
         title_candidates(budget.tables.title_orders, budget.settings)
         .filter(is_standing("order_status", budget.settings.orders))

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acreline.plans.budget import actions, costs, funding, gaps, report, scenarios, summaries
-from acreline.plans.budget.footprint import EARLIEST_COLUMNS
+from acreline.plans.budget import actions, costs, footprint, funding, gaps, report, scenarios, summaries
 from acreline.plans.budget.stages import Budget
 from acreline.settings import DEFAULTS, Settings
 from acreline.sources.store import KeyedTable
@@ -18,32 +17,31 @@ def title_budget(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def budget_footprint(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How closely each scheduled well touches each piece of land, with its production and draft dates."""
-    return Budget.from_folder(spark, data_dir, settings).footprint
+    return footprint.budget_footprint(Tables.from_folder(spark, data_dir), settings)
 
 
 def budget_parcels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The budget's base parcels, with their total acreage and lists of their pieces, wells, runs and dates."""
-    budget = Budget.from_folder(spark, data_dir, settings)
-    return budget.with_acreage(
-        budget.parcels.select("parcel_number", "wellbore_statuses", "wells", "devruns", "hz_dates")
-    )
+    parcels = Budget.from_folder(spark, data_dir, settings).measured_parcels()
+    return parcels.drop("state", "county", "tier", *footprint.EARLIEST_COLUMNS)
 
 
 def budget_earliest_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The first well and the first wellbore on each parcel, under each of the two schedules."""
-    return Budget.from_folder(spark, data_dir, settings).parcels.select("parcel_number", *EARLIEST_COLUMNS)
+    parcels = Budget.from_folder(spark, data_dir, settings).scheduled_parcels()
+    return parcels.select("parcel_number", *footprint.EARLIEST_COLUMNS)
 
 
 def parcel_grades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What the policies decide on: each parcel's acreage, closeness to a bore, title on hand and lease."""
-    graded = Budget.from_folder(spark, data_dir, settings).graded
+    graded = Budget.from_folder(spark, data_dir, settings).graded_parcels()
     return graded.select("parcel_number", "parcel_acreage", "tier", "title_rank_available", "in_all_purpose_table")
 
 
 def title_actions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The title level that each parcel needs and the order to place, under every policy."""
     policies = settings.budget.policies
-    rows = actions.per_policy(Budget.from_folder(spark, data_dir, settings).graded, policies)
+    rows = actions.per_policy(Budget.from_folder(spark, data_dir, settings).graded_parcels(), policies)
     return actions.with_actions(rows, actions.policy_need(policies)).select(
         "parcel_number", "budget_type", "title_needed", "title_order_action", "title_order_action_macro"
     )
@@ -52,7 +50,7 @@ def title_actions(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def budget_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The forecast prices that apply to each parcel under every policy, in its production and draft year."""
     budget, policies = Budget.from_folder(spark, data_dir, settings), settings.budget.policies
-    rows = actions.per_policy(budget.with_prices(budget.parcels), policies)
+    rows = actions.per_policy(budget.with_prices(budget.scheduled_parcels()), policies)
     return costs.without_unlisted_counties(rows, policies).select(
         "parcel_number", "budget_type", "state", "county", *costs.PRICE_COLUMNS
     )
@@ -60,7 +58,7 @@ def budget_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def title_costs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each parcel's title cost under every policy, as projected, in-flight, paid and consolidated amounts."""
-    rows = Budget.from_folder(spark, data_dir, settings).costed()
+    rows = Budget.from_folder(spark, data_dir, settings).all_policies()
     return rows.select(
         "parcel_number", "budget_type", "action_price", "cost_type", *costs.COST_BUCKETS, "consolidated_costs"
     )
@@ -69,7 +67,7 @@ def title_costs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def budget_timing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The business plan year that each parcel falls in, and when its money is spent."""
     budget = Budget.from_folder(spark, data_dir, settings)
-    return budget.with_title(budget.parcels).select(
+    return budget.with_title(budget.scheduled_parcels()).select(
         "parcel_number",
         "business_plan_year",
         "business_plan_year_formula_checker",
@@ -81,7 +79,7 @@ def budget_timing(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def heirship_costs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The expected cost of tracing heirs on each parcel, at its county's rate."""
     budget = Budget.from_folder(spark, data_dir, settings)
-    return budget.with_workflow(budget.parcels).select("parcel_number", "heirship_cost", "heirship_cost_incl_tc")
+    return budget.with_workflow(budget.scheduled_parcels()).select("parcel_number", "heirship_cost", "heirship_cost_incl_tc")
 
 
 def budget_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -27,7 +27,7 @@ def policy_differences(budget: Budget) -> DataFrame:
     own_policies = Window.partitionBy("parcel_number")
     action, price = F.col("title_order_action"), F.col("action_price")
     return (
-        budget.costed()
+        budget.all_policies()
         .select(
             "parcel_number",
             "budget_type",
@@ -51,7 +51,7 @@ def threshold_sweep(budget: Budget, thresholds: Sequence[int] = SWEPT_ACRES) ->
     band = first_match(
         [*((acres >= bound, bound) for bound in sorted(thresholds, reverse=True)), (acres.isNotNull(), min(thresholds) - 1)]
     )
-    parcels = budget.with_prices(budget.graded)
+    parcels = budget.priced_parcels()
     classes = parcels.groupBy(
         "tier",
         "leased",
@@ -94,7 +94,7 @@ def sandbox_impact(budget: Budget) -> DataFrame:
         .otherwise("later")
     )
     return (
-        budget.current()
+        budget.current_policy()
         .filter(~production.eqNullSafe(draft))
         .select(
             "parcel_number",

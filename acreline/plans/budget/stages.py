@@ -1,13 +1,12 @@
 """The title budget, assembled stage by stage."""
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acreline.functions.text import recode
-from acreline.plans.budget import actions, costs
+from acreline.plans.budget import costs
 from acreline.plans.budget.footprint import budget_footprint, parcel_rollup
 from acreline.plans.land.acreage import merged_acreage
 from acreline.plans.land.units import is_sound_lease
@@ -15,9 +14,9 @@ from acreline.plans.orders.ledger import best_title
 from acreline.plans.orders.prices import price_book
 from acreline.plans.orders.workflow import workflow_status
 from acreline.settings import Settings
-from acreline.settings.budget import Policy
 from acreline.settings.orders import NO_TITLE
 from acreline.sources.tables import Tables
+from acreline.sources.workspace import materialized
 
 
 class Budget:
@@ -39,41 +38,26 @@ class Budget:
 
     @cached_property
     def footprint(self) -> DataFrame:
-        """One row per scheduled well and piece of land."""
-        return budget_footprint(self.tables, self.settings)
+        """One row per scheduled well and piece of land, computed once for the stages that share it."""
+        return materialized(budget_footprint(self.tables, self.settings))
 
-    @cached_property
-    def parcels(self) -> DataFrame:
+    def scheduled_parcels(self) -> DataFrame:
         """One row per base parcel, with its place, lists, tier and earliest events."""
-        return costs.with_place(parcel_rollup(self.footprint), self.settings.land)
+        return costs.with_place(parcel_rollup(budget_footprint(self.tables, self.settings)), self.settings.land)
 
-    def with_acreage(self, parcels: DataFrame) -> DataFrame:
-        """Add each parcel's total acreage and the lists of its pieces."""
+    def measured_parcels(self) -> DataFrame:
+        """:meth:`scheduled_parcels` with their total acreage and the lists of their pieces."""
         acreage = merged_acreage(self.footprint, self.tables.parcels, by=["parcel_number"])
+        parcels = costs.with_place(parcel_rollup(self.footprint), self.settings.land)
         return parcels.join(acreage, "parcel_number", "left")
 
-    def with_title(self, parcels: DataFrame) -> DataFrame:
-        """Add each parcel's best order, and the plan year and date of its spending."""
-        titled = parcels.join(best_title(self.tables.title_orders, self.settings), "parcel_number", "left")
-        return costs.with_timing(titled, self.settings)
-
-    def with_workflow(self, parcels: DataFrame) -> DataFrame:
-        """Add each parcel's workflow status and its heirship charges."""
-        status = workflow_status(self.tables.parcel_workflow, self.settings.orders)
-        return costs.with_heirship(parcels.join(status, "parcel_number", "left"), self.settings)
-
-    def with_prices(self, parcels: DataFrame) -> DataFrame:
-        """Add each parcel's forecast prices."""
-        return costs.with_prices(parcels, price_book(self.tables.cost_forecasts))
-
-    @cached_property
-    def graded(self) -> DataFrame:
-        """The parcels with all that a policy decides on: tier, acreage, title on hand and lease."""
+    def graded_parcels(self) -> DataFrame:
+        """:meth:`measured_parcels` with the rest that a policy decides on: title on hand and lease."""
         leases = self.tables.agreements.filter(is_sound_lease()).selectExpr("gis_link AS parcel_number").distinct()
         level = recode("title_tracker_type", self.settings.orders.title_levels)
         leased = F.isnotnull("leased")
         return (
-            self.with_title(self.with_acreage(self.parcels))
+            self.with_title(self.measured_parcels())
             .join(leases.withColumn("leased", F.lit(True)), "parcel_number", "left")
             .withColumns(
                 {
@@ -84,17 +68,29 @@ class Budget:
             )
         )
 
-    def costed(self, policies: Sequence[Policy] | None = None, with_workflow: bool = False) -> DataFrame:
-        """One row per parcel and policy, with its action, prices and costs. The default is every policy."""
-        policies = policies or self.settings.budget.policies
-        parcels = self.with_workflow(self.graded) if with_workflow else self.graded
-        return (
-            actions.per_policy(self.with_prices(parcels), policies)
-            .transform(costs.without_unlisted_counties, policies)
-            .transform(actions.with_actions, actions.policy_need(policies))
-            .transform(costs.with_costs)
-        )
+    def priced_parcels(self, with_workflow: bool = False) -> DataFrame:
+        """:meth:`graded_parcels` with their prices, and on request their workflow status."""
+        parcels = self.graded_parcels()
+        return self.with_prices(self.with_workflow(parcels) if with_workflow else parcels)
+
+    def all_policies(self, with_workflow: bool = False) -> DataFrame:
+        """One row per parcel and policy, shelved ones included, with its action and costs."""
+        return costs.under_policies(self.priced_parcels(with_workflow), self.settings.budget.policies)
+
+    def current_policy(self, with_workflow: bool = False) -> DataFrame:
+        """One row per parcel, with its action and costs under the policy in force."""
+        return costs.under_policies(self.priced_parcels(with_workflow), [self.settings.budget.current_policy])
+
+    def with_title(self, parcels: DataFrame) -> DataFrame:
+        """Add each parcel's best order, and the plan year and date of its spending."""
+        titled = parcels.join(best_title(self.tables.title_orders, self.settings), "parcel_number", "left")
+        return costs.with_timing(titled, self.settings)
 
-    def current(self, with_workflow: bool = False) -> DataFrame:
-        """:meth:`costed` under the policy in force, so one row per parcel."""
-        return self.costed([self.settings.budget.current_policy], with_workflow)
+    def with_workflow(self, parcels: DataFrame) -> DataFrame:
+        """Add each parcel's workflow status and its heirship charges."""
+        status = workflow_status(self.tables.parcel_workflow, self.settings.orders)
+        return costs.with_heirship(parcels.join(status, "parcel_number", "left"), self.settings)
+
+    def with_prices(self, parcels: DataFrame) -> DataFrame:
+        """Add each parcel's forecast prices."""
+        return costs.with_prices(parcels, price_book(self.tables.cost_forecasts))

@@ -24,7 +24,7 @@ def budget_totals(budget: Budget) -> DataFrame:
     amounts = [*COST_BUCKETS, "consolidated_costs", "heirship_cost"]
     sums = [total(name, MONEY_TOTAL).alias(name) for name in amounts]
     return (
-        budget.costed(with_workflow=True)
+        budget.all_policies(with_workflow=True)
         .groupBy(*levels)
         .agg(*(count.alias(name) for name, count in counts.items()), *sums)
         .rollup(*levels)
@@ -44,7 +44,7 @@ def monthly_spend(budget: Budget) -> DataFrame:
     by_type = {"projected": PROJECTED, "in_flight": IN_FLIGHT, "incurred": INCURRED}
     so_far = Window.partitionBy("budget_type").orderBy(F.asc_nulls_last("spend_month"))
     return (
-        budget.costed()
+        budget.all_policies()
         .groupBy("budget_type", month_start("dollar_spend_date").alias("spend_month"))
         .agg(
             F.count("*").alias("parcel_count"),
@@ -67,7 +67,7 @@ def run_readiness(budget: Budget) -> DataFrame:
         F.bool_or(F.col("wellbore_status").isin(WELLBORE, AIR_CURVE)).alias("crossed")
     )
     land = (
-        skew_join(run_parcels, budget.current(with_workflow=True), "parcel_number")
+        skew_join(run_parcels, budget.current_policy(with_workflow=True), "parcel_number")
         .groupBy("dev_run")
         .agg(
             F.count("*").alias("parcel_count"),
@@ -85,7 +85,7 @@ def well_allocation(budget: Budget) -> DataFrame:
     contacts = budget.footprint.select("well_uid", "parcel_number").distinct()
     sharers = contacts.groupBy("parcel_number").agg(F.count("*").alias("sharers"))
     shares = (
-        budget.costed()
+        budget.all_policies()
         .join(sharers, "parcel_number")
         .withColumn("share", ratio(F.col("consolidated_costs"), F.col("sharers")))
     )
