@@ -12,8 +12,10 @@ from pyspark.errors import AnalysisException
 
 from acreline.catalog import QUERIES
 from acreline.jobs.queries import refresh_all_reports, validate_sources
+from acreline.jobs.refresh import publish_reports, stored_reports
 from acreline.session import build_session
 from acreline.settings import DEFAULTS, Settings
+from acreline.sources.formats import EXPORT_OPTIONS
 from acreline.sources.schemas import SchemaError
 from acreline.sources.tables import Tables
 from acreline.streaming.live_table import arriving_files
@@ -41,15 +43,21 @@ def _run(arguments: argparse.Namespace) -> None:
     options = {"settings": _settings(arguments)} if "settings" in inspect.signature(query).parameters else {}
     rows = query(build_session(), arguments.data, **options)
     if arguments.output:
-        # The options make a CSV export survive the quotes and line breaks in comments; other formats ignore them.
-        rows.write.save(arguments.output, format=arguments.format, header=True, escape='"')
+        rows.write.save(arguments.output, format=arguments.format, **EXPORT_OPTIONS[arguments.format])
     else:
         rows.show(arguments.show)
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
-    sizes = refresh_all_reports(build_session(), arguments.data, arguments.output, settings=_settings(arguments))
-    sizes.show(truncate=False)
+    refresh_all_reports(
+        build_session(), arguments.data, arguments.output, arguments.as_of, arguments.settings, arguments.database
+    ).show(truncate=False)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    publish_reports(stored_reports(spark, arguments.output))
+    spark.sql(arguments.statement).show(arguments.show, truncate=False)
 
 
 def _validate(arguments: argparse.Namespace) -> None:
@@ -71,24 +79,30 @@ def _parser() -> argparse.ArgumentParser:
     rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument("--as-of", type=datetime.fromisoformat, help="the time to report as of, such as 2023-06-01")
     rules.add_argument("--settings", type=_settings_file, default=DEFAULTS, help="JSON file of changed rules")
+    printed = argparse.ArgumentParser(add_help=False)
+    printed.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
 
     parser = argparse.ArgumentParser(prog="acreline", description="Land-title planning on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="list the queries").set_defaults(action=_list)
-    commands.add_parser("refresh", parents=[source, stored, rules], help="rebuild the six reports").set_defaults(
-        action=_refresh
-    )
-    commands.add_parser("validate", parents=[source, stored], help="check the source tables").set_defaults(
-        action=_validate
-    )
-
-    run = commands.add_parser("run", parents=[source, rules], help="show or export one query")
+
+    run = commands.add_parser("run", parents=[source, rules, printed], help="show or export one query")
     run.add_argument("query", choices=QUERIES, metavar="query", help="a name from 'acreline list'")
-    run.add_argument("--output", help="a new folder to export the whole result to")
-    run.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json"])
-    run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print when not exporting")
+    run.add_argument("--output", help="a new folder to export the whole result to, instead of printing")
+    run.add_argument("--format", default="parquet", choices=EXPORT_OPTIONS)
     run.set_defaults(action=_run)
 
+    validate = commands.add_parser("validate", parents=[source, stored], help="check the source tables")
+    validate.set_defaults(action=_validate)
+
+    refresh = commands.add_parser("refresh", parents=[source, stored, rules], help="rebuild the six reports")
+    refresh.add_argument("--database", help="also publish the reports as views in this catalog database")
+    refresh.set_defaults(action=_refresh)
+
+    sql = commands.add_parser("sql", parents=[stored, printed], help="query the stored reports by name")
+    sql.add_argument("statement", help="a Spark SQL query")
+    sql.set_defaults(action=_sql)
+
     follow = commands.add_parser("follow", parents=[source, stored, rules], help="keep a live table current")
     follow.add_argument("table", choices=LIVE_TABLES)
     follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
@@ -98,11 +112,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A missing table or a schema fault ends it with a one-line message."""
+    """Run one command. A missing table or a schema fault ends it with a message instead of a traceback."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("acreline").setLevel(logging.INFO)
     try:
         arguments.action(arguments)
-    except (AnalysisException, SchemaError) as error:
+    except (AnalysisException, FileNotFoundError, SchemaError) as error:
         sys.exit(f"acreline: {error}")

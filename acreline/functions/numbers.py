@@ -20,7 +20,7 @@ def rounded_quotient(dividend: Column, divisor: Column, precision: int, scale: i
     """The exact quotient of integers or decimals, rounded half away from zero.
 
     Null if the divisor is zero or the result does not fit ``decimal(precision, scale)``. Decimal division
-    would round once by itself, so the quotient is instead cut off one digit past the scale.
+    has a rounding of its own, so the quotient is instead cut off one digit past the scale.
     """
     digits = whole_quotient(dividend * F.lit(Decimal(10 ** (scale + 1))), divisor)
     return (digits * F.lit(Decimal(1).scaleb(-scale - 1))).try_cast(f"decimal({precision},{scale})")

@@ -43,5 +43,5 @@ def county_state_of(number: Column | str, counties: Iterable[County]) -> Column:
 
 
 def recorded_acreage() -> Column:
-    """The acreage of a ``parcels`` row: the survey made after drilling, else the gross figure."""
+    """The acreage of a ``parcels`` row: the one measured after drilling, else the gross figure."""
     return F.coalesce("post_drilling_acreage", "gross_acreage")

@@ -18,16 +18,20 @@ def refresh_all_reports(
     output_dir: str | None = None,
     as_of: datetime | None = None,
     settings: Settings = DEFAULTS,
+    database: str | None = None,
 ) -> DataFrame:
     """Rebuild all six stored reports for one as-of time, and return the rows and subjects stored in each.
 
     Running it again after a stop builds only the reports that are missing. A change to any source file, to
-    the as-of time or to another setting rebuilds them all.
+    the as-of time or to another setting rebuilds them all. The reports are published as session views,
+    and also as catalog views if a ``database`` is named.
     """
     settings = replace(settings, as_of=as_of or settings.as_of)
-    output_dir = output_dir or new_work_folder(spark, "reports")
+    stored = refresh.stored_reports(spark, output_dir or new_work_folder(spark, "reports"))
     label = refresh.run_label(spark, data_dir, settings)
-    return refresh.refresh_reports(spark, Tables.from_folder(spark, data_dir), settings, output_dir, label)
+    refresh.refresh_reports(spark, Tables.from_folder(spark, data_dir), settings, stored, label)
+    refresh.publish_reports(stored, database)
+    return refresh.report_sizes(stored)
 
 
 def validate_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

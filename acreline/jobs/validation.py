@@ -11,12 +11,12 @@ from acreline.functions.numbers import total
 from acreline.functions.parcels import PLACE_CODE_PATTERN
 from acreline.operators.joins import flag_matches, skew_join
 from acreline.operators.tagging import tagged
+from acreline.sources.formats import EXPORT_OPTIONS
 from acreline.sources.schemas import SCHEMAS
 from acreline.sources.store import StoredTable
 from acreline.sources.tables import Tables
 
 NULL_KEY, REPEATED, ORPHAN, BAD_LINK = "null key", "repeated row", "orphan", "bad link"
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class ForeignKey(NamedTuple):
@@ -66,7 +66,7 @@ def failing_rows(name: str, tables: Tables) -> DataFrame:
         F.lit(name).alias("table_name"),
         "reason",
         "copies",
-        F.to_json(F.struct(*columns), _JSON_OPTIONS).alias("record"),
+        F.to_json(F.struct(*columns), EXPORT_OPTIONS["json"]).alias("record"),
     )
 
 

@@ -1,9 +1,7 @@
 """How tangled ownership will turn out to be: the rights in a tract, and the need to trace heirs."""
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from acreline.functions.parcels import PLACE_CODE_LENGTH, base_parcel, recorded_
 from acreline.functions.text import is_any
 from acreline.models.orders import whole_parcel_acreage
 from acreline.models.regression import LINEAR, LOGISTIC, Features, log_scale, with_prediction
+from acreline.operators.concurrency import side_by_side
 from acreline.operators.joins import skew_join
 from acreline.plans.ownership.tracts import link_count, linked_parcels, with_right_count
 from acreline.settings import Settings
@@ -94,11 +93,10 @@ def heirship_probabilities(tables: Tables, settings: Settings) -> DataFrame:
     known = rows.filter(F.isnotnull("had_heirship")).withColumn("label", F.col("had_heirship").cast("double"))
     fallback = F.lit(None if known.isEmpty() else UNINFORMED_PROBABILITY)
 
-    @inheritable_thread_target(rows.sparkSession)
     def scored(number: int) -> DataFrame:
         held_out = F.col("fold") == number
         return with_prediction(known.filter(~held_out), rows.filter(held_out), features, LOGISTIC)
 
-    with ThreadPoolExecutor(FOLDS) as pool:
-        folds = reduce(DataFrame.unionByName, pool.map(scored, range(FOLDS)))
-    return folds.select("parcel_number", "had_heirship", F.coalesce("prediction", fallback).alias("heirship_probability"))
+    return reduce(DataFrame.unionByName, side_by_side(rows.sparkSession, scored, range(FOLDS))).select(
+        "parcel_number", "had_heirship", F.coalesce("prediction", fallback).alias("heirship_probability")
+    )

@@ -12,7 +12,7 @@ Whatever the data, no year exceeds its limit and every funded order helps to cle
 from collections.abc import Mapping, Sequence
 from decimal import ROUND_DOWN, Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acreline.functions.numbers import MONEY, MONEY_TOTAL
@@ -51,6 +51,17 @@ def well_needs(budget: Budget) -> DataFrame:
     return skew_join(contacts.distinct(), priced, "parcel_number")
 
 
+def _outlay() -> Column:
+    """What an order takes out of a year's money; a negative price does not add to it."""
+    return F.greatest("price", F.lit(0))
+
+
+def _unmet(needs: DataFrame, funded: DataFrame) -> DataFrame:
+    """The needs whose order is not funded, or not in time."""
+    decided = skew_join(needs, funded, "parcel_number", "left")
+    return decided.filter("funding_year IS NULL OR funding_year > due_year").drop("funding_year")
+
+
 def _with_burden(needs: DataFrame, wells: DataFrame) -> DataFrame:
     """Split each price among ``wells`` in proportion to their ``weight``, and total every well's parts."""
     wanted = skew_join(needs, wells, "well_uid")
@@ -58,7 +69,7 @@ def _with_burden(needs: DataFrame, wells: DataFrame) -> DataFrame:
     return (
         skew_join(wanted, demand, "parcel_number")
         .groupBy("well_uid", "funding_year")
-        .agg(F.expr("sum(greatest(price, 0) * weight / demand)").alias("burden"))
+        .agg(F.sum(_outlay() * F.col("weight") / F.col("demand")).alias("burden"))
     )
 
 
@@ -71,7 +82,7 @@ def _claims(needs: DataFrame, money_left: Mapping[int, Decimal]) -> DataFrame:
     own_year = F.when(F.col("cost") <= lookup("due_year", money_left), F.col("due_year"))
     affordable = (
         needs.groupBy("well_uid", "due_year")
-        .agg(F.when(F.every(F.isnotnull("price")), F.sum("price")).alias("cost"))
+        .agg(F.when(F.every(F.isnotnull("price")), F.sum(_outlay())).alias("cost"))
         .withColumn("funding_year", own_year.otherwise(lookup("due_year", richest)))
         .filter(F.col("cost") <= lookup("funding_year", money_left))
         .select("well_uid", "funding_year", F.lit(1.0).alias("weight"))
@@ -94,7 +105,7 @@ def _last_ranks(claims: DataFrame, money_left: Mapping[int, Decimal], portion: D
     left = lookup("funding_year", money_left)
     return dict(
         claims.groupBy("funding_year", "rank")
-        .agg(F.sum(F.greatest("price", F.lit(0))).alias("cost"))
+        .agg(F.sum(_outlay()).alias("cost"))
         .withColumn("spent", F.sum("cost").over(Window.partitionBy("funding_year").orderBy("rank")))
         .filter((F.col("spent") <= left) & (F.col("spent") - F.col("cost") <= left * portion))
         .groupBy("funding_year")
@@ -106,24 +117,25 @@ def _last_ranks(claims: DataFrame, money_left: Mapping[int, Decimal], portion: D
 def select_orders(
     needs: DataFrame, limits: Mapping[int, Decimal], portions: Sequence[Decimal] = PORTIONS
 ) -> DataFrame:
-    """The ``(parcel_number, funding_year)`` of the orders to fund, given :func:`well_needs` and each year's limit."""
-    money_left = dict(limits)
-    funded = needs.select("parcel_number", F.col("due_year").alias("funding_year")).limit(0)
-    for portion in portions:
+    """The ``(parcel_number, funding_year)`` of the orders to fund, given :func:`well_needs` and each year's limit.
+
+    An order that is funded too late for a well stays open for it. If that well is chosen, the order moves
+    to the earlier year and the later one gets its money back.
+    """
+    money_left = limits
+    funded = needs.select("parcel_number", "price", F.col("due_year").alias("funding_year")).limit(0)
+    for number, portion in enumerate(portions):
+        if number:
+            spent = dict(funded.groupBy("funding_year").agg(F.sum(_outlay())).collect())
+            money_left = {year: limit - spent.get(year, 0) for year, limit in limits.items()}
+            needs = materialized(_unmet(needs, funded.drop("price")))
         claims = materialized(_claims(needs, money_left))
         last_ranks = _last_ranks(claims, money_left, portion)
         if not last_ranks:
             break
-        chosen = (
-            claims.filter(F.col("rank") <= lookup("funding_year", last_ranks))
-            .groupBy("parcel_number", "price")
-            .agg(F.min("funding_year").alias("funding_year"))
-        )
-        for year, spent in chosen.groupBy("funding_year").agg(F.sum("price")).collect():
-            money_left[year] -= spent
-        funded = funded.unionByName(chosen.drop("price"))
-        needs = materialized(skew_join(needs, chosen, "parcel_number", "left_anti"))
-    return funded
+        chosen = claims.filter(F.col("rank") <= lookup("funding_year", last_ranks)).drop("rank")
+        funded = funded.union(chosen).groupBy("parcel_number", "price").agg(F.min("funding_year").alias("funding_year"))
+    return funded.drop("price")
 
 
 def funded_orders(budget: Budget) -> DataFrame:
@@ -139,17 +151,15 @@ def funded_orders(budget: Budget) -> DataFrame:
     if limit is None:
         limit = ((all_orders or 0) * rules.default_share / len(years)).quantize(Decimal("0.01"), ROUND_DOWN)
 
-    decided = skew_join(needs, select_orders(needs, dict.fromkeys(years, limit)), "parcel_number", "left")
-    unmet = decided.filter("funding_year IS NULL OR funding_year > due_year")
+    funded = select_orders(needs, dict.fromkeys(years, limit))
     return (
-        flag_matches(decided, unmet, "well_uid", "blocked")
+        flag_matches(needs, _unmet(needs, funded), "well_uid", "blocked")
         .groupBy(*order)
         .agg(
             F.min("due_year").alias("needed_year"),
-            F.isnotnull(F.min("funding_year")).alias("funded"),
-            F.min("funding_year").alias("funding_year"),
             F.count("*").alias("wells_needing"),
             F.count_if(~F.col("blocked")).alias("wells_cleared"),
         )
-        .withColumn("yearly_limit", F.lit(limit).cast(MONEY_TOTAL))
+        .join(funded, "parcel_number", "left")
+        .withColumns({"funded": F.isnotnull("funding_year"), "yearly_limit": F.lit(limit).cast(MONEY_TOTAL)})
     )

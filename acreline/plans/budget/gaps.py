@@ -1,4 +1,4 @@
-"""Where the budget misleads: work that looks free, and title that it overlooks."""
+"""Where the budget misleads: work that looks free or goes uncounted, and title that it overlooks."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from acreline.functions.numbers import ACREAGE_TOTAL, total
 from acreline.functions.parcels import base_parcel, is_split
 from acreline.operators.joins import skew_join
+from acreline.plans.budget.actions import needs_order
 from acreline.plans.budget.stages import Budget
-from acreline.plans.orders.ledger import is_standing, title_candidates
+from acreline.plans.orders.ledger import PROJECTED, is_standing, title_candidates
 
 
 def unpriced_work(budget: Budget) -> DataFrame:
@@ -46,3 +47,21 @@ def hidden_orders(budget: Budget) -> DataFrame:
         "order_status",
         "title_cost",
     )
+
+
+def unprojected_orders(budget: Budget) -> DataFrame:
+    """Orders that a policy calls for but whose price is in no cost bucket, because a weaker title is committed."""
+    return (
+        budget.all_policies()
+        .filter(needs_order() & (F.col("cost_state") != PROJECTED))
+        .select(
+            "parcel_number",
+            "budget_type",
+            "order_id",
+            "title_tracker_type",
+            "cost_state",
+            "consolidated_costs",
+            "title_order_action",
+            "action_price",
+        )
+    )

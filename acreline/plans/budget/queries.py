@@ -79,7 +79,8 @@ def budget_timing(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def heirship_costs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The expected cost of tracing heirs on each parcel, at its county's rate."""
     budget = Budget.from_folder(spark, data_dir, settings)
-    return budget.with_workflow(budget.scheduled_parcels()).select("parcel_number", "heirship_cost", "heirship_cost_incl_tc")
+    parcels = budget.with_workflow(budget.scheduled_parcels())
+    return parcels.select("parcel_number", "heirship_cost", "heirship_cost_incl_tc")
 
 
 def budget_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -134,6 +135,11 @@ def unpriced_title_work(spark: SparkSession, data_dir: str, settings: Settings =
     return gaps.unpriced_work(Budget.from_folder(spark, data_dir, settings))
 
 
+def unprojected_title_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Needed orders that the projected costs leave out, because money already went to too weak a title."""
+    return gaps.unprojected_orders(Budget.from_folder(spark, data_dir, settings))
+
+
 def hidden_title_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Valid orders that the budget does not see, on parcels that it would order title for again."""
     return gaps.hidden_orders(Budget.from_folder(spark, data_dir, settings))

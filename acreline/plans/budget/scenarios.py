@@ -48,9 +48,8 @@ def threshold_sweep(budget: Budget, thresholds: Sequence[int] = SWEPT_ACRES) ->
     of classes that does not grow with the parcels.
     """
     acres = F.col("parcel_acreage")
-    band = first_match(
-        [*((acres >= bound, bound) for bound in sorted(thresholds, reverse=True)), (acres.isNotNull(), min(thresholds) - 1)]
-    )
+    reached = ((acres >= bound, bound) for bound in sorted(thresholds, reverse=True))
+    band = F.when(acres.isNotNull(), first_match(reached, default=min(thresholds) - 1))
     parcels = budget.priced_parcels()
     classes = parcels.groupBy(
         "tier",

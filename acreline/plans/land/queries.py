@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acreline.plans.land import contacts, regions, units
+from acreline.plans.land import contacts, regions, schedules, units
 from acreline.settings import DEFAULTS, Settings
 from acreline.sources.tables import Tables, publish
 
@@ -24,6 +24,17 @@ def eligible_unit_parcels(spark: SparkSession, data_dir: str, settings: Settings
     return contacts.eligible_unit_parcels(Tables.from_folder(spark, data_dir), scopes, settings.land)
 
 
+def wellbore_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parcel that a live stage of a well crosses, labelled as the reviews label it."""
+    return contacts.wellbore_crossings(Tables.from_folder(spark, data_dir).well_intersects)
+
+
+def stale_map_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Wells whose dates on the map have fallen out of step with the production schedule."""
+    tables = Tables.from_folder(spark, data_dir)
+    return schedules.stale_map_dates(tables.wells, tables.milestones, settings.reviews)
+
+
 def out_of_unit_crossings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Parcels that a bore crosses outside its own units, which the reviews leave out by default."""
     return contacts.out_of_unit_crossings(Tables.from_folder(spark, data_dir), settings)

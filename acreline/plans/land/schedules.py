@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acreline.functions.text import is_any
+from acreline.functions.text import is_any, respell
+from acreline.operators.joins import skew_join
+from acreline.settings.reviews import ReviewRules
 
 PRODUCTION, SANDBOX = "production", "sandbox"
 
@@ -24,3 +26,23 @@ def first_dates(milestones: DataFrame, milestone: str, **schedules: str) -> Data
 def adopted(milestones: DataFrame, schedule: str) -> DataFrame:
     """The milestones as they would be if this schedule were the production one and there were no other."""
     return milestones.filter(is_any("schedule_name", schedule)).withColumn("schedule_name", F.lit(PRODUCTION))
+
+
+def stale_map_dates(wells: DataFrame, milestones: DataFrame, rules: ReviewRules) -> DataFrame:
+    """Each drilling or sales date on the map that is not the well's earliest in the production schedule.
+
+    A date missing on one side differs from any on the other.
+    """
+    copies = {rules.wbco.milestone: "map_drill_date", rules.til.milestone: "map_sales_date"}
+    on_map = F.create_map(*(part for name, column in copies.items() for part in (F.lit(name), F.col(column))))
+    mapped = wells.filter(F.isnotnull("well_uid")).select("well_uid", F.explode(on_map).alias("milestone", "map_date"))
+    scheduled = (
+        milestones.filter(is_any("schedule_name", PRODUCTION))
+        .groupBy("well_uid", respell("milestone", copies).alias("milestone"))
+        .agg(F.min("start_date").alias("scheduled_date"))
+    )
+    return (
+        skew_join(mapped.distinct(), scheduled, ["well_uid", "milestone"], "left")
+        .filter("map_date IS DISTINCT FROM scheduled_date")
+        .withColumn("slip_days", F.datediff("scheduled_date", "map_date"))
+    )

@@ -1,6 +1,6 @@
 """Giving every review an analyst and a week.
 
-The reviews of a track are sorted by deadline and size and dealt round the team like cards, so every analyst
+The reviews of a track are sorted by deadline and size and dealt to the team like cards, so every analyst
 gets the same mix of work. Each analyst's calendar is then filled in two sweeps:
 
 1. Backwards from the last deadline, shortest review first. Work lands in its deadline week, and a peak

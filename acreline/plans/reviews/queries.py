@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from acreline.plans.land.acreage import merged_acreage
 from acreline.plans.reviews import assignment, deadlines, footprint, reports
 from acreline.plans.staff.teams import review_teams
 from acreline.settings import DEFAULTS, Settings
 from acreline.settings.reviews import TIL, WBCO
-from acreline.sources.store import StoredTable
+from acreline.sources.store import StoredTable, spread_evenly
 from acreline.sources.tables import Tables, publish
 from acreline.sources.workspace import new_work_folder
 
@@ -31,13 +32,13 @@ def combined_review_table(
     The table is ``<output_dir>/combined_review_table``; the folder defaults to a new one on shared storage.
     """
     table = StoredTable(spark, f"{output_dir or new_work_folder(spark, 'reviews')}/combined_review_table")
-    table.replace(reports.combined_review(Tables.from_folder(spark, data_dir), settings).hint("rebalance"))
+    table.replace(spread_evenly(reports.combined_review(Tables.from_folder(spark, data_dir), settings)))
     return table.read()
 
 
 def review_footprint(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every well, parcel and scheduled date that calls for a review, and how the bore touches the parcel."""
-    return footprint.review_contacts(Tables.from_folder(spark, data_dir), settings).distinct()
+    return footprint.review_contacts(Tables.from_folder(spark, data_dir), settings).drop("in_unit").distinct()
 
 
 def review_deadlines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -46,6 +47,17 @@ def review_deadlines(spark: SparkSession, data_dir: str, settings: Settings = DE
     return deadlines.review_deadlines(contacts, settings)
 
 
+def review_parcel_acreage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The acreage under each review, summed over the parcel's scheduled pieces."""
+    tables = Tables.from_folder(spark, data_dir)
+    return merged_acreage(footprint.review_contacts(tables, settings), tables.parcels, by=deadlines.PARCEL_KEY)
+
+
+def out_of_unit_review_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The reviews that turning on ``include_out_of_unit`` would add or bring forward."""
+    return deadlines.out_of_unit_impact(Tables.from_folder(spark, data_dir), settings)
+
+
 def review_queue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One numbered work queue over both reviews, most urgent first."""
     return deadlines.review_queue(Tables.from_folder(spark, data_dir), settings)

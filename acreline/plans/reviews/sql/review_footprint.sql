@@ -1,20 +1,9 @@
--- uses: eligible_unit_parcels, wellbore_crossings
-WITH dated AS (FROM milestones WHERE rtrim(schedule_name, ' ') ILIKE 'production' AND start_date IS NOT NULL),
-events AS (
-    SELECT 'TIL' AS category, well_uid, start_date, dev_run, dev_run_start
-    FROM dated
-    WHERE lower(rtrim(milestone, ' ')) = 'first_sales'
-    UNION ALL
-    SELECT 'WBCO', well_uid, start_date, clearance_run, start_date
-    FROM dated
-    JOIN wells USING (well_uid)
-    WHERE lower(rtrim(milestone, ' ')) = 'horizontal_drilling' AND left(clearance_status, 1) NOT IN ('3', '4')
-)
+-- uses: eligible_unit_parcels, wellbore_crossings, review_events
 SELECT DISTINCT
     category, well_uid, well_name, gis_link,
     if(contains(gis_link, '_'), left(rtrim(gis_link, ' '), -2), gis_link) AS parcel_number,
     coalesce(wellbore_status, 'Non-wellbore') AS wellbore_status,
     start_date, dev_run, dev_run_start
 FROM eligible_unit_parcels
-JOIN events USING (category, well_uid)
+JOIN review_events USING (category, well_uid)
 LEFT JOIN wellbore_crossings USING (well_uid, gis_link)

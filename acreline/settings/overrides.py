@@ -4,6 +4,7 @@ import dataclasses
 from collections.abc import Mapping
 from datetime import date, datetime
 from decimal import Decimal
+from numbers import Number
 from types import UnionType
 from typing import Any, TypeVar, get_args, get_origin, get_type_hints
 
@@ -43,15 +44,18 @@ def _converted(value: Any, hint: Any) -> Any:
         return {key: _converted(item, arguments[1]) for key, item in _checked(value, dict).items()}
     if dataclasses.is_dataclass(hint):
         hints = _field_hints(hint, value)
-        return hint(**{name: _converted(item, hints[name]) for name, item in value.items()})
+        try:
+            return hint(**{name: _converted(item, hints[name]) for name, item in value.items()})
+        except TypeError as incomplete:
+            raise ValueError(str(incomplete)) from incomplete
     if hint in (date, datetime):
         return hint.fromisoformat(_checked(value, str))
-    if hint in (Decimal, float):
-        return hint(str(value))
+    if hint is Decimal:
+        return Decimal(str(_checked(value, Number)))
     return _checked(value, hint)
 
 
 def _checked(value: Any, expected: type) -> Any:
     if not isinstance(value, expected):
-        raise ValueError(f"expected a {expected.__name__} setting, got {value!r}")
+        raise ValueError(f"expected a setting of type {expected.__name__.lower()}, got {value!r}")
     return value
