@@ -68,7 +68,7 @@ def lookup_prefix(text: Column | str, table: Mapping[str, str]) -> Column:
 
 
 def comma_list(values: Column) -> Column:
-    """Join an array without nulls in its own order; an empty array gives null."""
+    """Join an array in its own order, skipping nulls; an empty array gives null."""
     return F.when(F.size(values) > 0, F.array_join(values.cast("array<string>"), ","))
 
 

@@ -39,7 +39,7 @@ def predicted_costs(tables: Tables, settings: Settings) -> DataFrame:
         {
             "log_estimate": log_scale(F.col("estimated_cost"), step=0.05),
             "log_acres": log_scale(F.col("acres") + 1, step=0.25),
-            "years_on": F.round(F.datediff("date_ordered", cutoff) / 365, 1),
+            "years_on": F.floor(F.months_between("date_ordered", cutoff) / 3) / 4,
         },
     )
     acreage = tables.parcels.groupBy(base_parcel("gis_link").alias("parcel")).agg(whole_parcel_acreage().alias("acres"))

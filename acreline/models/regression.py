@@ -24,7 +24,7 @@ STABLE_DIGITS = 6
 
 def log_scale(value: Column, step: float) -> Column:
     """The natural logarithm of a positive value to the nearest ``step``; null for anything else."""
-    return F.round(F.log(value) / step) * step
+    return F.rint(F.log(value) / step) * step
 
 
 @dataclass(frozen=True)
@@ -42,9 +42,9 @@ class Features:
     def columns(self) -> list[Column]:
         """The inputs as an array of ``name=value`` levels and one non-null double per number."""
         levels = [F.concat_ws("=", F.lit(name), value) for name, value in self.categories.items()]
-        gaps = [F.when(value.isNull(), name) for name, value in self.numbers.items()]
+        gaps = [F.when(value.isNull(), name).otherwise("") for name, value in self.numbers.items()]
         numbers = [F.zeroifnull(value.cast("double")).alias(name) for name, value in self.numbers.items()]
-        return [F.array_compact(F.array(*levels, *gaps)).alias("levels"), *numbers]
+        return [F.array_remove(F.array(*levels, *gaps), "").alias("levels"), *numbers]
 
     def encoder(self, rows: DataFrame) -> PipelineModel:
         """Learn from ``rows`` how to turn :meth:`columns` into a ``features`` vector."""

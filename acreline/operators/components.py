@@ -3,13 +3,15 @@
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acreline.operators.joins import skew_join
 from acreline.sources.workspace import materialized
 
+Batches = Iterator[pa.RecordBatch]
+
 # How many edges a task holds in memory at once.
 CHUNK_EDGES = 1_000_000
 
@@ -38,7 +40,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
         seed = F.lit(len(merges))
         reached = remaining.withColumns(
             {"a_priority": F.xxhash64("a", seed), "b_priority": F.xxhash64("b", seed)}
-        ).mapInPandas(_chunk_merger(chunk_edges), f"node {node_type}, root {node_type}")
+        ).mapInArrow(_chunk_merger(chunk_edges), f"node {node_type}, root {node_type}")
         merge = reached.groupBy("node").agg(F.min_by("root", F.xxhash64("root", seed)).alias("root"))
         merges.append(materialized(merge))
         remaining = materialized(_contracted(remaining, merges[-1]))
@@ -70,16 +72,16 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return moved.selectExpr("least(a_root, b_root) AS a", "greatest(a_root, b_root) AS b").distinct()
 
 
-def _chunk_merger(chunk_edges: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _chunk_merger(chunk_edges: int) -> Callable[[Batches], Batches]:
     """Build the task function. It is nested so that it ships by value and executors need no install."""
 
-    def merge(batches: list[pd.DataFrame]) -> pd.DataFrame:
-        edges = pd.concat(batches)
-        ends, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
-        priority = np.empty(len(nodes), dtype=np.int64)
+    def merge(edges: pa.Table) -> pa.RecordBatch:
+        encoded = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+        ends = encoded.indices.to_numpy()
+        priority = np.empty(len(encoded.dictionary), dtype=np.int64)
         priority[ends] = np.concatenate([edges["a_priority"], edges["b_priority"]])
         best_first = np.argsort(priority)
-        nodes = nodes[best_first]
+        nodes = encoded.dictionary.take(best_first)
         a, b = np.split(np.argsort(best_first)[ends], 2)
 
         parent = np.arange(len(nodes))
@@ -89,18 +91,18 @@ def _chunk_merger(chunk_edges: int) -> Callable[[Iterator[pd.DataFrame]], Iterat
                 parent = grandparent
             apart = parent[a] != parent[b]
             a, b = parent[a[apart]], parent[b[apart]]
-        return pd.DataFrame({"node": nodes, "root": nodes[parent]})
+        return pa.record_batch({"node": nodes, "root": nodes.take(parent)})
 
-    def merge_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merge_chunks(batches: Batches) -> Batches:
         chunk, size = [], 0
         for batch in batches:
             for start in range(0, len(batch), chunk_edges):
-                chunk.append(batch[start : start + chunk_edges])
+                chunk.append(batch.slice(start, chunk_edges))
                 size += len(chunk[-1])
                 if size >= chunk_edges:
-                    yield merge(chunk)
+                    yield merge(pa.Table.from_batches(chunk))
                     chunk, size = [], 0
         if chunk:
-            yield merge(chunk)
+            yield merge(pa.Table.from_batches(chunk))
 
     return merge_chunks

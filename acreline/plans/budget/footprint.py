@@ -32,8 +32,8 @@ EARLIEST_EVENTS = {
 EARLIEST_COLUMNS = [name for names in EARLIEST_EVENTS.values() for name in names]
 
 
-def budget_footprint(tables: Tables, settings: Settings) -> DataFrame:
-    """One row per scheduled well and piece of land: their closest contact, and the well's dates and run."""
+def closest_contacts(tables: Tables, settings: Settings) -> DataFrame:
+    """One row per scheduled well and piece of land: their closest contact, and the well's drilling dates."""
     by_stage = recode("well_stage", {LATERAL: _CLOSENESS[WELLBORE], SWING: _CLOSENESS[AIR_CURVE]})
     on_map = F.when(is_any("layer", PARCEL_LAYER), by_stage).when(is_any("layer", BUFFER_LAYER), _CLOSENESS[BUFFER])
     in_units = eligible_unit_parcels(tables, {"Budget": settings.budget.scope}, settings.land)
@@ -47,8 +47,7 @@ def budget_footprint(tables: Tables, settings: Settings) -> DataFrame:
         .select("well_uid", "gis_link", "best.well_name", "best.closeness")
     )
     dates = first_dates(tables.milestones, settings.budget.milestone, start_date=PRODUCTION, sandbox_start=SANDBOX)
-    runs = tables.wells.groupBy("well_name").agg(F.min("dev_run").alias("dev_run"))
-    return skew_join(skew_join(closest, dates, "well_uid"), runs, "well_name", "left").select(
+    return skew_join(closest, dates, "well_uid").select(
         "well_uid",
         "gis_link",
         base_parcel("gis_link").alias("parcel_number"),
@@ -56,10 +55,20 @@ def budget_footprint(tables: Tables, settings: Settings) -> DataFrame:
         lookup("closeness", dict(enumerate(CONTACT_TIERS))).alias("wellbore_status"),
         "start_date",
         "sandbox_start",
-        "dev_run",
     )
 
 
+def with_runs(contacts: DataFrame, wells: DataFrame) -> DataFrame:
+    """Add ``dev_run`` from the well records, which go by the well's name rather than its id."""
+    return skew_join(contacts, wells.groupBy("well_name").agg(F.min("dev_run").alias("dev_run")), "well_name", "left")
+
+
+def budget_footprint(tables: Tables, settings: Settings) -> DataFrame:
+    """The :func:`closest_contacts` with their development run."""
+    contacts = closest_contacts(tables, settings)
+    return with_runs(contacts, tables.wells).select(*contacts.columns, "dev_run")
+
+
 def _earliest_events() -> list[Column]:
     """Aggregates for the first well in each schedule. Among wellbores, an undated well counts as first."""
     tie_break = nulls_last("well_name", "dev_run")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from acreline.functions.text import recode
 from acreline.plans.budget import costs
-from acreline.plans.budget.footprint import budget_footprint, parcel_rollup
+from acreline.plans.budget.footprint import budget_footprint, closest_contacts, parcel_rollup, with_runs
 from acreline.plans.land.acreage import merged_acreage
 from acreline.plans.land.units import is_sound_lease
 from acreline.plans.orders.ledger import best_title
@@ -39,7 +39,7 @@ class Budget:
     @cached_property
     def footprint(self) -> DataFrame:
         """One row per scheduled well and piece of land, computed once for the stages that share it."""
-        return materialized(budget_footprint(self.tables, self.settings))
+        return with_runs(materialized(closest_contacts(self.tables, self.settings)), self.tables.wells)
 
     def scheduled_parcels(self) -> DataFrame:
         """One row per base parcel, with its place, lists, tier and earliest events."""

@@ -28,6 +28,6 @@ def merged_acreage(footprint: DataFrame, parcels: DataFrame, by: Sequence[str])
             *by,
             "parcel_acreage",
             comma_list(F.col("pieces.gis_link")).alias("unmodified_parcels"),
-            comma_list(F.array_compact("pieces.acres")).alias("split_parcel_acreages"),
+            F.when(F.isnotnull("parcel_acreage"), comma_list(F.col("pieces.acres"))).alias("split_parcel_acreages"),
         )
     )

@@ -43,14 +43,13 @@ def wells_in_scope(wells: DataFrame, scopes: Mapping[str, WellScope]) -> DataFra
     return tagged(wells, "category", conditions).select("category", "well_uid", "well_name").distinct()
 
 
-def eligible_unit_parcels(tables: Tables, scopes: Mapping[str, WellScope], land: LandRules) -> DataFrame:
-    """Distinct ``(category, well_uid, well_name, unit_uid, gis_link)``: the unit parcels of each scope's wells.
+def with_unit_parcels(wells: DataFrame, tables: Tables, scopes: Mapping[str, WellScope], land: LandRules) -> DataFrame:
+    """Repeat each row of :func:`wells_in_scope` for every ``unit_uid`` and ``gis_link`` that its scope covers.
 
-    Every input is made distinct before it is joined, so repeated rows cannot multiply and the wide result
-    needs no shuffle of its own.
+    This is where few rows become many, so join facts about the wells first. The overlays are made distinct
+    before they are joined, so repeated rows cannot multiply and the result needs no shuffle of its own.
     """
-    crossings = unit_crossings(tables.well_intersects, land).distinct()
-    well_units = skew_join(wells_in_scope(tables.wells, scopes), crossings, "well_uid")
+    well_units = skew_join(wells, unit_crossings(tables.well_intersects, land).distinct(), "well_uid")
     pieces = (
         tables.unit_parcels.filter(F.isnotnull("gis_link"))
         .groupBy("unit_uid", "gis_link")
@@ -60,10 +59,15 @@ def eligible_unit_parcels(tables: Tables, scopes: Mapping[str, WellScope], land:
     return (
         skew_join(well_units, pieces, "unit_uid")
         .filter(F.col("unit_is_open") | F.col("category").isin(any_unit))
-        .select("category", "well_uid", "well_name", "unit_uid", "gis_link")
+        .select(*wells.columns, "unit_uid", "gis_link")
     )
 
 
+def eligible_unit_parcels(tables: Tables, scopes: Mapping[str, WellScope], land: LandRules) -> DataFrame:
+    """Distinct ``(category, well_uid, well_name, unit_uid, gis_link)``: the unit parcels of each scope's wells."""
+    return with_unit_parcels(wells_in_scope(tables.wells, scopes), tables, scopes, land)
+
+
 def wellbore_crossings(intersects: DataFrame) -> DataFrame:
     """One ``(well_uid, gis_link, wellbore_status)`` row per parcel that a live stage of the well crosses.
 

@@ -7,25 +7,26 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from acreline.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under the cluster's ``spark.checkpoint.dir``.
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
 
     Only a local session may leave that unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        is_local = context.master == "local" or context.master.startswith("local[")
-        if not folder and not is_local:
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="acreline-"))
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="acreline-"))
     return context.getCheckpointDir()
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/acreline-{purpose}-{uuid.uuid4().hex}"
 
 
 def materialized(rows: DataFrame) -> DataFrame:
@@ -33,9 +34,11 @@ def materialized(rows: DataFrame) -> DataFrame:
 
     A written table cuts lineage like a checkpoint does, but later reads also prune columns and see its
     true size, where a checkpoint inherits size estimates that compound with every pass of a loop.
+    The table is removed when the application ends.
     """
     path = new_work_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    files.remove_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

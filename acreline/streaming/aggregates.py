@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acreline.functions.choices import least_row, nulls_last
-from acreline.operators.joins import skew_join
 from acreline.plans.orders.ledger import is_standing, leading_orders
 from acreline.plans.orders.workflow import workflow_progress
 from acreline.plans.ownership.rights import county_ratios, rights_by_tract
 from acreline.plans.reviews.deadlines import PARCEL_KEY, first_event, with_deadlines
-from acreline.plans.reviews.footprint import WELL_KEY, review_milestones, well_parcels, with_clearances
+from acreline.plans.reviews.footprint import WELL_KEY, event_contacts, review_milestones
 from acreline.plans.staff.productivity import analyst_days, daily_entries
 from acreline.sources.store import KeyedTable, StoredTable
 from acreline.streaming.live_table import LiveTable
@@ -134,12 +133,8 @@ class ReviewDeadlines(LiveTable):
         )
 
     def store(self, batch: DataFrame) -> None:
-        events = with_clearances(batch, self.tables.wells, self.settings.reviews)
-        offers = (
-            skew_join(well_parcels(self.tables, self.settings), events, WELL_KEY)
-            .groupBy(*PARCEL_KEY)
-            .agg(first_event().alias("first"))
-        )
+        contacts = event_contacts(batch, self.tables, self.settings)
+        offers = contacts.groupBy(*PARCEL_KEY).agg(first_event().alias("first"))
         if self._deadlines.exists():
             stored = self._deadlines.read().select(*PARCEL_KEY, F.col("first").alias("stored"))
             offers = offers.join(stored, PARCEL_KEY, "left").filter("stored IS NULL OR first < stored")
