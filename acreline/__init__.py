@@ -4,4 +4,5 @@ from acreline.session import build_session
 from acreline.settings import DEFAULTS, Settings
 from acreline.sources.tables import Tables
 
+__version__ = "0.1.0"
 __all__ = ["DEFAULTS", "Settings", "Tables", "build_session"]

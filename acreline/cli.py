@@ -16,7 +16,6 @@ from acreline.jobs.refresh import publish_reports, stored_reports
 from acreline.session import build_session
 from acreline.settings import DEFAULTS, Settings
 from acreline.sources.formats import EXPORT_OPTIONS
-from acreline.sources.schemas import SchemaError
 from acreline.sources.tables import Tables
 from acreline.streaming.live_table import arriving_files
 from acreline.streaming.queries import LIVE_TABLES
@@ -112,11 +111,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A missing table or a schema fault ends it with a message instead of a traceback."""
+    """Run one command. A missing table, a schema fault or a bad setting ends it with a plain message."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("acreline").setLevel(logging.INFO)
     try:
         arguments.action(arguments)
-    except (AnalysisException, FileNotFoundError, SchemaError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         sys.exit(f"acreline: {error}")

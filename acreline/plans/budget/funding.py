@@ -15,11 +15,12 @@ from decimal import ROUND_DOWN, Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from acreline.functions.numbers import MONEY, MONEY_TOTAL
+from acreline.functions.numbers import MONEY, MONEY_TOTAL, total
 from acreline.functions.text import lookup
 from acreline.operators.joins import flag_matches, skew_join
 from acreline.plans.budget.actions import needs_order
 from acreline.plans.budget.stages import Budget
+from acreline.settings.budget import FundingRules
 from acreline.sources.workspace import materialized
 
 # The share of each year's remaining money that successive passes may commit.
@@ -138,23 +139,25 @@ def select_orders(
     return funded.drop("price")
 
 
+def _yearly_limit(needs: DataFrame, years: int, rules: FundingRules) -> Decimal:
+    if rules.yearly_limit is not None:
+        return rules.yearly_limit
+    (all_orders,) = needs.select("parcel_number", "price").distinct().agg(total(_outlay(), MONEY_TOTAL)).first()
+    return (all_orders * rules.default_share / years).quantize(Decimal("0.01"), ROUND_DOWN)
+
+
 def funded_orders(budget: Budget) -> DataFrame:
-    """Every order that a scheduled well needs, with the year that funds it, if any, and the wells it clears."""
-    needs = materialized(well_needs(budget))
-    order = ["parcel_number", "title_order_action", "price", "price_estimated"]
-    first_year, rules = budget.settings.as_of.year, budget.settings.funding
-    last_year, all_orders = (
-        needs.groupBy(*order).agg(F.max("due_year").alias("year")).agg(F.max("year"), F.sum("price")).first()
-    )
-    years = range(first_year, (last_year or first_year) + 1)
-    limit = rules.yearly_limit
-    if limit is None:
-        limit = ((all_orders or 0) * rules.default_share / len(years)).quantize(Decimal("0.01"), ROUND_DOWN)
+    """Every order that a scheduled well needs, with the year that funds it, if any, and the wells it clears.
 
+    The current year and every year in which such a well is due may each spend ``yearly_limit``.
+    """
+    needs = materialized(well_needs(budget))
+    years = sorted({budget.settings.as_of.year, *(year for (year,) in needs.select("due_year").distinct().collect())})
+    limit = _yearly_limit(needs, len(years), budget.settings.funding)
     funded = select_orders(needs, dict.fromkeys(years, limit))
     return (
         flag_matches(needs, _unmet(needs, funded), "well_uid", "blocked")
-        .groupBy(*order)
+        .groupBy("parcel_number", "title_order_action", "price", "price_estimated")
         .agg(
             F.min("due_year").alias("needed_year"),
             F.count("*").alias("wells_needing"),

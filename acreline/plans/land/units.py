@@ -89,18 +89,21 @@ def small_lot_units(unit_parcels: DataFrame, land: LandRules) -> DataFrame:
 
 
 def overallocated_parcels(unit_parcels: DataFrame, land: LandRules) -> DataFrame:
-    """Parcels whose shares in two or more units add up to more than the whole parcel."""
-    return (
+    """Parcels whose shares in two or more units add up to more than the whole parcel.
+
+    Sums find the few such parcels first, and only their units are gathered into lists.
+    """
+    shares = (
         unit_parcels.filter("gis_link IS NOT NULL AND unit_uid IS NOT NULL AND percent_in_unit IS NOT NULL")
         .groupBy("gis_link", "unit_uid")
         .agg(F.max("percent_in_unit").alias("share"))
+    )
+    sums = F.count("*").alias("unit_count"), total("share", QUANTITY_TOTAL).alias("total_share")
+    too_much = (F.col("unit_count") > 1) & (F.col("total_share") > 1 + land.share_tolerance)
+    return (
+        skew_join(shares, shares.groupBy("gis_link").agg(*sums).filter(too_much), "gis_link", "left_semi")
         .groupBy("gis_link")
-        .agg(
-            F.count("*").alias("unit_count"),
-            total("share", QUANTITY_TOTAL).alias("total_share"),
-            distinct_list("unit_uid").alias("unit_uids"),
-        )
-        .filter((F.col("unit_count") > 1) & (F.col("total_share") > 1 + land.share_tolerance))
+        .agg(*sums, distinct_list("unit_uid").alias("unit_uids"))
     )
 
 

@@ -127,7 +127,7 @@ def _calendar_planner(capacity: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
                 heapq.heappop(ready)
 
     def book_backlog(lots: list, room: np.ndarray, weeks: list[list[int]]) -> None:
-        for lot in lots:
+        for lot in (lot for lot in lots if len(weeks[lot.Index]) < lot.reviews):
             booked, load = weeks[lot.Index], min(lot.effort, capacity)
             for start in np.flatnonzero(room >= load):
                 if len(booked) == lot.reviews or start + lot.slot_weeks > len(room):

@@ -30,6 +30,10 @@ class Settings:
     budget: BudgetRules = BudgetRules()
     funding: FundingRules = FundingRules()
 
+    def __post_init__(self) -> None:
+        if self.as_of.tzinfo is not None:
+            raise ValueError("as_of must have no time zone, like the timestamps in the source tables")
+
     @classmethod
     def from_json(cls, path: str | Path) -> "Settings":
         """The defaults, with the fields that a JSON file names replaced."""

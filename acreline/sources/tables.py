@@ -1,11 +1,15 @@
 """The source tables of one run."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from acreline.sources.schemas import SCHEMAS, conformed
 
+# Keeps two threads that publish under one name from reading back each other's rows.
+_PUBLISHING = threading.Lock()
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a source table lies in a data folder; it may be one Parquet file or a folder of them."""
@@ -59,5 +63,6 @@ class Tables:
 
 def publish(rows: DataFrame, view: str) -> DataFrame:
     """Create or replace a session view, and return its rows as later queries will read them."""
-    rows.createOrReplaceTempView(view)
-    return rows.sparkSession.table(view)
+    with _PUBLISHING:
+        rows.createOrReplaceTempView(view)
+        return rows.sparkSession.table(view)

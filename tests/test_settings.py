@@ -36,6 +36,7 @@ def test_a_file_replaces_only_what_it_names(tmp_path):
     ("changes", "message"),
     [
         ({"reviews": {"yearend": "2024-12-31"}}, "no setting named yearend"),
+        ({"as_of": "2024-01-01T00:00+02:00"}, "no time zone"),
         ({"orders": {"payment_days": "45"}}, "int"),
         ({"orders": {"unrelated_types": "Coal Title"}}, "list"),
         ({"funding": {"yearly_limit": "plenty"}}, "number"),
