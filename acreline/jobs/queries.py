@@ -29,7 +29,7 @@ def refresh_all_reports(
     settings = replace(settings, as_of=as_of or settings.as_of)
     stored = refresh.stored_reports(spark, output_dir or new_work_folder(spark, "reports"))
     label = refresh.run_label(spark, data_dir, settings)
-    refresh.refresh_reports(spark, Tables.from_folder(spark, data_dir), settings, stored, label)
+    refresh.refresh_reports(Tables.from_folder(spark, data_dir), settings, stored, label)
     refresh.publish_reports(stored, database)
     return refresh.report_sizes(stored)
 

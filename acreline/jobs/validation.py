@@ -1,6 +1,5 @@
 """Checking the source tables on load."""
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,10 +9,10 @@ from pyspark.sql.types import ArrayType
 from acreline.functions.numbers import total
 from acreline.functions.parcels import PLACE_CODE_PATTERN
 from acreline.operators.joins import flag_matches, skew_join
-from acreline.operators.tagging import tagged
+from acreline.operators.tagging import stacked, tagged
 from acreline.sources.formats import EXPORT_OPTIONS
 from acreline.sources.schemas import SCHEMAS
-from acreline.sources.store import StoredTable
+from acreline.sources.store import StoredTable, spread_evenly
 from acreline.sources.tables import Tables
 
 NULL_KEY, REPEATED, ORPHAN, BAD_LINK = "null key", "repeated row", "orphan", "bad link"
@@ -72,12 +71,13 @@ def failing_rows(name: str, tables: Tables) -> DataFrame:
 
 def validate(tables: Tables, findings: StoredTable) -> DataFrame:
     """Store the failing rows of all tables in ``findings``, and return one row of counts per table."""
-    findings.replace(reduce(DataFrame.union, (failing_rows(name, tables) for name in SCHEMAS)))
+    tables.check(*SCHEMAS)
+    findings.replace(spread_evenly(stacked(failing_rows(name, tables) for name in SCHEMAS)))
 
     sizes = [tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name in SCHEMAS]
     copies, reason = F.col("copies"), F.col("reason")
     return (
-        reduce(DataFrame.union, sizes)
+        stacked(sizes)
         .unionByName(findings.read(), allowMissingColumns=True)
         .groupBy("table_name")
         .agg(

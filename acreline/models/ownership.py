@@ -1,7 +1,5 @@
 """How tangled ownership will turn out to be: the rights in a tract, and the need to trace heirs."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,8 @@ from acreline.models.orders import whole_parcel_acreage
 from acreline.models.regression import LINEAR, LOGISTIC, Features, log_scale, with_prediction
 from acreline.operators.concurrency import side_by_side
 from acreline.operators.joins import skew_join
-from acreline.plans.ownership.tracts import link_count, linked_parcels, with_right_count
+from acreline.operators.tagging import stacked
+from acreline.plans.ownership.tracts import link_count, linked_parcels, with_right_count, without_repeated_links
 from acreline.settings import Settings
 from acreline.sources.tables import Tables
 from acreline.sources.workspace import materialized
@@ -32,7 +31,7 @@ def predicted_rights(tables: Tables, settings: Settings) -> DataFrame:
         },
     )
     land = (
-        linked_parcels(tables.tracts.withColumn("parcel_ids", F.array_distinct("parcel_ids")), tables.parcels)
+        linked_parcels(without_repeated_links(tables.tracts), tables.parcels)
         .groupBy("tract_id")
         .agg(F.sum(recorded_acreage()).alias("acres"), F.max(recorded_acreage()).alias("largest_lot"))
     )
@@ -97,6 +96,6 @@ def heirship_probabilities(tables: Tables, settings: Settings) -> DataFrame:
         held_out = F.col("fold") == number
         return with_prediction(known.filter(~held_out), rows.filter(held_out), features, LOGISTIC)
 
-    return reduce(DataFrame.unionByName, side_by_side(rows.sparkSession, scored, range(FOLDS))).select(
+    return stacked(side_by_side(scored, range(FOLDS))).select(
         "parcel_number", "had_heirship", F.coalesce("prediction", fallback).alias("heirship_probability")
     )

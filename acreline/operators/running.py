@@ -53,8 +53,14 @@ def with_running(
     return joined.withColumns(results).select(*rows.columns, *values)
 
 
-def with_position(
-    rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows of each ``by`` group from 1 without gaps, as a long."""
-    return with_running(rows, {name: ("sum", F.lit(1))}, order, by)
+def with_position(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows from 1 without gaps, as a long, with one range shuffle. It runs when this is called."""
+    ranged = materialized(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({_RANGE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+    # Serials are consecutive within a range, so one shift per range turns them into positions.
+    last_position = F.sum(F.count("*")).over(Window.orderBy(_RANGE))
+    shifts = ranged.groupBy(_RANGE).agg((last_position - F.max("_serial")).alias("_shift"))
+    return ranged.join(F.broadcast(shifts), _RANGE).select(*rows.columns, F.expr("_serial + _shift").alias(name))

@@ -1,11 +1,17 @@
-"""Running several variants of a rule through one plan."""
+"""Running several inputs, or several variants of a rule, through one plan."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more DataFrames with the same columns, repeats kept."""
+    return reduce(DataFrame.unionByName, frames)
+
+
 def tagged(rows: DataFrame, name: str, conditions: Mapping[str, Column]) -> DataFrame:
     """Repeat each row under every label whose condition it meets.
 

@@ -20,6 +20,7 @@ from acreline.functions.text import lookup
 from acreline.operators.joins import flag_matches, skew_join
 from acreline.plans.budget.actions import needs_order
 from acreline.plans.budget.stages import Budget
+from acreline.plans.orders.prices import PRODUCTS, price_book
 from acreline.settings.budget import FundingRules
 from acreline.sources.workspace import materialized
 
@@ -34,14 +35,13 @@ def well_needs(budget: Budget) -> DataFrame:
     """One row per well on the production schedule and order that it needs under the policy in force.
 
     ``due_year`` is the drilling year, or the current one if that has passed. An order without a forecast is
-    not free: it takes the mean price of the same action elsewhere, and stays null if there is none.
+    not free: it takes the mean forecast price of the same work, and stays null if there is none.
     """
-    orders = materialized(
-        budget.current_policy().filter(needs_order()).select("parcel_number", "title_order_action", "action_price")
-    )
-    typical = orders.groupBy("title_order_action").agg(F.avg("action_price").cast(MONEY).alias("typical"))
-    # There are four actions, which bounds the broadcast.
-    priced = orders.join(F.broadcast(typical), "title_order_action").selectExpr(
+    means = [F.avg(product.price_column).cast(MONEY).alias(product.budget_action) for product in PRODUCTS]
+    typical = price_book(budget.tables.cost_forecasts).agg(*means).unpivot([], None, "title_order_action", "typical")
+    orders = budget.current_policy().filter(needs_order())
+    # One row per product, which bounds the broadcast.
+    priced = orders.join(F.broadcast(typical), "title_order_action", "left").selectExpr(
         "parcel_number",
         "title_order_action",
         "coalesce(action_price, typical) AS price",

@@ -9,6 +9,7 @@ from acreline.functions.text import recode
 from acreline.plans.budget import costs
 from acreline.plans.budget.footprint import budget_footprint, closest_contacts, parcel_rollup, with_runs
 from acreline.plans.land.acreage import merged_acreage
+from acreline.plans.land.contacts import MAP_TABLES
 from acreline.plans.land.units import is_sound_lease
 from acreline.plans.orders.ledger import best_title
 from acreline.plans.orders.prices import price_book
@@ -47,12 +48,14 @@ class Budget:
 
     def measured_parcels(self) -> DataFrame:
         """:meth:`scheduled_parcels` with their total acreage and the lists of their pieces."""
+        self.tables.check(*MAP_TABLES, "parcels")
         acreage = merged_acreage(self.footprint, self.tables.parcels, by=["parcel_number"])
         parcels = costs.with_place(parcel_rollup(self.footprint), self.settings.land)
         return parcels.join(acreage, "parcel_number", "left")
 
     def graded_parcels(self) -> DataFrame:
         """:meth:`measured_parcels` with the rest that a policy decides on: title on hand and lease."""
+        self.tables.check(*MAP_TABLES, "parcels", "title_orders", "agreements")
         leases = self.tables.agreements.filter(is_sound_lease()).selectExpr("gis_link AS parcel_number").distinct()
         level = recode("title_tracker_type", self.settings.orders.title_levels)
         leased = F.isnotnull("leased")
@@ -70,6 +73,7 @@ class Budget:
 
     def priced_parcels(self, with_workflow: bool = False) -> DataFrame:
         """:meth:`graded_parcels` with their prices, and on request their workflow status."""
+        self.tables.check("cost_forecasts", *(["parcel_workflow"] if with_workflow else []))
         parcels = self.graded_parcels()
         return self.with_prices(self.with_workflow(parcels) if with_workflow else parcels)
 

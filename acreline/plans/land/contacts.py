@@ -14,6 +14,9 @@ from acreline.settings.land import LandRules, WellScope
 from acreline.settings.reviews import TIL
 from acreline.sources.tables import Tables
 
+# The tables that say which land the scheduled wells touch.
+MAP_TABLES = ("wells", "well_intersects", "unit_parcels", "milestones")
+
 # The layers of ``well_intersects``, and the drawn stages of a bore.
 PARCEL_LAYER, BUFFER_LAYER, UNIT_LAYER = "parcel", "buffer", "unit"
 LATERAL, SWING, ABANDONED = "lateral", "swing", "abandoned"

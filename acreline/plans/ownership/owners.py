@@ -13,19 +13,28 @@ from acreline.functions.text import is_any
 from acreline.operators.joins import skew_join
 from acreline.plans.land.units import unit_pieces
 from acreline.plans.ownership.rights import formation_rights, reached_parcels
+from acreline.plans.ownership.tracts import without_repeated_links
 from acreline.settings.ownership import OwnershipRules
 from acreline.sources.tables import Tables
 from acreline.sources.workspace import materialized
 
 
-def _mineral_rights(tables: Tables, rules: OwnershipRules, *columns: str) -> DataFrame:
-    """Each mineral right with a known owner and interest, once."""
+def _mineral_rights(tables: Tables, rules: OwnershipRules) -> DataFrame:
     return (
         formation_rights(tables.ownership_rights, rules)
         .filter(is_any("record_type", rules.mineral_record_type))
         .filter("owner_id IS NOT NULL AND interest IS NOT NULL")
-        .select("right_id", "tract_id", "owner_id", "interest", *columns)
+    )
+
+
+def _stakes(rights: DataFrame, *details: str) -> DataFrame:
+    """The distinct ``rights`` and their summed ``interest`` per tract, owner and any further columns."""
+    stake = ["tract_id", "owner_id", *details]
+    return (
+        rights.select(*stake, "right_id", "interest")
         .distinct()
+        .groupBy(*stake)
+        .agg(F.count("*").alias("rights"), F.sum("interest").alias("interest"))
     )
 
 
@@ -39,12 +48,7 @@ def unit_owner_interests(tables: Tables, rules: OwnershipRules) -> DataFrame:
         .agg(F.sum("acres").cast("double").alias("acres"))
     )
     unit_totals = pieces.groupBy("unit_uid").agg(F.sum("acres").alias("unit_acres"))
-    stakes = (
-        _mineral_rights(tables, rules)
-        .filter("interest > 0")
-        .groupBy("tract_id", "owner_id")
-        .agg(F.count("*").alias("rights"), F.sum("interest").cast("double").alias("interest"))
-    )
+    stakes = _stakes(_mineral_rights(tables, rules).filter("interest > 0"))
     net_acres = F.sum(F.col("interest") * F.col("acres"))
     return (
         skew_join(stakes, skew_join(tract_acres, unit_totals, "unit_uid"), "tract_id")
@@ -63,44 +67,34 @@ def top_owners_by_county(tables: Tables, rules: OwnershipRules, places: int = 10
     Owners are ranked first; spellings and distinct parcels are worked out for the winners only.
     """
     owner = ["state", "county", "owner_id"]
-    parcels = (
-        reached_parcels(tables, rules)
-        .filter("state IS NOT NULL AND county IS NOT NULL AND parcel_acreage IS NOT NULL")
-        .drop("gis_link")
-        .distinct()
-    )
-    # The two casts keep the product within 38 digits, beyond which Spark drops decimal places.
-    land = parcels.groupBy("tract_id", "state", "county").agg(
-        F.count("*").alias("parcels"), F.sum("parcel_acreage").cast("decimal(20,8)").alias("acres")
+    rights = _mineral_rights(tables, rules)
+    parcels = reached_parcels(tables.replacing(tracts=without_repeated_links(tables.tracts)), rules).filter(
+        "state IS NOT NULL AND county IS NOT NULL AND parcel_acreage IS NOT NULL"
     )
-    stakes = (
-        _mineral_rights(tables, rules, "owner_name")
-        .groupBy("tract_id", "owner_id", "owner_name")
-        .agg(F.count("*").alias("rights"), F.sum("interest").cast("decimal(17,8)").alias("interest"))
-    )
-    holdings = materialized(skew_join(stakes, land, "tract_id"))
-
+    land = parcels.groupBy("tract_id", "state", "county").agg(F.sum("parcel_acreage").alias("acres"))
+    # The casts keep the product within 38 digits, beyond which Spark drops decimal places.
+    net_acres = F.col("interest").cast("decimal(17,8)") * F.col("acres").cast("decimal(20,8)")
     # Spark applies the rank filter within each task before the shuffle, so a large county stays spread out.
     by_size = Window.partitionBy("state", "county").orderBy(F.desc("net_acres"), "owner_id")
-    winners = (
-        holdings.groupBy(*owner)
-        .agg(F.sum(F.col("interest") * F.col("acres")).cast(ACREAGE_TOTAL).alias("net_acres"))
+    winners = materialized(
+        skew_join(_stakes(rights), land, "tract_id")
+        .groupBy(*owner)
+        .agg(F.sum(net_acres).cast(ACREAGE_TOTAL).alias("net_acres"))
         .withColumn("owner_rank", F.row_number().over(by_size))
         .filter(F.col("owner_rank") <= places)
     )
-    held = skew_join(holdings, winners, owner, "left_semi")
+
+    spellings = _stakes(skew_join(rights, winners, "owner_id", "left_semi"), "owner_name")
+    holdings = skew_join(skew_join(spellings, parcels, "tract_id"), winners, owner, "left_semi")
+    held = materialized(holdings.groupBy(*owner, "owner_name", "parcel_id").agg(F.sum("rights").alias("rights")))
     names = (
         held.filter(F.isnotnull("owner_name"))
         .groupBy(*owner, "owner_name")
-        .agg(F.sum(F.col("rights") * F.col("parcels")).alias("uses"))
+        .agg(F.sum("rights").alias("uses"))
         .groupBy(*owner)
         .agg(least_row(-F.col("uses"), "owner_name").owner_name.alias("owner_name"))
     )
-    parcel_counts = (
-        skew_join(held.select(*owner, "tract_id").distinct(), parcels, ["tract_id", "state", "county"])
-        .groupBy(*owner)
-        .agg(F.count_distinct("parcel_id").alias("parcel_count"))
-    )
+    parcel_counts = held.groupBy(*owner).agg(F.count_distinct("parcel_id").alias("parcel_count"))
     return (
         winners.join(parcel_counts, owner)
         .join(names, owner, "left")

@@ -11,6 +11,11 @@ from acreline.settings.ownership import OwnershipRules
 from acreline.sources.tables import Tables
 
 
+def without_repeated_links(tracts: DataFrame) -> DataFrame:
+    """Each tract linked to each of its parcels once. Done within the row, this takes no shuffle."""
+    return tracts.withColumn("parcel_ids", F.array_distinct("parcel_ids"))
+
+
 def tract_links(tracts: DataFrame) -> DataFrame:
     """One ``(tract_id, parcel_id)`` row per non-null link, repeats included."""
     links = tracts.select("tract_id", F.explode("parcel_ids").alias("parcel_id"))

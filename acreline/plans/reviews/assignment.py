@@ -1,11 +1,12 @@
 """Giving every review an analyst and a week.
 
 The reviews of a track are sorted by deadline and size and dealt to the team like cards, so every analyst
-gets the same mix of work. Each analyst's calendar is then filled in two sweeps:
+gets the same mix of work. Each analyst's calendar is then filled in three sweeps:
 
 1. Backwards from the last deadline, shortest review first. Work lands in its deadline week, and a peak
    spills into earlier weeks. Where time runs out, it is the longest reviews that miss, so that few do.
 2. Forwards from now. The reviews that are overdue or did not fit take the earliest room, oldest first.
+3. Levelling. Each review moves to the lightest week up to its own, which cannot make it late.
 
 No week holds more than five workdays, except that a longer review takes whole weeks in a row to itself.
 """
@@ -76,8 +77,8 @@ def assign_reviews(reviews: DataFrame, analysts: DataFrame, today: date) -> Data
     )
     card = F.col("position") - 1
     # One team size per track, which bounds the broadcast.
-    dealt = materialized(
-        with_position(measured, "position", order=["due_week", "effort", "parcel_number"], by=["category"])
+    dealt = (
+        with_position(measured, "position", order=["category", "due_week", "effort", "parcel_number"])
         .join(F.broadcast(team_sizes), "category", "left")
         .withColumns({"seat": card % F.col("team_size"), "turn": whole_quotient(card, "team_size")})
     )
@@ -137,6 +138,14 @@ def _calendar_planner(capacity: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
                 slot -= count * load
                 booked += [start] * count
 
+    def level(lots: list, room: np.ndarray, weeks: list[list[int]]) -> None:
+        for lot in (lot for lot in lots if lot.slot_weeks == 1):
+            booked = weeks[lot.Index]
+            for index, week in enumerate(sorted(booked)):
+                room[week] += lot.effort
+                booked[index] = week - np.argmax(room[week::-1])
+                room[booked[index]] -= lot.effort
+
     def plan(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["due_week", "effort"], ignore_index=True)
         frame["per_slot"] = (capacity // frame["effort"]).clip(lower=1)
@@ -144,8 +153,8 @@ def _calendar_planner(capacity: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         lots = list(frame.itertuples())
         room = np.full(max(frame["due_week"].max() + 1, 0), capacity)
         weeks: list[list[int]] = [[] for _ in lots]
-        book_by_deadline(lots, room, weeks)
-        book_backlog(lots, room, weeks)
+        for sweep in (book_by_deadline, book_backlog, level):
+            sweep(lots, room, weeks)
 
         unbooked = frame.pop("reviews") - [len(booked) for booked in weeks]
         extra_weeks = -(-unbooked // frame["per_slot"]) * frame["slot_weeks"]

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from acreline.operators.concurrency import side_by_side
 from acreline.sources.schemas import SCHEMAS, conformed
 
 # Keeps two threads that publish under one name from reading back each other's rows.
@@ -20,7 +21,7 @@ class Tables:
     """The source tables as attributes, such as ``tables.wells``.
 
     Each is opened and checked against its declared schema on first use, so a job needs only the tables
-    that it reads and fails before any work starts if one of them has changed shape.
+    that it reads.
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
@@ -46,9 +47,10 @@ class Tables:
         """These tables with some swapped out, for what-if runs."""
         return Tables(lambda name: frames[name] if name in frames else self[name])
 
-    def check_all(self) -> None:
-        """Open all twelve tables now, so that a schema fault surfaces before anything is written."""
-        self._opened = {name: self[name] for name in SCHEMAS}
+    def check(self, *names: str) -> None:
+        """Open these tables now and together, so that a schema fault surfaces before any work is done."""
+        if unopened := [name for name in names if name not in self._opened]:
+            side_by_side(self.__getitem__, unopened)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:

@@ -24,6 +24,11 @@ def months_of(rows: DataFrame, moment: str) -> list[date]:
     return [month for (month,) in rows.select(month_start(moment)).distinct().collect()]
 
 
+def _by_month(rights: DataFrame) -> DataFrame:
+    """Gather each month's rights into few files; adaptive execution splits a month that is too large."""
+    return rights.withColumn(MONTH, month_start("created_at")).hint("rebalance", MONTH)
+
+
 class RightsArchive:
     """An append-only table that holds each ``right_id`` once, partitioned by month of creation.
 
@@ -41,8 +46,11 @@ class RightsArchive:
 
     def append(self, rights: DataFrame) -> None:
         """Add rights that are :func:`unseen`, all of them or none."""
-        by_month = rights.withColumn(MONTH, month_start("created_at")).hint("rebalance", MONTH)
-        self.table.append(by_month, partition_by=[MONTH])
+        self.table.append(_by_month(rights), partition_by=[MONTH])
+
+    def compact(self) -> None:
+        """Rewrite the small files of many batches as large ones. Run it while the stream is stopped."""
+        self.table.replace(_by_month(self.read()), partition_by=[MONTH])
 
 
 def unseen(batch: DataFrame, *archives: RightsArchive) -> DataFrame:

@@ -76,11 +76,12 @@ def test_an_overloaded_team_misses_nearly_as_few_deadlines_as_possible(spark):
     assert max(totals) <= 1.05 * min(totals)
 
 
-def test_a_peak_spreads_into_earlier_weeks_and_backlog_starts_at_once(spark):
-    assigned = plan(spark, [(friday(9), 1.0)] * 30 + [(TODAY, 2.5)] * 4, team_size=2)
-    assert [row.on_time for row in assigned] == [True] * 30 + [False] * 4
-    busy_weeks = [FIRST_MONDAY + timedelta(weeks=week) for week in (0, 7, 8, 9)]
-    assert weekly_loads(assigned) == {(user, week): 5 for user in (0, 1) for week in busy_weeks}
+def test_a_peak_is_levelled_over_earlier_weeks_and_backlog_starts_at_once(spark):
+    assigned = plan(spark, [(friday(9), 1.0)] * 36 + [(TODAY, 2.5)] * 4, team_size=2)
+    assert [row.on_time for row in assigned] == [True] * 36 + [False] * 4
+    assert weekly_loads(assigned) == {
+        (user, FIRST_MONDAY + timedelta(weeks=week)): 2 if week else 5 for user in (0, 1) for week in range(10)
+    }
 
 
 def test_one_long_review_gives_way_to_several_short_ones(spark):

@@ -106,6 +106,7 @@ def test_a_right_is_stored_whole_and_keeps_its_first_outcome(spark, folder_of, t
     feed = Feed(spark, "rights_ingest", folder_of(tracts=[{"tract_id": 1}], staff=[{"user_id": 1}]), tmp_path)
     rights = [right(n, "2022-01-01", tract_id=n, owner_id=5, interest=1, comments="a,\n\"b\"") for n in (1, 2)]
     feed.deliver(*rights).run()
+    feed.live().accepted.compact()
     feed.tables = Tables.from_folder(spark, folder_of(tracts=[{"tract_id": 2}], staff=[{"user_id": 1}]))
     feed.deliver(*rights).run()
 
