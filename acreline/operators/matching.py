@@ -14,52 +14,60 @@ def wildcard_join(patterns: DataFrame, texts: DataFrame, pattern: str, text: str
 
     ``_`` stands for one character and ``%`` for any run; all else stands for itself, ignoring case.
 
-    A join on ``LIKE`` would compare all pairs. Instead a pattern is keyed by its literal head, its literal
-    tail and its longest literal in between. The three lengths are its *shape*, and there are few shapes
-    however many patterns there are. Each text is cut to the shapes that fit its length, the cuts are
-    equi-joined with the pattern keys, and ``LIKE`` only confirms those pairs.
+    A join on ``LIKE`` would compare all pairs. Instead a pattern is keyed by three of the segments between
+    its ``%`` signs: the head, the tail and the most telling inner one. Their lengths and the places of
+    their ``_`` are its *shape*, of which there are few however many patterns there are. Each text is cut
+    to the shapes that fit its length, and the cuts are equi-joined with the keys. Only a pattern with
+    further segments needs ``LIKE``, to confirm those pairs.
     """
-    shape = ["_head_length", "_tail_length", "_inner_length"]
+    shape = ["_head_length", "_inner_length", "_tail_length", "_mask", "_stretches"]
     keyed = (
         patterns.withColumn("_pattern", _caseless(pattern))
-        .withColumn("_literals", F.split("_pattern", "[_%]+"))
+        .withColumn("_segments", F.split("_pattern", "%+"))
         .selectExpr(
             "*",
-            "_literals[0] AS _head",
-            "if(size(_literals) > 1, element_at(_literals, -1), '') AS _tail",
-            """aggregate(slice(_literals, 2, greatest(size(_literals) - 2, 0)), '',
-                         (best, next) -> if(length(next) > length(best), next, best)) AS _inner""",
-            "length(replace(_pattern, '%')) AS _least_length",
-            "contains(_pattern, '%') AS _stretches",
+            "_segments[0] AS _head",
+            """aggregate(slice(_segments, 2, greatest(size(_segments) - 2, 0)), '', (best, next) ->
+                   if(length(replace(next, '_')) >= length(replace(best, '_')), next, best)) AS _inner""",
+            "if(size(_segments) > 1, element_at(_segments, -1), '') AS _tail",
+            "size(_segments) > 1 AS _stretches",
         )
-        .withColumns({f"{part}_length": F.length(part) for part in ("_head", "_tail", "_inner")})
+        .withColumn("_key", F.concat("_head", "_inner", "_tail"))
+        .withColumn("_mask", F.regexp_replace("_key", "[^_]", "x"))
+        .withColumns({f"{part}_length": F.length(part) for part in ("_head", "_inner", "_tail")})
     )
     sized = texts.withColumn("_text", _caseless(text)).withColumn("_length", F.length("_text"))
     fitting_shapes = (
         sized.select("_length")
         .distinct()
-        .withColumn("_least_length", F.explode(F.sequence(F.lit(0), "_length")))
-        .join(keyed.select(*shape, "_least_length", "_stretches").distinct(), "_least_length")
-        .filter("_stretches OR _length = _least_length")
-        .select("_length", *shape)
-        .distinct()
-    )
-    cuts = skew_join(sized, fitting_shapes, "_length").selectExpr(
-        "*",
-        "left(_text, _head_length) AS _head",
-        "right(_text, _tail_length) AS _tail",
-        """explode(if(_inner_length = 0, array(''), array_distinct(transform(
-               sequence(_head_length + 1, _length - _tail_length - _inner_length + 1),
-               start -> substring(_text, start, _inner_length))))) AS _inner""",
+        .withColumn("_key_length", F.explode(F.sequence(F.lit(0), "_length")))
+        .join(keyed.select(*shape, F.length("_key").alias("_key_length")).distinct(), "_key_length")
+        .filter("_stretches OR _length = _key_length")
     )
+    cuts = skew_join(sized, fitting_shapes, "_length").withColumn("_key", F.explode(_cuts_to_shape()))
     escaped = F.replace("_pattern", F.lit("\\"), F.lit("\\\\"))
     return (
-        skew_join(cuts.drop(*shape), keyed, ["_head", "_tail", "_inner"])
-        .filter((F.col("_text") == F.col("_pattern")) | F.like("_text", escaped))
+        skew_join(cuts, keyed, ["_key", *shape])
+        .filter((F.size("_segments") <= 3) | F.like("_text", escaped))
         .select(*patterns.columns, *texts.columns)
     )
 
 
+def _cuts_to_shape() -> Column:
+    """The keys of all patterns of the row's shape that match its text, one per place of the inner segment."""
+    head, inner, tail = F.col("_head_length"), F.col("_inner_length"), F.col("_tail_length")
+
+    def cut(start: Column) -> Column:
+        kept = F.concat(F.left("_text", head), F.substr("_text", start + 1, inner), F.right("_text", tail))
+        blanked = F.zip_with(
+            F.split(kept, ""), F.split("_mask", ""), lambda letter, mark: F.when(mark == "_", mark).otherwise(letter)
+        )
+        return F.when(F.col("_mask").contains("_"), F.array_join(blanked, "")).otherwise(kept)
+
+    last_start = F.when(inner == 0, head).otherwise(F.col("_length") - tail - inner)
+    return F.array_distinct(F.transform(F.sequence(head, last_start), cut))
+
+
 def _caseless(text: str) -> Column:
     """Lower-case one character at a time; plain ``lower`` lengthens İ and lets Σ depend on its place."""
     return F.lower(F.translate(text, "İΣ", "iσ"))

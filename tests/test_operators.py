@@ -111,7 +111,8 @@ def test_ancestors_through_chains_loops_and_dead_ends(spark):
 
 
 def test_wildcard_join_finds_what_a_regular_expression_does(spark):
-    specials = ["[a]", "a\\", "\\_", "\\%", "a.", "A", "É_", "é😀", "a\nb", "İx", "_X", "ΑΣ", "_Σ", "%ab_a%b%"]
+    specials = ["[a]", "a\\", "\\_", "\\%", "a.", "A", "a\nb", "%ab_a%b%", "a%_%b_%a", "%\\%_%"]
+    specials += ["É_", "é😀", "😀_", "😀😀", "İx", "_X", "ΑΣ", "_Σ"]
     patterns, texts = strings("ab_%", 4) + specials, strings("ab", 6) + ["a_", "%", *specials]
 
     def matches(pattern, text):

@@ -42,15 +42,15 @@ def test_a_failed_write_leaves_the_previous_rows(spark, tmp_path):
     with pytest.raises(PySparkException, match="stopped"):
         table.replace(spark.range(100).selectExpr("if(id = 99, raise_error('stopped'), id) AS id"), label="second")
     # What a killed process leaves behind: data files but no success marker.
-    torn = tmp_path / "version=000000007-full"
+    torn = tmp_path / "v000000007-full"
     spark.range(50).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(torn))
     assert (values(table.read(), "id"), table.label()) == ([0, 1, 2], "first")
 
     table.replace(spark.range(5, 7))
     assert values(StoredTable(spark, str(tmp_path)).read(), "id") == [5, 6]
     assert values(earlier, "id") == [0, 1, 2]
-    assert {str(torn), f"{tmp_path}/version=000000001-full-first"} <= set(table.expired_folders())
-    assert f"{tmp_path}/version=000000008-full" not in table.expired_folders()
+    assert {str(torn), f"{tmp_path}/v000000001-full-first"} <= set(table.expired_folders())
+    assert f"{tmp_path}/v000000008-full" not in table.expired_folders()
 
 
 def test_merges_insert_update_and_delete_across_a_compaction(spark, tmp_path):
