@@ -9,7 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acreline.sources.workspace import held
+from acreline.sources.workspace import held, materialized
 
 LINEAR, LOGISTIC = "gaussian", "binomial"
 
@@ -63,15 +63,22 @@ def with_prediction(training: DataFrame, rows: DataFrame, features: Features, fa
     solver a table whose size depends on how finely the inputs are measured, not on the number of records.
     Predictions are kept within the range of the labels seen.
     """
-    count, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    cells = materialized(
+        training.groupBy(*features.names).agg(
+            F.avg("label").alias("label"),
+            F.count("*").alias("weight"),
+            F.min("label").alias("lowest"),
+            F.max("label").alias("highest"),
+        )
+    )
+    count, lowest, highest = cells.agg(F.sum("weight"), F.min("lowest"), F.max("highest")).first()
     if lowest == highest:
         return rows.withColumn("prediction", F.lit(lowest).cast("double"))
 
-    merged = training.groupBy(*features.names).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
-    with held(merged) as cells:
-        encoder = features.encoder(cells)
-        regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=PENALTY_ROWS / count)
-        model = regression.fit(encoder.transform(cells))
+    encoder = features.encoder(cells)
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=PENALTY_ROWS / count)
+    with held(encoder.transform(cells).select("features", "label", "weight")) as encoded:
+        model = regression.fit(encoded)
     bounded = F.greatest(F.lit(lowest), F.least("prediction", F.lit(highest)))
     return model.transform(encoder.transform(rows)).select(
         *rows.columns, F.round(bounded, STABLE_DIGITS).alias("prediction")
