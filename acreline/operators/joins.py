@@ -23,7 +23,7 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     """
     keys = [on] if isinstance(on, str) else list(on)
     for key in keys:
-        if left.schema[key].dataType != right.schema[key].dataType:
+        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
             raise TypeError(f"join key {key} has a different type on each side")
     digest = F.xxhash64(*keys)
     joined = left.withColumn(_DIGEST, digest).join(right.withColumn(_DIGEST, digest), [_DIGEST, *keys], how)

@@ -24,6 +24,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this run created."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this run has just created removed when the application ends."""
     file_system, location = _locate(spark, own_folder)

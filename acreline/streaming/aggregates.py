@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from acreline.functions.choices import least_row, nulls_last
 from acreline.plans.orders.ledger import is_standing, leading_orders
 from acreline.plans.orders.workflow import workflow_progress
-from acreline.plans.ownership.rights import county_ratios, rights_by_tract
 from acreline.plans.reviews.deadlines import PARCEL_KEY, first_event, with_deadlines
 from acreline.plans.reviews.footprint import WELL_KEY, event_contacts, review_milestones
 from acreline.plans.staff.productivity import analyst_days, daily_entries
-from acreline.sources.store import KeyedTable, StoredTable
+from acreline.sources.store import KeyedTable
 from acreline.streaming.live_table import LiveTable
 
 
@@ -29,7 +28,7 @@ class AnalystDailyCounts(LiveTable):
     def updates(self, arrivals: DataFrame) -> DataFrame:
         return daily_entries(arrivals, self.settings)
 
-    def store(self, batch: DataFrame) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         self._days.merge(analyst_days(batch, self.tables.staff, self.settings.staff))
 
     def read(self) -> DataFrame:
@@ -53,7 +52,7 @@ class BestTitles(LiveTable):
     def updates(self, arrivals: DataFrame) -> DataFrame:
         return leading_orders(arrivals, self.settings)
 
-    def store(self, batch: DataFrame) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         is_void = ~is_standing("title_tracker_status", self.settings.orders)
         self._titles.merge(batch.withColumn("is_void", is_void), deleted="is_void")
 
@@ -74,42 +73,13 @@ class WorkflowProgress(LiveTable):
     def updates(self, arrivals: DataFrame) -> DataFrame:
         return workflow_progress(arrivals, self.settings.orders)
 
-    def store(self, batch: DataFrame) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         self._parcels.merge(batch)
 
     def read(self) -> DataFrame:
         return self._parcels.read()
 
 
-class CountyRatios(LiveTable):
-    """Rights per parcel for each review and county.
-
-    A stream cannot count distinct parcels, but it can count rights per tract. The ratios are restated from
-    those counts after each batch, exactly and without reading any earlier right again.
-    """
-
-    name = "county_ratios"
-    source = "ownership_rights"
-
-    @cached_property
-    def _tracts(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/tracts", key=["category", "tract_id"])
-
-    @cached_property
-    def _ratios(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/ratios")
-
-    def updates(self, arrivals: DataFrame) -> DataFrame:
-        return rights_by_tract(arrivals, self.settings.ownership)
-
-    def store(self, batch: DataFrame) -> None:
-        self._tracts.merge(batch)
-        self._ratios.replace(county_ratios(self._tracts.read(), self.tables, self.settings.ownership))
-
-    def read(self) -> DataFrame:
-        return self._ratios.read()
-
-
 class ReviewDeadlines(LiveTable):
     """Each parcel's review deadlines, which arriving schedule rows can only bring forward.
 
@@ -132,7 +102,7 @@ class ReviewDeadlines(LiveTable):
             .select(*WELL_KEY, "first.start_date", "first.dev_run", "first.dev_run_start")
         )
 
-    def store(self, batch: DataFrame) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         contacts = event_contacts(batch, self.tables, self.settings)
         offers = contacts.groupBy(*PARCEL_KEY).agg(first_event().alias("first"))
         if self._deadlines.exists():

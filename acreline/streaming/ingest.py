@@ -96,7 +96,7 @@ class RightsIngest(LiveTable):
         fields = [*SCHEMAS[self.source], StructField("outcome", TEXT)]
         return RightsArchive(self.spark, f"{self.folder}/quarantine", fields)
 
-    def store(self, batch: DataFrame) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         new_rights = unseen(batch, self.accepted, self.quarantine)
         with held(with_outcome(new_rights, self.tables)) as judged:
             is_valid = F.col("outcome") == ACCEPTED

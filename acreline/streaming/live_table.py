@@ -53,7 +53,7 @@ class LiveTable(ABC):
         return arrivals
 
     @abstractmethod
-    def store(self, batch: DataFrame) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch of :meth:`updates` to the stored tables. Must be safe to repeat."""
 
     @abstractmethod
@@ -63,9 +63,9 @@ class LiveTable(ABC):
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``arrivals`` at an interval such as ``"5 minutes"``, or without one until none is waiting."""
 
-        def store_batch(batch: DataFrame, _batch_id: int) -> None:
+        def store_batch(batch: DataFrame, batch_id: int) -> None:
             # A stateful stream's own session has adaptive execution off. The union moves the batch into ours.
-            self.store(no_rows(self.spark, batch.schema).union(batch))
+            self.store(no_rows(self.spark, batch.schema).union(batch), batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
@@ -81,5 +81,6 @@ class LiveTable(ABC):
         """Take in everything that has arrived since the last run, and return the result."""
         self.start(arrivals).awaitTermination()
         if not files.child_names(self.spark, f"{self.folder}/checkpoint/commits"):
-            self.store(self.updates(no_rows(self.spark, arrivals.schema)))
+            # Nothing has ever arrived; an empty batch from before the first one creates the empty tables.
+            self.store(self.updates(no_rows(self.spark, arrivals.schema)), batch_id=-1)
         return self.read()

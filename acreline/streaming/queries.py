@@ -13,6 +13,7 @@ from acreline.sources.workspace import new_work_folder
 from acreline.streaming import aggregates
 from acreline.streaming.ingest import RightsIngest
 from acreline.streaming.live_table import LiveTable, arriving_files
+from acreline.streaming.ratios import CountyRatios
 from acreline.streaming.sessions import AnalystSessions
 
 LIVE_TABLES = {
@@ -23,7 +24,7 @@ LIVE_TABLES = {
         aggregates.AnalystDailyCounts,
         aggregates.BestTitles,
         aggregates.WorkflowProgress,
-        aggregates.CountyRatios,
+        CountyRatios,
         aggregates.ReviewDeadlines,
     )
 }
@@ -71,7 +72,7 @@ def stream_rights_per_parcel(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """The county ratios that size both reviews, kept current as rights arrive."""
-    return _caught_up(aggregates.CountyRatios, spark, data_dir, settings, output_dir)
+    return _caught_up(CountyRatios, spark, data_dir, settings, output_dir)
 
 
 def stream_review_deadlines(

@@ -91,7 +91,7 @@ class AnalystSessions(LiveTable):
     def updates(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.select(*_ENTRY_COLUMNS)
 
-    def store(self, batch: DataFrame) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         self._entries.append(unseen(batch, self._entries))
         # The whole batch counts as touching, so that a replay repairs a stop between the two writes.
         with held(touched_sessions(batch, self._sessions.read())) as touched:

@@ -53,6 +53,14 @@ def test_a_failed_write_leaves_the_previous_rows(spark, tmp_path):
     assert f"{tmp_path}/v000000008-full" not in table.expired_folders()
 
 
+def test_a_writer_removes_only_its_own_twice_superseded_versions(spark, tmp_path):
+    StoredTable(spark, str(tmp_path)).replace(spark.range(1))
+    table = StoredTable(spark, str(tmp_path))
+    for size in (2, 3, 4):
+        table.replace(spark.range(size))
+    assert sorted(path.name for path in tmp_path.iterdir()) == [f"v00000000{number}-full" for number in (1, 3, 4)]
+
+
 def test_merges_insert_update_and_delete_across_a_compaction(spark, tmp_path):
     steps = [
         {"a": 1, "b": 1, None: 1, "never": None},

@@ -47,16 +47,16 @@ class Feed:
         return self.live().catch_up(arriving_files(self.spark, str(self.folder), self.kind.source, files_per_batch=1))
 
 
-def stop_at_first_write(monkeypatch, after_writing: bool) -> None:
-    write = StoredTable._write
+def stop_once(monkeypatch, owner: type, method: str, after_it_ran: bool) -> None:
+    original = getattr(owner, method)
 
     def stopping(*arguments, **options):
-        if after_writing:
-            write(*arguments, **options)
+        if after_it_ran:
+            original(*arguments, **options)
         monkeypatch.undo()
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(StoredTable, "_write", stopping)
+    monkeypatch.setattr(owner, method, stopping)
 
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
@@ -66,16 +66,24 @@ def test_shuffled_batches_and_stops_give_the_batch_result(spark, messy_dir, tmp_
     random.Random(11).shuffle(rows)
     feed.deliver(*rows[0::3]).run()
     feed.deliver(*rows[1::3]).deliver(*rows[2::3])
-    for after_writing in (False, True):
-        stop_at_first_write(monkeypatch, after_writing)
+    # Before the batch's first write, right after it, and with all stored but the batch not yet committed.
+    for stop in ((StoredTable, "_write", False), (StoredTable, "_write", True), (feed.kind, "store", True)):
+        stop_once(monkeypatch, *stop)
         with pytest.raises(StreamingQueryException, match="stopped"):
             feed.run()
     assert_same_rows(feed.run(), defined_rows(messy_dir, DEFINITIONS[name]))
 
 
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_a_table_is_empty_until_the_first_file_arrives(spark, messy_dir, tmp_path, name):
+    feed = Feed(spark, name, messy_dir, tmp_path)
+    assert feed.run().count() == 0
+    feed.deliver(*read_tables(messy_dir)[feed.kind.source])
+    assert_same_rows(feed.run(), defined_rows(messy_dir, DEFINITIONS[name]))
+
+
 def test_a_void_leader_removes_the_title_until_a_better_order_arrives(spark, empty_dir, tmp_path):
     feed = Feed(spark, "best_titles", empty_dir, tmp_path)
-    assert feed.run().count() == 0
     arrivals = [
         ("3", "Title Received", [0]),
         ("2", "Title Canceled", []),
