@@ -36,16 +36,22 @@ def materialized(rows: DataFrame) -> DataFrame:
     true size, where a checkpoint inherits size estimates that compound with every pass of a loop.
     The table is removed when the application ends.
     """
-    path = new_work_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path, mode="errorifexists")
-    files.remove_at_exit(rows.sparkSession, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder, table = _staged(rows)
+    files.remove_at_exit(rows.sparkSession, folder)
+    return table
 
 
 @contextmanager
 def held(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Their lineage is kept, so lost blocks are computed again."""
+    """Like :func:`materialized`, but only for the length of a block, so that a stream leaves nothing behind."""
+    folder, table = _staged(rows)
     try:
-        yield rows.persist()
+        yield table
     finally:
-        rows.unpersist()
+        files.remove(rows.sparkSession, folder)
+
+
+def _staged(rows: DataFrame) -> tuple[str, DataFrame]:
+    folder = new_work_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder, mode="errorifexists")
+    return folder, rows.sparkSession.read.schema(rows.schema).parquet(folder)

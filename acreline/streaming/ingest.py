@@ -9,48 +9,53 @@ from pyspark.sql.types import StructField, StructType
 
 from acreline.functions.dates import month_start
 from acreline.operators.joins import flag_matches
-from acreline.sources.schemas import DATE, SCHEMAS, TEXT
+from acreline.sources.schemas import DATE, INTEGER, SCHEMAS, TEXT
 from acreline.sources.store import StoredTable
 from acreline.sources.tables import Tables
 from acreline.sources.workspace import held
 from acreline.streaming.live_table import LiveTable
 
 ACCEPTED = "accepted"
-MONTH = "created_month"
+MONTH, YEAR = "created_month", "created_year"
 
 
 def months_of(rows: DataFrame, moment: str) -> list[date]:
-    """The distinct months of a column, for pruning partitions. The calendar bounds their number."""
+    """The distinct months of a column, for pruning a scan. The calendar bounds their number."""
     return [month for (month,) in rows.select(month_start(moment)).distinct().collect()]
 
 
 def _by_month(rights: DataFrame) -> DataFrame:
-    """Gather each month's rights into few files; adaptive execution splits a month that is too large."""
-    return rights.withColumn(MONTH, month_start("created_at")).hint("rebalance", MONTH)
+    """Order each task's rights by month, so that Parquet's statistics can skip the other months of a year."""
+    dated = rights.withColumns({MONTH: month_start("created_at"), YEAR: F.year("created_at")})
+    return dated.sortWithinPartitions(YEAR, MONTH)
 
 
 class RightsArchive:
-    """An append-only table that holds each ``right_id`` once, partitioned by month of creation.
+    """An append-only table that holds each ``right_id`` once, partitioned by year and ordered by month.
 
     The table is its own record of what has been seen, so no stream state grows with the rights. A copy has
     the same ``created_at`` as its original however late it comes, so only the batch's months are searched.
+    A folder per month would instead leave a tiny file for every month that a batch has a late row in.
     """
 
     def __init__(self, spark: SparkSession, path: str, fields: list[StructField]) -> None:
-        self.table = StoredTable(spark, path, StructType([*fields, StructField(MONTH, DATE)]))
+        schema = StructType([*fields, StructField(MONTH, DATE), StructField(YEAR, INTEGER)])
+        self.table = StoredTable(spark, path, schema)
 
     def read(self, months: list[date] | None = None) -> DataFrame:
         """The stored rights, of all months or of the given ones."""
         rows = self.table.read()
-        return (rows if months is None else rows.filter(F.col(MONTH).isin(months))).drop(MONTH)
+        if months is not None:
+            rows = rows.filter(F.col(YEAR).isin({month.year for month in months}) & F.col(MONTH).isin(months))
+        return rows.drop(MONTH, YEAR)
 
     def append(self, rights: DataFrame) -> None:
         """Add rights that are :func:`unseen`, all of them or none."""
-        self.table.append(_by_month(rights), partition_by=[MONTH])
+        self.table.append(_by_month(rights), partition_by=[YEAR])
 
     def compact(self) -> None:
         """Rewrite the small files of many batches as large ones. Run it while the stream is stopped."""
-        self.table.replace(_by_month(self.read()), partition_by=[MONTH])
+        self.table.replace(_by_month(self.read().repartitionByRange("created_at", "right_id")), partition_by=[YEAR])
 
 
 def unseen(batch: DataFrame, *archives: RightsArchive) -> DataFrame:
