@@ -36,6 +36,18 @@ def total(value: Column | str, data_type: str = "bigint") -> Column:
     return F.coalesce(F.sum(value), F.lit(0)).cast(data_type)
 
 
+def sum_of_products(left: Column, right: Column) -> Column:
+    """Aggregate: the exact sum of ``left * right``, for decimals of 8 places and up to 12 whole digits.
+
+    The plain product would need over 38 digits, which Spark answers by dropping decimal places. The whole
+    and the fractional part of ``left`` are therefore multiplied separately.
+    """
+    whole, right = F.floor(left), right.cast("decimal(20,8)")
+    of_wholes = F.sum(whole.cast("decimal(13,0)") * right)
+    of_fractions = F.sum((left - whole).cast("decimal(8,8)") * right)
+    return of_wholes.cast("decimal(29,8)") + of_fractions.cast("decimal(37,16)")
+
+
 def money_text(amount: str) -> Column:
     """A two-place decimal column as text with no zero before the point: ``5000.00``, ``.00``, ``-.50``."""
     return F.replace(F.ltrim(F.col(amount).cast("string"), F.lit("0")), F.lit("-0."), F.lit("-."))

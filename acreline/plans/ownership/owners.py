@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acreline.functions.choices import least_row
-from acreline.functions.numbers import ACREAGE_TOTAL, ratio
+from acreline.functions.numbers import ACREAGE_TOTAL, ratio, sum_of_products
 from acreline.functions.text import is_any
 from acreline.operators.joins import skew_join
 from acreline.plans.land.units import unit_pieces
@@ -72,14 +72,12 @@ def top_owners_by_county(tables: Tables, rules: OwnershipRules, places: int = 10
         "state IS NOT NULL AND county IS NOT NULL AND parcel_acreage IS NOT NULL"
     )
     land = parcels.groupBy("tract_id", "state", "county").agg(F.sum("parcel_acreage").alias("acres"))
-    # The casts keep the product within 38 digits, beyond which Spark drops decimal places.
-    net_acres = F.col("interest").cast("decimal(17,8)") * F.col("acres").cast("decimal(20,8)")
     # Spark applies the rank filter within each task before the shuffle, so a large county stays spread out.
     by_size = Window.partitionBy("state", "county").orderBy(F.desc("net_acres"), "owner_id")
     winners = materialized(
         skew_join(_stakes(rights), land, "tract_id")
         .groupBy(*owner)
-        .agg(F.sum(net_acres).cast(ACREAGE_TOTAL).alias("net_acres"))
+        .agg(sum_of_products(F.col("interest"), F.col("acres")).cast(ACREAGE_TOTAL).alias("net_acres"))
         .withColumn("owner_rank", F.row_number().over(by_size))
         .filter(F.col("owner_rank") <= places)
     )

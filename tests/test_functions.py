@@ -6,7 +6,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from acreline.functions.numbers import money_text, rounded_quotient
+from acreline.functions.numbers import money_text, rounded_quotient, sum_of_products
 from acreline.functions.parcels import base_parcel, county_of, review_parcel
 from acreline.functions.text import distinct_list, is_any, is_other_than, lookup_prefix
 from acreline.settings.land import COUNTIES
@@ -60,3 +60,11 @@ def test_quotients_are_rounded_exactly_once(spark):
 
     rows = spark.createDataFrame(pairs, "n bigint, d bigint").select(rounded_quotient(F.col("n"), F.col("d"), 6, 2))
     assert [value for (value,) in rows.collect()] == [exact(n, d) if d else None for n, d in pairs]
+
+
+def test_products_keep_all_sixteen_places(spark):
+    texts = [("9999999999.99999999", "9999999999.99999999"), ("-0.00000001", "0.00000003"), ("-7.25", "0.33333333")]
+    pairs = [(Decimal(left), Decimal(right)) for left, right in texts]
+    rows = spark.createDataFrame(pairs, "a decimal(28,8), b decimal(28,8)")
+    (summed,) = rows.agg(sum_of_products(F.col("a"), F.col("b"))).first()
+    assert Fraction(summed) == sum(Fraction(left) * Fraction(right) for left, right in pairs)
