@@ -1,8 +1,15 @@
 """Land-title planning on Spark: the parcels each well touches, the title work they need and its cost."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from acreline.session import build_session
 from acreline.settings import DEFAULTS, Settings
 from acreline.sources.tables import Tables
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 __all__ = ["DEFAULTS", "Settings", "Tables", "build_session"]
+
+# Task functions travel with their code, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

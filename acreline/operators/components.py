@@ -1,6 +1,6 @@
 """Connected components by repeated contraction."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acreline.operators.joins import skew_join
-from acreline.sources.workspace import materialized
+from acreline.sources.workspace import materialized, release
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -40,15 +40,18 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
         seed = F.lit(len(merges))
         reached = remaining.withColumns(
             {"a_priority": F.xxhash64("a", seed), "b_priority": F.xxhash64("b", seed)}
-        ).mapInArrow(_chunk_merger(chunk_edges), f"node {node_type}, root {node_type}")
+        ).mapInArrow(lambda batches: _merge_chunks(batches, chunk_edges), f"node {node_type}, root {node_type}")
         merge = reached.groupBy("node").agg(F.min_by("root", F.xxhash64("root", seed)).alias("root"))
         merges.append(materialized(merge))
-        remaining = materialized(_contracted(remaining, merges[-1]))
+        merged, remaining = remaining, materialized(_contracted(remaining, merges[-1]))
+        release(merged)
+    release(remaining)
 
     roots = merges.pop()
     for earlier in reversed(merges):
         followed = skew_join(earlier, roots.toDF("root", "final_root"), "root", "left")
-        roots = materialized(followed.select("node", F.coalesce("final_root", "root").alias("root")))
+        later, roots = roots, materialized(followed.select("node", F.coalesce("final_root", "root").alias("root")))
+        release(earlier, later)
     names = roots.groupBy("root").agg(F.min("node").alias("component"))
     return skew_join(roots, names, "root").select("node", "component")
 
@@ -65,6 +68,18 @@ def with_groups(nodes: DataFrame, edges: DataFrame, node: str, group: str) -> Da
     return skew_join(labelled.select(node, group), totals, group).select(node, group, *measures)
 
 
+def least_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Within one task: for each of the nodes ``0 .. nodes - 1``, the least that the edges ``a[i], b[i]`` lead to."""
+    parent = np.arange(nodes)
+    while len(a):
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        apart = parent[a] != parent[b]
+        a, b = parent[a[apart]], parent[b[apart]]
+    return parent
+
+
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The edges that still connect different nodes after a merge."""
     moved = skew_join(edges, merge.toDF("a", "a_root"), "a")
@@ -72,37 +87,26 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return moved.selectExpr("least(a_root, b_root) AS a", "greatest(a_root, b_root) AS b").distinct()
 
 
-def _chunk_merger(chunk_edges: int) -> Callable[[Batches], Batches]:
-    """Build the task function. It is nested so that it ships by value and executors need no install."""
-
-    def merge(edges: pa.Table) -> pa.RecordBatch:
-        encoded = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
-        ends = encoded.indices.to_numpy()
-        priority = np.empty(len(encoded.dictionary), dtype=np.int64)
-        priority[ends] = np.concatenate([edges["a_priority"], edges["b_priority"]])
-        best_first = np.argsort(priority)
-        nodes = encoded.dictionary.take(best_first)
-        a, b = np.split(np.argsort(best_first)[ends], 2)
-
-        parent = np.arange(len(nodes))
-        while len(a):
-            np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(grandparent := parent[parent], parent):
-                parent = grandparent
-            apart = parent[a] != parent[b]
-            a, b = parent[a[apart]], parent[b[apart]]
-        return pa.record_batch({"node": nodes, "root": nodes.take(parent)})
-
-    def merge_chunks(batches: Batches) -> Batches:
-        chunk, size = [], 0
-        for batch in batches:
-            for start in range(0, len(batch), chunk_edges):
-                chunk.append(batch.slice(start, chunk_edges))
-                size += len(chunk[-1])
-                if size >= chunk_edges:
-                    yield merge(pa.Table.from_batches(chunk))
-                    chunk, size = [], 0
-        if chunk:
-            yield merge(pa.Table.from_batches(chunk))
-
-    return merge_chunks
+def _merge_chunks(batches: Batches, chunk_edges: int) -> Batches:
+    chunk, size = [], 0
+    for batch in batches:
+        for start in range(0, len(batch), chunk_edges):
+            chunk.append(batch.slice(start, chunk_edges))
+            size += len(chunk[-1])
+            if size >= chunk_edges:
+                yield _merge(pa.Table.from_batches(chunk))
+                chunk, size = [], 0
+    if chunk:
+        yield _merge(pa.Table.from_batches(chunk))
+
+
+def _merge(edges: pa.Table) -> pa.RecordBatch:
+    """Each node of a chunk of edges, with the node of best priority that it reaches."""
+    encoded = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+    ends = encoded.indices.to_numpy()
+    priority = np.empty(len(encoded.dictionary), dtype=np.int64)
+    priority[ends] = np.concatenate([edges["a_priority"], edges["b_priority"]])
+    best_first = np.argsort(priority)
+    nodes = encoded.dictionary.take(best_first)
+    a, b = np.split(np.argsort(best_first)[ends], 2)
+    return pa.record_batch({"node": nodes, "root": nodes.take(least_reachable(a, b, len(nodes)))})

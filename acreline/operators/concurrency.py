@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,9 +15,10 @@ Result = TypeVar("Result")
 def side_by_side(job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """``[job(item) for item in items]``, submitted together so that one job's tail does not idle the cluster.
 
-    The jobs keep the caller's job group and tags. If one fails, the others finish before the error is raised.
+    The jobs keep the caller's job group, tags and scratch block. If one fails, the others finish before the
+    error is raised.
     """
     inheriting = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(len(items)) as pool:
-        running = [pool.submit(inheriting(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheriting(job), item) for item in items]
     return [future.result() for future in running]

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 _DIGEST = "_key_digest"
 
+# The most rows of a few numbers each that are copied to every executor, some tens of megabytes.
+BROADCAST_ROWS = 2_000_000
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """``left.join(right, on, how)``, in a shape whose hot keys adaptive execution can split across tasks.
@@ -30,6 +33,16 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return joined.drop(_DIGEST)
 
 
+def lookup_join(left: DataFrame, lookup: DataFrame, on: str, how: str, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join a stored table of narrow rows: by broadcast if it is counted to be small, else by :func:`skew_join`.
+
+    Adaptive execution would find a small side too, but only after it has begun to shuffle the large one.
+    """
+    if lookup.count() <= max_rows:
+        return left.join(F.broadcast(lookup), on, how)
+    return skew_join(left, lookup, on, how)
+
+
 def flag_matches(rows: DataFrame, other: DataFrame, on: str, flag: str) -> DataFrame:
     """Add a boolean column that says whether ``other`` holds the row's key. No row is repeated."""
     keys = other.select(on).distinct().withColumn(flag, F.lit(True))

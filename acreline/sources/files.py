@@ -24,6 +24,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def rename(spark: SparkSession, own_file: str, new_path: str) -> None:
+    """Give a file that this run wrote a name that is not taken."""
+    file_system, location = _locate(spark, own_file)
+    _, target = _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"cannot rename {own_file} to {new_path}")
+
+
 def remove(spark: SparkSession, own_folder: str) -> None:
     """Remove a folder that this run created."""
     file_system, location = _locate(spark, own_folder)

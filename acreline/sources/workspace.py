@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from acreline.sources import files
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_MADE_IN_BLOCK: ContextVar[list[DataFrame] | None] = ContextVar("tables made in a scratch block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -34,24 +39,50 @@ def materialized(rows: DataFrame) -> DataFrame:
 
     A written table cuts lineage like a checkpoint does, but later reads also prune columns and see its
     true size, where a checkpoint inherits size estimates that compound with every pass of a loop.
-    The table is removed when the application ends.
+    The table is removed by :func:`release`, at the end of a :func:`scratch` block, or with the application.
     """
-    folder, table = _staged(rows)
-    files.remove_at_exit(rows.sparkSession, folder)
+    spark = rows.sparkSession
+    folder = new_work_folder(spark, "stage")
+    rows.write.parquet(folder, mode="errorifexists")
+    files.remove_at_exit(spark, folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _FOLDERS[table] = folder
+    if (made := _MADE_IN_BLOCK.get()) is not None:
+        made.append(table)
     return table
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove tables made by :func:`materialized` that nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            files.remove(table.sparkSession, folder)
+
+
+@contextmanager
+def scratch() -> Iterator[None]:
+    """Release every table materialized within the block. Store or collect the results before it ends."""
+    made: list[DataFrame] = []
+    token = _MADE_IN_BLOCK.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_BLOCK.reset(token)
+        release(*made)
+
+
+def scratch_result(job: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize ``job(*arguments)`` and release every other table that the job made on the way."""
+    enclosing = copy_context()
+    with scratch():
+        return enclosing.run(materialized, job(*arguments))
+
+
 @contextmanager
 def held(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialized`, but only for the length of a block, so that a stream leaves nothing behind."""
-    folder, table = _staged(rows)
+    table = materialized(rows)
     try:
         yield table
     finally:
-        files.remove(rows.sparkSession, folder)
-
-
-def _staged(rows: DataFrame) -> tuple[str, DataFrame]:
-    folder = new_work_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder, mode="errorifexists")
-    return folder, rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        release(table)
