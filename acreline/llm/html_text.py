@@ -1,6 +1,6 @@
 """The main text of web pages, found by scoring the tree of each."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -13,7 +13,8 @@ from acreline.llm.html_tree import HEADINGS, PARAGRAPHS, Block, Element, parse_p
 # The shares of a paragraph's points that go to its container and to the ancestors above that.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
-_CONTENT_NAME_POINTS = 25
+# The head start of a container whose tag, class or id says that it is the content.
+_NAME_POINTS = 25
 _SIBLING_SHARE = 0.2
 _SIBLING_MIN_POINTS = 10
 _PROSE_LINK_DENSITY = 0.25
@@ -61,7 +62,7 @@ def article_text(html: str) -> str:
     if not any(scores.values()):
         return ""
 
-    best = max(scores, key=scores.get)
+    best = max(scores, key=lambda each: scores[each] + each.named_as_content * _NAME_POINTS * (1 - density[each]))
     top = best.article or best
     while top.parent and chars[top.parent] == chars[top]:
         top = top.parent
@@ -107,7 +108,7 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
 
 
 def _points(blocks: list[Block]) -> dict[Element, float]:
-    points: dict[Element, float] = {}
+    points: dict[Element, float] = defaultdict(float)
     for element, text, _ in blocks:
         commas = text.count(",") + text.count("，") + text.count("、")
         earned = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + commas + min(len(text) / 100, 3)
@@ -115,7 +116,6 @@ def _points(blocks: list[Block]) -> dict[Element, float]:
         for share in _ANCESTOR_SHARES:
             if container is None:
                 break
-            points.setdefault(container, _CONTENT_NAME_POINTS * container.named_as_content)
             points[container] += share * earned
             container = container.parent
     return points
@@ -133,14 +133,18 @@ def _continuing_siblings(
         if element.parent and element in peaks:
             peaks[element.parent] = max(peaks.get(element.parent, 0), peaks[element])
     enough = max(_SIBLING_MIN_POINTS, _SIBLING_SHARE * scores[best])
+    titles = _subtree_totals(elements, ((element, 1) for element in density if element.tag == "h1"))
 
     def continues(sibling: Element) -> bool:
         scores_well = peaks.get(sibling, 0) >= enough
+        if titles[sibling] and not titles[top]:
+            return sibling.tag == "h1" or top.parent.named_as_content
         if best.article or best.tag == "main":
-            return sibling.tag == "h1" or (sibling.tag == "article" and scores_well)
+            return sibling.tag == "article" and scores_well
         built_alike = (sibling.tag, sibling.hints) == (top.tag, top.hints) and (top.hints or top.tag == "section")
         loose_prose = sibling.tag in PARAGRAPHS or sibling.tag in ("blockquote", "dl", "ol", "ul")
-        return scores_well or bool(built_alike) or sibling.tag == "h1" or (loose_prose and not best.named_as_content)
+        within_content = top.parent.named_as_content or not best.named_as_content
+        return scores_well or bool(built_alike) or (loose_prose and within_content)
 
     siblings = (element for element in density if element.parent is top.parent and element is not top)
     return [sibling for sibling in siblings if density[sibling] < _PROSE_LINK_DENSITY and continues(sibling)]

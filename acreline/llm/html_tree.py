@@ -35,6 +35,8 @@ _HINT_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-cookies" describe the surroundings or the subject, not the element.
 _QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# No character has such a number, and Python refuses to parse one with thousands of digits.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
 class Element:
@@ -65,7 +67,7 @@ class _Open(NamedTuple):
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The elements, each after its parent, and the non-empty blocks of text, both in page order."""
     parser = _TreeBuilder()
-    parser.feed(html)
+    parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     # What the parser still holds, if it starts like markup, is a tag or comment that the page's end cut off.
     if re.match("<[A-Za-z!/]", parser.rawdata):
         parser.rawdata = ""
