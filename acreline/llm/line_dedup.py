@@ -33,6 +33,8 @@ def delete_repeated_runs(
     its lines becomes empty. Rows equal in id and text are one document and get the same result; different
     texts under one id are ordered by their hash, and a null id is the earliest. No rows give no rows.
     """
+    if min_lines < 2:
+        raise ValueError("min_lines must be 2 or more; set min_words to 1 to delete every repeated line")
     texts = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
     anchors = materialized(winnow(texts, min_lines, min_words))
     key, numbers = unused_name(docs, "doc"), unused_name(docs, "numbers")
