@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from acreline.llm.corpus import ascii_lower
 from acreline.llm.link_rank import DAMPING, TOLERANCE, trust_and_distrust
-from acreline.operators.joins import lookup_join
+from acreline.operators.joins import flag_matches, lookup_join
 from acreline.sources.workspace import materialized
 
 ALLOW, BLOCK = "allow", "block"
@@ -108,12 +108,19 @@ def host_edges(parsed: DataFrame, policy: UrlPolicy) -> DataFrame:
 
 
 def host_reputations(edges: DataFrame, seeds: DataFrame, policy: UrlPolicy) -> DataFrame:
-    """A stored table of ``host, trust, distrust, blocked`` for the hosts that the seeds reach."""
-    scores = trust_and_distrust(edges, seeds.filter(_is_host(F.col("host"))), policy.damping, policy.tolerance)
+    """A stored table of ``host, trust, distrust, blocked`` for the hosts that the seeds reach.
+
+    A blocked seed of full weight stays blocked, whoever links to it.
+    """
+    seeds = materialized(seeds.filter(_is_host(F.col("host"))))
+    scores = trust_and_distrust(edges, seeds, policy.damping, policy.tolerance)
     host_count = scores.count()
     trust, distrust = F.col("trust") * host_count, F.col("distrust") * host_count
-    blocked = (distrust >= policy.min_distrust) & (distrust >= policy.distrust_share * (trust + distrust))
-    return materialized(scores.select("host", trust, distrust, blocked).toDF("host", "trust", "distrust", "blocked"))
+    distrusted = (distrust >= policy.min_distrust) & (distrust >= policy.distrust_share * (trust + distrust))
+    judged = flag_matches(scores, seeds.filter("distrust >= 1"), "host", "listed").select(
+        "host", trust.alias("trust"), distrust.alias("distrust"), (F.col("listed") | distrusted).alias("blocked")
+    )
+    return materialized(judged)
 
 
 def _is_host(name: Column) -> Column:
