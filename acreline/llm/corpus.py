@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acreline.sources.tables import table_path
-from acreline.sources.workspace import materialized
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,11 +54,16 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """The rows whose key is not in the single column of ``unwanted``, with all their columns.
+def per_document(decisions: DataFrame) -> DataFrame:
+    """Mark narrow rows about documents for joining back to the texts.
 
-    The unwanted keys are stored first, so that Spark knows their size and leaves the texts where they are
-    if it can broadcast them.
+    They grow with the corpus, so they are never broadcast. Each partition's share of them is small beside its
+    texts and is put in a hash table, which spares sorting the texts.
     """
+    return decisions.hint("shuffle_hash")
+
+
+def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows whose key is not in the single column of ``unwanted``, with all their columns."""
     name = unused_name(rows, "unwanted")
-    return rows.join(materialized(unwanted.toDF(name)), key == F.col(name), "left_anti")
+    return rows.join(per_document(unwanted.toDF(name)), key == F.col(name), "left_anti")

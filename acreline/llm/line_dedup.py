@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acreline.llm.corpus import computed_once, document_key, let, unused_name
+from acreline.llm.corpus import computed_once, document_key, let, per_document, unused_name
 from acreline.operators.joins import skew_join
 from acreline.sources.workspace import materialized, release
 
@@ -41,7 +41,7 @@ def delete_repeated_runs(
     deletions = materialized(_later_lines(_matched_runs(anchors, min_lines, min_words)).toDF(key, numbers))
     release(anchors)
 
-    joined = docs.join(deletions, document_key(id_col, text_col) == F.col(key), "left")
+    joined = docs.join(per_document(deletions), document_key(id_col, text_col) == F.col(key), "left")
     shortened = F.when(F.isnull(numbers), F.col(text_col)).otherwise(_without_lines(F.col(text_col), F.col(numbers)))
     rewritten = joined.withColumns({text_col: shortened, deleted_col: F.coalesce(numbers, F.array())})
     return rewritten.drop(*{key, numbers} - {deleted_col})
