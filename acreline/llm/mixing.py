@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acreline.llm.corpus import document_key, unused_name
+from acreline.llm.corpus import document_key, per_document, unused_name
 from acreline.llm.domains import DomainModel
 from acreline.llm.fitting import summed
 from acreline.operators.joins import skew_join
@@ -168,7 +168,7 @@ def resample(
     key, drawn = unused_name(docs, "mixed"), unused_name(docs, "drawn")
     chosen = mixture.rates.filter("copies > 0").select(F.struct("doc", "source"), F.struct("rate", "copies"))
     own_key = F.struct(document_key(id_col, text_col).alias("doc"), F.col(source_col).cast("string").alias("source"))
-    joined = skew_join(docs.withColumn(key, own_key), chosen.toDF(key, drawn).dropDuplicates([key]), key)
+    joined = skew_join(docs.withColumn(key, own_key), per_document(chosen.toDF(key, drawn).distinct()), key)
     repeated = joined.withColumn("rate", F.col(drawn)["rate"])
     return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col(drawn)["copies"]))).drop(key, drawn)
 
