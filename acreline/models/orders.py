@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from acreline.functions.parcels import base_parcel, is_split, recorded_acreage
 from acreline.functions.text import folded
-from acreline.models.regression import LINEAR, LOGISTIC, Features, log_scale, with_prediction
+from acreline.models.regression import LINEAR, LOGISTIC, Features, from_log, with_prediction
 from acreline.operators.joins import skew_join
 from acreline.plans.orders.ledger import order_ledger
 from acreline.settings import Settings
@@ -37,9 +37,9 @@ def predicted_costs(tables: Tables, settings: Settings) -> DataFrame:
     features = Features(
         _order_categories(),
         {
-            "log_estimate": log_scale(F.col("estimated_cost"), step=0.05),
-            "log_acres": log_scale(F.col("acres") + 1, step=0.25),
-            "years_on": F.floor(F.months_between("date_ordered", cutoff) / 3) / 4,
+            "log_estimate": F.log("estimated_cost"),
+            "log_acres": F.log1p("acres"),
+            "years_on": F.months_between("date_ordered", cutoff) / 12,
         },
     )
     acreage = tables.parcels.groupBy(base_parcel("gis_link").alias("parcel")).agg(whole_parcel_acreage().alias("acres"))
@@ -52,7 +52,7 @@ def predicted_costs(tables: Tables, settings: Settings) -> DataFrame:
     is_past = F.col("date_ordered") < cutoff
     training = rows.filter(is_past & (F.col("title_cost") > 0)).withColumn("label", F.log("title_cost"))
     scored = with_prediction(training, rows.filter(F.isnull("date_ordered") | ~is_past), features, LINEAR)
-    return scored.select("order_id", "title_cost", F.exp("prediction").alias("predicted_cost"))
+    return scored.select("order_id", "title_cost", from_log("prediction").alias("predicted_cost"))
 
 
 def late_probabilities(orders: DataFrame, settings: Settings) -> DataFrame:
@@ -60,12 +60,13 @@ def late_probabilities(orders: DataFrame, settings: Settings) -> DataFrame:
     features = Features(
         _order_categories(),
         {
-            "log_estimate": log_scale(F.col("estimated_cost"), step=0.5),
-            "log_days_allowed": log_scale(F.datediff("due_date", "date_ordered"), step=0.25),
+            "log_estimate": F.log("estimated_cost"),
+            "log_days_allowed": F.log(F.datediff("due_date", "date_ordered")),
         },
     )
-    rows = orders.filter(F.isnotnull("due_date")).select(
-        "order_id", "date_ordered", F.expr("date_received > due_date").alias("was_late"), *features.columns()
+    was_late = F.expr("date_received > due_date").alias("was_late")
+    rows = materialized(
+        orders.filter(F.isnotnull("due_date")).select("order_id", "date_ordered", was_late, *features.columns())
     )
     is_past = F.col("date_ordered") < settings.orders.training_cutoff
     training = rows.filter(is_past & F.isnotnull("was_late")).withColumn("label", F.col("was_late").cast("double"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from acreline.functions.parcels import PLACE_CODE_LENGTH, base_parcel, recorded_acreage
 from acreline.functions.text import is_any
 from acreline.models.orders import whole_parcel_acreage
-from acreline.models.regression import LINEAR, LOGISTIC, Features, log_scale, with_prediction
+from acreline.models.regression import LINEAR, LOGISTIC, Features, from_log, with_prediction
 from acreline.operators.concurrency import side_by_side
 from acreline.operators.joins import skew_join
 from acreline.operators.tagging import stacked
@@ -25,9 +25,9 @@ def predicted_rights(tables: Tables, settings: Settings) -> DataFrame:
     features = Features(
         {"state": F.col("state"), "county": F.concat_ws("/", "state", "county")},
         {
-            "log_links": log_scale(link_count(), step=0.1),
-            "log_acres": log_scale(F.col("acres") + 1, step=0.1),
-            "log_largest_lot": log_scale(F.col("largest_lot") + 1, step=0.1),
+            "log_links": F.log(link_count()),
+            "log_acres": F.log1p("acres"),
+            "log_largest_lot": F.log1p("largest_lot"),
         },
     )
     land = (
@@ -43,7 +43,7 @@ def predicted_rights(tables: Tables, settings: Settings) -> DataFrame:
     )
     training = rows.filter("is_complete AND right_count > 0").withColumn("label", F.log("right_count"))
     scored = with_prediction(training, rows.filter("NOT is_complete"), features, LINEAR)
-    return scored.select("tract_id", "right_count", F.exp("prediction").alias("predicted_rights"))
+    return scored.select("tract_id", "right_count", from_log("prediction").alias("predicted_rights"))
 
 
 def _parcel_histories(tables: Tables, settings: Settings) -> DataFrame:
@@ -80,9 +80,9 @@ def heirship_probabilities(tables: Tables, settings: Settings) -> DataFrame:
     features = Features(
         {"state": F.substring("parcel_number", 1, 2), "county": F.substring("parcel_number", 1, PLACE_CODE_LENGTH)},
         {
-            "log_acres": log_scale(F.col("acres") + 1, step=0.5),
-            "log_tracts": log_scale(F.col("tracts"), step=1.0),
-            "log_most_rights": log_scale(F.col("most_rights"), step=0.25),
+            "log_acres": F.log1p("acres"),
+            "log_tracts": F.log("tracts"),
+            "log_most_rights": F.log("most_rights"),
         },
     )
     fold = F.pmod(F.xxhash64("parcel_number"), FOLDS).alias("fold")

@@ -1,84 +1,118 @@
-"""Ridge-penalised linear and logistic regression on mixed, incomplete inputs, with Spark ML."""
+"""Ridge-penalised linear and logistic regression on mixed, incomplete inputs, with any number of category levels.
+
+Spark ML solves for the numbers and the commonest levels together. If there are more levels than that, all are
+backfitted: each level's effect is learned by a grouping, from what the rest of the model leaves unexplained, and
+joined back to the rows. The two steps alternate until the fit stops improving, and no level is ever left out.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acreline.sources.workspace import materialized
+from acreline.operators.joins import skew_join
+from acreline.sources.workspace import materialized, release
 
 LINEAR, LOGISTIC = "gaussian", "binomial"
 
-# Only the commonest category values get a coefficient, which bounds the model. Rarer and unseen ones score
-# as the baseline.
-MAX_LEVELS = 1000
-# The penalty in rows: a value seen this often is pulled about halfway to the baseline.
+# How many levels the joint solver takes; its matrix grows with the square of this. Backfitting covers the rest.
+JOINTLY_SOLVED_LEVELS = 300
+# The penalty in rows: a backfitted level seen this often is pulled about halfway to the baseline.
 PENALTY_ROWS = 1.0
+# Backfitting ends with the first round that lowers the squared error by less than this share.
+MIN_IMPROVEMENT = 0.02
 # Partial sums arrive in no fixed order, so predictions are cut to the digits that do not depend on it.
 STABLE_DIGITS = 6
 
+# Newton's step overshoots where probabilities are near 0 or 1, so a round moves log-odds by at most this.
+_MAX_LOG_ODDS_STEP = 3.0
+
 
-def log_scale(value: Column, step: float) -> Column:
-    """The natural logarithm of a positive value to the nearest ``step``; null for anything else."""
-    return F.rint(F.log(value) / step) * step
+def from_log(value: Column | str) -> Column:
+    """Undo a natural logarithm, staying among the finite, positive doubles."""
+    return F.exp(_within(value, 700.0))
 
 
 @dataclass(frozen=True)
 class Features:
-    """A model's inputs by name. A null is information too: a category of its own, or a flag beside a zero."""
+    """A model's inputs by name. A null is information too: a level of its own, or a flag beside a zero."""
 
     categories: Mapping[str, Column]
     numbers: Mapping[str, Column]
 
     @property
-    def names(self) -> list[str]:
-        """The names of :meth:`columns`."""
-        return ["levels", *self.numbers]
+    def level_names(self) -> list[str]:
+        """The names of the categorical :meth:`columns`."""
+        return [f"{name}_level" for name in self.categories]
+
+    @property
+    def number_names(self) -> list[str]:
+        """The names of the numeric :meth:`columns`."""
+        return [*self.numbers, *(f"{name}_missing" for name in self.numbers)]
 
     def columns(self) -> list[Column]:
-        """The inputs as an array of ``name=value`` levels and one non-null double per number."""
+        """The inputs without nulls: each category as ``name=value``, and each number with its flag."""
         levels = [F.concat_ws("=", F.lit(name), value) for name, value in self.categories.items()]
-        gaps = [F.when(value.isNull(), name).otherwise("") for name, value in self.numbers.items()]
-        numbers = [F.zeroifnull(value.cast("double")).alias(name) for name, value in self.numbers.items()]
-        return [F.array_remove(F.array(*levels, *gaps), "").alias("levels"), *numbers]
-
-    def encoder(self, rows: DataFrame) -> PipelineModel:
-        """Learn from ``rows`` how to turn :meth:`columns` into a ``features`` vector."""
-        return Pipeline(
-            stages=[
-                CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=MAX_LEVELS),
-                VectorAssembler(inputCols=["indicators", *self.numbers], outputCol="features"),
-            ]
-        ).fit(rows)
+        numbers = [*map(F.zeroifnull, self.numbers.values()), *map(F.isnull, self.numbers.values())]
+        values = [*levels, *(number.cast("double") for number in numbers)]
+        return [value.alias(name) for name, value in zip(self.level_names + self.number_names, values)]
 
 
 def with_prediction(training: DataFrame, rows: DataFrame, features: Features, family: str) -> DataFrame:
     """Learn ``label`` from ``training`` and add ``prediction`` to ``rows``; null if there is nothing to learn from.
 
-    Training rows with equal inputs are merged into one weighted row. That gives the same fit, and leaves the
-    solver a table whose size depends on how finely the inputs are measured, not on the number of records.
-    Predictions are kept within the range of the labels seen.
+    Every level seen in training has an effect, and an unseen one scores as the baseline. ``training`` is read
+    several times, so it should come from a stored table.
     """
-    cells = materialized(
-        training.groupBy(*features.names).agg(
-            F.avg("label").alias("label"),
-            F.count("*").alias("weight"),
-            F.min("label").alias("lowest"),
-            F.max("label").alias("highest"),
-        )
-    )
-    count, lowest, highest = cells.agg(F.sum("weight"), F.min("lowest"), F.max("highest")).first()
+    count, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         return rows.withColumn("prediction", F.lit(lowest).cast("double"))
 
-    encoder = features.encoder(cells)
-    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=PENALTY_ROWS / count)
-    model = regression.fit(encoder.transform(cells))
-    bounded = F.greatest(F.lit(lowest), F.least("prediction", F.lit(highest)))
-    return model.transform(encoder.transform(rows)).select(
-        *rows.columns, F.round(bounded, STABLE_DIGITS).alias("prediction")
-    )
+    levels = training.select(F.explode(F.array(*features.level_names)).alias("level")).groupBy("level").count()
+    commonest = [row.level for row in levels.orderBy(F.desc("count"), "level").take(JOINTLY_SOLVED_LEVELS)]
+    indicators = CountVectorizerModel.from_vocabulary(commonest, inputCol="levels", outputCol="indicators")
+    assembler = VectorAssembler(inputCols=["indicators", *features.number_names], outputCol="features")
+    regression = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=PENALTY_ROWS / count, tol=1e-4)
+    effects: dict[str, DataFrame] = {}
+
+    def encoded(frame: DataFrame) -> DataFrame:
+        for level, table in effects.items():
+            frame = skew_join(frame, table, level, "left")
+        offset = sum((F.zeroifnull(f"{level}_effect") for level in effects), F.lit(0.0))
+        inputs = frame.withColumns({"offset": offset, "levels": F.array(*features.level_names)})
+        return PipelineModel([indicators, assembler]).transform(inputs)
+
+    model = regression.fit(encoded(training))
+    improving = len(commonest) == JOINTLY_SOLVED_LEVELS
+    while improving:
+        error = _squared_error(model.transform(encoded(training)))
+        for level in features.level_names:
+            earlier = [effects[level]] if level in effects else []
+            effects[level] = materialized(_level_effects(model.transform(encoded(training)), level, family))
+            release(*earlier)
+        model = regression.fit(encoded(training))
+        improving = _squared_error(model.transform(encoded(training))) < (1 - MIN_IMPROVEMENT) * error
+    prediction = F.round("prediction", STABLE_DIGITS).alias("prediction")
+    return model.transform(encoded(rows)).select(*rows.columns, prediction)
+
+
+def _level_effects(scored: DataFrame, level: str, family: str) -> DataFrame:
+    """Each level's effect after one Newton step on its own rows, with everything else held still."""
+    name, expected = f"{level}_effect", F.col("prediction")
+    effect = F.max(name) if name in scored.columns else F.lit(0.0)
+    curvature = F.count("*") if family == LINEAR else F.sum(expected * (1 - expected))
+    step = (F.sum(F.col("label") - expected) - PENALTY_ROWS * effect) / (curvature + PENALTY_ROWS)
+    step = step if family == LINEAR else _within(step, _MAX_LOG_ODDS_STEP)
+    return scored.groupBy(level).agg((effect + step).alias(name))
+
+
+def _squared_error(scored: DataFrame) -> float:
+    return round(scored.agg(F.avg((F.col("label") - F.col("prediction")) ** 2)).first()[0], STABLE_DIGITS)
+
+
+def _within(value: Column | str, bound: float) -> Column:
+    return F.when(F.isnotnull(value), F.greatest(F.lit(-bound), F.least(value, F.lit(bound))))

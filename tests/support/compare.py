@@ -1,6 +1,8 @@
 """Comparing Spark results with SQL definitions and with expected values."""
 
 import math
+import re
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -10,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
 from acreline.definitions import sql_definition
-from acreline.sources.schemas import SCHEMAS
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run a statement in an in-process DuckDB over a folder's tables."""
+    """Run a statement in an in-process DuckDB over those of a folder's tables that it names."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet")).create(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if re.search(rf"\b{path.stem}\b", statement):
+                connection.from_arrow(pq.read_table(path)).create(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -31,9 +31,9 @@ class Land:
             event = {"schedule_name": schedule, "milestone": milestone, "start_date": day}
             self.add("milestones", well_uid=name, dev_run=row.get("dev_run"), **event)
 
-    def in_unit(self, well: str, *links: str, status: str = "Planned") -> None:
+    def in_unit(self, well: str, *links: str, status: str = "Planned", **row: Any) -> None:
         for link in links:
-            self.add("unit_parcels", unit_uid=well, unit_status=status, gis_link=link)
+            self.add("unit_parcels", unit_uid=well, unit_status=status, gis_link=link, **row)
 
     def crosses(self, well: str, *links: str, stage: str = "Lateral", layer: str = "parcel") -> None:
         for link in links:

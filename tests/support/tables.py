@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from acreline.sources.schemas import SCHEMAS
+from acreline.sources.schemas import ALL_SCHEMAS, SCHEMAS
 
 Rows = Iterable[Mapping[str, Any]]
 
@@ -20,7 +20,7 @@ _PARSERS = {T.DecimalType: Decimal, T.DateType: date.fromisoformat, T.TimestampN
 
 def arrow_table(name: str, rows: Rows) -> pa.Table:
     """Rows under a source table's schema. Omitted columns are null; dates and decimals may be given as text."""
-    schema = SCHEMAS[name]
+    schema = ALL_SCHEMAS[name]
 
     def typed(column: str, value: Any) -> Any:
         parse = _PARSERS.get(type(schema[column].dataType))

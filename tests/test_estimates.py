@@ -1,6 +1,5 @@
 """The sketches stay within their error bounds of the exact answers."""
 
-import os
 from bisect import bisect_left, bisect_right
 
 import pytest
@@ -10,9 +9,9 @@ from acreline.plans.ownership.queries import approx_owner_counts
 from tests.support.compare import by_key, defined_rows
 
 
-@pytest.fixture(params=["messy", "large"])
-def data_dir(request, messy_dir):
-    return messy_dir if request.param == "messy" else f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+@pytest.fixture(params=["messy_dir", "large_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 def test_owner_and_tract_counts_are_within_five_percent(spark, data_dir):

@@ -1,7 +1,7 @@
 """Held-out accuracy of the models, and that no row's own outcome leaks into its prediction."""
 
 import math
-import os
+import random
 
 import numpy as np
 import pandas as pd
@@ -14,8 +14,8 @@ from tests.support.tables import read_tables
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
-def data_dir(request):
-    return f"{os.environ['TEST_DATA_DIR']}/{request.param}"
+def data_dir(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 def log_error(predicted, actual) -> float:
@@ -35,6 +35,28 @@ def test_cost_error_is_far_below_that_of_the_median(spark, data_dir):
     assert log_error(rows.predicted_cost, rows.title_cost) <= 0.45 * log_error(median, rows.title_cost)
 
 
+def test_each_of_thousands_of_certifiers_informs_the_cost(spark, folder_of):
+    dice, land = random.Random(3), Land()
+    for firm in range(6000):
+        fee = 1000 * math.exp(dice.gauss(0, 1))
+        for ordered in ["2022-01-01"] * 6 + ["2023-01-01"]:
+            cost = f"{fee * math.exp(dice.gauss(0, 0.05)):.2f}"
+            land.order(None, certifier=f"firm {firm}", date_ordered=ordered, title_cost=cost)
+    rows = queries.title_cost_model(spark, folder_of(**land.tables)).toPandas()
+    assert rows.predicted_cost.nunique() > 5900
+    assert log_error(rows.predicted_cost, rows.title_cost) <= 0.2 * log_error(1000, rows.title_cost)
+
+
+def test_an_order_larger_than_any_seen_costs_more_than_any_seen(spark, folder_of):
+    land = Land()
+    for estimate in range(100, 1100):
+        land.order(None, date_ordered="2022-01-01", estimated_cost=estimate, title_cost=2 * estimate)
+    for estimate in (5000, 5010):
+        land.order(None, date_ordered="2023-01-01", estimated_cost=estimate)
+    lower, higher = values(queries.title_cost_model(spark, folder_of(**land.tables)), "predicted_cost")
+    assert lower == pytest.approx(10_000, rel=0.01) and higher / lower == pytest.approx(1.002, abs=1e-4)
+
+
 def test_tract_error_is_below_that_of_the_median(spark, data_dir):
     rows = queries.tract_rights_model(spark, data_dir).filter("right_count > 0").toPandas()
     sizes = """SELECT count(DISTINCT right_id) AS size FROM ownership_rights JOIN tracts USING (tract_id)
