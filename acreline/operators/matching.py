@@ -7,6 +7,8 @@ from acreline.operators.joins import skew_join
 
 # Wider blocks mean fewer keys per text, but more texts that share a key without matching.
 BLOCK_WIDTH = 2
+# The lengths of the literal stretches by which a wildcard pattern can be looked up.
+GRAM_WIDTHS = (3, 8)
 
 
 def wildcard_join(patterns: DataFrame, texts: DataFrame, pattern: str, text: str) -> DataFrame:
@@ -14,58 +16,64 @@ def wildcard_join(patterns: DataFrame, texts: DataFrame, pattern: str, text: str
 
     ``_`` stands for one character and ``%`` for any run; all else stands for itself, ignoring case.
 
-    A join on ``LIKE`` would compare all pairs. Instead a pattern is keyed by three of the segments between
-    its ``%`` signs: the head, the tail and the most telling inner one. Their lengths and the places of
-    their ``_`` are its *shape*, of which there are few however many patterns there are. Each text is cut
-    to the shapes that fit its length, and the cuts are equi-joined with the keys. Only a pattern with
-    further segments needs ``LIKE``, to confirm those pairs.
+    A join on ``LIKE`` would compare all pairs. Here a pattern without wildcards is joined by equality, and any
+    other is confirmed with ``LIKE`` only against its :func:`wildcard_candidates`.
     """
-    shape = ["_head_length", "_inner_length", "_tail_length", "_mask", "_stretches"]
-    keyed = (
-        patterns.withColumn("_pattern", _caseless(pattern))
-        .withColumn("_segments", F.split("_pattern", "%+"))
-        .selectExpr(
-            "*",
-            "_segments[0] AS _head",
-            """aggregate(slice(_segments, 2, greatest(size(_segments) - 2, 0)), '', (best, next) ->
-                   if(length(replace(next, '_')) >= length(replace(best, '_')), next, best)) AS _inner""",
-            "if(size(_segments) > 1, element_at(_segments, -1), '') AS _tail",
-            "size(_segments) > 1 AS _stretches",
-        )
-        .withColumn("_key", F.concat("_head", "_inner", "_tail"))
-        .withColumn("_mask", F.regexp_replace("_key", "[^_]", "x"))
-        .withColumns({f"{part}_length": F.length(part) for part in ("_head", "_inner", "_tail")})
-    )
-    sized = texts.withColumn("_text", _caseless(text)).withColumn("_length", F.length("_text"))
-    fitting_shapes = (
-        sized.select("_length")
-        .distinct()
-        .withColumn("_key_length", F.explode(F.sequence(F.lit(0), "_length")))
-        .join(keyed.select(*shape, F.length("_key").alias("_key_length")).distinct(), "_key_length")
-        .filter("_stretches OR _length = _key_length")
+    keyed_patterns = patterns.withColumn("_pattern", _caseless(pattern))
+    keyed_texts = texts.withColumn("_text", _caseless(text))
+    is_wild = F.col("_pattern").rlike("[_%]")
+    equal = skew_join(keyed_texts.withColumn("_pattern", F.col("_text")), keyed_patterns.filter(~is_wild), "_pattern")
+    candidates = wildcard_candidates(keyed_patterns.filter(is_wild), keyed_texts, "_pattern", "_text")
+    alike = candidates.filter(F.like("_text", F.replace("_pattern", F.lit("\\"), F.lit("\\\\"))))
+    columns = [*patterns.columns, *texts.columns]
+    return equal.select(*columns).union(alike.select(*columns))
+
+
+def wildcard_candidates(patterns: DataFrame, texts: DataFrame, pattern: str, text: str) -> DataFrame:
+    """Pair each pattern with the texts that have the rarest of its literal parts, as every match must.
+
+    The parts are its n-grams without a wildcard, and its two literal ends taken together. How many keys a text
+    offers depends on its length alone, not on the number of patterns or on where their wildcards stand.
+    """
+    ended = patterns.withColumns(
+        {
+            "_head": F.regexp_extract(pattern, "^[^_%]*", 0),
+            "_tail": F.reverse(F.regexp_extract(F.reverse(pattern), "^[^_%]*", 0)),
+            "_stretches": F.col(pattern).contains("%"),
+        }
     )
-    cuts = skew_join(sized, fitting_shapes, "_length").withColumn("_key", F.explode(_cuts_to_shape()))
-    escaped = F.replace("_pattern", F.lit("\\"), F.lit("\\\\"))
-    return (
-        skew_join(cuts, keyed, ["_key", *shape])
-        .filter((F.size("_segments") <= 3) | F.like("_text", escaped))
-        .select(*patterns.columns, *texts.columns)
+    parts = F.array_append(_gram_keys(pattern), _ends_key(F.col("_tail"), pattern))
+    options = ended.select(pattern, F.explode(parts).alias("_key")).distinct()
+
+    wanted_ends = ended.select("_head", F.length("_tail").alias("_tail_length"), "_stretches").distinct()
+    heads = F.transform(F.sequence(F.lit(0), F.length(text)), lambda length: F.left(text, length))
+    ends = skew_join(texts.withColumn("_head", F.explode(heads)), wanted_ends, "_head")
+    offers = texts.withColumn("_key", F.explode(_gram_keys(text))).union(
+        ends.filter(F.col("_tail_length") <= F.length(text)).select(
+            *texts.columns, _ends_key(F.right(text, F.col("_tail_length")), text)
+        )
     )
 
+    counted = skew_join(options, offers.groupBy("_key").count(), "_key", "left")
+    rarest = counted.groupBy(pattern).agg(F.min(F.struct(F.zeroifnull("count"), "_key"))["_key"].alias("_key"))
+    return skew_join(offers, skew_join(patterns, rarest, pattern), "_key").drop("_key")
 
-def _cuts_to_shape() -> Column:
-    """The keys of all patterns of the row's shape that match its text, one per place of the inner segment."""
-    head, inner, tail = F.col("_head_length"), F.col("_inner_length"), F.col("_tail_length")
 
-    def cut(start: Column) -> Column:
-        kept = F.concat(F.left("_text", head), F.substr("_text", start + 1, inner), F.right("_text", tail))
-        blanked = F.zip_with(
-            F.split(kept, ""), F.split("_mask", ""), lambda letter, mark: F.when(mark == "_", mark).otherwise(letter)
-        )
-        return F.when(F.col("_mask").contains("_"), F.array_join(blanked, "")).otherwise(kept)
+def _gram_keys(text: str) -> Column:
+    """Hashes of the distinct n-grams of a text or pattern that hold no wildcard character."""
+
+    def grams(width: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - width + 1, F.lit(1)))
+        cut = F.transform(starts, lambda start: F.substr(text, start, F.lit(width)))
+        return F.filter(cut, lambda gram: F.length(gram) == width)
+
+    literal = F.filter(F.concat(*map(grams, GRAM_WIDTHS)), lambda gram: ~gram.contains("_") & ~gram.contains("%"))
+    return F.array_distinct(F.transform(literal, lambda gram: F.xxhash64(gram)))
+
 
-    last_start = F.when(inner == 0, head).otherwise(F.col("_length") - tail - inner)
-    return F.array_distinct(F.transform(F.sequence(head, last_start), cut))
+def _ends_key(tail: Column, whole: str) -> Column:
+    """A hash of the row's ``_head`` and a tail, and of the whole length unless a ``%`` leaves that open."""
+    return F.xxhash64("_head", F.when(F.col("_stretches"), -1).otherwise(F.length(whole)), tail)
 
 
 def _caseless(text: str) -> Column:

@@ -11,7 +11,7 @@ from acreline.operators.changes import change_log
 from acreline.operators.components import connected_components
 from acreline.operators.hierarchy import ancestors
 from acreline.operators.joins import flag_matches, skew_join
-from acreline.operators.matching import one_edit_pairs, wildcard_join
+from acreline.operators.matching import one_edit_pairs, wildcard_candidates, wildcard_join
 from acreline.operators.running import with_position, with_running
 from tests.support.compare import values
 from tests.support.session import configured, physical_plan
@@ -123,6 +123,22 @@ def test_wildcard_join_finds_what_a_regular_expression_does(spark):
     assert values(found, "p", "t") == sorted((p, t) for p in patterns for t in texts if matches(p, t))
 
 
+@pytest.mark.parametrize("size", [1000, 4000])
+def test_scattered_wildcards_give_about_one_candidate_each(spark, size):
+    dice = random.Random(size)
+    texts = [f"{dice.getrandbits(128):032x}" for _ in range(size)]
+    holes = [dice.sample(range(32), 3) for _ in texts]
+    patterns = ["".join("_" if n in own else letter for n, letter in enumerate(text)) for text, own in zip(texts, holes)]
+    candidates = values(wildcard_candidates(column(spark, "p", patterns), column(spark, "t", texts), "p", "t"), "p", "t")
+    assert set(zip(patterns, texts)) <= set(candidates) and len(candidates) <= 1.01 * size
+
+
+def test_serial_numbers_are_told_apart_by_both_ends(spark):
+    texts = [f"unit-{number:05}" for number in range(5000)]
+    patterns = column(spark, "p", sorted({f"{text[:7]}_{text[8:]}" for text in texts}))
+    assert wildcard_candidates(patterns, column(spark, "t", texts), "p", "t").count() == len(texts)
+
+
 @pytest.mark.parametrize("prefix", [0, 1, 2])
 def test_one_edit_pairs_misses_none(spark, prefix):
     alphabet = "a😀"
