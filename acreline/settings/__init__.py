@@ -17,11 +17,20 @@ from acreline.settings.reviews import ReviewRules
 from acreline.settings.staff import StaffRules
 
 
+def moment(when: datetime | str) -> datetime:
+    """An as-of time from a datetime, from ISO text, or from ``"now"``, which reads the local clock."""
+    if isinstance(when, datetime):
+        return when
+    return datetime.now() if when == "now" else datetime.fromisoformat(when)
+
+
 @dataclass(frozen=True)
 class Settings:
-    """Everything a job depends on besides its tables. No job reads the clock: ``as_of`` is "now"."""
+    """Everything a job depends on besides its tables. No plan reads the clock: ``as_of`` is "now"."""
 
     as_of: datetime = datetime(2023, 6, 1)
+    # How many replaced copies of a stored report a running program leaves in place, for readers still on them.
+    keep_replaced: int = 0
     land: LandRules = LandRules()
     ownership: OwnershipRules = OwnershipRules()
     staff: StaffRules = StaffRules()

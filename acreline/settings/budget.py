@@ -141,6 +141,8 @@ class BudgetRules:
 class FundingRules:
     """The spending limit under which title orders are selected."""
 
+    # One limit for every year. Without it, a year may spend its allotments of this status in ``spending_limits``.
     yearly_limit: Decimal | None = None
-    # Without a fixed limit, each year may spend this share of the mean yearly cost of all open orders.
+    approved_status: str = "Approved"
+    # Without that table either, each year may spend this share of the mean yearly cost of all open orders.
     default_share: Decimal = Decimal("0.5")

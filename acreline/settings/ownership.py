@@ -13,6 +13,8 @@ class OwnershipRules:
     # These are reviewed before drilling; every other type is reviewed before first sales.
     drilling_record_types: tuple[str, ...] = ("Mineral", "WI")
     mineral_record_type: str = "Mineral"
+    royalty_record_type: str = "Royalty"
+    working_record_type: str = "WI"
     target_formation: int = 1
     complete_status: str = "Complete"
     # Marks the name of a bookkeeping tract that stands for no land of its own.

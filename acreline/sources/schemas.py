@@ -1,4 +1,4 @@
-"""The declared schemas of the twelve source tables. The first column of each is its key."""
+"""The declared schemas of the twelve source tables and the two for planning. The first column of each is its key."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -145,6 +145,15 @@ SCHEMAS = {
     ),
 }
 
+# Tables that the planners use if they are there. No report reads them.
+PLANNING_SCHEMAS = {
+    # One row per sum of money allotted to a year's title orders; a cut is negative.
+    "spending_limits": _schema(allotment_id=ID, plan_year=INTEGER, allotment_status=TEXT, amount=MONEY),
+    # One row per period, both days included, in which a user works only a share of each day.
+    "staff_availability": _schema(period_id=ID, user_id=ID, from_date=DATE, to_date=DATE, work_share=QUANTITY),
+}
+ALL_SCHEMAS = SCHEMAS | PLANNING_SCHEMAS
+
 
 class SchemaError(ValueError):
     """A source table lacks a declared column or holds it under another type."""
@@ -154,7 +163,7 @@ def check_schema(name: str, actual: T.StructType) -> None:
     """Raise :class:`SchemaError`, naming every fault, unless ``actual`` covers the declared schema."""
     found = {field.name.lower(): field.dataType.simpleString() for field in actual}
     faults = []
-    for field in SCHEMAS[name]:
+    for field in ALL_SCHEMAS[name]:
         declared = field.dataType.simpleString()
         if field.name not in found:
             faults.append(f"{field.name} is missing")
@@ -167,7 +176,7 @@ def check_schema(name: str, actual: T.StructType) -> None:
 def conformed(name: str, rows: DataFrame) -> DataFrame:
     """The declared columns of a source table in their declared order, once its schema is checked."""
     check_schema(name, rows.schema)
-    declared = SCHEMAS[name].fieldNames()
+    declared = ALL_SCHEMAS[name].fieldNames()
     return rows if rows.columns == declared else rows.select(*declared)
 
 

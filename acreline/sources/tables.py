@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from acreline.operators.concurrency import side_by_side
+from acreline.sources import files
 from acreline.sources.schemas import SCHEMAS, conformed
 
 # Keeps two threads that publish under one name from reading back each other's rows.
@@ -17,6 +18,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def planning_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """One of the optional planning tables of a data folder, checked against its schema; ``None`` if it is absent."""
+    path = table_path(folder, name)
+    return conformed(name, spark.read.parquet(path)) if files.child_names(spark, path) else None
+
+
+def register_sources(spark: SparkSession, folder: str, schema: str) -> None:
+    """Enter the source tables of a data folder, by name and without copying them, in an existing catalog schema."""
+    for name in SCHEMAS:
+        spark.catalog.createTable(f"{schema}.{name}", files.qualified(spark, table_path(folder, name)), "parquet")
+
+
 class Tables:
     """The source tables as attributes, such as ``tables.wells``.
 
