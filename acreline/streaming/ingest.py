@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from acreline.functions.dates import month_start
 from acreline.operators.joins import flag_matches
 from acreline.sources.schemas import DATE, INTEGER, SCHEMAS, TEXT
 from acreline.sources.store import StoredTable
@@ -16,56 +15,47 @@ from acreline.sources.workspace import held
 from acreline.streaming.live_table import LiveTable
 
 ACCEPTED = "accepted"
-MONTH, YEAR = "created_month", "created_year"
+DAY, YEAR = "created_day", "created_year"
 
 
-def months_of(rows: DataFrame, moment: str) -> list[date]:
-    """The distinct months of a column, for pruning a scan. The calendar bounds their number."""
-    return [month for (month,) in rows.select(month_start(moment)).distinct().collect()]
-
-
-def _by_month(rights: DataFrame) -> DataFrame:
-    """Order each task's rights by month, so that Parquet's statistics can skip the other months of a year."""
-    dated = rights.withColumns({MONTH: month_start("created_at"), YEAR: F.year("created_at")})
-    return dated.sortWithinPartitions(YEAR, MONTH)
+def days_of(rows: DataFrame, moment: str) -> list[date]:
+    """The distinct days of a column, for pruning a scan. The calendar bounds their number."""
+    return [day for (day,) in rows.select(F.to_date(moment)).distinct().collect()]
 
 
 class RightsArchive:
-    """An append-only table that holds each ``right_id`` once, partitioned by year and ordered by month.
+    """An append-only table that holds each ``right_id`` once, partitioned by year and ordered by day.
 
     The table is its own record of what has been seen, so no stream state grows with the rights. A copy has
-    the same ``created_at`` as its original however late it comes, so only the batch's months are searched.
-    A folder per month would instead leave a tiny file for every month that a batch has a late row in.
+    the same ``created_at`` as its original however late it comes, so only the batch's days are searched, and
+    Parquet's statistics skip the others. A folder per day would instead leave a tiny file for every late row.
     """
 
     def __init__(self, spark: SparkSession, path: str, fields: list[StructField]) -> None:
-        schema = StructType([*fields, StructField(MONTH, DATE), StructField(YEAR, INTEGER)])
-        self.table = StoredTable(spark, path, schema)
+        schema = StructType([*fields, StructField(DAY, DATE), StructField(YEAR, INTEGER)])
+        self.table = StoredTable(spark, path, schema, keep=1)
 
-    def read(self, months: list[date] | None = None) -> DataFrame:
-        """The stored rights, of all months or of the given ones."""
+    def read(self, days: list[date] | None = None) -> DataFrame:
+        """The stored rights, of all days or of the given ones."""
         rows = self.table.read()
-        if months is not None:
-            rows = rows.filter(F.col(YEAR).isin({month.year for month in months}) & F.col(MONTH).isin(months))
-        return rows.drop(MONTH, YEAR)
+        if days is not None:
+            rows = rows.filter(F.col(YEAR).isin({day.year for day in days}) & F.col(DAY).isin(days))
+        return rows.drop(DAY, YEAR)
 
     def append(self, rights: DataFrame) -> None:
-        """Add rights that are :func:`unseen`, all of them or none."""
-        self.table.append(_by_month(rights), partition_by=[YEAR])
-
-    def compact(self) -> None:
-        """Rewrite the small files of many batches as large ones. Run it while the stream is stopped."""
-        self.table.replace(_by_month(self.read().repartitionByRange("created_at", "right_id")), partition_by=[YEAR])
+        """Add stored rights that are :func:`unseen`, all of them or none."""
+        dated = rights.withColumns({DAY: F.to_date("created_at"), YEAR: F.year("created_at")})
+        self.table.append(dated, order_by=[DAY, "right_id"], partition_by=[YEAR])
 
 
 def unseen(batch: DataFrame, *archives: RightsArchive) -> DataFrame:
     """One copy of each right in the batch that none of the archives holds."""
     rights = batch.dropDuplicates(["right_id"])
     filled = [archive for archive in archives if archive.table.exists()]
-    months = months_of(batch, "created_at") if filled else []
+    days = days_of(batch, "created_at") if filled else []
     for archive in filled:
         # Narrowing the stored ids to the batch first keeps them out of the shuffle when the batch is small.
-        seen = archive.read(months).join(batch.select("right_id").distinct(), "right_id", "left_semi")
+        seen = archive.read(days).join(batch.select("right_id").distinct(), "right_id", "left_semi")
         rights = rights.join(seen, "right_id", "left_anti")
     return rights
 

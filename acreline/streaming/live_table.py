@@ -1,12 +1,15 @@
 """Reading arriving files, and the run loop that all live tables share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from acreline.session import STATE_ON_DISK
 from acreline.settings import DEFAULTS, Settings
 from acreline.sources import files
 from acreline.sources.schemas import SCHEMAS, check_schema, no_rows
@@ -31,6 +34,19 @@ def arriving_files(spark: SparkSession, data_dir: str, name: str, files_per_batc
     return reader.parquet(path)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have a stream that starts in the block keep its state in RocksDB, unless the session has chosen otherwise."""
+    unchosen = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unchosen:
+        spark.conf.set(key, STATE_ON_DISK[key])
+    try:
+        yield
+    finally:
+        for key in unchosen:
+            spark.conf.unset(key)
+
+
 class LiveTable(ABC):
     """A stored result that follows one streamed source table; the other tables are static.
 
@@ -68,14 +84,15 @@ class LiveTable(ABC):
             self.store(no_rows(self.spark, batch.schema).union(batch), batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.updates(arrivals)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(store_batch)
-            .start()
         )
+        with _state_on_disk(self.spark):
+            return writer.start()
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """Take in everything that has arrived since the last run, and return the result."""

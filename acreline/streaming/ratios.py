@@ -9,9 +9,12 @@ from acreline.operators.joins import flag_matches
 from acreline.plans.ownership.rights import COUNTY_KEY, county_ratios, rights_by_parcel, rights_by_tract
 from acreline.plans.ownership.tracts import tract_factor
 from acreline.sources.store import StoredTable, spread_evenly
-from acreline.sources.workspace import held, materialized
+from acreline.sources.workspace import materialized, scratch
 from acreline.streaming.live_table import LiveTable
 
+# Counted parcels are stored in the order of this many hash buckets, so that a small batch reads only its own.
+_BUCKETS = 4096
+
 
 class CountyRatios(LiveTable):
     """Rights per parcel for each review and county. A batch joins only its own tracts to their parcels.
@@ -25,11 +28,11 @@ class CountyRatios(LiveTable):
 
     @cached_property
     def _counted(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/counted_parcels")
+        return StoredTable(self.spark, f"{self.folder}/counted_parcels", keep=1)
 
     @cached_property
     def _ratios(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/ratios")
+        return StoredTable(self.spark, f"{self.folder}/ratios", keep=1)
 
     @cached_property
     def _factors(self) -> DataFrame:
@@ -40,21 +43,26 @@ class CountyRatios(LiveTable):
         by_tract = rights_by_tract(batch, self.settings.ownership)
         touched = self.tables.replacing(tracts=self.tables.tracts.join(by_tract, "tract_id", "left_semi"))
         reached = rights_by_parcel(by_tract, touched, self.settings.ownership)
-        reached = reached.withColumn("parcel", F.struct(*COUNTY_KEY, "gis_link"))
+        parcel = F.struct(*COUNTY_KEY, "gis_link")
+        reached = materialized(reached.withColumns({"parcel": parcel, "bucket": F.pmod(F.hash(parcel), _BUCKETS)}))
         if not self._counted.exists():
             return reached
-        earlier = self._counted.read().filter(F.col("batch_id") < batch_id).join(reached, "parcel", "left_semi")
-        return flag_matches(reached, earlier, "parcel", "counted").withColumn("parcel_count", F.expr("int(!counted)"))
+        (buckets,) = reached.agg(F.concat_ws(",", F.lit(-1), F.collect_set(F.col("bucket").cast("string")))).first()
+        nearby = self._counted.read().filter(f"batch_id < {batch_id} AND bucket IN ({buckets})")
+        counted = flag_matches(reached, nearby.join(reached, "parcel", "left_semi"), "parcel", "counted")
+        return materialized(counted.withColumn("parcel_count", F.expr("int(!counted)")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._ratios.label() == str(batch_id):
             return
-        with held(self._additions(batch, batch_id)) as counts:
-            first_reached = counts.filter("parcel_count = 1").select("parcel", F.lit(batch_id).alias("batch_id"))
-            self._counted.append(spread_evenly(first_reached))
+        factors = self._factors
+        with scratch():
+            counts = self._additions(batch, batch_id)
+            first_reached = counts.filter("parcel_count = 1").select("parcel", "bucket")
+            self._counted.append(spread_evenly(first_reached.withColumn("batch_id", F.lit(batch_id))), ["bucket"])
             if self._ratios.exists():
                 counts = counts.unionByName(self._ratios.read(), allowMissingColumns=True)
-            self._ratios.replace(county_ratios(counts, self._factors, self.settings.ownership), str(batch_id))
+            self._ratios.replace(county_ratios(counts, factors, self.settings.ownership), str(batch_id))
 
     def read(self) -> DataFrame:
         return self._ratios.read()

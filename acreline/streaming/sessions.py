@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from acreline.functions.dates import month_start, months_through
 from acreline.operators.joins import skew_join
 from acreline.sources.schemas import SCHEMAS
 from acreline.sources.store import KeyedTable
 from acreline.sources.workspace import held
-from acreline.streaming.ingest import RightsArchive, months_of, unseen
+from acreline.streaming.ingest import RightsArchive, days_of, unseen
 from acreline.streaming.live_table import LiveTable
 
 MAX_PAUSE_MINUTES = 30
@@ -92,11 +91,13 @@ class AnalystSessions(LiveTable):
         return arrivals.select(*_ENTRY_COLUMNS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._entries.append(unseen(batch, self._entries))
+        with held(unseen(batch, self._entries)) as new_entries:
+            self._entries.append(new_entries)
         # The whole batch counts as touching, so that a replay repairs a stop between the two writes.
         with held(touched_sessions(batch, self._sessions.read())) as touched:
-            spanned = F.explode(months_through(month_start("session_start"), month_start("session_end")))
-            entries = self._entries.read(months_of(touched.select(spanned.alias("month")), "month"))
+            first, last = (F.unix_date(F.to_date(bound)) for bound in ("session_start", "session_end"))
+            spanned = F.explode(F.transform(F.sequence(first, last), F.date_from_unix_date))
+            entries = self._entries.read(days_of(touched.select(spanned.alias("day")), "day"))
             absorbed = touched.select("created_by_id", F.explode("absorbed").alias("session_start"))
             changes = counted_sessions(touched, entries).unionByName(absorbed, allowMissingColumns=True)
             self._sessions.merge(changes.withColumn("gone", F.isnull("session_end")), deleted="gone")

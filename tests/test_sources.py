@@ -7,11 +7,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from acreline.operators.concurrency import side_by_side
+from acreline.sources import files, store
 from acreline.sources.schemas import SCHEMAS, SchemaError
-from acreline.sources.store import KeyedTable, StoredTable
+from acreline.sources.store import KeyedTable, StoredTable, spread_evenly
 from acreline.sources.tables import Tables
-from acreline.sources.workspace import materialized, shared_folder
+from acreline.sources.workspace import materialized, scratch, scratch_result, shared_folder
 from tests.support.compare import values
+from tests.support.session import configured
 
 
 def test_every_schema_fault_is_named(spark, tiny_dir, tmp_path):
@@ -34,7 +37,7 @@ def test_tables_can_come_from_the_catalog(spark, tiny_dir):
 
 
 def test_a_failed_write_leaves_the_previous_rows(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
+    table = StoredTable(spark, str(tmp_path), keep=1)
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(spark.range(3), label="first")
@@ -53,12 +56,51 @@ def test_a_failed_write_leaves_the_previous_rows(spark, tmp_path):
     assert f"{tmp_path}/v000000008-full" not in table.expired_folders()
 
 
-def test_a_writer_removes_only_its_own_twice_superseded_versions(spark, tmp_path):
-    StoredTable(spark, str(tmp_path)).replace(spark.range(1))
+@pytest.mark.parametrize(("keep", "left"), [(0, [4]), (1, [3, 4])])
+def test_a_replace_retires_what_the_program_wrote_before(spark, tmp_path, keep, left):
+    StoredTable(spark, str(tmp_path), keep=keep).replace(spark.range(1))
+    with pytest.raises(PySparkException, match="stopped"):
+        StoredTable(spark, str(tmp_path), keep=keep).replace(spark.range(1).selectExpr("int(raise_error('stopped')) id"))
+    for size in (3, 4):
+        StoredTable(spark, str(tmp_path), keep=keep).replace(spark.range(size))
+    assert len(list(tmp_path.iterdir())) == len(left)
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == sum(left)
+
+
+def test_versions_found_in_place_are_listed_but_never_removed(spark, tmp_path):
+    spark.range(9).write.parquet(f"{tmp_path}/v000000001-full")
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(2))
+    assert (table.read().count(), table.expired_folders()) == (2, [f"{tmp_path}/v000000001-full"])
+
+
+def test_stored_rows_are_spread_evenly(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
-    for size in (2, 3, 4):
-        table.replace(spark.range(size))
-    assert sorted(path.name for path in tmp_path.iterdir()) == [f"v00000000{number}-full" for number in (1, 3, 4)]
+    lopsided = spark.range(80_000, numPartitions=1).union(spark.range(5)).selectExpr("md5(string(id)) AS text")
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512k"}):
+        table.replace(spread_evenly(lopsided))
+    sizes = values(table.read().groupBy("_metadata.file_path").count(), "count")
+    assert len(sizes) > 1 and max(sizes) <= 2 * min(sizes)
+
+
+def test_many_appends_keep_few_folders_and_survive_stops_while_merging(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_WIDTH", 3)
+    probes, is_file = [], files.is_file
+    monkeypatch.setattr(files, "is_file", lambda spark, path: probes.append(path) or is_file(spark, path))
+    for number in range(30):
+        # Every append is made by a new program, which may remove nothing that it finds.
+        store._OWN_FOLDERS.pop(str(tmp_path), None)
+        table, row = StoredTable(spark, str(tmp_path)), spark.range(number, number + 1, numPartitions=1)
+        if number in (2, 8):
+            # What a kill in the middle of a merge leaves behind: some of its rows, but no success marker.
+            torn = f"{tmp_path}/v{len(list(tmp_path.iterdir())) + 1:09}from1-added"
+            spark.range(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(torn)
+        table.append(row, ["id"])
+        table.append(row.limit(0), ["id"])
+        probes.clear()
+        assert StoredTable(spark, str(tmp_path)).exists() and len(probes) <= 7
+    assert values(table.read(), "id") == list(range(30))
+    assert len(list(tmp_path.iterdir())) == 32
 
 
 def test_merges_insert_update_and_delete_across_a_compaction(spark, tmp_path):
@@ -78,7 +120,7 @@ def test_merges_insert_update_and_delete_across_a_compaction(spark, tmp_path):
         table.merge(changes.withColumn("gone", F.isnull("value")), deleted="gone")
         state = {key: value for key, value in {**state, **step}.items() if value is not None}
         assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(state.items(), key=repr)
-    assert len(list(tmp_path.glob("*-full"))) == 3
+    assert sorted(path.name for path in tmp_path.glob("*-full")) == ["v000000005-full", "v000000009-full"]
 
 
 def test_a_sync_writes_only_the_differences(spark, tmp_path):
@@ -97,6 +139,17 @@ def test_intermediate_data_goes_to_the_shared_folder(spark):
     assert written and all(Path(name.removeprefix("file://")).is_relative_to(folder) for name in written)
 
 
+def test_working_tables_go_when_their_block_ends(spark):
+    def job():
+        return materialized(side_by_side(materialized, [spark.range(3)])[0])
+
+    before = set(files.child_names(spark, shared_folder(spark)))
+    with scratch():
+        assert scratch_result(job).count() == 3
+        assert len(set(files.child_names(spark, shared_folder(spark))) - before) == 1
+    assert set(files.child_names(spark, shared_folder(spark))) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

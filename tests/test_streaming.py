@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from acreline.sources import store
 from acreline.sources.schemas import SCHEMAS, SchemaError
 from acreline.sources.store import StoredTable
 from acreline.sources.tables import Tables
@@ -53,7 +54,7 @@ def stop_once(monkeypatch, owner: type, method: str, after_it_ran: bool) -> None
     def stopping(*arguments, **options):
         if after_it_ran:
             original(*arguments, **options)
-        monkeypatch.undo()
+        monkeypatch.setattr(owner, method, original)
         raise RuntimeError("stopped")
 
     monkeypatch.setattr(owner, method, stopping)
@@ -61,6 +62,8 @@ def stop_once(monkeypatch, owner: type, method: str, after_it_ran: bool) -> None
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_shuffled_batches_and_stops_give_the_batch_result(spark, messy_dir, tmp_path, monkeypatch, name):
+    # Every second append then merges, so the stops below also fall before and after a merge.
+    monkeypatch.setattr(store, "MERGE_WIDTH", 2)
     feed = Feed(spark, name, messy_dir, tmp_path)
     rows = read_tables(messy_dir)[feed.kind.source]
     random.Random(11).shuffle(rows)
@@ -114,7 +117,6 @@ def test_a_right_is_stored_whole_and_keeps_its_first_outcome(spark, folder_of, t
     feed = Feed(spark, "rights_ingest", folder_of(tracts=[{"tract_id": 1}], staff=[{"user_id": 1}]), tmp_path)
     rights = [right(n, "2022-01-01", tract_id=n, owner_id=5, interest=1, comments="a,\n\"b\"") for n in (1, 2)]
     feed.deliver(*rights).run()
-    feed.live().accepted.compact()
     feed.tables = Tables.from_folder(spark, folder_of(tracts=[{"tract_id": 2}], staff=[{"user_id": 1}]))
     feed.deliver(*rights).run()
 
@@ -123,6 +125,25 @@ def test_a_right_is_stored_whole_and_keeps_its_first_outcome(spark, folder_of, t
     assert [row.asDict() for row in feed.live().quarantine.read().collect()] == [{**rejected, "outcome": "no tract"}]
 
 
+def test_a_long_stream_keeps_few_folders_and_stores_no_empty_batch(spark, empty_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_WIDTH", 3)
+    feed = Feed(spark, "rights_ingest", empty_dir, tmp_path)
+    for number in range(10):
+        feed.deliver(right(number, f"{2020 + number % 2}-01-01"), right(0, "2020-01-01"))
+    assert values(feed.run(), "right_id") == list(range(10))
+    quarantine = feed.live().quarantine.table
+    folders = len(list(Path(quarantine.path).iterdir()))
+    assert folders <= 6 and folders - len(quarantine.expired_folders()) == 2
+    assert not feed.live().accepted.table.exists()
+
+
+def test_state_goes_to_rocksdb_without_changing_the_session(spark, empty_dir, tmp_path):
+    feed = Feed(spark, "workflow_progress", empty_dir, tmp_path)
+    feed.deliver({"workflow_id": 1, "gis_link": "P", "modified_at": "2022-01-01"}).run()
+    assert "RocksDB" in (tmp_path / "workflow_progress/checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_arriving_files_are_checked_against_the_declared_schema(spark, tmp_path):
     spark.range(1).toDF(SCHEMAS["title_orders"][0].name).write.parquet(f"{tmp_path}/title_orders.parquet")
     with pytest.raises(SchemaError, match="gis_link is missing"):
