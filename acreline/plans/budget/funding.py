@@ -1,34 +1,39 @@
 """Choosing which title orders to pay for when each year has a spending limit.
 
 A well is *cleared* once every order that it needs is funded, in its drilling year or earlier. Clearing the
-most wells is a knapsack problem in which items share their weight, and is NP-hard, so this is a greedy
-method in a few passes. Each pass splits the price of every open order among the wells that want it, takes
-the wells with the lightest burden whole, and charges a shared order only once. The next pass sees those
-orders as paid, which makes the neighbours of the chosen wells cheap.
+most wells is a knapsack problem in which items share their weight, and is NP-hard, so this is a greedy method.
+Each pass splits the price of every open order among the wells that want it, shortlists the wells with the
+lightest burden, and cuts the list into shards of neighbours. Every shard spends its part of each year's money
+well by well. The next pass pools what they leave over, and sees their orders as paid.
 
-Whatever the data, no year exceeds its limit and every funded order helps to clear a well.
+Passes go on until no well fits the money that is left. Whatever the data, no year exceeds its limit and every
+funded order helps to clear a well.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from decimal import ROUND_DOWN, Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acreline.functions.numbers import MONEY, MONEY_TOTAL, total
-from acreline.functions.text import lookup
+from acreline.functions.text import is_any, lookup
 from acreline.operators.joins import flag_matches, skew_join
+from acreline.operators.running import with_running
 from acreline.plans.budget.actions import needs_order
+from acreline.plans.budget.purchasing import Purses, clear_wells, paying_years
 from acreline.plans.budget.stages import Budget
 from acreline.plans.orders.prices import PRODUCTS, price_book
 from acreline.settings.budget import FundingRules
-from acreline.sources.workspace import materialized
+from acreline.sources.workspace import materialized, release, scratch_result
 
-# The share of each year's remaining money that successive passes may commit.
-PORTIONS = (Decimal("0.7"), Decimal(1), Decimal(1))
-# Wells are ranked by burden in steps of half a percent, each dealt into lots so that equal wells can part.
-STEPS_PER_LOG_UNIT = 200
-LOTS_PER_STEP = 256
+# About how many pairs of a well and an order one task decides on.
+SHARD_NEEDS = 20_000
+# The shortlist asks for this multiple of the money, which leaves the shards some choice.
+SHORTLIST_REACH = 1.5
+# For the shortlist, wells are counted by burden in steps of one percent.
+STEPS_PER_LOG_UNIT = 100
 
 
 def well_needs(budget: Budget) -> DataFrame:
@@ -52,6 +57,71 @@ def well_needs(budget: Budget) -> DataFrame:
     return skew_join(contacts.distinct(), priced, "parcel_number")
 
 
+def select_orders(needs: DataFrame, limits: Mapping[int, Decimal], shard_needs: int = SHARD_NEEDS) -> DataFrame:
+    """The ``(parcel_number, funding_year)`` of the orders to fund, given :func:`well_needs` and each year's limit.
+
+    A well's orders may be paid in different years. An order that is funded too late for a well stays open for
+    it. If that well is chosen, the order moves to an earlier year and the later one gets its money back.
+    """
+    cents = F.when(F.isnotnull("price"), (_outlay() * 100).cast("long")).alias("cents")
+    unmet = needs.select("well_uid", "due_year", "parcel_number", cents)
+    funded = unmet.select("parcel_number", "cents", F.col("due_year").alias("funding_year")).limit(0)
+    wells_before = None
+    while True:
+        spent = dict(funded.groupBy("funding_year").agg(F.sum("cents")).collect())
+        purses = {year: max(int(limit * 100), 0) - spent.get(year, 0) for year, limit in limits.items()}
+        earlier, unmet = unmet, materialized(_affordable(_unmet(unmet, funded.drop("cents")), purses))
+        release(earlier)
+        if not (wells := unmet.select("well_uid").distinct().count()):
+            release(unmet)
+            return funded.drop("cents")
+        # If no shard's part of the money was enough for any well, one shard gets all of it, and must clear one.
+        reach, wells_before = SHORTLIST_REACH * (wells != wells_before), wells
+        earlier, funded = funded, scratch_result(_after_pass, funded, unmet, purses, reach, shard_needs)
+        release(earlier)
+
+
+def funded_orders(budget: Budget, allotments: DataFrame | None = None) -> DataFrame:
+    """Every order that a scheduled well needs, with the year that funds it, if any, and the wells it clears.
+
+    ``yearly_limit`` is that of the funding year, or of the year in which an unfunded order is needed.
+    """
+    needs = materialized(well_needs(budget))
+    this_year = budget.settings.as_of.year
+    years = range(this_year, (needs.agg(F.max("due_year")).first()[0] or this_year) + 1)
+    limits = yearly_limits(needs, years, budget.settings.funding, allotments)
+    funded = select_orders(needs, limits)
+    limit = lookup(F.coalesce("funding_year", "needed_year"), limits).cast(MONEY_TOTAL)
+    return (
+        flag_matches(needs, _unmet(needs, funded), "well_uid", "blocked")
+        .groupBy("parcel_number", "title_order_action", "price", "price_estimated")
+        .agg(
+            F.min("due_year").alias("needed_year"),
+            F.count("*").alias("wells_needing"),
+            F.count_if(~F.col("blocked")).alias("wells_cleared"),
+        )
+        .join(funded, "parcel_number", "left")
+        .withColumns({"funded": F.isnotnull("funding_year"), "yearly_limit": limit})
+    )
+
+
+def yearly_limits(
+    needs: DataFrame, years: range, rules: FundingRules, allotments: DataFrame | None
+) -> dict[int, Decimal]:
+    """What each year may spend: the limit in the settings, else its approved allotments, else a share of the need.
+
+    Cuts count against a year's allotments, but not below zero. Money allotted to a year already past is gone.
+    """
+    if rules.yearly_limit is not None:
+        return dict.fromkeys(years, rules.yearly_limit)
+    if allotments is not None:
+        current = is_any("allotment_status", rules.approved_status) & F.col("plan_year").between(years[0], years[-1])
+        sums = dict(allotments.filter(current).groupBy("plan_year").agg(total("amount", MONEY_TOTAL)).collect())
+        return {year: max(Decimal(0), sums.get(year, 0)) for year in years}
+    (all_orders,) = needs.select("parcel_number", "price").distinct().agg(total(_outlay(), MONEY_TOTAL)).first()
+    return dict.fromkeys(years, (all_orders * rules.default_share / len(years)).quantize(Decimal("0.01"), ROUND_DOWN))
+
+
 def _outlay() -> Column:
     """What an order takes out of a year's money; a negative price does not add to it."""
     return F.greatest("price", F.lit(0))
@@ -63,106 +133,67 @@ def _unmet(needs: DataFrame, funded: DataFrame) -> DataFrame:
     return decided.filter("funding_year IS NULL OR funding_year > due_year").drop("funding_year")
 
 
-def _with_burden(needs: DataFrame, wells: DataFrame) -> DataFrame:
-    """Split each price among ``wells`` in proportion to their ``weight``, and total every well's parts."""
-    wanted = skew_join(needs, wells, "well_uid")
-    demand = wanted.groupBy("parcel_number").agg(F.sum("weight").alias("demand"))
-    return (
-        skew_join(wanted, demand, "parcel_number")
-        .groupBy("well_uid", "funding_year")
-        .agg(F.sum(_outlay() * F.col("weight") / F.col("demand")).alias("burden"))
-    )
+def _affordable(unmet: DataFrame, purses: Purses) -> DataFrame:
+    """The needs of the wells that the remaining money could clear if it went to them alone."""
 
+    @F.pandas_udf("boolean")
+    def fits(prices: pd.Series, due_years: pd.Series) -> pd.Series:
+        plans = (paying_years(map(int, cents), due_year, purses) for cents, due_year in zip(prices, due_years))
+        return pd.Series([plan is not None for plan in plans], dtype=bool)
 
-def _claims(needs: DataFrame, money_left: Mapping[int, Decimal]) -> DataFrame:
-    """The open orders of all affordable wells, per paying year, each with the best ``rank`` among its wells.
+    wells = unmet.groupBy("well_uid", "due_year").agg(F.collect_list("cents").alias("prices"), F.count("*").alias("n"))
+    all_priced = wells.filter("size(prices) = n")
+    return skew_join(unmet, all_priced.filter(fits("prices", "due_year")), "well_uid", "left_semi")
 
-    A well is paid for in its own year if that can afford it, and otherwise in the richest earlier one.
-    """
-    richest = {due: max((year for year in money_left if year <= due), key=money_left.get) for due in money_left}
-    own_year = F.when(F.col("cost") <= lookup("due_year", money_left), F.col("due_year"))
-    affordable = (
-        needs.groupBy("well_uid", "due_year")
-        .agg(F.when(F.every(F.isnotnull("price")), F.sum(_outlay())).alias("cost"))
-        .withColumn("funding_year", own_year.otherwise(lookup("due_year", richest)))
-        .filter(F.col("cost") <= lookup("funding_year", money_left))
-        .select("well_uid", "funding_year", F.lit(1.0).alias("weight"))
-    )
+
+def _with_parts(needs: DataFrame) -> DataFrame:
+    """Split each price among the wells that need the order, in proportion to their ``weight``."""
+    demand = needs.groupBy("parcel_number").agg(F.sum("weight").alias("demand"))
+    part = F.round(F.col("cents") * (F.col("weight") / F.col("demand"))).cast("long")
+    return skew_join(needs, demand, "parcel_number").withColumn("part", part).drop("weight", "demand")
+
+
+def _after_pass(funded: DataFrame, needs: DataFrame, purses: Purses, reach: float, shard_needs: int) -> DataFrame:
+    """``funded`` with the orders that one pass over the affordable ``needs`` adds or moves."""
+    burden = F.sum(F.col("part").cast("double"))
     # Splitting again in favour of light wells discounts partners that are unlikely to be chosen.
-    wells = _with_burden(needs, affordable).withColumn("weight", 1 / (1 + F.col("burden")))
-    step = F.floor(F.log1p("burden") * STEPS_PER_LOG_UNIT)
-    ranked = _with_burden(needs, wells).withColumn(
-        "rank", step * LOTS_PER_STEP + F.pmod(F.xxhash64("well_uid"), LOTS_PER_STEP)
+    weight = F.ceil(1e12 / (10_000 + burden)).alias("weight")
+    weights = _with_parts(needs.withColumn("weight", F.lit(1))).groupBy("well_uid").agg(weight)
+    parts = materialized(_with_parts(skew_join(needs, weights, "well_uid")))
+    # Wells that share orders tend to share their order of least hash, and so to fall into the same shard.
+    wells = parts.groupBy("well_uid", "due_year").agg(
+        burden.alias("burden"), F.count("*").alias("needs"), F.min(F.xxhash64("parcel_number")).alias("vicinity")
     )
-    return (
-        skew_join(needs, ranked, "well_uid")
-        .groupBy("parcel_number", "price", "funding_year")
-        .agg(F.min("rank").alias("rank"))
+    listed = with_running(
+        _shortlist(wells, purses, reach, shard_needs), {"through": ("sum", F.col("needs"))}, ["vicinity", "well_uid"]
     )
-
-
-def _last_ranks(claims: DataFrame, money_left: Mapping[int, Decimal], portion: Decimal) -> dict[int, int]:
-    """The worst rank that each year can still pay for. Only a histogram of ranks goes through the window."""
-    left = lookup("funding_year", money_left)
-    return dict(
-        claims.groupBy("funding_year", "rank")
-        .agg(F.sum(_outlay()).alias("cost"))
-        .withColumn("spent", F.sum("cost").over(Window.partitionBy("funding_year").orderBy("rank")))
-        .filter((F.col("spent") <= left) & (F.col("spent") - F.col("cost") <= left * portion))
-        .groupBy("funding_year")
-        .agg(F.max("rank"))
-        .collect()
+    (listed_needs,) = listed.agg(total("needs")).first()
+    shards = max(1, round(listed_needs / shard_needs)) if reach else 1
+    shard = F.floor((F.col("through") - F.col("needs")) * shards / max(listed_needs, 1)).alias("shard")
+    allowance = {year: cents // shards for year, cents in purses.items()}
+    bought = (
+        skew_join(parts, listed.select("well_uid", shard), "well_uid")
+        .groupBy("shard")
+        .applyInPandas(lambda frame: clear_wells(frame, allowance), funded.schema.toNullable())
     )
+    return funded.union(bought).groupBy("parcel_number", "cents").agg(F.min("funding_year").alias("funding_year"))
 
 
-def select_orders(
-    needs: DataFrame, limits: Mapping[int, Decimal], portions: Sequence[Decimal] = PORTIONS
-) -> DataFrame:
-    """The ``(parcel_number, funding_year)`` of the orders to fund, given :func:`well_needs` and each year's limit.
-
-    An order that is funded too late for a well stays open for it. If that well is chosen, the order moves
-    to the earlier year and the later one gets its money back.
-    """
-    money_left = limits
-    funded = needs.select("parcel_number", "price", F.col("due_year").alias("funding_year")).limit(0)
-    for number, portion in enumerate(portions):
-        if number:
-            spent = dict(funded.groupBy("funding_year").agg(F.sum(_outlay())).collect())
-            money_left = {year: limit - spent.get(year, 0) for year, limit in limits.items()}
-            needs = materialized(_unmet(needs, funded.drop("price")))
-        claims = materialized(_claims(needs, money_left))
-        last_ranks = _last_ranks(claims, money_left, portion)
-        if not last_ranks:
-            break
-        chosen = claims.filter(F.col("rank") <= lookup("funding_year", last_ranks)).drop("rank")
-        funded = funded.union(chosen).groupBy("parcel_number", "price").agg(F.min("funding_year").alias("funding_year"))
-    return funded.drop("price")
-
-
-def _yearly_limit(needs: DataFrame, years: int, rules: FundingRules) -> Decimal:
-    if rules.yearly_limit is not None:
-        return rules.yearly_limit
-    (all_orders,) = needs.select("parcel_number", "price").distinct().agg(total(_outlay(), MONEY_TOTAL)).first()
-    return (all_orders * rules.default_share / years).quantize(Decimal("0.01"), ROUND_DOWN)
-
-
-def funded_orders(budget: Budget) -> DataFrame:
-    """Every order that a scheduled well needs, with the year that funds it, if any, and the wells it clears.
+def _shortlist(wells: DataFrame, purses: Purses, reach: float, min_needs: int) -> DataFrame:
+    """The lightest wells whose burdens fit ``reach`` times the money up to each year, or about ``min_needs`` needs.
 
-    The current year and every year in which such a well is due may each spend ``yearly_limit``.
+    Only a histogram by year and step of burden is collected. Of the last step of a year, a hashed share is taken.
     """
-    needs = materialized(well_needs(budget))
-    years = sorted({budget.settings.as_of.year, *(year for (year,) in needs.select("due_year").distinct().collect())})
-    limit = _yearly_limit(needs, len(years), budget.settings.funding)
-    funded = select_orders(needs, dict.fromkeys(years, limit))
-    return (
-        flag_matches(needs, _unmet(needs, funded), "well_uid", "blocked")
-        .groupBy("parcel_number", "title_order_action", "price", "price_estimated")
-        .agg(
-            F.min("due_year").alias("needed_year"),
-            F.count("*").alias("wells_needing"),
-            F.count_if(~F.col("blocked")).alias("wells_cleared"),
-        )
-        .join(funded, "parcel_number", "left")
-        .withColumns({"funded": F.isnotnull("funding_year"), "yearly_limit": F.lit(limit).cast(MONEY_TOTAL)})
-    )
+    step = F.floor(F.log1p("burden") * STEPS_PER_LOG_UNIT)
+    draw = F.xxhash64("well_uid") / 2.0**65 + 0.25
+    cells = wells.groupBy(step, "due_year").agg(F.sum("burden"), F.sum("needs"), F.min(draw)).collect()
+    room = {due: reach * sum(cents for year, cents in purses.items() if year <= due) for _, due, *_ in cells}
+    last_ranks = {}
+    for cell_step, due, burden, needs, first_draw in sorted(cells):
+        affordable = min(left for year, left in room.items() if year >= due)
+        share = min(1.0, max(affordable / max(burden, 1), min_needs / needs))
+        if share * max(burden, needs) >= 1:
+            last_ranks[due] = cell_step + max(share / 2, first_draw)
+            room = {year: left - share * burden * (year >= due) for year, left in room.items()}
+            min_needs -= share * needs
+    return wells.filter(step + draw <= lookup("due_year", last_ranks))

@@ -6,7 +6,7 @@ from acreline.plans.budget import actions, costs, footprint, funding, gaps, repo
 from acreline.plans.budget.stages import Budget
 from acreline.settings import DEFAULTS, Settings
 from acreline.sources.store import KeyedTable
-from acreline.sources.tables import Tables, publish
+from acreline.sources.tables import Tables, planning_table, publish
 from acreline.sources.workspace import new_work_folder
 
 
@@ -126,7 +126,7 @@ def budget_snapshot_merge(
     The table is ``<output_dir>/budget_snapshot``; the folder defaults to a new one on shared storage.
     """
     path = f"{output_dir or new_work_folder(spark, 'budget')}/budget_snapshot"
-    stored = KeyedTable(spark, path, key=[report.BUDGET_KEY])
+    stored = KeyedTable(spark, path, key=[report.BUDGET_KEY], keep=settings.keep_replaced)
     return scenarios.adopt_draft_schedule(Tables.from_folder(spark, data_dir), settings, stored)
 
 
@@ -146,9 +146,10 @@ def hidden_title_orders(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def funded_order_selection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The orders to pay for in each year so that the most wells are cleared within ``settings.funding``.
+    """The orders to pay for in each year so that the most wells are cleared within the spending limits.
 
     One row per order that a well on the production schedule needs, funded or not. A well is cleared when
     all its orders are funded by its drilling year, and an order that wells share is paid for once.
     """
-    return funding.funded_orders(Budget.from_folder(spark, data_dir, settings))
+    allotments = planning_table(spark, data_dir, "spending_limits")
+    return funding.funded_orders(Budget.from_folder(spark, data_dir, settings), allotments)

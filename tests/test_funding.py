@@ -1,19 +1,23 @@
 """Selecting orders to fund: within every limit, without waste, and as good as a careful greedy choice."""
 
+import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 from decimal import Decimal
+from functools import cache
 
 import pytest
 
-from acreline.plans.budget.funding import select_orders
+from acreline.plans.budget.funding import select_orders, yearly_limits
+from acreline.plans.budget.purchasing import paying_years
 from acreline.plans.budget.queries import funded_order_selection
 from acreline.settings import DEFAULTS
 from acreline.settings.budget import FundingRules
-from tests.support.compare import by_key, defined_rows
+from tests.support.compare import by_key, defined_rows, run_sql
+from tests.support.tables import arrow_table
 
 
-def selected(spark, wells, prices, limits) -> dict[str, int]:
+def selected(spark, wells, prices, limits, **options) -> dict[str, int]:
     """The funding year of each chosen parcel, for ``{well: (due year, parcels)}``."""
     rows = [
         (well, year, parcel, None if prices[parcel] is None else Decimal(prices[parcel]))
@@ -21,31 +25,57 @@ def selected(spark, wells, prices, limits) -> dict[str, int]:
         for parcel in parcels
     ]
     needs = spark.createDataFrame(rows, "well_uid string, due_year int, parcel_number string, price decimal(18,2)")
-    return dict(select_orders(needs, {year: Decimal(limit) for year, limit in limits.items()}).collect())
+    return dict(select_orders(needs, {year: Decimal(limit) for year, limit in limits.items()}, **options).collect())
 
 
-def cheapest_first(wells, prices, limit) -> int:
+@cache
+def can_pay(prices: tuple, purses: tuple) -> bool:
+    """Try every way of paying the prices out of the purses."""
+    if not prices or sum(prices) > sum(purses):
+        return not prices
+    after = ((*purses[:n], left - prices[0], *purses[n + 1 :]) for n, left in enumerate(purses) if left >= prices[0])
+    return any(can_pay(prices[1:], tuple(sorted(rest))) for rest in after)
+
+
+def cleared_wells(wells, prices, limits, funded) -> list:
+    """The ``(name, due year)`` wells that are cleared. No limit may be broken, and no other well may still fit."""
+    left = dict(limits)
+    for parcel, year in funded.items():
+        left[year] -= prices[parcel]
+    assert min(left.values()) >= 0
+    owed = {well: [prices[p] for p in parcels if funded.get(p, 9999) > well[1]] for well, parcels in wells.items()}
+    for (_, due), open_prices in owed.items():
+        purses = tuple(money for year, money in left.items() if year <= due)
+        assert not open_prices or not can_pay(tuple(sorted(open_prices, reverse=True)), purses)
+    return [well for well in wells if not owed[well]]
+
+
+def cheapest_first(wells, prices, limits) -> int:
     """How many wells are cleared by always taking the one that is cheapest to finish."""
     spent, bought, cleared = Counter(), set(), 0
-    waiting = dict(wells)
-    while True:
-        costs = {well: sum(prices[parcel] for parcel in parcels - bought) for well, parcels in waiting.items()}
-        affordable = [(cost, well) for well, cost in costs.items() if spent[well[1]] + cost <= limit]
-        if not affordable:
-            return cleared
+    costs = {well: sum(prices[parcel] for parcel in parcels) for well, parcels in wells.items()}
+    while affordable := [(cost, well) for well, cost in costs.items() if spent[well[1]] + cost <= limits[well[1]]]:
         cost, well = min(affordable)
-        spent[well[1]] += cost
-        bought |= waiting.pop(well)
+        spent[well[1]] += costs.pop(well)
+        new = wells[well] - bought
+        for other in (other for other in costs if not new.isdisjoint(wells[other])):
+            costs[other] -= sum(prices[parcel] for parcel in new & wells[other])
+        bought |= new
         cleared += 1
+    return cleared
 
 
-@pytest.mark.parametrize(("tables", "yearly_limit"), [("sample_dir", None), ("messy_dir", Decimal(30_000))])
-def test_the_selection_is_feasible_and_beats_cheapest_first(spark, request, tables, yearly_limit):
+@pytest.mark.parametrize(("tables", "yearly_limit"), [("large_dir", None), ("messy_dir", Decimal(30_000))])
+def test_the_selection_is_feasible_maximal_and_beats_cheapest_first(spark, request, tables, yearly_limit):
     data_dir = request.getfixturevalue(tables)
     settings = replace(DEFAULTS, funding=FundingRules(yearly_limit))
     orders = by_key(funded_order_selection(spark, data_dir, settings), "parcel_number")
-    (limit,) = {order.yearly_limit for order in orders.values()}
-    assert yearly_limit in (None, limit)
+    limits = dict.fromkeys(range(2023, 2040), yearly_limit or 0)
+    if yearly_limit is None:
+        approved = """SELECT plan_year, sum(amount) FROM spending_limits
+                      WHERE rtrim(allotment_status) ILIKE 'approved' AND plan_year >= 2023 GROUP BY 1"""
+        limits |= (row.values() for row in run_sql(data_dir, approved).to_pylist())
+    assert all(order.yearly_limit == limits[order.funding_year or order.needed_year] for order in orders.values())
 
     forecasts = {
         row["parcel_number"]: row["action_price"]
@@ -59,20 +89,59 @@ def test_the_selection_is_feasible_and_beats_cheapest_first(spark, request, tabl
     assert set(orders) == set().union(*wells.values())
     assert all(forecasts[name] == (None if order.price_estimated else order.price) for name, order in orders.items())
 
-    spent = Counter()
-    for order in orders.values():
-        spent[order.funding_year] += order.price if order.funded else 0
-    assert max(spent.values()) <= limit
-
-    cleared = [
-        parcels
-        for (_, year), parcels in wells.items()
-        if all(orders[parcel].funded and orders[parcel].funding_year <= year for parcel in parcels)
-    ]
-    served = Counter(parcel for parcels in cleared for parcel in parcels)
-    assert served == {name: order.wells_cleared for name, order in orders.items() if order.funded}
     prices = {name: order.price for name, order in orders.items()}
-    assert cheapest_first(wells, prices, limit) <= len(cleared) < len(wells)
+    funded = {name: order.funding_year for name, order in orders.items() if order.funded}
+    cleared = cleared_wells(wells, prices, limits, funded)
+    served = Counter(parcel for well in cleared for parcel in wells[well])
+    assert served == {name: orders[name].wells_cleared for name in funded}
+    assert cheapest_first(wells, prices, limits) <= len(cleared) < len(wells)
+
+
+@pytest.mark.parametrize("costs", [range(10, 100), [1900]], ids=["cheap orders", "dearer than a shard's money"])
+def test_many_shards_go_on_until_no_well_fits(spark, costs):
+    dice = random.Random(5)
+    prices = {f"{pad}.{lot}": dice.choice(costs) for pad in range(40) for lot in range(4)}
+    pads = [dice.randrange(40 if len(costs) > 1 else 4) for _ in range(200)]
+    wells = {
+        (str(n), dice.randint(2023, 2025)): {f"{pad}.{dice.randrange(4) * (len(costs) > 1)}" for _ in range(3)}
+        for n, pad in enumerate(pads)
+    }
+    limits = {2023: 2000, 2024: 500, 2025: 2000}
+    needs = {name: (due, parcels) for (name, due), parcels in wells.items()}
+    cleared = cleared_wells(wells, prices, limits, selected(spark, needs, prices, limits, shard_needs=60))
+    in_one_shard = cleared_wells(wells, prices, limits, selected(spark, needs, prices, limits))
+    assert len(cleared) >= 0.9 * len(in_one_shard)
+
+
+def test_every_year_before_a_well_is_due_spends_its_limit(spark):
+    wells = {parcel: (2030, parcel) for parcel in "abcdefgh"}
+    chosen = selected(spark, wells, dict.fromkeys(wells, 100), dict.fromkeys(range(2023, 2031), 100))
+    assert sorted(chosen.values()) == list(range(2023, 2031))
+
+
+def test_a_wells_orders_may_fall_in_different_years(spark):
+    chosen = selected(spark, {"well": (2024, "ab")}, {"a": 80, "b": 80}, {2023: 100, 2024: 100})
+    assert sorted(chosen.values()) == [2023, 2024]
+
+
+def test_a_way_to_pay_is_found_whenever_there_is_one():
+    dice = random.Random(6)
+    for _ in range(2000):
+        prices = sorted((dice.randint(0, 9) for _ in range(dice.randint(0, 7))), reverse=True)
+        purses = {year: dice.randint(0, 15) for year in range(2023, 2027)}
+        years = paying_years(prices, 2025, purses)
+        assert (years is not None) == can_pay(tuple(prices), tuple(purses.values())[:3])
+        for price, year in zip(prices, years) if years else []:
+            purses[year] -= price
+            assert year <= 2025 and purses[year] >= 0 and len(years) == len(prices)
+
+
+def test_a_year_may_spend_its_approved_allotments_less_its_cuts(spark):
+    rows = [(2022, "Approved", 9), (2023, "approved ", 70), (2023, "Approved", -20), (2023, "Requested", 9)]
+    rows += [(2024, "Approved", -5), (None, "Approved", 9), (2025, "Approved", None), (2025, None, 9)]
+    columns = ("plan_year", "allotment_status", "amount")
+    allotments = spark.createDataFrame(arrow_table("spending_limits", [dict(zip(columns, row)) for row in rows]))
+    assert yearly_limits(None, range(2023, 2027), FundingRules(), allotments) == {2023: 50, 2024: 0, 2025: 0, 2026: 0}
 
 
 def test_a_shared_parcel_beats_a_cheaper_lone_well(spark):
