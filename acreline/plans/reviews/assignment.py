@@ -1,29 +1,23 @@
 """Giving every review an analyst and a week.
 
-The reviews of a track are sorted by deadline and size and dealt to the team like cards, so every analyst
-gets the same mix of work. Each analyst's calendar is then filled in three sweeps:
+Reviews with the same deadline and effort are interchangeable, so they are counted into lots, and a team's
+calendar is planned from those counts (see :mod:`~acreline.plans.reviews.team_plan`). Each review then finds its
+booking by its turn within its lot, and its dates from its analyst's working time.
 
-1. Backwards from the last deadline, shortest review first. Work lands in its deadline week, and a peak
-   spills into earlier weeks. Where time runs out, it is the longest reviews that miss, so that few do.
-2. Forwards from now. The reviews that are overdue or did not fit take the earliest room, oldest first.
-3. Levelling. Each review moves to the lightest week up to its own, which cannot make it late.
-
-No week holds more than five workdays, except that a longer review takes whole weeks in a row to itself.
+An analyst does one review at a time, Monday to Friday. Work runs on over weekends and absences.
 """
 
-import heapq
-from collections.abc import Callable
 from datetime import date, timedelta
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acreline.functions.numbers import whole_quotient
 from acreline.operators.joins import skew_join
 from acreline.operators.running import with_position
 from acreline.plans.reviews.deadlines import PARCEL_KEY
+from acreline.plans.reviews.team_plan import BOOKINGS, plan_team
+from acreline.sources.schemas import PLANNING_SCHEMAS, no_rows
 from acreline.sources.workspace import materialized
 
 WORKDAYS_PER_WEEK = 5
@@ -32,10 +26,7 @@ UNITS_PER_WORKDAY = 100
 # Assumed for a review without an estimate when its track has none to average.
 FALLBACK_WORKDAYS = 1.0
 
-# Reviews of one analyst that are interchangeable for planning.
-_LOT = ["category", "seat", "due_week", "effort"]
-_BOOKINGS = """category string, seat bigint, due_week bigint, effort bigint, first_turn bigint,
-               weeks array<int>, overflow_week bigint, per_slot bigint, slot_weeks bigint"""
+_LOT = ["category", "due_day", "effort"]
 
 
 def sized_reviews(combined: DataFrame) -> DataFrame:
@@ -53,111 +44,100 @@ def sized_reviews(combined: DataFrame) -> DataFrame:
     )
 
 
-def assign_reviews(reviews: DataFrame, analysts: DataFrame, today: date) -> DataFrame:
-    """Add an analyst, the Monday ``week_start`` and ``on_time`` to :func:`sized_reviews`.
+def assign_reviews(
+    reviews: DataFrame, analysts: DataFrame, today: date, availability: DataFrame | None = None
+) -> DataFrame:
+    """Add an analyst, ``week_start``, ``start_date``, ``finish_date`` and ``on_time`` to :func:`sized_reviews`.
 
-    ``analysts`` holds ``(category, user_id, user_name)``. Work begins on the first Monday from ``today`` on,
-    and is on time if the Friday of its last week is not past the deadline. A track without analysts keeps
-    its reviews, unassigned.
+    ``analysts`` holds ``(category, user_id, user_name)``, and ``availability`` their absences and part-time
+    periods. Work begins on the first Monday from ``today`` on. ``week_start`` is the Monday of the week in which
+    a review starts, and it is on time if it finishes by its deadline. A track without analysts keeps its
+    reviews, unassigned.
 
-    A calendar is planned from counts per deadline week and size, never from single reviews, so a planning
-    task is bounded by the weeks and counties there are.
+    A planning task sees one row per lot, never single reviews, so the calendar and the counties bound its size.
     """
-    monday = F.lit(today + timedelta(days=-today.weekday() % 7))
-    friday = F.date_add(monday, WORKDAYS_PER_WEEK - 1)
-    seat = F.row_number().over(Window.partitionBy("category").orderBy("user_id")) - 1
-    seats = analysts.withColumn("seat", seat.cast("bigint"))
-    team_sizes = analysts.groupBy("category").agg(F.count("*").alias("team_size"))
+    monday = today + timedelta(days=-today.weekday() % 7)
+    if availability is None:
+        availability = no_rows(reviews.sparkSession, PLANNING_SCHEMAS["staff_availability"])
+    calendars = materialized(working_time(analysts, availability, monday))
 
     measured = reviews.withColumns(
         {
-            "due_week": F.floor(F.datediff("ooc_review_date", friday) / 7),
+            "due_day": _workdays_before(F.date_add("ooc_review_date", 1), monday),
             "effort": F.greatest(F.ceil(F.round(F.col("workdays") * UNITS_PER_WORKDAY, 4)), F.lit(1)),
         }
     )
-    card = F.col("position") - 1
-    # One team size per track, which bounds the broadcast.
-    dealt = (
-        with_position(measured, "position", order=["category", "due_week", "effort", "parcel_number"])
-        .join(F.broadcast(team_sizes), "category", "left")
-        .withColumns({"seat": card % F.col("team_size"), "turn": whole_quotient(card, "team_size")})
-    )
-    bookings = (
-        dealt.filter(F.isnotnull("seat"))
-        .groupBy(*_LOT)
-        .agg(F.min("turn").alias("first_turn"), F.count("*").alias("reviews"))
-        .groupBy("category", "seat")
-        .applyInPandas(_calendar_planner(WORKDAYS_PER_WEEK * UNITS_PER_WORKDAY), _BOOKINGS)
+    queued = with_position(measured, "position", order=[*_LOT, "parcel_number"])
+    lots = queued.groupBy(*_LOT).agg(F.min("position").alias("first_position"), F.count("*").alias("reviews"))
+    bookings = lots.groupBy("category").cogroup(calendars.groupBy("category")).applyInPandas(plan_team, BOOKINGS)
+    details = F.struct("first_position", "user_id", "first_start", "stride")
+    by_lot = bookings.groupBy(*_LOT).agg(F.sort_array(F.collect_list(details)).alias("bookings"))
+
+    booking = _last_reached("bookings", "first_position", F.col("position"))
+    booked = skew_join(queued, by_lot, _LOT, "left").withColumn("booking", booking).select(*queued.columns, "booking.*")
+    start = F.floor(F.col("first_start") + (F.col("position") - F.col("first_position")) * F.col("stride"))
+    dates = {"start_date": _date_of(start, monday), "finish_date": _date_of(start + F.col("effort") - 1, monday)}
+    return (
+        skew_join(booked, calendars, ["category", "user_id"], "left")
+        .withColumns(dates)
+        .select(
+            *reviews.columns,
+            "user_id",
+            "user_name",
+            F.trunc("start_date", "week").alias("week_start"),
+            *dates,
+            F.coalesce(F.col("finish_date") <= F.col("ooc_review_date"), F.lit(False)).alias("on_time"),
+        )
     )
-    week = F.expr(
-        """if(turn - first_turn < size(weeks), weeks[int(turn - first_turn)],
-              overflow_week + (turn - first_turn - size(weeks)) div per_slot * slot_weeks)"""
+
+
+def working_time(analysts: DataFrame, availability: DataFrame, monday: date) -> DataFrame:
+    """Add each analyst's ``stretches``: from workday ``day`` on, ``rate`` units a day, after ``before`` in all.
+
+    Where periods overlap, the lowest share holds. Shares are held between 0 and 1. A period without dates or a
+    share, or that ends before it starts, is ignored. After the last period everyone works full days.
+    """
+    period = F.struct(
+        F.greatest(_workdays_before(F.col("from_date"), monday), F.lit(0)).alias("first"),
+        _workdays_before(F.date_add("to_date", 1), monday).alias("end"),
+        F.floor(F.greatest(F.least("work_share", F.lit(1)), F.lit(0)) * UNITS_PER_WORKDAY).cast("long").alias("rate"),
     )
-    return skew_join(skew_join(dealt, bookings, _LOT, "left"), seats, ["category", "seat"], "left").select(
-        *reviews.columns,
-        "user_id",
-        "user_name",
-        F.date_add(monday, (week * 7).cast("int")).alias("week_start"),
-        F.coalesce(week + F.col("slot_weeks") - 1 <= F.col("due_week"), F.lit(False)).alias("on_time"),
+    periods = (
+        availability.dropna(subset=["from_date", "to_date", "work_share"])
+        .filter(period["first"] < period["end"])
+        .groupBy("user_id")
+        .agg(F.collect_set(period).alias("periods"))
     )
+    own = F.coalesce("periods", F.array())
 
+    def stretch(day: Column, before: Column) -> Column:
+        covering = F.filter(own, lambda each: (each["first"] <= day) & (day < each["end"]))
+        rate = F.coalesce(F.array_min(covering["rate"]), F.lit(UNITS_PER_WORKDAY))
+        return F.array(F.struct(day.alias("day"), rate.alias("rate"), before.alias("before")))
 
-def _calendar_planner(capacity: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Build the function that books one analyst's lots. It is nested so that it ships to executors by value.
+    def extended(so_far: Column, day: Column) -> Column:
+        last = F.element_at(so_far, -1)
+        return F.concat(so_far, stretch(day, last["before"] + (day - last["day"]) * last["rate"]))
+
+    zero = F.lit(0).cast("long")
+    changes = F.sort_array(F.array_remove(F.array_union(own["first"], own["end"]), 0))
+    stretches = F.aggregate(changes, stretch(zero, zero), extended).alias("stretches")
+    return analysts.join(periods, "user_id", "left").select(*analysts.columns, stretches)
+
+
+def _workdays_before(day: Column, monday: date) -> Column:
+    """The workdays from ``monday`` up to the day, which is also the number of the first workday from it on."""
+    days = F.datediff(day, F.lit(monday))
+    return F.floor(days / 7) * WORKDAYS_PER_WEEK + F.least(F.pmod(days, 7), F.lit(WORKDAYS_PER_WEEK))
+
+
+def _date_of(unit: Column, monday: date) -> Column:
+    """The date on which the row's analyst works the given unit of time, counted from 0."""
+    stretch = _last_reached("stretches", "before", unit)
+    workday = stretch["day"] + whole_quotient(unit - stretch["before"], stretch["rate"])
+    days = F.floor(workday / WORKDAYS_PER_WEEK) * 7 + workday % WORKDAYS_PER_WEEK
+    return F.date_add(F.lit(monday), days.cast("int"))
 
-    A lot's first reviews go to its listed ``weeks``. Any others follow the last deadline, from
-    ``overflow_week`` on, ``per_slot`` of them every ``slot_weeks``.
-    """
 
-    def book_by_deadline(lots: list, room: np.ndarray, weeks: list[list[int]]) -> None:
-        waiting, ready = [lot for lot in lots if lot.due_week >= 0], []
-        week = len(room) - 1
-        while week >= 0 and (waiting or ready):
-            week = week if ready else min(week, waiting[-1].due_week)
-            while waiting and waiting[-1].due_week >= week:
-                heapq.heappush(ready, (waiting[-1].effort, waiting.pop()))
-            effort, lot = ready[0]
-            start = week - lot.slot_weeks + 1
-            count = min(lot.reviews - len(weeks[lot.Index]), room[week] // min(effort, capacity))
-            if start < 0 or count == 0:
-                week -= 1
-                continue
-            room[start : week + 1] -= count * min(effort, capacity)
-            weeks[lot.Index] += [start] * count
-            if len(weeks[lot.Index]) == lot.reviews:
-                heapq.heappop(ready)
-
-    def book_backlog(lots: list, room: np.ndarray, weeks: list[list[int]]) -> None:
-        for lot in (lot for lot in lots if len(weeks[lot.Index]) < lot.reviews):
-            booked, load = weeks[lot.Index], min(lot.effort, capacity)
-            for start in np.flatnonzero(room >= load):
-                if len(booked) == lot.reviews or start + lot.slot_weeks > len(room):
-                    break
-                slot = room[start : start + lot.slot_weeks]
-                count = min(lot.reviews - len(booked), slot.min() // load)
-                slot -= count * load
-                booked += [start] * count
-
-    def level(lots: list, room: np.ndarray, weeks: list[list[int]]) -> None:
-        for lot in (lot for lot in lots if lot.slot_weeks == 1):
-            booked = weeks[lot.Index]
-            for index, week in enumerate(sorted(booked)):
-                room[week] += lot.effort
-                booked[index] = week - np.argmax(room[week::-1])
-                room[booked[index]] -= lot.effort
-
-    def plan(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["due_week", "effort"], ignore_index=True)
-        frame["per_slot"] = (capacity // frame["effort"]).clip(lower=1)
-        frame["slot_weeks"] = -(-frame["effort"] // capacity)
-        lots = list(frame.itertuples())
-        room = np.full(max(frame["due_week"].max() + 1, 0), capacity)
-        weeks: list[list[int]] = [[] for _ in lots]
-        for sweep in (book_by_deadline, book_backlog, level):
-            sweep(lots, room, weeks)
-
-        unbooked = frame.pop("reviews") - [len(booked) for booked in weeks]
-        extra_weeks = -(-unbooked // frame["per_slot"]) * frame["slot_weeks"]
-        return frame.assign(weeks=pd.Series(weeks), overflow_week=len(room) + extra_weeks.cumsum() - extra_weeks)
-
-    return plan
+def _last_reached(ordered: str, field: str, value: Column) -> Column:
+    return F.try_element_at(F.filter(ordered, lambda each: each[field] <= value), F.lit(-1))

@@ -8,7 +8,7 @@ from acreline.plans.staff.teams import review_teams
 from acreline.settings import DEFAULTS, Settings
 from acreline.settings.reviews import TIL, WBCO
 from acreline.sources.store import StoredTable, spread_evenly
-from acreline.sources.tables import Tables, publish
+from acreline.sources.tables import Tables, planning_table, publish
 from acreline.sources.workspace import new_work_folder
 
 
@@ -31,7 +31,8 @@ def combined_review_table(
 
     The table is ``<output_dir>/combined_review_table``; the folder defaults to a new one on shared storage.
     """
-    table = StoredTable(spark, f"{output_dir or new_work_folder(spark, 'reviews')}/combined_review_table")
+    path = f"{output_dir or new_work_folder(spark, 'reviews')}/combined_review_table"
+    table = StoredTable(spark, path, keep=settings.keep_replaced)
     table.replace(spread_evenly(reports.combined_review(Tables.from_folder(spark, data_dir), settings)))
     return table.read()
 
@@ -70,10 +71,11 @@ def staffing_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def review_assignment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """An analyst and a week for every review, within five workdays a week and missing few deadlines.
+    """An analyst and a week for every review, within each one's working time and missing few deadlines.
 
     One row per track and parcel. The analyst is an active member of the track's team.
     """
     tables = Tables.from_folder(spark, data_dir)
     reviews = assignment.sized_reviews(reports.combined_review(tables, settings))
-    return assignment.assign_reviews(reviews, review_teams(tables.staff, settings), settings.as_of.date())
+    availability = planning_table(spark, data_dir, "staff_availability")
+    return assignment.assign_reviews(reviews, review_teams(tables.staff, settings), settings.as_of.date(), availability)

@@ -1,0 +1,178 @@
+"""Within one task: sharing a track's lots of reviews among its analysts. Time is in units of working time.
+
+1. Taking the team as one worker, the shortest reviews are admitted first, which admits the most.
+2. These are handed out, each to the analyst with the most room before its deadline. Whatever is not placed is
+   offered to everyone who still has room. If that falls short, tighter ways of packing are tried as well.
+3. The reviews that must be late go, oldest first, to whoever can finish them soonest without delaying others.
+4. Each analyst works in order of deadline, at the steadiest pace that keeps all of them.
+"""
+
+import bisect
+import heapq
+from collections.abc import Iterator, Sequence
+from itertools import product
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+
+# The reviews of a lot from ``first_position`` on go to one analyst, and start every ``stride`` units.
+BOOKINGS = """category string, due_day long, effort long, first_position long, user_id long,
+              first_start double, stride double"""
+
+
+class Lot(NamedTuple):
+    """Reviews of equal ``effort`` that must be done within the first ``due_day`` workdays."""
+
+    due_day: int
+    effort: int
+    reviews: int
+
+
+class WorkingTime:
+    """The units of time that each analyst has before any workday."""
+
+    def __init__(self, calendars: Sequence[Sequence[dict[str, int]]]) -> None:
+        self._days = sorted({stretch["day"] for stretches in calendars for stretch in stretches})
+        self._stretches = np.zeros((len(self._days), 3, len(calendars)), np.int64)
+        for analyst, stretches in enumerate(calendars):
+            own = np.array([(stretch["day"], stretch["rate"], stretch["before"]) for stretch in stretches])
+            self._stretches[:, :, analyst] = own[np.searchsorted(own[:, 0], self._days, "right") - 1]
+
+    def before(self, day: int) -> np.ndarray:
+        """One amount per analyst."""
+        first_day, rate, earlier = self._stretches[bisect.bisect(self._days, max(day, 0)) - 1]
+        return earlier + (max(day, 0) - first_day) * rate
+
+
+def plan_team(lots: pd.DataFrame, analysts: pd.DataFrame) -> pd.DataFrame:
+    """The :data:`BOOKINGS` of one track, from its lots and its analysts' ``stretches`` of working time."""
+    columns = ["category", "due_day", "effort", "first_position", "user_id", "first_start", "stride"]
+    if lots.empty or analysts.empty:
+        return pd.DataFrame([], columns=columns)
+    lots, analysts = lots.sort_values(["due_day", "effort"]), analysts.sort_values("user_id")
+    work = [Lot(*values) for values in lots[list(Lot._fields)].to_numpy().tolist()]
+    time = WorkingTime(list(analysts["stretches"]))
+    punctual, slack = share_punctual(work, time)
+    late = _share_late(work, punctual, slack, time)
+
+    rows, positions, category = [], lots["first_position"].tolist(), lots["category"].iloc[0]
+    deadlines = np.array([time.before(lot.due_day) for lot in work])
+    for analyst, user_id in enumerate(analysts["user_id"]):
+        runs = list(_sequence(work, punctual[:, analyst], late[:, analyst], deadlines[:, analyst]))
+        for (index, count, _), (first_start, stride) in zip(runs, _paced(work, runs)):
+            rows.append((category, *work[index][:2], positions[index], user_id, first_start, stride))
+            positions[index] += count
+    return pd.DataFrame(rows, columns=columns)
+
+
+def share_punctual(lots: Sequence[Lot], time: WorkingTime) -> tuple[np.ndarray, np.ndarray]:
+    """The reviews done on time, [lot, analyst], and the time left over before each distinct deadline."""
+    days = sorted({lot.due_day for lot in lots})
+    available = np.array([time.before(day) for day in days])
+    columns = np.searchsorted(days, [lot.due_day for lot in lots])
+    shortest_first = sorted(range(len(lots)), key=lambda index: lots[index].effort)
+
+    def hand_out(order: Sequence[int], wanted: Sequence[int], shares: np.ndarray, slack: np.ndarray, tight: bool):
+        for index in order:
+            if unplaced := wanted[index] - shares[index].sum():
+                affected, effort = slack[columns[index] :], lots[index].effort
+                taken = (_fill_fullest if tight else _fill_emptiest)(affected.min(axis=0), effort, unplaced)
+                shares[index] += taken
+                affected -= taken * effort
+
+    everything = [lot.reviews for lot in lots]
+    admitted = np.zeros((len(lots), 1), np.int64)
+    hand_out(shortest_first, everything, admitted, available.sum(axis=1, keepdims=True), tight=True)
+
+    best = None
+    by_deadline = sorted(range(len(lots)), key=lambda index: (lots[index].due_day, -lots[index].effort))
+    for order, tight in product([by_deadline, shortest_first[::-1]], [False, True]):
+        shares, slack = np.zeros((len(lots), available.shape[1]), np.int64), available.copy()
+        hand_out(order, admitted[:, 0], shares, slack, tight)
+        hand_out(shortest_first, everything, shares, slack, tight)
+        if best is None or shares.sum() > best[0].sum():
+            best = shares, slack
+        if shares.sum() == admitted.sum():
+            break
+    return best
+
+
+def _fill_emptiest(room: np.ndarray, effort: int, count: int) -> np.ndarray:
+    """How many reviews each analyst takes if each review goes to whoever then has the most room."""
+    if (room // effort).sum() <= count:
+        return room // effort
+    # Everyone is filled down to the lowest level of room that takes no more than the count.
+    level = bisect.bisect_left(range(room.max() + 1), True, key=lambda x: ((room - x).clip(0) // effort).sum() <= count)
+    taken = (room - level).clip(0) // effort
+    taken[heapq.nlargest(count - taken.sum(), range(len(room)), key=(room - taken * effort).item)] += 1
+    return taken
+
+
+def _fill_fullest(room: np.ndarray, effort: int, count: int) -> np.ndarray:
+    """How many reviews each analyst takes if each review goes to whoever has just enough room."""
+    order, taken = np.argsort(room, kind="stable"), np.zeros_like(room)
+    taken[order] = np.diff(np.cumsum(room[order] // effort).clip(max=count), prepend=0)
+    return taken
+
+
+def _share_late(lots: Sequence[Lot], punctual: np.ndarray, slack: np.ndarray, time: WorkingTime) -> np.ndarray:
+    """The other reviews, [lot, analyst]: each lot takes the spare time up to the first day that has enough."""
+    days = sorted({lot.due_day for lot in lots})
+    booked = np.array([time.before(day) for day in days]) - slack
+    spare_from = np.minimum.accumulate(slack[::-1])[::-1]
+    late, used, day = np.zeros_like(punctual), np.zeros_like(punctual[0]), 0
+
+    def room(by_day: int) -> np.ndarray:
+        passed = bisect.bisect(days, by_day)
+        free = time.before(by_day) - (booked[passed - 1] if passed else 0)
+        return (np.minimum(free, spare_from[passed]) if passed < len(days) else free) - used
+
+    for index, lot in enumerate(lots):
+        if count := lot.reviews - punctual[index].sum():
+            reach = 1
+            while (room(day + reach) // lot.effort).sum() < count:
+                reach *= 2
+            day += bisect.bisect_left(range(day, day + reach), count, key=lambda x: (room(x) // lot.effort).sum())
+            late[index] = _fill_emptiest(room(day), lot.effort, count)
+            used += late[index] * lot.effort
+    return late
+
+
+def _sequence(
+    lots: Sequence[Lot], punctual: np.ndarray, late: np.ndarray, deadlines: np.ndarray
+) -> Iterator[tuple[int, int, int]]:
+    """One analyst's work as runs of ``(lot, reviews, finished by)``, with late reviews wherever they first fit."""
+    own = np.flatnonzero(punctual)
+    spare = deadlines[own] - np.cumsum([punctual[index] * lots[index].effort for index in own], dtype=np.int64)
+    spare = np.minimum.accumulate(spare[::-1])[::-1]
+    backlog = [[index, late[index]] for index in np.flatnonzero(late)[::-1]]
+    clock = caught_up = 0
+    for place in range(len(own) + 1):
+        while backlog:
+            index, waiting = backlog[-1]
+            count = min(waiting, (spare[place] - caught_up) // lots[index].effort) if place < len(own) else waiting
+            if not count:
+                break
+            clock, caught_up = clock + count * lots[index].effort, caught_up + count * lots[index].effort
+            yield index, count, clock
+            backlog[-1:] = [[index, waiting - count]] if count < waiting else []
+        if place < len(own):
+            clock += punctual[own[place]] * lots[own[place]].effort
+            yield own[place], punctual[own[place]], deadlines[own[place]]
+
+
+def _paced(lots: Sequence[Lot], runs: Sequence[tuple[int, int, int]]) -> Iterator[tuple[float, float]]:
+    """Each run's first start and stride, on the lower convex hull of its points (work done, time allowed)."""
+    work = np.cumsum([0, *(count * lots[index].effort for index, count, _ in runs)]).tolist()
+    hull = [(0, 0)]
+    for done, allowed in zip(work[1:], (int(finished_by) for _, _, finished_by in runs)):
+        while len(hull) > 1:
+            (work_a, time_a), (work_b, time_b) = hull[-2:]
+            if (time_b - time_a) * (done - work_a) < (allowed - time_a) * (work_b - work_a):
+                break
+            hull.pop()
+        hull.append((done, allowed))
+    # The small addition keeps a start that falls on a whole unit from being rounded down to the one before.
+    times = np.interp(work, *zip(*hull)) + 1e-3
+    return ((start, (end - start) / count) for start, end, (_, count, _) in zip(times, times[1:], runs))

@@ -1,16 +1,19 @@
 """Assigning reviews: the plan is feasible, level and close to the best possible."""
 
 import heapq
-import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 
 from acreline.plans.reviews.assignment import assign_reviews
 from acreline.plans.reviews.queries import review_assignment
+from acreline.plans.reviews.team_plan import Lot, WorkingTime, share_punctual
 from tests.support.compare import by_key, defined_rows
+from tests.support.tables import arrow_table
 
 TODAY, FIRST_MONDAY = date(2023, 6, 1), date(2023, 6, 5)
 
@@ -19,36 +22,50 @@ def friday(week: int) -> date:
     return FIRST_MONDAY + timedelta(weeks=week, days=4)
 
 
-def plan(spark, reviews, team_size):
-    """Assign ``(deadline, workdays)`` reviews to a team, and return them in the order given."""
+def plan(spark, reviews, team_size, periods=()):
+    """Assign ``(deadline, workdays)`` reviews to a team, check the plan, and return them in the order given."""
     rows = [("TIL", f"{number:05}", *review) for number, review in enumerate(reviews)]
     work = spark.createDataFrame(rows, "category string, parcel_number string, ooc_review_date date, workdays double")
     team = spark.range(team_size).selectExpr("'TIL' AS category", "id AS user_id", "string(id) AS user_name")
-    assigned = by_key(assign_reviews(work, team, TODAY), "parcel_number")
+    columns = ("user_id", "from_date", "to_date", "work_share")
+    away = arrow_table("staff_availability", [dict(zip(columns, period)) for period in periods])
+    assigned = by_key(assign_reviews(work, team, TODAY, spark.createDataFrame(away)), "parcel_number")
     assert len(assigned) == len(reviews)
+    if team_size:
+        assert_workable(assigned.values(), away.to_pylist())
     return [assigned[number] for number in sorted(assigned)]
 
 
-def weekly_loads(assigned) -> Counter:
-    """Check the plan's promises, and return the workdays of each analyst and week."""
-    loads = Counter()
-    for row in assigned:
-        weeks = max(1, math.ceil(row.workdays / 5))
-        assert row.week_start >= FIRST_MONDAY and row.week_start.weekday() == 0
-        assert row.on_time == (row.week_start + timedelta(weeks=weeks, days=-3) <= row.ooc_review_date)
-        for week in range(weeks):
-            loads[row.user_id, row.week_start + timedelta(weeks=week)] += min(row.workdays, 5)
-    assert max(loads.values()) <= 5 + 1e-9
-    return loads
-
-
-def most_on_time(reviews, team_size) -> int:
-    """An upper bound: the optimum if the team were one worker and reviews could straddle weeks."""
+def assert_workable(assigned, periods) -> None:
+    """Live through every analyst's calendar day by day, and require each review to be done between its dates."""
+    shares, queues = {}, defaultdict(list)
+    for period in (period for period in periods if None not in map(period.get, ("from_date", "to_date", "work_share"))):
+        for offset in range((period["to_date"] - period["from_date"]).days + 1):
+            key = period["user_id"], period["from_date"] + timedelta(offset)
+            shares[key] = min(shares.get(key, 1), max(float(period["work_share"]), 0))
+    for row in sorted(assigned, key=lambda row: (row.start_date, row.finish_date)):
+        assert row.week_start == row.start_date - timedelta(row.start_date.weekday()) >= FIRST_MONDAY
+        assert row.on_time == (row.finish_date <= row.ooc_review_date)
+        queues[row.user_id].append(row)
+    for user, queue in queues.items():
+        day, time_left = TODAY, 0.0
+        for row in queue:
+            if day < row.start_date:
+                day, time_left = row.start_date - timedelta(1), 0.0
+            time_left -= row.workdays
+            while time_left < -1e-6:
+                day += timedelta(1)
+                time_left += shares.get((user, day), 1) * (day.weekday() < 5)
+            assert day <= row.finish_date
+
+
+def most_on_time(reviews, days_until) -> int:
+    """The optimum for one worker: take reviews by deadline, and drop the longest whenever time runs out."""
     kept, used = [], 0.0
     for deadline, workdays in sorted(reviews):
         heapq.heappush(kept, -workdays)
         used += workdays
-        if used > 5 * team_size * ((deadline - friday(0)).days // 7 + 1) + 1e-9:
+        if used > days_until(deadline) + 1e-9:
             used += heapq.heappop(kept)
     return len(kept)
 
@@ -62,7 +79,8 @@ def test_every_review_goes_once_to_an_active_member_of_its_team(spark, request,
     staff = defined_rows(data_dir, "staff_taskforces").to_pylist()
     teams = {row["user_id"]: row["taskforce"] for row in staff if row["active_status"] == "Active"}
     assert all(teams[row.user_id] == f"{row.category} Taskforce" for row in assigned.values())
-    weekly_loads(assigned.values())
+    periods = pq.read_table(f"{data_dir}/staff_availability.parquet").to_pylist() if tables == "sample_dir" else []
+    assert_workable(assigned.values(), periods)
     assert all(row.on_time for row in assigned.values() if row.ooc_review_date >= friday(0))
 
 
@@ -70,16 +88,47 @@ def test_an_overloaded_team_misses_nearly_as_few_deadlines_as_possible(spark):
     dice = random.Random(13)
     reviews = [(friday(dice.randint(-3, 30)), dice.choice([0.22, 0.37, 0.66, 1.06, 2.03])) for _ in range(3000)]
     assigned = plan(spark, reviews, team_size=6)
-    weekly_loads(assigned)
-    assert sum(row.on_time for row in assigned) >= 0.95 * most_on_time(reviews, 6)
+    as_one_worker = most_on_time(reviews, lambda deadline: 30 * ((deadline - friday(0)).days // 7 + 1))
+    assert sum(row.on_time for row in assigned) >= 0.995 * as_one_worker
     totals = [sum(row.workdays for row in assigned if row.user_id == user) for user in range(6)]
     assert max(totals) <= 1.05 * min(totals)
 
 
+def test_small_teams_match_an_exhaustive_search():
+    dice, shortfalls = random.Random(17), Counter()
+    for _ in range(150):
+        team_size = dice.randint(1, 3)
+        reviews = [(dice.randint(1, 7), dice.randint(1, 5)) for _ in range(9 - team_size)]
+        best = max(
+            sum(most_on_time([r for r, s in zip(reviews, seats) if s == seat], int) for seat in range(team_size))
+            for seats in product(range(team_size), repeat=len(reviews))
+        )
+        full_time = WorkingTime([[{"day": 0, "rate": 1, "before": 0}]] * team_size)
+        shares, slack = share_punctual([Lot(*review, count) for review, count in sorted(Counter(reviews).items())], full_time)
+        assert slack.min() >= 0
+        shortfalls[best - shares.sum()] += 1
+    assert set(shortfalls) <= {0, 1} and shortfalls[1] <= 3
+
+
+@pytest.mark.parametrize(
+    ("reviews", "team_size"),
+    [
+        ([(friday(0), float(days)) for days in (1, 2, 3, 4)], 2),
+        ([(date(2023, 6, 8), 0.1), (FIRST_MONDAY, 1.0), (date(2023, 6, 11), 3.9)], 1),
+        ([(friday(9), 2.6)] * 19, 1),
+    ],
+    ids=["sizes pair up", "due within the first week", "work runs over weekends"],
+)
+def test_a_full_calendar_misses_nothing(spark, reviews, team_size):
+    assert all(row.on_time for row in plan(spark, reviews, team_size))
+
+
 def test_a_peak_is_levelled_over_earlier_weeks_and_backlog_starts_at_once(spark):
-    assigned = plan(spark, [(friday(9), 1.0)] * 36 + [(TODAY, 2.5)] * 4, team_size=2)
+    assigned, loads = plan(spark, [(friday(9), 1.0)] * 36 + [(TODAY, 2.5)] * 4, team_size=2), Counter()
+    for row in assigned:
+        loads[row.user_id, row.week_start] += row.workdays
     assert [row.on_time for row in assigned] == [True] * 36 + [False] * 4
-    assert weekly_loads(assigned) == {
+    assert loads == {
         (user, FIRST_MONDAY + timedelta(weeks=week)): 2 if week else 5 for user in (0, 1) for week in range(10)
     }
 
@@ -89,11 +138,22 @@ def test_one_long_review_gives_way_to_several_short_ones(spark):
     assert [row.on_time for row in assigned] == [False, True, True, True, True]
 
 
-def test_reviews_longer_than_a_week_take_whole_weeks(spark):
+def test_long_overdue_reviews_delay_no_others(spark):
     reviews = [(friday(9), 12.0), (friday(9), 0.0), (friday(0), 6.0), (TODAY, 50.0), (TODAY, 50.0), (TODAY, 1.0)]
-    assigned = plan(spark, reviews, team_size=1)
-    weekly_loads(assigned)
-    assert [row.on_time for row in assigned] == [True, True, False, False, False, False]
+    assert [row.on_time for row in plan(spark, reviews, team_size=1)] == [True, True, False, False, False, False]
+
+
+def test_absences_and_part_time_take_working_time_away(spark):
+    periods = [
+        (0, "2023-05-01", "2023-06-30", -1),
+        (1, "2023-06-05", "2023-06-12", "0.5"),
+        (1, "2023-06-05", "2023-06-06", 0),
+        (1, "2023-06-13", "2023-06-13", 7),
+        (1, "2023-06-20", "2023-06-01", 0),
+        (1, "2023-06-01", None, 0),
+    ]
+    (row,) = plan(spark, [(date(2023, 6, 14), 3.5)], team_size=2, periods=periods)
+    assert (row.user_id, row.start_date, row.finish_date) == (1, date(2023, 6, 7), date(2023, 6, 14))
 
 
 def test_a_track_without_analysts_keeps_its_reviews_unassigned(spark):

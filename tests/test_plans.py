@@ -38,6 +38,12 @@ def test_a_review_broadcasts_only_the_throughput(plan_of):
     assert re.findall(r"Broadcast\w*Join \[(\w+)", plan_of("til_review")) == ["category"]
 
 
+def test_a_review_never_shuffles_its_parcels_by_county(spark, tiny_dir):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        plan = physical_plan(QUERIES["til_review"](spark, tiny_dir))
+    assert not re.search(r"Exchange hashpartitioning\([^\n]*county", plan)
+
+
 def test_the_budget_shuffles_each_parcel_fact_once(plan_of):
     facts = ["contacts", "acreage", "best title", "leases", "workflow"]
     shuffles = re.findall(r"Exchange hashpartitioning\((?:parcel_number|_grouping\w+)#\d+, 8", plan_of("title_budget"))
