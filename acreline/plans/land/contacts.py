@@ -26,10 +26,10 @@ STAGE_LABELS = {LATERAL: "Wellbore", SWING: "Air Curve"}
 NOT_CROSSED = "Non-wellbore"
 
 
-def unit_crossings(intersects: DataFrame, land: LandRules) -> DataFrame:
-    """``(well_uid, unit_uid)`` for every overlay row in which a bore does more than graze a unit."""
+def unit_crossings(intersects: DataFrame, land: LandRules, *details: str) -> DataFrame:
+    """``(well_uid, unit_uid)`` and any further columns of each row in which a bore does more than graze a unit."""
     long_enough = F.col("intersect_length") > land.min_unit_feet
-    return intersects.filter(is_any("layer", UNIT_LAYER) & long_enough).select("well_uid", "unit_uid")
+    return intersects.filter(is_any("layer", UNIT_LAYER) & long_enough).select("well_uid", "unit_uid", *details)
 
 
 def _is_pending_lateral(scope: WellScope) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acreline.plans.ownership import estimates, owners, rights, tracts
+from acreline.plans.ownership import estimates, owners, revenue, rights, tracts
 from acreline.settings import DEFAULTS, Settings
 from acreline.sources.tables import Tables
 
@@ -42,6 +42,11 @@ def unit_owner_interests(spark: SparkSession, data_dir: str, settings: Settings
     return owners.unit_owner_interests(Tables.from_folder(spark, data_dir), settings.ownership)
 
 
+def well_revenue_interests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each royalty and working-interest owner's share of each well's revenue, and the part to hold in suspense."""
+    return revenue.well_revenue_interests(Tables.from_folder(spark, data_dir), settings)
+
+
 def top_owners_by_county(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each county's ten largest mineral owners by net acres."""
     return owners.top_owners_by_county(Tables.from_folder(spark, data_dir), settings.ownership)
