@@ -2,18 +2,20 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from acreline.functions.numbers import total
 from acreline.functions.parcels import PLACE_CODE_PATTERN
-from acreline.operators.joins import flag_matches, skew_join
-from acreline.operators.tagging import stacked, tagged
+from acreline.operators.concurrency import side_by_side
+from acreline.operators.joins import lookup_join, skew_join
+from acreline.operators.tagging import stacked
 from acreline.sources.formats import EXPORT_OPTIONS
 from acreline.sources.schemas import SCHEMAS
 from acreline.sources.store import StoredTable, spread_evenly
 from acreline.sources.tables import Tables
+from acreline.sources.workspace import materialized, scratch
 
 NULL_KEY, REPEATED, ORPHAN, BAD_LINK = "null key", "repeated row", "orphan", "bad link"
 
@@ -37,42 +39,46 @@ FOREIGN_KEYS = {
 }
 
 
-def _flag_orphans(rows: DataFrame, name: str, tables: Tables) -> DataFrame:
-    """Add ``is_orphan``. The dangling values are found from the key columns alone, and are usually few."""
-    if name not in FOREIGN_KEYS:
-        return rows.withColumn("is_orphan", F.lit(False))
-    column, target_table, target_column = FOREIGN_KEYS[name]
-    link = value = F.col(column)
-    if isinstance(SCHEMAS[name][column].dataType, ArrayType):
-        link, value = F.sha2(F.to_json(column), 256), F.explode(column)
-    values = tables[name].select(link.alias("link"), value.alias("value")).dropna().distinct()
-    targets = tables[target_table].select(F.col(target_column).alias("value")).distinct()
-    dangling = skew_join(values, targets, "value", "left_anti")
-    return flag_matches(rows.withColumn("link", link), dangling, "link", "is_orphan")
+def _record(name: str) -> Column:
+    return F.to_json(F.struct(*SCHEMAS[name].fieldNames()), EXPORT_OPTIONS["json"])
+
+
+def _failing_digests(rows: DataFrame, name: str, tables: Tables) -> DataFrame:
+    """The ``digest``, ``copies`` and ``reasons`` of each distinct failing row, found from its narrow columns."""
+    columns = SCHEMAS[name].fieldNames()
+    checks = {NULL_KEY: F.bool_or(F.isnull(columns[0])), REPEATED: F.count("*") > 1}
+    if "gis_link" in columns:
+        checks[BAD_LINK] = F.bool_or(~F.col("gis_link").rlike(PLACE_CODE_PATTERN))
+    reasons = F.array(*(F.when(failed, reason) for reason, failed in checks.items()))
+    judged = rows.groupBy("digest").agg(F.count("*").alias("copies"), reasons.alias("reasons"))
+
+    if name in FOREIGN_KEYS:
+        column, target_table, target_column = FOREIGN_KEYS[name]
+        value = F.explode(column) if isinstance(SCHEMAS[name][column].dataType, ArrayType) else F.col(column)
+        targets = tables[target_table].select(F.col(target_column).alias("value")).distinct()
+        dangling = skew_join(rows.select("digest", value.alias("value")).dropna(), targets, "value", "left_anti")
+        orphans = dangling.select("digest", F.lit(ORPHAN).alias("orphan")).distinct()
+        judged = judged.join(orphans, "digest", "left").withColumn("reasons", F.expr("array_append(reasons, orphan)"))
+    return judged.select("digest", "copies", F.array_compact("reasons").alias("reasons")).filter("size(reasons) > 0")
 
 
 def failing_rows(name: str, tables: Tables) -> DataFrame:
     """One ``(table_name, reason, copies, record)`` row per check that a distinct row of the table fails.
 
-    ``record`` is the whole row as JSON, and ``copies`` is how often the table holds it.
+    ``record`` is the whole row as JSON, and ``copies`` is how often the table holds it. Rows are told apart by
+    the SHA-256 of their record, so the checks shuffle no wide column, and only failing rows are fetched whole.
     """
-    columns = SCHEMAS[name].fieldNames()
-    checks = {NULL_KEY: F.isnull(columns[0]), REPEATED: F.col("copies") > 1, ORPHAN: F.col("is_orphan")}
-    if "gis_link" in columns:
-        checks[BAD_LINK] = ~F.col("gis_link").rlike(PLACE_CODE_PATTERN)
-    distinct_rows = tables[name].groupBy(*columns).agg(F.count("*").alias("copies"))
-    return tagged(_flag_orphans(distinct_rows, name, tables), "reason", checks).select(
-        F.lit(name).alias("table_name"),
-        "reason",
-        "copies",
-        F.to_json(F.struct(*columns), EXPORT_OPTIONS["json"]).alias("record"),
-    )
+    rows = tables[name].withColumn("digest", F.unhex(F.sha2(_record(name), 256)))
+    failing = lookup_join(rows, materialized(_failing_digests(rows, name, tables)), "digest", "inner")
+    records = failing.select("reasons", "copies", _record(name).alias("record")).distinct()
+    return records.select(F.lit(name).alias("table_name"), F.explode("reasons").alias("reason"), "copies", "record")
 
 
 def validate(tables: Tables, findings: StoredTable) -> DataFrame:
     """Store the failing rows of all tables in ``findings``, and return one row of counts per table."""
     tables.check(*SCHEMAS)
-    findings.replace(spread_evenly(stacked(failing_rows(name, tables) for name in SCHEMAS)))
+    with scratch():
+        findings.replace(spread_evenly(stacked(side_by_side(lambda name: failing_rows(name, tables), list(SCHEMAS)))))
 
     sizes = [tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name in SCHEMAS]
     copies, reason = F.col("copies"), F.col("reason")
