@@ -6,16 +6,18 @@ import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
 
 from pyspark.errors import AnalysisException
 
 from acreline.catalog import QUERIES
-from acreline.jobs.queries import refresh_all_reports, validate_sources
-from acreline.jobs.refresh import publish_reports, stored_reports
+from acreline.jobs.history import measure_history, scheduled_run
+from acreline.jobs.queries import refresh_all_reports
+from acreline.jobs.refresh import publish_reports, report_sizes, stored_reports
+from acreline.jobs.validation import validate
 from acreline.session import build_session
-from acreline.settings import DEFAULTS, Settings
+from acreline.settings import DEFAULTS, Settings, moment
 from acreline.sources.formats import EXPORT_OPTIONS
+from acreline.sources.store import StoredTable, tables_under
 from acreline.sources.tables import Tables
 from acreline.streaming.live_table import arriving_files
 from acreline.streaming.queries import LIVE_TABLES
@@ -48,9 +50,23 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
-    refresh_all_reports(
-        build_session(), arguments.data, arguments.output, arguments.as_of, arguments.settings, arguments.database
-    ).show(truncate=False)
+    spark, settings = build_session(), _settings(arguments)
+    if arguments.schema:
+        scheduled_run(spark, arguments.schema, arguments.output, arguments.as_of or "now", settings, arguments.database)
+    else:
+        refresh_all_reports(spark, arguments.data, arguments.output, settings=settings, database=arguments.database)
+    report_sizes(stored_reports(spark, arguments.output)).show(truncate=False)
+
+
+def _history(arguments: argparse.Namespace) -> None:
+    measured = measure_history(build_session(), arguments.output)
+    measured.orderBy(measured.as_of_date.desc(), "report", "segment", "report_year").show(arguments.show, False)
+
+
+def _expired(arguments: argparse.Namespace) -> None:
+    for table in tables_under(build_session(), arguments.output):
+        for folder in table.expired_folders():
+            print(folder)
 
 
 def _sql(arguments: argparse.Namespace) -> None:
@@ -60,7 +76,9 @@ def _sql(arguments: argparse.Namespace) -> None:
 
 
 def _validate(arguments: argparse.Namespace) -> None:
-    validate_sources(build_session(), arguments.data, arguments.output).show(truncate=False)
+    spark, schema = build_session(), arguments.schema
+    tables = Tables.from_catalog(spark, schema) if schema else Tables.from_folder(spark, arguments.data)
+    validate(tables, StoredTable(spark, f"{arguments.output}/source_findings")).show(truncate=False)
 
 
 def _follow(arguments: argparse.Namespace) -> None:
@@ -73,10 +91,14 @@ def _follow(arguments: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--data", required=True, help="folder that holds the source tables as <name>.parquet")
+    any_source = argparse.ArgumentParser(add_help=False)
+    either = any_source.add_mutually_exclusive_group(required=True)
+    either.add_argument("--data", help="folder that holds the source tables as <name>.parquet")
+    either.add_argument("--schema", help="catalog schema that holds the source tables")
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--output", required=True, help="folder for the stored tables")
     rules = argparse.ArgumentParser(add_help=False)
-    rules.add_argument("--as-of", type=datetime.fromisoformat, help="the time to report as of, such as 2023-06-01")
+    rules.add_argument("--as-of", type=moment, help="the time to report as of, such as 2023-06-01, or 'now'")
     rules.add_argument("--settings", type=_settings_file, default=DEFAULTS, help="JSON file of changed rules")
     printed = argparse.ArgumentParser(add_help=False)
     printed.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
@@ -91,13 +113,23 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--format", default="parquet", choices=EXPORT_OPTIONS)
     run.set_defaults(action=_run)
 
-    validate = commands.add_parser("validate", parents=[source, stored], help="check the source tables")
-    validate.set_defaults(action=_validate)
+    checks = commands.add_parser("validate", parents=[any_source, stored], help="check the source tables")
+    checks.set_defaults(action=_validate)
 
-    refresh = commands.add_parser("refresh", parents=[source, stored, rules], help="rebuild the six reports")
+    refresh = commands.add_parser(
+        "refresh",
+        parents=[any_source, stored, rules],
+        help="rebuild the six reports; from a schema, as of now by default and with dated snapshots",
+    )
     refresh.add_argument("--database", help="also publish the reports as views in this catalog database")
     refresh.set_defaults(action=_refresh)
 
+    history = commands.add_parser("history", parents=[stored, printed], help="compare the dated snapshots")
+    history.set_defaults(action=_history)
+
+    expired = commands.add_parser("expired", parents=[stored], help="list the folders that no stored table needs")
+    expired.set_defaults(action=_expired)
+
     sql = commands.add_parser("sql", parents=[stored, printed], help="query the stored reports by name")
     sql.add_argument("statement", help="a Spark SQL query")
     sql.set_defaults(action=_sql)

@@ -1,16 +1,20 @@
 """Entry points of the scheduled jobs. ``output_dir`` defaults to a new folder on shared storage."""
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acreline.jobs import refresh, validation
+from acreline.jobs import history, refresh, validation
 from acreline.settings import DEFAULTS, Settings
 from acreline.sources.store import StoredTable
-from acreline.sources.tables import Tables
+from acreline.sources.tables import Tables, register_sources
 from acreline.sources.workspace import new_work_folder
 
+QUARTERLY_RUNS = (datetime(2023, 6, 1), datetime(2023, 9, 1), datetime(2023, 12, 1))
+
 
 def refresh_all_reports(
     spark: SparkSession,
@@ -27,13 +31,38 @@ def refresh_all_reports(
     and also as catalog views if a ``database`` is named.
     """
     settings = replace(settings, as_of=as_of or settings.as_of)
-    stored = refresh.stored_reports(spark, output_dir or new_work_folder(spark, "reports"))
+    stored = refresh.stored_reports(spark, output_dir or new_work_folder(spark, "reports"), settings.keep_replaced)
     label = refresh.run_label(spark, data_dir, settings)
     refresh.refresh_reports(Tables.from_folder(spark, data_dir), settings, stored, label)
     refresh.publish_reports(stored, database)
     return refresh.report_sizes(stored)
 
 
+def scheduled_report_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_times: Sequence[datetime | str] = QUARTERLY_RUNS,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Fill in the scheduled runs for several as-of times, and show how the budget and the reviews move between them.
+
+    The folder's tables are entered in a catalog schema of their own for the length of the call, and each run
+    reads them by name. The order of the runs does not matter, and nor does repeating one.
+    """
+    output_dir, schema = output_dir or new_work_folder(spark, "reports"), f"acreline_sources_{uuid.uuid4().hex}"
+    location = new_work_folder(spark, "catalog").replace("'", "''")
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION '{location}'")
+    try:
+        register_sources(spark, data_dir, schema)
+        for as_of in run_times:
+            history.scheduled_run(spark, schema, output_dir, as_of, settings)
+    finally:
+        # The tables are external, so this forgets their names and leaves their files alone.
+        spark.sql(f"DROP SCHEMA {schema} CASCADE")
+    return history.measure_history(spark, output_dir)
+
+
 def validate_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each source table's null keys, repeated rows, dangling links and malformed parcel numbers.
 

@@ -49,6 +49,13 @@ def test_sql_reads_the_stored_reports(spark, tmp_path, capsys):
     assert "|41 |" in capsys.readouterr().out
 
 
+def test_expired_lists_what_earlier_programs_left(spark, tmp_path, capsys):
+    spark.range(1).write.parquet(f"{tmp_path}/til_review/v000000001-full")
+    stored_reports(spark, str(tmp_path))["til_review"].replace(spark.range(2))
+    cli.main(["expired", "--output", str(tmp_path)])
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/til_review/v000000001-full"]
+
+
 def test_a_missing_table_ends_with_a_message(tmp_path):
     with pytest.raises(SystemExit, match="cost_forecasts.parquet"):
         cli.main(["run", "price_book", "--data", str(tmp_path)])
