@@ -30,13 +30,13 @@ def secret_spans(text: Column, min_score: float = MIN_SCORE) -> Column:
 
     Positions count code points from 0, and the end is exclusive. A null or empty text has none.
 
-    - ``assign``: a value of 12 characters or more right after a word such as ``password =``.
+    - ``assign``: a word such as ``password``, its ``=`` or ``:``, and a value of 12 characters or more.
     - ``access``: a cloud access key id of 18 characters or more.
     - ``hex``: 16 or more lower-case hexadecimal digits.
-    - ``literal``: any other literal assigned to a sensitive name, if it scores ``min_score`` or more.
+    - ``literal``: a literal assigned to a sensitive name, if it scores ``min_score`` or more.
     - ``propagated``: such a literal that reaches the sensitive name through other constants.
 
-    ``target`` and ``score`` come from the lexer, and are null for a pattern's span that reaches no sensitive name.
+    Spans of different kinds may overlap. Only the last two kinds have a ``target`` name and a ``score``.
     """
 
     @F.arrow_udf(from_arrow_type(_SPANS))
@@ -58,22 +58,16 @@ def scan_secrets(
 
 def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[tuple[str, int, int, str | None, float | None]]:
     """:func:`secret_spans` of one text."""
-    literals = {(literal.start, literal.end): literal for literal in scored_literals(text)}
-    found = list(_pattern_spans(text))
-    by_pattern = {span for _, span in found}
+    found = [(kind, *match.span(), None, None) for kind, match in _pattern_matches(text)]
     found += [
-        ("propagated" if literal.propagated else "literal", span)
-        for span, literal in literals.items()
-        if literal.score >= min_score and span not in by_pattern
+        ("propagated" if propagated else "literal", start, end, target, score)
+        for start, end, target, score, propagated in scored_literals(text)
+        if score >= min_score
     ]
-    found.sort(key=lambda each: (each[1][0], KINDS.index(each[0]), each[1][1]))
-    assignments = {span: (literal.target, literal.score) for span, literal in literals.items()}
-    return [(kind, *span, *assignments.get(span, (None, None))) for kind, span in found]
+    return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
-def _pattern_spans(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
-    for match in _ASSIGNED.finditer(text):
-        if len(match[1]) >= _MIN_ASSIGNED_CHARS:
-            yield "assign", match.span(1)
+def _pattern_matches(text: str) -> Iterator[tuple[str, re.Match]]:
+    yield from (("assign", match) for match in _ASSIGNED.finditer(text) if len(match[1]) >= _MIN_ASSIGNED_CHARS)
     for kind, shape in _SHAPES.items():
-        yield from ((kind, match.span()) for match in shape.finditer(text))
+        yield from ((kind, match) for match in shape.finditer(text))

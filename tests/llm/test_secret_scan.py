@@ -79,14 +79,18 @@ def test_harmless_assignments_are_left_alone(source):
     assert found(source) == []
 
 
-def test_a_pattern_span_gains_the_name_that_it_reaches():
-    assert find_secrets('k = "0123456789abcdef00"; apiKey = k') == [("hex", 5, 23, "apiKey", 1.0)]
+def test_the_lexer_adds_to_the_spans_of_the_patterns():
+    assert find_secrets('k = "0123456789abcdef00"; apiKey = k') == [
+        ("hex", 5, 23, None, None),
+        ("propagated", 5, 23, "apiKey", 1.0),
+    ]
+    assert found('my_token = "Zq7fakefake1"') == [("assign", 'token = "Zq7fakefake1'), ("literal", "Zq7fakefake1")]
 
 
 def test_pattern_spans_match_plain_regular_expressions(spark, tmp_path):
     dice = random.Random(9)
-    pieces = ["Token", "toKen", "toKen", "API_KEY", "passwd", "=", "=", ": ", " ", '"', "'", "AKIA", "A1B2C3D", "😀"]
-    texts = ["".join(dice.choices([*pieces, "\n", "0123abcd", "x/y+z"], k=60)) for _ in range(400)]
+    words = ["Token", "toKen", "to\N{KELVIN SIGN}en", "API_KEY", "passwd", "AKIA", "A1B2C3D", "0123abcd", "x/y+z"]
+    texts = ["".join(dice.choices([*words, *"==: \"'😀\n"], k=60)) for _ in range(400)]
     frame(spark, TEXTS, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
     patterns = [
         (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
@@ -97,7 +101,7 @@ def test_pattern_spans_match_plain_regular_expressions(spark, tmp_path):
     assert len(rows) == len(texts) and all(any(row[column] for row in rows) for column in (1, 2, 3))
     for doc_id, *counts, digest, all_spans in rows:
         spans = sorted(
-            (match.start(group), kind, match.end(group))
+            (match.start(), kind, match.end())
             for kind, (pattern, group, shortest) in enumerate(patterns)
             for match in re.finditer(pattern, texts[doc_id])
             if len(match[group]) >= shortest
