@@ -1,5 +1,6 @@
 """The main text of web pages, found by scoring the tree of each."""
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 
@@ -19,6 +20,12 @@ _SIBLING_SHARE = 0.2
 _SIBLING_MIN_POINTS = 10
 _PROSE_LINK_DENSITY = 0.25
 _MENU_LINK_DENSITY = 0.6
+_LANDMARKS = ("article", "h1", "main")
+# A container that opens with one of these lines says what it is, whatever its markup.
+_FURNITURE_CAPTION = re.compile(
+    r"(?i)(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?|leave a (comment|reply)|advertisement|sponsored"
+    r"|related (articles|posts|stories)"
+)
 
 
 def main_text(html: Column) -> Column:
@@ -88,31 +95,54 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
     """The elements that are, or lie in, page furniture.
 
     An article's own header is not furniture. Nor is a wrapper that only has such a name, like a form around
-    the whole page: it shows itself by holding the main element, or the title together with most of the text.
+    the whole page. It shows itself by holding the main element, or most of the text together with the title.
     """
+    root = elements[0]
     paragraphs = ((block.element, len(block.text)) for block in blocks if block.element.tag not in HEADINGS)
     chars = _subtree_totals(elements, paragraphs)
-    mains = _subtree_totals(elements, ((element, 1) for element in elements if element.tag == "main"))
-    titles = _subtree_totals(elements, ((element, 1) for element in elements if element.tag == "h1"))
-    found = set()
+    mains, titles, landmarks = (
+        _subtree_totals(elements, ((element, 1) for element in elements if element.tag in tags))
+        for tags in (["main"], ["h1"], _LANDMARKS)
+    )
+
+    def is_wrapper(element: Element) -> bool:
+        if 2 * chars[element] <= chars[root] or not element.furniture.isdisjoint(("banner", "header", "masthead")):
+            return False
+        nothing_else = landmarks[element] == landmarks[root] and (element.tag == "form" or element.named_as_content)
+        return bool(titles[element]) or nothing_else
+
+    found, captioned = set(), _captioned_as_furniture(blocks)
     for element in elements:
-        if element.parent in found:
+        own_header = element.furniture == {"header"} and (element.article or element.named_as_content)
+        named = element.furniture and not (mains[element] or own_header or is_wrapper(element))
+        if element.parent in found or named or (element in captioned and not titles[element] and not mains[element]):
             found.add(element)
-        elif element.furniture and not mains[element]:
-            is_header = not element.furniture.isdisjoint(("banner", "header", "masthead"))
-            own_header = element.furniture == {"header"} and (element.article or element.named_as_content)
-            wraps_article = not is_header and titles[element] and 2 * chars[element] > chars[elements[0]]
-            if not (own_header or wraps_article):
-                found.add(element)
     return found
 
 
+def _captioned_as_furniture(blocks: list[Block]) -> set[Element]:
+    """The containers whose first line is a caption such as "12 comments"."""
+    captioned, begun = set(), set()
+    for element, text, _ in blocks:
+        container = _container(element)
+        if container not in begun and container.tag in ("div", "section") and _FURNITURE_CAPTION.fullmatch(text):
+            captioned.add(container)
+        while container and container not in begun:
+            begun.add(container)
+            container = container.parent
+    return {container for container in captioned if not container.named_as_content}
+
+
+def _container(element: Element) -> Element:
+    return element.parent if element.tag in PARAGRAPHS else element
+
+
 def _points(blocks: list[Block]) -> dict[Element, float]:
     points: dict[Element, float] = defaultdict(float)
     for element, text, _ in blocks:
         commas = text.count(",") + text.count("，") + text.count("、")
         earned = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + commas + min(len(text) / 100, 3)
-        container = element.parent if element.tag in PARAGRAPHS else element
+        container = _container(element)
         for share in _ANCESTOR_SHARES:
             if container is None:
                 break

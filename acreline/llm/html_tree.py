@@ -25,11 +25,13 @@ _ENDS["tr"] = {"td", "th", "tr"}
 # Tags, and words in a class, id or role, that say what an element is for.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo related replies reply search share sharing
-    sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert alert aside banner breadcrumb comment complementary consent contentinfo cookie copyright dialog
+    disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup
+    promo related replies reply search share sharing side sidebar social sponsor subscribe toolbar topbar
+    widget""".split()
 )
+# These also count inside a longer word, as in "commentlist" or "sitefooter".
+_FURNITURE_STEM = re.compile("advert|banner|breadcrumb|comment(?!ar)|cookie|footer|menu|navbar|sidebar|sponsor")
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _HINT_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-cookies" describe the surroundings or the subject, not the element.
@@ -111,6 +113,8 @@ class _TreeBuilder(HTMLParser):
         self._open_count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in ("p", "br") and not self._open_count[tag]:
+            self.handle_data(" ")
         still_open = self._open_count[tag] - 1
         while 0 <= still_open < self._open_count[tag]:
             if self._stack[-1].tag in _BLOCKS and not self._stack[-1].unseen:
@@ -146,7 +150,7 @@ def _hints(tag: str, attributes: dict[str, str]) -> frozenset[str]:
         return frozenset()
     names = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
     described = _QUALIFIER.sub("", " ".join(attributes.get(name, "") for name in names))
-    return frozenset(word.lower() for word in _HINT_WORD.findall(described))
+    return frozenset([*map(str.lower, _HINT_WORD.findall(described)), *_FURNITURE_STEM.findall(described.lower())])
 
 
 def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:

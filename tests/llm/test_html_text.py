@@ -34,7 +34,11 @@ LAYOUTS = {
     "sections": f"<main><h1>Title</h1><section><p>{ONE}</section><section><p>{TWO}<p>{THREE}</section></main>",
     "title apart": f"<div class=post><div><h1>Title</h1></div><div class=post-body>{BODY}</div></div><p>(c) someone",
     "wrapped in a form": f"<form><div>{LINKS}</div><div><h1>Title</h1>{BODY}</div></form>",
-    "teasers": f"<article><h1>Title</h1>{BODY}</article>" + "<article><h2><a href=x>Next</a></h2><p>A teaser follows.</article>" * 3,
+    "teasers": f"<article><h1>Title</h1>{BODY}</article>"
+    + "<article><h2><a href=x>Next</a></h2><p>A teaser follows.</article>" * 3,
+    "captioned comments": f"<div><h1>Title</h1>{BODY}</div><div><h3>9 Comments</h3>" + f"<div><p>{NOISE}</div>" * 9,
+    "run-on names": f"<div><h1>Title</h1>{BODY}<ol class=commentlist><li>{NOISE}</ol></div><p id=sitefooter>{NOISE}",
+    "layout named after its sidebar": f"<div class=content-sidebar-wrap><div><h2>Title</h2>{BODY}</div></div>",
     "cut off": f"<title>Site</title><!-- <p>x --><![if IE]></b></div><h1>Title</h1>{BODY}<a href='",
 }
 
