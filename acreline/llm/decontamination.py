@@ -156,10 +156,17 @@ def _prefixes(members: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _hits(occurrences: DataFrame) -> DataFrame:
-    words = occurrences.withColumn("word", F.expr("explode(sequence(start, start + length - 1))"))
-    return words.groupBy("doc", "n_words").agg(
-        F.size(F.collect_set("word")).alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    )
+    """Per document with an occurrence: the words that lie in any, and the items found."""
+
+    def covering(so_far: Column, span: Column) -> Column:
+        end = F.greatest(so_far["end"], span["start"] + span["length"])
+        words = so_far["words"] + end - F.greatest(so_far["end"], span["start"])
+        return F.struct(words.alias("words"), end.alias("end"))
+
+    spans = F.sort_array(F.collect_set(F.struct("start", "length")))
+    covered = F.aggregate(spans, F.expr("struct(0 AS words, 0 AS end)"), covering)
+    item_ids = F.sort_array(F.collect_set("item_id"))
+    return occurrences.groupBy("doc", "n_words").agg(covered["words"].alias("n_hit"), item_ids.alias("item_ids"))
 
 
 def _is_contaminated(min_hit_percent: int) -> Column:
