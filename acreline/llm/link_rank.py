@@ -7,6 +7,7 @@ Distrust flows against them from blocked seeds, since those who link to spam are
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acreline.functions.text import lookup
 from acreline.operators.joins import skew_join
 from acreline.sources.workspace import materialized, release
 
@@ -39,26 +40,27 @@ def personalised_pagerank(
     """``walk, node, score`` for several independent walks at once.
 
     ``edges`` has ``walk, source, target, weight`` and ``restarts`` has ``walk, node, weight``. A walker follows an
-    edge with probability ``damping`` and restarts otherwise, or at a dead end. Steps are taken until the
-    mass still under way is below ``tolerance`` of that which has settled, which bounds the total error.
+    edge with probability ``damping`` and restarts otherwise, or at a dead end. Steps are taken until all further
+    ones together could add less than ``tolerance`` to the total of the scores.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     moves = materialized(_shares(edges.withColumnRenamed("source", "node"), ["walk", "node"], "target"))
-    starts = _shares(restarts, ["walk"], "node")
-    state = materialized(starts.selectExpr("walk", "node", "share AS visits", "share AS moving"))
-
-    while True:
-        totals = state.groupBy("walk").agg(F.sum("visits"), F.sum("moving")).collect()
-        if all(moving * damping / (1 - damping) <= tolerance * visits for _, visits, moving in totals):
-            break
-        previous, state = state, materialized(_advanced(state, moves, damping))
-        release(previous)
-    release(moves)
+    starts = materialized(_shares(restarts, ["walk"], "node").withColumnRenamed("share", "visits"))
+
+    # Each pass adds at most this fraction of what the one before it added.
+    decay = damping**_STEPS_PER_PASS
+    visits, totals, settled = starts.select("*"), {}, False
+    while not settled:
+        earlier, visits = visits, materialized(_advanced(visits, starts, moves, damping))
+        release(earlier)
+        before, totals = totals, dict(visits.groupBy("walk").agg(F.sum("visits")).collect())
+        gains = (1 - before.get(walk, 1.0) / total for walk, total in totals.items())
+        settled = all(gain * decay / (1 - decay) <= tolerance for gain in gains)
+    release(moves, starts)
 
     # Restarting at dead ends would scale all visits alike, so dividing by their total has the same effect.
-    total = F.coalesce(*(F.when(F.col("walk") == walk, visits) for walk, visits, _ in totals), F.lit(1.0))
-    return state.select("walk", "node", (F.col("visits") / total).alias("score"))
+    return visits.select("walk", "node", (F.col("visits") / lookup("walk", totals)).alias("score"))
 
 
 def _shares(weighted: DataFrame, group: list[str], member: str) -> DataFrame:
@@ -69,12 +71,10 @@ def _shares(weighted: DataFrame, group: list[str], member: str) -> DataFrame:
     return skew_join(weights, totals, group).select(*group, member, F.expr("weight / total AS share"))
 
 
-def _advanced(state: DataFrame, moves: DataFrame, damping: float) -> DataFrame:
-    """The state some steps later. What arrives at a node is summed within each task before it is shuffled."""
-    front = state.filter("moving > 0").select("walk", "node", "moving")
-    settled = state.select("walk", "node", "visits", F.lit(0.0).alias("moving"))
-    for steps_left in reversed(range(_STEPS_PER_PASS)):
-        arriving = skew_join(moves, front, ["walk", "node"]).groupBy("walk", F.col("target").alias("node"))
-        front = arriving.agg(F.sum(damping * F.col("moving") * F.col("share")).alias("moving"))
-        settled = settled.union(front.select("walk", "node", "moving", F.lit(0.0) if steps_left else "moving"))
-    return settled.groupBy("walk", "node").agg(F.sum("visits").alias("visits"), F.sum("moving").alias("moving"))
+def _advanced(visits: DataFrame, starts: DataFrame, moves: DataFrame, damping: float) -> DataFrame:
+    """The expected visits of walks that are some steps longer. Arrivals are summed within each task first."""
+    for _ in range(_STEPS_PER_PASS):
+        leaving = skew_join(moves, visits, ["walk", "node"])
+        arriving = leaving.select("walk", "target", damping * F.col("visits") * F.col("share"))
+        visits = starts.union(arriving).groupBy("walk", "node").agg(F.sum("visits").alias("visits"))
+    return visits
