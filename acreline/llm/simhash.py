@@ -12,7 +12,7 @@ from acreline.llm.corpus import without
 from acreline.llm.pigeonhole import BITS, hamming_links
 from acreline.operators.components import connected_components
 from acreline.operators.joins import skew_join
-from acreline.sources.workspace import materialized
+from acreline.sources.workspace import materialized, release
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -59,6 +59,7 @@ def near_duplicate_groups(
     codes = materialized(hashed.dropna().groupBy("code").agg(F.min("node").alias("node")))
     copies = skew_join(hashed.toDF("b", "code"), codes.toDF("code", "a"), "code").filter("a < b").select("a", "b")
     components = connected_components(hamming_links(codes, max_distance).union(copies))
+    release(codes)
     return skew_join(hashed, components, "node", "left").select(
         F.col("node").alias(id_col),
         F.col("code").alias("fingerprint"),

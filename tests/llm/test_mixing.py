@@ -25,7 +25,8 @@ ROWS = [document(doc_id) for doc_id in range(1500)]
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_domains(frame(spark, CORPUS, [*map(document, range(600)), (1, None, "a", "law"), (2, "any1", "a", None)]))
+    unusable = [(1, None, "a", "law"), (2, "any1", "a", None)]
+    return fit_domains(frame(spark, CORPUS, [*map(document, range(600)), *unusable]))
 
 
 def test_expected_and_drawn_tokens_meet_the_targets(spark, model):
@@ -63,7 +64,8 @@ def test_targets_out_of_reach_are_approached_within_the_bounds(spark, model):
 
 
 def test_without_labels_only_the_large_sources_are_levelled(spark):
-    docs = frame(spark, CORPUS, [(n, "two words", source, None) for n, source in enumerate(["hot"] * 70 + ["a"] * 26 + [*"xyz", None])])
+    sources = ["hot"] * 70 + ["a"] * 26 + ["x", "y", "z", None]
+    docs = frame(spark, CORPUS, [(n, "two words", source, None) for n, source in enumerate(sources)])
     shares = even_source_shares(docs, min_share=0.05)
     assert shares == pytest.approx({"a": 0.48, "hot": 0.48})
     mixture = fit_mixture(docs, fit_domains(docs), Targets({"law": 1}, shares))

@@ -36,7 +36,8 @@ def data_dir(spark, tmp_path_factory):
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
-    rows = [(n, text, "xx" if n % 5 else None, ["a", "b", "b", None][n % 4], text and len(text) or 0) for n, text in TEXTS.items()]
+    sources = ["a", "b", "b", None]
+    rows = [(n, text, "xx" if n % 5 else None, sources[n % 4], len(text or "")) for n, text in TEXTS.items()]
     docs = with_extras(frame(spark, DOCUMENTS, [*rows, rows[1]]), "deleted_lines", "doc", "unwanted", "tokens")
     *filters, (_, mix) = corpus_pipeline.STAGES
     left, types = sorted([*TEXTS, 1]), docs.dtypes

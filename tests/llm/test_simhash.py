@@ -37,7 +37,8 @@ def least_connected(nodes, edges) -> dict:
 
 
 def all_pairs_groups(codes: dict[int, int], distance: int) -> dict[int, int]:
-    return least_connected(codes, ((a, b) for a in codes for b in codes if (codes[a] ^ codes[b]).bit_count() <= distance))
+    close = ((a, b) for a in codes for b in codes if (codes[a] ^ codes[b]).bit_count() <= distance)
+    return least_connected(codes, close)
 
 
 def code_table(spark, codes: dict[int, int]):

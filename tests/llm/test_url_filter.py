@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from acreline.llm.link_rank import trust_and_distrust
 from acreline.llm.recipes import CRAWL_POLICY

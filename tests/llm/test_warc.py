@@ -4,6 +4,7 @@ import gzip
 import random
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -32,8 +33,8 @@ def test_pages_round_trip_through_standard_archives(spark, tmp_path):
     dice = random.Random(10)
     lookalike = plain_record(1).decode() + "\x00\x1f é😀"
     cases = [(n, f"http://site.test/{n}", prose(dice, 300), f"http://site.test/{n}") for n in range(60)]
-    cases += [(None, None, None, "about:blank"), (1, "", "", "about:blank"), *[(2, "a é\r\n", lookalike, "a%20%C3%A9%0D%0A")] * 2]
-    cases += [(3, "huge", "x" * (17 << 20), "huge")]
+    cases += [(None, None, None, "about:blank"), (1, "", "", "about:blank")]
+    cases += [(2, "a é\r\n", lookalike, "a%20%C3%A9%0D%0A")] * 2 + [(3, "huge", "x" * (17 << 20), "huge")]
     pages = with_extras(frame(spark, PAGES, [case[:3] for case in cases]), "archive", "content", "id")
     write_warc(pages, f"{tmp_path}/new", NOON, archive_bytes=5000)
 
@@ -75,11 +76,11 @@ def test_the_audit_names_each_kind_of_damage_and_descends_only_to_it(spark, tmp_
     damaged |= {"cut.warc": good[:199], "gap.warc": changed(198, b""), "tail.warc": [*good, plain_record(999)]}
     replicas = store(tmp_path, first=damaged, second=sound, third=sound)
 
-    compared = []
-    findings = fixity._findings
-    monkeypatch.setattr(fixity, "_findings", lambda records, names: findings(compared.append(records) or records, names))
+    record_comparison = Mock(wraps=fixity._findings)
+    monkeypatch.setattr(fixity, "_findings", record_comparison)
     report = audit_replicas(spark, replicas, leaf_bytes=4 * size, fan_out=256).collect()
-    assert in_any_order((r.archive, r.replica, r.finding, r.offset, r.target_uri) for r in report if r.finding != "intact") == [
+    findings = [(row.archive, row.replica, row.finding, row.offset, row.target_uri) for row in report]
+    assert in_any_order(finding for finding in findings if "intact" not in finding) == [
         *(("all.warc", replica, "corrupt", 7 * size, None) for replica in replicas),
         ("cut.warc", "first", "missing", 199 * size, "page-199"),
         ("edit.warc", "first", "altered", 150 * size, "page-150"),
@@ -91,7 +92,7 @@ def test_the_audit_names_each_kind_of_damage_and_descends_only_to_it(spark, tmp_
     ]
     assert len({(row.archive, row.replica) for row in report}) == 3 * len(sound)
     assert len({row.root for row in report if row.finding == "intact"}) == 1
-    assert compared[0].count() <= 6 * 3 * 4
+    assert record_comparison.call_args.args[0].count() <= 6 * 3 * 4
 
 
 def test_no_pages_and_no_archives(spark, tmp_path):
