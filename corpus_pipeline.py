@@ -20,7 +20,7 @@ from acreline.llm.simhash import drop_near_duplicates
 from acreline.sources.workspace import release, scratch_result
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are not clearly in any of them.
 
     Null texts and texts without a letter go. A null ``lang`` only keeps a document out of training, and
@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return keep_identified(docs, fit_languages(docs))
 
 
-def delete_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete runs of lines that came before, update ``n_chars``, and drop the documents that this leaves blank.
 
     A text that was null or blank to begin with stays, as do rows that repeat both id and text.
@@ -40,7 +40,7 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
     return kept.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).drop(deleted)
 
 
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of least id from each group of near duplicates.
 
     Null and wordless texts form one group. All rows of the id that stays are kept, and so are rows without an id.
@@ -48,17 +48,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     return drop_near_duplicates(docs)
 
 
-def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which a twentieth of the words or more are benchmark text; null and empty texts stay."""
-    return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that large sources weigh the same and clean text prevails.
 
     Texts without tokens go. A null source counts among the small sources, and repeated rows are each repeated.
     """
-    return resample(docs, quality_mixture(docs, read_table(spark, data_dir, "labels")))
+    return resample(docs, quality_mixture(docs, read_table(spark, sf_dir, "labels")))
 
 
 STAGES = [
@@ -70,15 +70,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a corpus folder.
 
     Each stage's result is written as Parquet in the shared folder and read back for the next. Its working tables
     and its input are then removed, so at most two copies of the corpus are stored at a time.
     """
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        previous, docs = docs, scratch_result(stage, spark, docs, data_dir)
+        previous, docs = docs, scratch_result(stage, spark, docs, sf_dir)
         release(previous)
     return docs
 
