@@ -26,7 +26,7 @@ from acreline.plans.budget.purchasing import Purses, clear_wells, paying_years
 from acreline.plans.budget.stages import Budget
 from acreline.plans.orders.prices import PRODUCTS, price_book
 from acreline.settings.budget import FundingRules
-from acreline.sources.workspace import materialized, release, scratch_result
+from acreline.sources.workspace import held, materialized, release, scratch_result
 
 # About how many pairs of a well and an order one task decides on.
 SHARD_NEEDS = 20_000
@@ -64,20 +64,18 @@ def select_orders(needs: DataFrame, limits: Mapping[int, Decimal], shard_needs:
     it. If that well is chosen, the order moves to an earlier year and the later one gets its money back.
     """
     cents = F.when(F.isnotnull("price"), (_outlay() * 100).cast("long")).alias("cents")
-    unmet = needs.select("well_uid", "due_year", "parcel_number", cents)
-    funded = unmet.select("parcel_number", "cents", F.col("due_year").alias("funding_year")).limit(0)
+    needs = needs.select("well_uid", "due_year", "parcel_number", cents)
+    funded = needs.select("parcel_number", "cents", F.col("due_year").alias("funding_year")).limit(0)
     wells_before = None
     while True:
         spent = dict(funded.groupBy("funding_year").agg(F.sum("cents")).collect())
         purses = {year: max(int(limit * 100), 0) - spent.get(year, 0) for year, limit in limits.items()}
-        earlier, unmet = unmet, materialized(_affordable(_unmet(unmet, funded.drop("cents")), purses))
-        release(earlier)
-        if not (wells := unmet.select("well_uid").distinct().count()):
-            release(unmet)
-            return funded.drop("cents")
-        # If no shard's part of the money was enough for any well, one shard gets all of it, and must clear one.
-        reach, wells_before = SHORTLIST_REACH * (wells != wells_before), wells
-        earlier, funded = funded, scratch_result(_after_pass, funded, unmet, purses, reach, shard_needs)
+        with held(_affordable(_unmet(needs, funded.drop("cents")), purses)) as affordable:
+            if not (wells := affordable.select("well_uid").distinct().count()):
+                return funded.drop("cents")
+            # If no shard's part of the money was enough for any well, one shard gets all of it, and must clear one.
+            reach, wells_before = SHORTLIST_REACH * (wells != wells_before), wells
+            earlier, funded = funded, scratch_result(_after_pass, funded, affordable, purses, reach, shard_needs)
         release(earlier)
 
 
@@ -191,7 +189,7 @@ def _shortlist(wells: DataFrame, purses: Purses, reach: float, min_needs: int) -
     last_ranks = {}
     for cell_step, due, burden, needs, first_draw in sorted(cells):
         affordable = min(left for year, left in room.items() if year >= due)
-        share = min(1.0, max(affordable / max(burden, 1), min_needs / needs))
+        share = min(1.0, max(affordable / burden, min_needs / needs)) if burden else 1.0
         if share * max(burden, needs) >= 1:
             last_ranks[due] = cell_step + max(share / 2, first_draw)
             room = {year: left - share * burden * (year >= due) for year, left in room.items()}
