@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 _DIGEST = "_key_digest"
 
-# The most rows of a few numbers each that are copied to every executor, some tens of megabytes.
-BROADCAST_ROWS = 2_000_000
+# The most narrow rows that are copied to every executor: about 100 MB as a hash table.
+BROADCAST_ROWS = 1_000_000
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
