@@ -104,7 +104,8 @@ def test_small_teams_match_an_exhaustive_search():
             for seats in product(range(team_size), repeat=len(reviews))
         )
         full_time = WorkingTime([[{"day": 0, "rate": 1, "before": 0}]] * team_size)
-        shares, slack = share_punctual([Lot(*review, count) for review, count in sorted(Counter(reviews).items())], full_time)
+        lots = [Lot(*review, count) for review, count in sorted(Counter(reviews).items())]
+        shares, slack = share_punctual(lots, full_time)
         assert slack.min() >= 0
         shortfalls[best - shares.sum()] += 1
     assert set(shortfalls) <= {0, 1} and shortfalls[1] <= 3

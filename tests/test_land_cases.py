@@ -196,7 +196,8 @@ def test_staffing_counts_only_the_active_members_of_each_team(land, result):
 def test_a_teams_rate_looks_back_two_calendar_months_through_idle_ones(land, result):
     for user, name in [(1, "Merrin Oskavel"), (2, "Nessa Vorlindt")]:
         land.add("staff", user_id=user, user_name=name, job_title="Title Analyst")
-    for user, day, count in [(1, "2022-01-03", 3), (1, "2022-01-31 23:59", 1), (2, "2022-01-03", 2), (1, "2022-05-01", 5)]:
+    entries = [(1, "2022-01-03", 3), (1, "2022-01-31 23:59", 1), (2, "2022-01-03", 2), (1, "2022-05-01", 5)]
+    for user, day, count in entries:
         land.rights(count, created_by_id=user, created_at=day, record_type="Mineral")
     land.rights(9, created_by_id=1, created_at="2022-02-02")
     assert result("taskforce_monthly_output") == [
@@ -217,8 +218,8 @@ def test_historic_costs_start_after_the_cutoff_and_round_away_from_zero(land, re
 
 
 def test_the_latest_order_goes_by_date_then_whole_quality_then_id(land, result):
-    for ordered, quality in [("2021-01-01", "1"), *(("2022-01-01", q) for q in ("2B", "2A", "2A")), ("2023-01-01", None)]:
-        land.order("P", status="Title Canceled", date_ordered=ordered, quality=quality)
+    for year, quality in [(2021, "1"), (2022, "2B"), (2022, "2A"), (2022, "2A"), (2023, None)]:
+        land.order("P", status="Title Canceled", date_ordered=f"{year}-01-01", quality=quality)
     land.order("P", "Coal Title", date_ordered="2023-01-01", quality="1")
     land.order("Q", date_ordered="2020-01-01", quality="1")
     for state, county in [("PA", "Greene"), ("WV", "Doddridge")]:

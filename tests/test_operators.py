@@ -128,8 +128,9 @@ def test_scattered_wildcards_give_about_one_candidate_each(spark, size):
     dice = random.Random(size)
     texts = [f"{dice.getrandbits(128):032x}" for _ in range(size)]
     holes = [dice.sample(range(32), 3) for _ in texts]
-    patterns = ["".join("_" if n in own else letter for n, letter in enumerate(text)) for text, own in zip(texts, holes)]
-    candidates = values(wildcard_candidates(column(spark, "p", patterns), column(spark, "t", texts), "p", "t"), "p", "t")
+    patterns = ["".join("_" if n in own else text[n] for n in range(32)) for text, own in zip(texts, holes)]
+    candidates = wildcard_candidates(column(spark, "p", patterns), column(spark, "t", texts), "p", "t")
+    candidates = values(candidates, "p", "t")
     assert set(zip(patterns, texts)) <= set(candidates) and len(candidates) <= 1.01 * size
 
 

@@ -59,8 +59,9 @@ def test_a_failed_write_leaves_the_previous_rows(spark, tmp_path):
 @pytest.mark.parametrize(("keep", "left"), [(0, [4]), (1, [3, 4])])
 def test_a_replace_retires_what_the_program_wrote_before(spark, tmp_path, keep, left):
     StoredTable(spark, str(tmp_path), keep=keep).replace(spark.range(1))
+    failing = spark.range(1).selectExpr("int(raise_error('stopped')) AS id")
     with pytest.raises(PySparkException, match="stopped"):
-        StoredTable(spark, str(tmp_path), keep=keep).replace(spark.range(1).selectExpr("int(raise_error('stopped')) id"))
+        StoredTable(spark, str(tmp_path), keep=keep).replace(failing)
     for size in (3, 4):
         StoredTable(spark, str(tmp_path), keep=keep).replace(spark.range(size))
     assert len(list(tmp_path.iterdir())) == len(left)
