@@ -7,7 +7,7 @@ from acreline.plans.reviews import assignment, deadlines, footprint, reports
 from acreline.plans.staff.teams import review_teams
 from acreline.settings import DEFAULTS, Settings
 from acreline.settings.reviews import TIL, WBCO
-from acreline.sources.store import StoredTable, spread_evenly
+from acreline.sources.store import StoredTable
 from acreline.sources.tables import Tables, planning_table, publish
 from acreline.sources.workspace import new_work_folder
 
@@ -33,7 +33,7 @@ def combined_review_table(
     """
     path = f"{output_dir or new_work_folder(spark, 'reviews')}/combined_review_table"
     table = StoredTable(spark, path, keep=settings.keep_replaced)
-    table.replace(spread_evenly(reports.combined_review(Tables.from_folder(spark, data_dir), settings)))
+    table.replace(reports.combined_review(Tables.from_folder(spark, data_dir), settings))
     return table.read()
 
 

@@ -44,6 +44,13 @@ def test_a_review_never_shuffles_its_parcels_by_county(spark, tiny_dir):
     assert not re.search(r"Exchange hashpartitioning\([^\n]*county", plan)
 
 
+def test_the_combined_table_is_stored_in_files_of_even_size(spark, sample_dir):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = QUERIES["combined_review_table"](spark, sample_dir)
+    sizes = [size for _, size in stored.groupBy("_metadata.file_path").count().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 1.3 * min(sizes)
+
+
 def test_the_budget_shuffles_each_parcel_fact_once(plan_of):
     facts = ["contacts", "acreage", "best title", "leases", "workflow"]
     shuffles = re.findall(r"Exchange hashpartitioning\((?:parcel_number|_grouping\w+)#\d+, 8", plan_of("title_budget"))
