@@ -42,6 +42,7 @@ def remove(spark: SparkSession, own_folder: str) -> None:
     """Remove a folder that this run created."""
     file_system, location = _locate(spark, own_folder)
     file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
 
 
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
