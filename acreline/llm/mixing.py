@@ -6,7 +6,7 @@ on these totals, since every document feeds several. So each document gets its o
 with projected gradient steps from an even start.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -77,6 +77,25 @@ class _Descent:
             before, rates = rates, np.clip(ahead + memberships @ pull, 0, self.max_rate)
         return rates
 
+    def approach(
+        self, wanted: np.ndarray, totals: np.ndarray, measure: Callable[[], np.ndarray], slack: float, min_gain: float
+    ) -> np.ndarray:
+        """Step from the starting ``totals`` until all are within ``slack`` of those wanted, or the loss stalls.
+
+        Weighing each squared miss by one over the tokens present bounds the curvature by 2, one for the domains
+        and one for the sources, so half a step is always safe. Momentum starts anew whenever the loss rises.
+        """
+        weights = np.divide(self.start, totals, out=np.zeros_like(totals), where=totals > 0)
+        before, losses, streak = totals, [weights @ (totals - wanted) ** 2], 0
+        while np.abs(totals - wanted).max() > slack and not _stalled(losses, min_gain):
+            momentum = streak / (streak + 3)
+            self.pulls.append(weights * (wanted - totals - momentum * (totals - before)) / 2)
+            self.momenta.append(momentum)
+            before, totals = totals, measure()
+            losses.append(weights @ (totals - wanted) ** 2)
+            streak = streak + 1 if losses[-1] < losses[-2] else 0
+        return totals
+
 
 def even_source_shares(docs: DataFrame, min_share: float = 0.01, source_col: str = "source") -> dict[str, float]:
     """Source targets that level the large sources: those with ``min_share`` of the rows split their total evenly.
@@ -128,26 +147,13 @@ def fit_mixture(
     def rate(n_tokens: pa.Array, posteriors: pa.Array, source_index: pa.Array) -> pa.Array:
         return pa.array((n_tokens.to_numpy() > 0) * descent.rates(memberships(posteriors, source_index)).round(6))
 
-    totals = before = summed(described.select(*inputs), expected_tokens, (len(names),))
-    present = totals / descent.start
-    budget = targets.size * present[domain_count:].sum()
-    domain_weights = [targets.domains.get(domain, 0.0) for domain in model.domains]
-    source_weights = [max(0.0, 1 - sum(targets.sources.values())), *targets.sources.values()]
-    wanted = budget * np.concatenate(
-        [_shares(domain_weights, present[:domain_count]), _shares(source_weights, present[domain_count:])]
-    )
-
-    # Weighing each squared miss by 1 / present tokens bounds the curvature by 2, one for the domains and one for
-    # the sources, so half a step is always safe. Momentum builds up, and starts anew when the loss rises.
-    weights = np.divide(1, present, out=np.zeros_like(present), where=present > 0)
-    losses, streak = [weights @ (totals - wanted) ** 2], 0
-    while np.abs(totals - wanted).max() > targets.tolerance * budget and not _stalled(losses, targets.tolerance):
-        momentum = streak / (streak + 3)
-        descent.pulls.append(weights * (wanted - totals - momentum * (totals - before)) / 2)
-        descent.momenta.append(momentum)
-        before, totals = totals, summed(described.select(*inputs), expected_tokens, (len(names),))
-        losses.append(weights @ (totals - wanted) ** 2)
-        streak = streak + 1 if losses[-1] < losses[-2] else 0
+    def measure() -> np.ndarray:
+        return summed(described.select(*inputs), expected_tokens, (len(names),))
+
+    totals = measure()
+    wanted = _target_tokens(targets, model.domains, present=totals / descent.start)
+    slack = targets.tolerance * wanted[domain_count:].sum()
+    totals = descent.approach(wanted, totals, measure, slack, min_gain=targets.tolerance)
 
     by_domain = F.map_from_arrays(F.lit(list(model.domains)).cast("array<string>"), "posteriors")
     rated = described.withColumn("rate", rate(*inputs)).withColumns({"posteriors": by_domain, "copies": _copies(seed)})
@@ -173,6 +179,14 @@ def resample(
     return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col(drawn)["copies"]))).drop(key, drawn)
 
 
+def _target_tokens(targets: Targets, domains: Sequence[str], present: np.ndarray) -> np.ndarray:
+    """The tokens wanted of each domain, of the unnamed sources together, and of each named source."""
+    by_domain, by_source = np.split(present, [len(domains)])
+    domain_shares = _shares([targets.domains.get(domain, 0.0) for domain in domains], by_domain)
+    source_shares = _shares([max(0.0, 1 - sum(targets.sources.values())), *targets.sources.values()], by_source)
+    return targets.size * by_source.sum() * np.concatenate([domain_shares, source_shares])
+
+
 def _shares(weights: list[float], present: np.ndarray) -> np.ndarray:
     """The weights of what is present, scaled to add up to 1; the present shares if that leaves no weight."""
     usable = np.array(weights) * (present > 0)
@@ -180,8 +194,8 @@ def _shares(weights: list[float], present: np.ndarray) -> np.ndarray:
     return chosen / chosen.sum() if chosen.any() else chosen
 
 
-def _stalled(losses: list[float], tolerance: float, patience: int = 5) -> bool:
-    return len(losses) > patience and min(losses[-patience:]) >= (1 - tolerance) ** patience * min(losses[:-patience])
+def _stalled(losses: list[float], min_gain: float, patience: int = 5) -> bool:
+    return len(losses) > patience and min(losses[-patience:]) >= (1 - min_gain) ** patience * min(losses[:-patience])
 
 
 def _copies(seed: int) -> Column:
