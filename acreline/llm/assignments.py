@@ -51,6 +51,7 @@ _LONG_STRING = re.compile(r"""[bfru]{0,2}("{3}|'{3})(?P<string>.*?)\1""", re.DOT
 _PLUS = re.compile(r"""[ \t]*+\+\s*+|\ *+\.\ *+(?=["'$])""")
 _INTERPOLATED = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Z_][A-Z0-9_]*+)\b", re.ASCII)
 _IDENTIFIER = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
+_LABEL = re.compile(rf"""["']?({_NAME})""", re.ASCII)
 _LINE_END = re.compile(r"[ \t]*+(?:[#\r\n]|\Z)")
 _NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
@@ -116,17 +117,14 @@ def _bindings(text: str) -> Iterator[_Binding]:
     while target := _TARGET.search(text, position):
         name, position = target[target.lastgroup], target.end()
         # In ``name: API_KEY, value: ...`` the first pair names the second.
-        binding = _Binding(label if label and name == "value" else name)
+        binding = _Binding(label[1] if label and name == "value" else name)
+        label = _LABEL.match(text, position) if name in ("name", "key") else None
         if target.lastgroup == "element":
             binding.literals.append((position, text.index("</", position)))
-        elif name in ("name", "key") and (named := _IDENTIFIER.search(text, position, position + 100)):
-            label = named[0]
-            position = _read_value(text, position, binding, names)
         else:
             position = _read_value(text, position, binding, names)
         if "+=" in target[0]:
             binding.reads.append(name)
-        label = label if name in ("name", "key") else None
         names.add(_unqualified(binding.name))
         yield binding
 
