@@ -95,14 +95,17 @@ def _node(place: Column, per_node: int, archive: str = "archive") -> Column:
     return F.struct(F.col(archive).alias("archive"), F.floor(place / per_node).alias("index"))
 
 
+def _precedence(replica: Column, names: list[str]) -> Column:
+    return -F.array_position(F.lit(names), replica)
+
+
 def _findings(records: DataFrame, names: list[str]) -> DataFrame:
     """Vote on the true record at each suspect offset, and say how each replica departs from it."""
     copies, truth, own = F.col("copies"), F.col("truth"), F.col("own")
 
     def backing(copy: Column) -> Column:
         votes = F.size(F.filter(copies, lambda other: other["digest"] == copy["digest"]))
-        precedence = -F.array_position(F.lit(names), copy["replica"])
-        return F.when(copy["intact"], F.struct(votes, precedence, copy.alias("copy")))
+        return F.when(copy["intact"], F.struct(votes, _precedence(copy["replica"], names), copy.alias("copy")))
 
     stored = F.struct("replica", "digest", "intact", "length", "record_id", "target_uri")
     elected = F.when(2 * F.size(copies) >= F.size("holders"), F.array_max(F.transform(copies, backing))["copy"])
@@ -124,5 +127,9 @@ def _findings(records: DataFrame, names: list[str]) -> DataFrame:
         .otherwise("altered")
     )
     described = (F.coalesce(truth[name], own[name]).alias(name) for name in ("length", "record_id", "target_uri"))
+    # Where the replicas are evenly split on a record's place, it is the later listed ones that have moved it.
+    outranks = _precedence(F.col("replica"), names) > _precedence(truth["replica"], names)
+    keeps_its_place = F.col("elsewhere") & F.isnull(own) & (2 * F.size(copies) == F.size("holders")) & outranks
     located = skew_join(departures, held, ["archive", "replica", "digest"], "left")
+    located = located.filter(~keeps_its_place.eqNullSafe(True))
     return located.select("archive", "replica", finding.alias("finding"), "offset", *described)

@@ -95,6 +95,16 @@ def test_the_audit_names_each_kind_of_damage_and_descends_only_to_it(spark, tmp_
     assert record_comparison.call_args.args[0].count() <= 6 * 3 * 4
 
 
+def test_of_two_replicas_the_first_says_where_a_record_belongs(spark, tmp_path):
+    one, two = plain_record(1), plain_record(2)
+    replicas = store(tmp_path, primary={"a.warc": [one, two]}, mirror={"a.warc": [one, b"junk", two]})
+    report = audit_replicas(spark, replicas, leaf_bytes=1 << 30).select("replica", "finding", "offset")
+    assert in_any_order(report.collect()) == [
+        ("mirror", "corrupt", len(one)),
+        ("primary", "intact", None),
+    ]
+
+
 def test_no_pages_and_no_archives(spark, tmp_path):
     write_warc(frame(spark, PAGES, []), f"{tmp_path}/none", NOON)
     assert audit_replicas(spark, {"only": f"{tmp_path}/none"}, leaf_bytes=1 << 30).collect() == []
