@@ -3,72 +3,80 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acreline.llm.corpus import computed_once
+from acreline.llm.corpus import computed_once, readable
 from acreline.llm.fitting import training_sample
 from acreline.sources.workspace import held
 
 SAMPLE_BYTES = 24_000_000
+FEATURE_WORDS = 2048
 
-_FEATURES = 1 << 16
-# A mostly L1 penalty keeps the few telling words, so a long document is not judged by its many ordinary ones.
-_REGRESSION = {
-    "family": "multinomial",
-    "regParam": 0.001,
-    "elasticNetParam": 0.9,
-    "standardization": False,
-    "maxIter": 40,
-}
+# The L1 part of the penalty silences chance words, so that a long document is not judged by its many ordinary ones.
+_REGRESSION = {"family": "multinomial", "regParam": 0.004, "elasticNetParam": 0.9, "maxIter": 40, "tol": 1e-4}
 
 
 @dataclass(frozen=True)
 class DomainModel:
-    """Multinomial logistic regression on the presence of hashed words, as made by :func:`fit_domains`."""
+    """Multinomial logistic regression on the presence of telling words, as made by :func:`fit_domains`."""
 
     domains: Sequence[str]
-    regression: LogisticRegressionModel | None
+    classifier: PipelineModel | None
 
     def with_posteriors(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``n_tokens``, its words between white space, and ``posteriors``, one per domain.
 
         A null or empty text has no tokens and gets the intercepts' posteriors. With one domain all are 1.
         """
-        scored = _featurized(texts)
+        scored = _tokenized(texts)
         posteriors = F.lit([1.0] * len(self.domains)).cast("array<double>")
-        if self.regression:
-            scored, posteriors = self.regression.transform(scored), vector_to_array("probability")
+        if self.classifier:
+            scored, posteriors = self.classifier.transform(scored), vector_to_array("probability")
         others = [name for name in texts.columns if name != "text"]
         return scored.select(*others, F.size("tokens").cast("long").alias("n_tokens"), posteriors.alias("posteriors"))
 
 
 def fit_domains(
-    labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES, text_col: str = "text", domain_col: str = "domain"
+    labelled: DataFrame,
+    sample_bytes: int = SAMPLE_BYTES,
+    feature_words: int = FEATURE_WORDS,
+    text_col: str = "text",
+    domain_col: str = "domain",
 ) -> DomainModel:
-    """Learn the domains of the rows that have a domain and a text; with no such rows there are no domains.
+    """Learn the domains of the rows that have a domain and a word; with no such rows there are no domains.
 
     The fit uses a sample of ``sample_bytes`` of whole, distinct texts, shared equally among the domains and
-    weighted back to each domain's share of all labelled rows, so that the posteriors stay calibrated.
+    weighted back to each domain's share of all labelled rows, so that the posteriors stay calibrated. Its
+    features are the ``feature_words`` words of the sample that depend most on the domain.
     """
-    sample, row_counts = training_sample(
-        labelled.select(F.col(domain_col).cast("string").alias("label"), F.col(text_col).alias("text")), sample_bytes
-    )
+    rows = labelled.select(F.col(domain_col).cast("string").alias("label"), F.col(text_col).alias("text"))
+    sample, row_counts = training_sample(rows.filter(F.col("text").rlike(r"\S")), sample_bytes)
     domains = list(row_counts)
     if len(domains) < 2:
         return DomainModel(domains, None)
     index = F.array_position(F.lit(domains), F.col("label")).cast("int") - 1
-    with held(_featurized(sample).select(index.alias("label"), "features")) as examples:
-        sampled = dict(examples.groupBy("label").count().collect())
-        weights = F.lit([row_counts[domain] / sampled[label] for label, domain in enumerate(domains)])
-        weighted = examples.withColumn("weight", weights[F.col("label")])
-        return DomainModel(domains, LogisticRegression(weightCol="weight", **_REGRESSION).fit(weighted))
+    with held(_tokenized(sample).select(index.alias("label"), F.array_distinct("tokens").alias("tokens"))) as examples:
+        sampled = [count for _, count in sorted(examples.groupBy("label").count().collect())]
+        words = _telling_words(examples, sampled, feature_words)
+        presence = CountVectorizerModel.from_vocabulary(words, inputCol="tokens", outputCol="features", binary=True)
+        weights = F.lit([row_counts[domain] / count for domain, count in zip(domains, sampled)])
+        pipeline = Pipeline(stages=[presence, LogisticRegression(weightCol="weight", **_REGRESSION)])
+        return DomainModel(domains, pipeline.fit(examples.withColumn("weight", weights[F.col("label")])))
 
 
-def _featurized(texts: DataFrame) -> DataFrame:
-    tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"\S+"), 0)
-    hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="tokens", outputCol="features")
-    return hashing.transform(texts.withColumn("tokens", computed_once(tokens)))
+def _tokenized(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("tokens", computed_once(F.regexp_extract_all(readable("text"), F.lit(r"\S+"), 0)))
+
+
+def _telling_words(examples: DataFrame, sampled: list[int], count: int) -> list[str]:
+    """The words with the greatest chi-squared against an even spread over the examples of all domains."""
+    share = F.lit([size / sum(sampled) for size in sampled])[F.col("label")]
+    seen = examples.select("label", F.explode("tokens").alias("word")).groupBy("word", "label").count()
+    chi_squared = F.sum(F.col("count") ** 2 / share) / F.sum("count") - F.sum("count")
+    ranked = seen.groupBy("word").agg(F.round(chi_squared, 6).alias("score")).orderBy(F.desc("score"), "word")
+    return [row.word for row in ranked.take(count)]
