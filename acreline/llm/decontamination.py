@@ -113,19 +113,16 @@ def _words() -> Column:
 
 def _windows(items: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
     """Each item's distinct windows: their ``length`` in words, and their ``shingles`` of ``width`` words in order."""
+    shingles = F.expr("transform(sequence(1, length - width + 1), i -> concat_ws(' ', slice(window, i, width)))")
     return (
         items.select("item_id", _words())
         .filter("size(words) > 0")
         .withColumn("length", F.least(F.size("words"), F.lit(window_words)))
-        .withColumn("width", F.least("length", F.lit(shingle_words)))
         .withColumn("first", F.expr("explode(sequence(1, size(words) - length + 1))"))
-        .selectExpr(
-            "item_id",
-            "length",
-            "width",
-            "transform(sequence(first, first + length - width), i -> concat_ws(' ', slice(words, i, width))) shingles",
-        )
+        .selectExpr("item_id", "length", "slice(words, first, length) AS window")
         .distinct()
+        .withColumn("width", F.least("length", F.lit(shingle_words)))
+        .select("item_id", "length", "width", shingles.alias("shingles"))
     )
 
 

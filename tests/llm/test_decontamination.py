@@ -48,6 +48,7 @@ def test_odd_rows_and_the_threshold(spark):
     dice = random.Random(8)
     question = " ".join(f"Q{n}é" for n in range(13))
     items = [(1, question), (1, question), (2, f"first {question}"), (3, None), (4, "?!"), (None, "lone_pair")]
+    items.append((5, prose(dice, 30_000, "uvwxyz")))
     cases = [
         (1, None, 0, 0, [], False),
         (2, "", 0, 0, [], False),
