@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,8 @@ from acreline.llm.html_tree import HEADINGS, PARAGRAPHS, Block, Element, parse_p
 # The shares of a paragraph's points that go to its container and to the ancestors above that.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
-# The head start of a container whose tag, class or id says that it is the content.
-_NAME_POINTS = 25
+# Extra points for a container that holds the headline, or whose tag, class or id says that it is the content.
+_HEAD_START = 25
 _SIBLING_SHARE = 0.2
 _SIBLING_MIN_POINTS = 10
 _PROSE_LINK_DENSITY = 0.25
@@ -59,26 +59,34 @@ def extract_main_text(
 
 def article_text(html: str) -> str:
     """:func:`main_text` of one page."""
-    elements, blocks = parse_page(html)
+    elements, blocks, title = parse_page(html)
     furniture = _furniture(elements, blocks)
     blocks = [block for block in blocks if block.element not in furniture]
     chars = _subtree_totals(elements, ((block.element, len(block.text)) for block in blocks))
     link_chars = _subtree_totals(elements, ((block.element, block.link_chars) for block in blocks))
     density = {element: link_chars[element] / size for element, size in chars.items()}
-    scores = {element: points * (1 - density[element]) for element, points in _points(blocks).items()}
+    own_points = _points(blocks, _ANCESTOR_SHARES[:1])
+    scores = {element: points * (1 - density[element]) for element, points in _points(blocks, _ANCESTOR_SHARES).items()}
     if not any(scores.values()):
         return ""
 
-    best = max(scores, key=lambda each: scores[each] + each.named_as_content * _NAME_POINTS * (1 - density[each]))
+    favoured = {element for element in scores if element.named_as_content} | _under_headline(blocks, title, chars)
+    best = max(scores, key=lambda each: scores[each] + (each in favoured) * _HEAD_START * (1 - density[each]))
     top = best.article or best
     while top.parent and chars[top.parent] == chars[top]:
         top = top.parent
-    kept = {top, *_continuing_siblings(top, best, elements, scores, density)}
+    kept = {top, *_continuing_siblings(top, best, scores[best], elements, own_points, density)}
     for element in elements:
-        is_menu = element.tag not in PARAGRAPHS and density.get(element, 0) > _MENU_LINK_DENSITY
-        if element.parent in kept and (not is_menu or element.tag in ("td", "tr") or chars[element] == chars[top]):
+        if element.parent in kept:
             kept.add(element)
-    return " ".join(block.text for block in blocks if block.element in kept)
+    return " ".join(block.text for block in blocks if block.element in kept and not _is_menu_item(block, density))
+
+
+def _is_menu_item(block: Block, density: dict[Element, float]) -> bool:
+    """Whether a block is mostly link and stands among more of its kind. A table's cells are data."""
+    container = _container(block.element)
+    link_density = min(block.link_chars / len(block.text), density[container])
+    return link_density > _MENU_LINK_DENSITY and container.tag not in ("td", "tr")
 
 
 def _subtree_totals(elements: list[Element], amounts: Iterable[tuple[Element, int]]) -> Counter[Element]:
@@ -106,6 +114,8 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
     )
 
     def is_wrapper(element: Element) -> bool:
+        if element.tag == "article" and titles[element] == titles[root] > 0:
+            return True
         if 2 * chars[element] <= chars[root] or not element.furniture.isdisjoint(("banner", "header", "masthead")):
             return False
         nothing_else = landmarks[element] == landmarks[root] and (element.tag == "form" or element.named_as_content)
@@ -137,13 +147,22 @@ def _container(element: Element) -> Element:
     return element.parent if element.tag in PARAGRAPHS else element
 
 
-def _points(blocks: list[Block]) -> dict[Element, float]:
+def _under_headline(blocks: list[Block], title: str, chars: Counter[Element]) -> set[Element]:
+    """The container, if any, that holds more text along with the heading that the page's title starts with."""
+    for element, text, link_chars in blocks:
+        if element.tag in HEADINGS and not link_chars and (title.startswith(text) if title else element.tag == "h1"):
+            is_part = element.parent.tag not in ("", "body") and chars[element.parent] > len(text)
+            return {element.parent} if is_part else set()
+    return set()
+
+
+def _points(blocks: list[Block], shares: Sequence[float]) -> dict[Element, float]:
     points: dict[Element, float] = defaultdict(float)
     for element, text, _ in blocks:
         commas = text.count(",") + text.count("，") + text.count("、")
         earned = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + commas + min(len(text) / 100, 3)
         container = _container(element)
-        for share in _ANCESTOR_SHARES:
+        for share in shares:
             if container is None:
                 break
             points[container] += share * earned
@@ -152,29 +171,38 @@ def _points(blocks: list[Block]) -> dict[Element, float]:
 
 
 def _continuing_siblings(
-    top: Element, best: Element, elements: list[Element], scores: dict[Element, float], density: dict[Element, float]
+    top: Element,
+    best: Element,
+    best_score: float,
+    elements: list[Element],
+    own_points: dict[Element, float],
+    density: dict[Element, float],
 ) -> list[Element]:
     """The siblings that score well beside the best container, are built like it, or are its title or loose prose.
 
+    A sibling is judged by its best run of paragraphs, so a thread of short posts does not add up to one.
     Where the page itself marks its article, only another article or the title can continue it.
     """
-    peaks = dict(scores)
+    peaks = dict(own_points)
     for element in reversed(elements):
         if element.parent and element in peaks:
             peaks[element.parent] = max(peaks.get(element.parent, 0), peaks[element])
-    enough = max(_SIBLING_MIN_POINTS, _SIBLING_SHARE * scores[best])
+    enough = max(_SIBLING_MIN_POINTS, _SIBLING_SHARE * best_score)
+    with_paragraphs = {element.parent for element in density if element.tag == "p"}
+    pattern = (top.tag, top.classes) if top.classes or top.tag == "section" else None
     titles = _subtree_totals(elements, ((element, 1) for element in density if element.tag == "h1"))
 
     def continues(sibling: Element) -> bool:
-        scores_well = peaks.get(sibling, 0) >= enough
+        outweighs = sibling in with_paragraphs and own_points[sibling] >= best_score
+        scores_well = outweighs or peaks.get(sibling, 0) >= enough
         if titles[sibling] and not titles[top]:
             return sibling.tag == "h1" or top.parent.named_as_content
         if best.article or best.tag == "main":
             return sibling.tag == "article" and scores_well
-        built_alike = (sibling.tag, sibling.hints) == (top.tag, top.hints) and (top.hints or top.tag == "section")
+        built_alike = (sibling.tag, sibling.classes) == pattern
         loose_prose = sibling.tag in PARAGRAPHS or sibling.tag in ("blockquote", "dl", "ol", "ul")
         within_content = top.parent.named_as_content or not best.named_as_content
-        return scores_well or bool(built_alike) or (loose_prose and within_content)
+        return scores_well or built_alike or (loose_prose and within_content)
 
     siblings = (element for element in density if element.parent is top.parent and element is not top)
     return [sibling for sibling in siblings if density[sibling] < _PROSE_LINK_DENSITY and continues(sibling)]

@@ -44,8 +44,8 @@ _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 class Element:
     """A block element. ``furniture`` holds the reasons to think that it is no part of the article."""
 
-    def __init__(self, tag: str, parent: "Element | None", hints: frozenset[str]) -> None:
-        self.tag, self.parent, self.hints = tag, parent, hints
+    def __init__(self, tag: str, parent: "Element | None", hints: frozenset[str], classes: str = "") -> None:
+        self.tag, self.parent, self.classes = tag, parent, classes
         self.furniture = (hints & _FURNITURE_WORDS) | (_FURNITURE_TAGS & {tag})
         self.named_as_content = tag in ("article", "main") or not hints.isdisjoint(_CONTENT_WORDS)
         self.article = self if tag == "article" else parent and parent.article
@@ -66,8 +66,8 @@ class _Open(NamedTuple):
     unseen: bool
 
 
-def parse_page(html: str) -> tuple[list[Element], list[Block]]:
-    """The elements, each after its parent, and the non-empty blocks of text, both in page order."""
+def parse_page(html: str) -> tuple[list[Element], list[Block], str]:
+    """The elements, each after its parent, and the non-empty blocks of text, both in page order; then the title."""
     parser = _TreeBuilder()
     parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     # What the parser still holds, if it starts like markup, is a tag or comment that the page's end cut off.
@@ -75,7 +75,7 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
         parser.rawdata = ""
     parser.close()
     parser.end_block()
-    return parser.elements, parser.blocks
+    return parser.elements, parser.blocks, " ".join(parser.title.split())
 
 
 class _TreeBuilder(HTMLParser):
@@ -83,6 +83,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements = [Element("", None, frozenset())]
         self.blocks: list[Block] = []
+        self.title = ""
         self._stack = [_Open("", self.elements[0], in_link=False, unseen=False)]
         self._open_count: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -105,7 +106,7 @@ class _TreeBuilder(HTMLParser):
         if tag in _BLOCKS:
             if not unseen:
                 self.end_block()
-            element = Element(tag, element, hints)
+            element = Element(tag, element, hints, attributes.get("class", ""))
             self.elements.append(element)
         elif not hints.isdisjoint(_FURNITURE_WORDS) and not (self._open_count["pre"] or self._open_count["code"]):
             unseen = True
@@ -126,6 +127,8 @@ class _TreeBuilder(HTMLParser):
             self._pieces.append(data)
             if self._stack[-1].in_link:
                 self._link_chars += len(data.strip())
+        elif self._stack[-1].tag == "title":
+            self.title = self.title or data
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Skip ``<![...>`` as a browser does; the base class raises on keywords that it does not know."""

@@ -39,6 +39,13 @@ LAYOUTS = {
     "captioned comments": f"<div><h1>Title</h1>{BODY}</div><div><h3>9 Comments</h3>" + f"<div><p>{NOISE}</div>" * 9,
     "run-on names": f"<div><h1>Title</h1>{BODY}<ol class=commentlist><li>{NOISE}</ol></div><p id=sitefooter>{NOISE}",
     "layout named after its sidebar": f"<div class=content-sidebar-wrap><div><h2>Title</h2>{BODY}</div></div>",
+    "article open to comments": f"<article class=comments-open><h1>Title</h1>{BODY}</article><div id=comments>"
+    + f"<p>{NOISE}" * 9,
+    "unmarked thread": f"<title>Title - Site</title><div><h2>Title</h2>{BODY}</div><div>"
+    + f"<div><p>{NOISE}</div>" * 9,
+    "site name as heading": f"<title>Title - Site</title><div><h1>Site</h1>Motto</div><div><h2>Title</h2>{BODY}</div>",
+    "numbered classes": f"<div class=c1>Buy now.</div><div class=c2><h1>Title</h1>{BODY}</div><div class=c3>(c)</div>",
+    "prose beside links": f"<article><h1>Title</h1><p>{ONE}<p>{TWO}<div><p>{THREE}</p>{LINKS * 5}</div></article>",
     "cut off": f"<title>Site</title><!-- <p>x --><![if IE]></b></div><h1>Title</h1>{BODY}<a href='",
 }
 
