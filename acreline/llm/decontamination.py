@@ -16,8 +16,8 @@ WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
 MIN_HIT_PERCENT = 5
 
-# ASCII letters and digits, and everything outside ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Lower-case ASCII letters, digits, and everything outside ASCII.
+_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 
 def contamination_report(
@@ -39,10 +39,9 @@ def contamination_report(
     their own text. A repeated item counts once, and one with a null id hits words but is not listed. Other
     columns are ignored. With no items nothing is hit, and no documents give no rows.
     """
-    texts = _keyed_texts(docs, id_col, text_col)
-    hits = _hits(window_occurrences(texts, items, window_words)).drop("n_words")
-    sizes = texts.select("doc", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).alias("n_words"))
-    report = skew_join(sizes, hits, "doc", "left").select(
+    occurrences, scanned = _search(_keyed_texts(docs, id_col, text_col), items, window_words)
+    sizes = scanned.filter("opens_text").select("doc", "n_words")
+    report = skew_join(sizes, _hits(occurrences).drop("n_words"), "doc", "left").select(
         F.col("doc.id").alias(id_col),
         F.col("n_words").cast("long"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
@@ -77,12 +76,26 @@ def window_occurrences(
     of the items' shingles are broadcast if there are at most ``broadcast_rows``, and joined by a shuffle if not.
     Hashes only propose candidates: the last step compares the words themselves.
     """
+    occurrences, scanned = _search(texts, items, window_words, shingle_words, broadcast_rows)
+    release(scanned)
+    return occurrences
+
+
+def _search(
+    texts: DataFrame,
+    items: DataFrame,
+    window_words: int,
+    shingle_words: int = SHINGLE_WORDS,
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> tuple[DataFrame, DataFrame]:
+    """The stored :func:`window_occurrences`, and the stored :func:`_scan` that they come from."""
     windows = materialized(_windows(items, window_words, shingle_words))
     members = windows.select("shingles", "length", "width", F.posexplode("shingles").alias("offset", "shingle"))
     members = members.withColumn("token", F.xxhash64(F.split("shingle", " "))).drop("shingle")
     vocabulary = materialized(members.select("token").distinct())
     widths = sorted(row.width for row in windows.select("width").distinct().collect()) or [shingle_words]
-    postings = materialized(_postings(texts, vocabulary, widths, broadcast_rows))
+    scanned = materialized(_scan(texts, vocabulary, widths, broadcast_rows))
+    postings = scanned.filter(F.isnotnull("shingle"))
 
     prefixes = materialized(_prefixes(members, postings))
     candidates = (
@@ -99,8 +112,8 @@ def window_occurrences(
     )
     found = skew_join(contents, windows.select("shingles", "item_id"), "shingles")
     occurrences = materialized(found.select("doc", "n_words", "start", "length", "item_id"))
-    release(windows, vocabulary, postings, prefixes)
-    return occurrences
+    release(windows, vocabulary, prefixes)
+    return occurrences, scanned
 
 
 def _keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -108,7 +121,8 @@ def _keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _words() -> Column:
-    return computed_once(F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), 0)).alias("words")
+    lowered = ascii_lower(F.coalesce("text", F.lit("")))
+    return computed_once(F.regexp_extract_all(lowered, F.lit(_WORD), 0)).alias("words")
 
 
 def _windows(items: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
@@ -126,19 +140,25 @@ def _windows(items: DataFrame, window_words: int, shingle_words: int) -> DataFra
     )
 
 
-def _postings(texts: DataFrame, vocabulary: DataFrame, widths: list[int], broadcast_rows: int) -> DataFrame:
-    """The places where a document has a shingle whose hash, its ``token``, is in the items' vocabulary."""
+def _scan(texts: DataFrame, vocabulary: DataFrame, widths: list[int], broadcast_rows: int) -> DataFrame:
+    """The places where a document has a ``shingle`` whose hash, its ``token``, is in the items' vocabulary.
+
+    The place that ``opens_text`` is kept in any case, so that the same pass gives every row's ``n_words``.
+    """
     shingle = F.expr("slice(words, position + 1, width)")
     shingles = (
         texts.select("doc", _words())
         .withColumn("width", F.explode(F.lit(widths)))
-        .filter("size(words) >= width")
-        .withColumn("position", F.expr("explode(sequence(0, size(words) - width))"))
+        .withColumn("position", F.expr("explode(sequence(0, greatest(size(words) - width, 0)))"))
         .select("doc", F.size("words").alias("n_words"), "width", "position", shingle.alias("shingle"))
-        .withColumn("token", F.xxhash64("shingle"))
+        .withColumns({"token": F.xxhash64("shingle"), "opens_text": F.expr(f"position = 0 AND width = {widths[0]}")})
+    )
+    return (
+        lookup_join(shingles, vocabulary.withColumn("known", F.lit(True)), "token", "left", broadcast_rows)
+        .filter("known OR opens_text")
+        .withColumn("shingle", F.when(F.expr("known AND width <= n_words"), F.concat_ws(" ", "shingle")))
+        .drop("known")
     )
-    known = lookup_join(shingles, vocabulary, "token", "inner", broadcast_rows)
-    return known.withColumn("shingle", F.concat_ws(" ", "shingle"))
 
 
 def _prefixes(members: DataFrame, postings: DataFrame) -> DataFrame:
