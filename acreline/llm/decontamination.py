@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acreline.llm.corpus import ascii_lower, computed_once, document_key, without
+from acreline.llm.sieve import flag_possible_members
 from acreline.operators.joins import BROADCAST_ROWS, lookup_join, skew_join
 from acreline.sources.workspace import materialized, release
 
@@ -72,8 +73,8 @@ def window_occurrences(
 ) -> DataFrame:
     """Every occurrence of a window in ``(doc, text)`` rows: ``doc, n_words, start, length, item_id``, in words.
 
-    The texts are read once and never shuffled; only their shingles that some item has go further. The hashes
-    of the items' shingles are broadcast if there are at most ``broadcast_rows``, and joined by a shuffle if not.
+    The texts are read once and never shuffled; only their shingles that pass a Bloom filter of the items' go
+    further. Nothing of more than ``broadcast_rows`` rows is broadcast, however large the benchmark.
     Hashes only propose candidates: the last step compares the words themselves.
     """
     occurrences, scanned = _search(texts, items, window_words, shingle_words, broadcast_rows)
@@ -92,9 +93,8 @@ def _search(
     windows = materialized(_windows(items, window_words, shingle_words))
     members = windows.select("shingles", "length", "width", F.posexplode("shingles").alias("offset", "shingle"))
     members = members.withColumn("token", F.xxhash64(F.split("shingle", " "))).drop("shingle")
-    vocabulary = materialized(members.select("token").distinct())
     widths = sorted(row.width for row in windows.select("width").distinct().collect()) or [shingle_words]
-    scanned = materialized(_scan(texts, vocabulary, widths, broadcast_rows))
+    scanned = materialized(_scan(texts, members.select("token"), widths, slots=max(broadcast_rows, 1)))
     postings = scanned.filter(F.isnotnull("shingle"))
 
     prefixes = materialized(_prefixes(members, postings))
@@ -112,7 +112,7 @@ def _search(
     )
     found = skew_join(contents, windows.select("shingles", "item_id"), "shingles")
     occurrences = materialized(found.select("doc", "n_words", "start", "length", "item_id"))
-    release(windows, vocabulary, prefixes)
+    release(windows, prefixes)
     return occurrences, scanned
 
 
@@ -140,8 +140,8 @@ def _windows(items: DataFrame, window_words: int, shingle_words: int) -> DataFra
     )
 
 
-def _scan(texts: DataFrame, vocabulary: DataFrame, widths: list[int], broadcast_rows: int) -> DataFrame:
-    """The places where a document has a ``shingle`` whose hash, its ``token``, is in the items' vocabulary.
+def _scan(texts: DataFrame, vocabulary: DataFrame, widths: list[int], slots: int) -> DataFrame:
+    """The places where a document has a ``shingle`` whose hash, its ``token``, may be in the items' vocabulary.
 
     The place that ``opens_text`` is kept in any case, so that the same pass gives every row's ``n_words``.
     """
@@ -154,7 +154,7 @@ def _scan(texts: DataFrame, vocabulary: DataFrame, widths: list[int], broadcast_
         .withColumns({"token": F.xxhash64("shingle"), "opens_text": F.expr(f"position = 0 AND width = {widths[0]}")})
     )
     return (
-        lookup_join(shingles, vocabulary.withColumn("known", F.lit(True)), "token", "left", broadcast_rows)
+        flag_possible_members(shingles, vocabulary, "token", "known", slots)
         .filter("known OR opens_text")
         .withColumn("shingle", F.when(F.expr("known AND width <= n_words"), F.concat_ws(" ", "shingle")))
         .drop("known")
