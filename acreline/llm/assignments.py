@@ -32,21 +32,35 @@ _ALPHABETS = [(re.compile(kind), size) for kind, size in (("[a-z]", 26), ("[A-Z]
 _SURE_BITS = 56
 
 _NAME = r"[A-Za-z_][\w.-]*+"
+_URL_LOGIN = r"://(?P<url_user>[^\s:/@]*+):(?=[^\s/@]++@)"
 _TARGET = re.compile(
     rf"""<(?P<element>{_NAME})>(?=[^<>\n]++</)
+    | {_URL_LOGIN}
     | \(\ *["'](?P<argument>{_NAME})["']\ *,\ *
+    | (?:\#define|\bENV) [ \t]++ (?P<declared>{_NAME}) [ \t]++ (?![=:])
+    | \. (?:set|with) _? (?P<setter>[A-Za-z]\w*+) \(\ *+ (?!["']{_NAME}["']\ *,)
     | (?<![\w.-]) -{{0,2}} (?P<name>{_NAME}) ["']? \]? [ \t]*+
       (?: :\ *+ (?:str|bytes|[Ss]tring|&str|Final[\w\[\]]*+) \ *+ = | string\ *+ =
         | := | => | [+?]?=(?![=~]) | :(?![:/]) )
       [ \t]*+""",
     re.VERBOSE | re.ASCII,
 )
+# What may stand before a literal that is still the value: a wrapper or decoder, or a look-up that falls back on it.
+_LEAD_IN = re.compile(
+    r"""(?: (?:new\ |\[\])? (?:\w++\.)*+ (?:Secret\w*+|Some|String(?:::from)?|atob|b64decode|bytes?|str) \(\ *+
+    | (?:\w++\.)*+ (?:env|fetch|get|getProperty|getenv) \(\ *+ ["'][\w.-]++["'] \ *+,\ *+
+    | [\w.]++ (?:[(\[][^()\[\]\n]*+[)\]])? \ *+ (?:\|\||\?[?:]|or\b) \ *+ (?=["'`])
+    | "?\$\{\w++:[-=]
+    )*+""",
+    re.VERBOSE | re.ASCII,
+)
 _TERM = re.compile(
     r"""[bfru]{0,2} (?P<quote>"{3}|'{3}|["'`]) (?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote)
     | \$\{? (?P<variable>[A-Za-z_][\w.]*+) \}?
     | (?P<bare>[^\s"'`,;&()<>\[\]{}$]++) (?P<call>[(\[])?""",
     re.VERBOSE | re.ASCII,
 )
+_SCHEME_OF_LOGIN = re.compile(rf"[\w+]++(?={_URL_LOGIN})", re.ASCII)
 _LONG_STRING = re.compile(r"""[bfru]{0,2}("{3}|'{3})(?P<string>.*?)\1""", re.DOTALL)
 _PLUS = re.compile(r"""[ \t]*+\+\s*+|\ *+\.\ *+(?=["'$])""")
 _INTERPOLATED = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Z_][A-Z0-9_]*+)\b", re.ASCII)
@@ -84,7 +98,7 @@ def scored_literals(text: str) -> Iterator[ScoredLiteral]:
     The score is the sensitivity of the name times the strength of its whole constant value. It flows back from
     the name through the constants that it was copied, concatenated or interpolated from.
     """
-    if "=" not in text and ":" not in text and "</" not in text and "(" not in text:
+    if not any(sign in text for sign in ("=", ":", "</", "(", "#define", "ENV")):
         return
     reached: dict[_Binding, tuple[float, str]] = {}
     for binding in reversed(_propagated(text, list(_bindings(text)))):
@@ -115,12 +129,14 @@ def sensitivity(name: str) -> float:
 def _bindings(text: str) -> Iterator[_Binding]:
     position, names, label = 0, set(), None
     while target := _TARGET.search(text, position):
-        name, position = target[target.lastgroup], target.end()
+        name, position = "password" if target.lastgroup == "url_user" else target[target.lastgroup], target.end()
         # In ``name: API_KEY, value: ...`` the first pair names the second.
         binding = _Binding(label[1] if label and name == "value" else name)
         label = _LABEL.match(text, position) if name in ("name", "key") else None
         if target.lastgroup == "element":
             binding.literals.append((position, text.index("</", position)))
+        elif target.lastgroup == "url_user":
+            _read_string(text, position, text.index("@", position), binding)
         else:
             position = _read_value(text, position, binding, names)
         if "+=" in target[0]:
@@ -132,9 +148,12 @@ def _bindings(text: str) -> Iterator[_Binding]:
 def _read_value(text: str, start: int, binding: _Binding, names: set[str]) -> int:
     """Lex the terms of the expression at ``start`` into the binding, and return where to look for the next pair.
 
-    That is inside a lone string, which may hold pairs of its own, as a connection string does.
+    That is inside a lone string, which may hold pairs of its own, as a connection string does, and inside an
+    unquoted address with a password.
     """
-    position, strings, terms = start, 0, 0
+    if scheme := _SCHEME_OF_LOGIN.match(text, start):
+        return scheme.end()
+    position, strings, terms = _LEAD_IN.match(text, start).end(), 0, 0
     while term := _LONG_STRING.match(text, position) or _TERM.match(text, position):
         terms += 1
         if term["string"] is not None:

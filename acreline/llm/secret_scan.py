@@ -36,7 +36,8 @@ def secret_spans(text: Column, min_score: float = MIN_SCORE) -> Column:
     - ``literal``: a literal assigned to a sensitive name, if it scores ``min_score`` or more.
     - ``propagated``: such a literal that reaches the sensitive name through other constants.
 
-    Spans of different kinds may overlap. Only the last two kinds have a ``target`` name and a ``score``.
+    Spans of different kinds may overlap. Only the last two kinds have a ``target`` name and a ``score``; a literal
+    with several names is listed once, under the most sensitive.
     """
 
     @F.arrow_udf(from_arrow_type(_SPANS))
@@ -59,9 +60,10 @@ def scan_secrets(
 def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[tuple[str, int, int, str | None, float | None]]:
     """:func:`secret_spans` of one text."""
     found = [(kind, *match.span(), None, None) for kind, match in _pattern_matches(text)]
+    best = {(each.start, each.end): each for each in sorted(scored_literals(text), key=lambda each: each.score)}
     found += [
         ("propagated" if propagated else "literal", start, end, target, score)
-        for start, end, target, score, propagated in scored_literals(text)
+        for start, end, target, score, propagated in best.values()
         if score >= min_score
     ]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))

@@ -34,6 +34,22 @@ def found(text: str) -> list[tuple[str, str]]:
         '<add key="ApiKey" value="{}"/>',
         "- name: DB_PASSWORD\n  value: {}",
         'connect(host="db", password="""{}""")',
+        '#define WIFI_PASSWORD "{}"',
+        "FROM base\nENV DB_PASSWORD {}",
+        'source.setPassword("{}");',
+        'options.setProperty("db.password", "{}");',
+        'engine = "postgresql://bob:{}@db.invalid/shop"',
+        "cache: redis://:{}@db.invalid",
+        'password = SecretStr("{}")',
+        'secret = str(base64.b64decode("{}"))',
+        'signingKey := []byte("{}")',
+        'let token = String::from("{}");',
+        'pwd = os.environ.get("PW", "{}")',
+        'chosen = os.getenv("DB_PASSWORD", "{}")',
+        'password = os.getenv("DB_PASSWORD", "{}")',
+        'password = os.getenv("PW") or "{}"',
+        "const auth = process.env.T || '{}';",
+        'DB_PASSWORD="${{PW:-{}}}"',
     ],
 )
 def test_a_literal_of_a_sensitive_name_is_found_in_any_syntax(source):
@@ -49,6 +65,8 @@ def test_a_literal_of_a_sensitive_name_is_found_in_any_syntax(source):
         ('RAW=Zq7!fake\nPASSWORD="${RAW}"', [("propagated", "Zq7!fake")]),
         ('def go():\n    login(password=LATER)\nLATER = "Zq7!fake"', [("propagated", "Zq7!fake")]),
         ('a = "Old!fake1"\na = "Zq7!fake"\npassword = a\na = "New!fake2"', [("propagated", "Zq7!fake")]),
+        ('pw = "Zq7!fake"\nurl = f"mysql://bob:{pw}@db.invalid"', [("propagated", "Zq7!fake")]),
+        ('raw = "Zq7!fake"\nclient.setApiKey(new String(raw))', [("propagated", "Zq7!fake")]),
         ("a = b\nb = a\npassword = a", []),
     ],
 )
@@ -73,6 +91,12 @@ def test_constants_are_followed_to_the_sensitive_name(source, expected):
         "max_token = 4096",
         "She kept the secret: nobody would know.",
         'tokenizer = "Zq7!fake"',
+        'password = prompt("Zq7!fake")',
+        'password = os.getenv("DB_PASSWORD_2")',
+        'field.setPasswordHint("Zq7!fake")',
+        "https://db.invalid:8443/Zq7!fake@2x",
+        "postgresql://bob:${DB_PW}@db.invalid",
+        "The secret: sooner or later\n",
     ],
 )
 def test_harmless_assignments_are_left_alone(source):
