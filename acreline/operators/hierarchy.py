@@ -1,26 +1,75 @@
-"""Following parent links to any depth."""
+"""Totals along parent links of any depth, without listing the pairs of a node and its ancestors."""
+
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acreline.operators.components import connected_components
 from acreline.operators.joins import skew_join
-from acreline.sources.workspace import materialized
+from acreline.sources.workspace import materialized, release, scratch_result
+
+
+def roll_up(nodes: DataFrame, node: str, parent: str, measure: str) -> DataFrame:
+    """Per node: ``in_loop``, its counts of ``ancestors`` and ``descendants``, and the ``total`` of a measure.
+
+    ``nodes`` has one row per node, and the total covers the node and its descendants. A walk ends at a null or
+    unknown parent. The nodes of a loop are each other's ancestors, but not their own. Each loop is contracted to
+    one node, which leaves a forest. A depth of d takes O(log d) passes over one row per node, when this is called.
+    """
+    own = nodes.select(node, parent, measure).toDF("node", "up", "total")
+    links = materialized(skew_join(own, own.selectExpr("node AS up"), "up", "left_semi").select("node", "up"))
+    loops = scratch_result(_loops, links)
+    members = own.drop("up").join(loops, "node", "left").withColumn("group", F.coalesce("loop", "node"))
+
+    branches = skew_join(links.join(loops, "node", "left_anti"), loops.toDF("up", "loop"), "up", "left")
+    forest = _gathered(
+        [
+            members.selectExpr("group", "1L AS above", "1L AS below", "total"),
+            branches.selectExpr("node AS group", "coalesce(loop, up) AS up"),
+        ]
+    )
+    release(links)
+    return skew_join(members.drop("total"), _climbed(forest), "group").select(
+        F.col("node").alias(node),
+        F.isnotnull("loop").alias("in_loop"),
+        (F.col("above") - 1).alias("ancestors"),
+        (F.col("below") - 1).alias("descendants"),
+        "total",
+    )
 
 
-def ancestors(nodes: DataFrame, node: str, parent: str) -> DataFrame:
-    """One ``(node, ancestor, steps)`` row for everything reached by following ``parent`` upwards.
+def _loops(links: DataFrame) -> DataFrame:
+    """``(node, loop)`` for the nodes that lie in a loop, which is named after its least node.
 
-    ``nodes`` has one row per node. A walk ends at a null or unknown parent. Loops are allowed, and a node
-    in one is among its own ancestors. Every pass doubles the distance covered, by extending only the far
-    end of each unfinished walk, so a depth of d takes log2(d) passes. They run when this is called.
+    Longer jumps land on fewer nodes. Once doubling them loses no landing place, those places are the loops.
     """
-    links = nodes.select(F.col(node).alias("node"), F.col(parent).alias("ancestor"), F.lit(1).alias("steps"))
-    known = skew_join(links, nodes.select(F.col(node).alias("ancestor")), "ancestor", "left_semi")
-    reach = 1
-    while not (far_ends := known.filter(F.col("steps") == reach)).isEmpty():
-        onward = known.select(F.col("node").alias("via"), "ancestor", (F.col("steps") + reach).alias("steps"))
-        extended = skew_join(far_ends.select("node", F.col("ancestor").alias("via")), onward, "via")
-        walks = known.unionByName(extended.drop("via"))
-        known = materialized(walks.groupBy("node", "ancestor").agg(F.min("steps").alias("steps")))
-        reach *= 2
-    return known.select("node", "ancestor", "steps")
+    jumps, places_before = links.select("*"), None
+    while (places := jumps.select("up").distinct().count()) not in (0, places_before):
+        doubled = skew_join(jumps, jumps.toDF("up", "further"), "up").selectExpr("node", "further AS up")
+        earlier, jumps, places_before = jumps, materialized(doubled), places
+        release(earlier)
+    looping = links.join(jumps.selectExpr("up AS node").distinct(), "node", "left_semi")
+    return connected_components(looping.toDF("a", "b")).toDF("node", "loop")
+
+
+def _climbed(forest: DataFrame) -> DataFrame:
+    """Extend the sums ``above``, ``below`` and ``total`` of each group, itself included, over the whole forest.
+
+    They reach just short of the distance to ``up``. Each pass adds the sums from that distance, and so doubles it.
+    """
+    while not (climbing := forest.filter(F.isnotnull("up"))).isEmpty():
+        beyond = forest.selectExpr("group AS up", "up AS further", "above")
+        onward = skew_join(climbing.select("group", "up"), beyond, "up").selectExpr("group", "further AS up", "above")
+        handed_up = climbing.selectExpr("up AS group", "below", "total")
+        earlier, forest = forest, _gathered([forest.drop("up"), onward, handed_up])
+        release(earlier)
+    return forest
+
+
+def _gathered(parts: Sequence[DataFrame]) -> DataFrame:
+    """One stored row per group, from parts that each give some of its columns."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    sums = (F.sum(name).alias(name) for name in ("above", "below", "total"))
+    return materialized(rows.groupBy("group").agg(F.max("up").alias("up"), *sums))

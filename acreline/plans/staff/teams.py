@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from acreline.functions.choices import first_match
 from acreline.functions.dates import wall_clock
 from acreline.functions.text import is_any, recode
-from acreline.operators.hierarchy import ancestors
+from acreline.operators.hierarchy import roll_up
 from acreline.operators.tagging import tagged
 from acreline.settings import Settings
 from acreline.settings.staff import StaffRules
 from acreline.sources.tables import Tables
+from acreline.sources.workspace import materialized
 
 ACTIVE = "Active"
 # What a contact's status flag means; anything else is marked for someone to look at.
@@ -57,23 +58,13 @@ def management_rollup(tables: Tables, rules: StaffRules) -> DataFrame:
         .groupBy(F.col("created_by_id").alias("user_id"))
         .agg(F.count_distinct("right_id").alias("own_rights"))
     )
-    line = ancestors(tables.staff, "user_id", "reports_to_id").withColumnRenamed("node", "user_id")
-    is_other = F.col("user_id") != F.col("ancestor")
-    above = line.groupBy("user_id").agg(
-        F.count_if(is_other).alias("superior_count"), F.bool_or(~is_other).alias("in_loop")
-    )
-    below = (
-        line.filter(is_other)
-        .join(entered, "user_id", "left")
-        .groupBy(F.col("ancestor").alias("user_id"))
-        .agg(F.count("*").alias("subordinate_count"), F.sum("own_rights").alias("rights_below"))
-    )
-    people = tables.staff.join(entered, "user_id", "left").join(above, "user_id", "left")
-    return people.join(below, "user_id", "left").select(
+    line = tables.staff.select("user_id", "reports_to_id")
+    people = materialized(line.join(entered, "user_id", "left").fillna(0, "own_rights"))
+    return people.join(roll_up(people, "user_id", "reports_to_id", "own_rights"), "user_id").selectExpr(
         "user_id",
-        F.zeroifnull("superior_count").alias("superior_count"),
-        F.zeroifnull("subordinate_count").alias("subordinate_count"),
-        F.coalesce("in_loop", F.lit(False)).alias("in_loop"),
-        F.zeroifnull("own_rights").alias("own_rights"),
-        (F.zeroifnull("own_rights") + F.zeroifnull("rights_below")).alias("team_rights"),
+        "ancestors AS superior_count",
+        "descendants AS subordinate_count",
+        "in_loop",
+        "own_rights",
+        "total AS team_rights",
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from acreline.operators.changes import change_log
 from acreline.operators.components import connected_components
-from acreline.operators.hierarchy import ancestors
+from acreline.operators.hierarchy import roll_up
 from acreline.operators.joins import flag_matches, skew_join
 from acreline.operators.matching import one_edit_pairs, wildcard_candidates, wildcard_join
 from acreline.operators.running import with_position, with_running
@@ -97,17 +97,29 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark, node_type,
     assert values(found, "node", "component") == sorted((node, min(group)) for node, group in groups.items())
 
 
-def test_ancestors_through_chains_loops_and_dead_ends(spark):
+def test_rolling_up_through_chains_loops_and_dead_ends(spark):
+    dice = random.Random(2)
     parents = {n: n + 1 for n in range(19)} | {19: None, 30: 31, 31: 32, 32: 30, 33: 30, 40: 40, 50: 99}
-    expected = []
-    for node in parents:
-        line, current = [], parents[node]
+    parents |= {n: dice.randrange(100, 305) for n in range(100, 300)} | {400 + n: 400 + (n + 1) % 37 for n in range(60)}
+    lines = {node: set() for node in parents}
+    for node, line in lines.items():
+        current = parents[node]
         while current in parents and current not in line:
-            line.append(current)
+            line.add(current)
             current = parents[current]
-        expected += [(node, ancestor, steps) for steps, ancestor in enumerate(line, start=1)]
-    found = ancestors(spark.createDataFrame(list(parents.items()), "id int, boss int"), "id", "boss")
-    assert values(found, "node", "ancestor", "steps") == sorted(expected)
+    expected = []
+    for node, line in lines.items():
+        below = [other for other in parents if other != node and node in lines[other]]
+        expected.append((node, node in line, len(line - {node}), len(below), node + sum(below)))
+    nodes = spark.createDataFrame(list(parents.items()), "id int, boss int").withColumn("worth", F.col("id"))
+    found = roll_up(nodes, "id", "boss", "worth")
+    assert values(found, "id", "in_loop", "ancestors", "descendants", "total") == sorted(expected)
+
+
+def test_rolling_up_a_chain_whose_pairs_would_be_too_many(spark):
+    chain = spark.range(30_000).selectExpr("id", "id - 1 AS boss", "2 AS worth")
+    found = values(roll_up(chain, "id", "boss", "worth"), "id", "ancestors", "descendants", "total")
+    assert found == [(n, n, 29_999 - n, 2 * (30_000 - n)) for n in range(30_000)]
 
 
 def test_wildcard_join_finds_what_a_regular_expression_does(spark):
