@@ -15,7 +15,7 @@ _SENSITIVE_ENDINGS = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "pass": 0.8, "secret": 1.0, "token": 0.9,
     "credential": 0.9, "credentials": 0.9, "auth": 0.8, "authorization": 0.9, "access key": 1.0, "account key": 1.0,
     "api key": 1.0, "auth key": 1.0, "encryption key": 1.0, "license key": 0.8, "master key": 1.0,
-    "private key": 1.0, "secret key": 1.0, "signing key": 1.0,
+    "private key": 1.0, "secret key": 1.0, "signing key": 1.0, "ssh key": 0.9, "tls key": 0.9,
 }
 # Such words earlier in a name count for less, and for nothing if it ends in one of these facts about a secret.
 _EARLIER_IN_NAME = 0.8
@@ -25,8 +25,11 @@ _ABOUT_A_SECRET = frozenset(
 )
 _PLACEHOLDER = re.compile(
     r"(?i)change_?me|example|false|nil|none|null|optional|password|placeholder|redacted|required|secret|string"
-    r"|todo|token|true|undefined|your[-_ ].*|<.*>|%.*|\{.*\}|(.)\1*"
+    r"|todo|token|true|undefined|your[-_ ].*|<.*>|%.*|\{.*\}|(.)\1*|(?:~|\.\.?)/.*|[\w./-]+\.(?:key|pem|pub)"
 )
+# A literal with more blanks than this is taken for prose, unless it is an armoured private key.
+_MAX_BLANKS = 3
+_PRIVATE_KEY = re.compile(r"\s*+-----BEGIN [A-Z ]{0,20}PRIVATE KEY.*?[A-Za-z0-9+/]{32}", re.DOTALL)
 # Kinds of character and how many there are of each. A value of this many bits is taken to be a secret for sure.
 _ALPHABETS = [(re.compile(kind), size) for kind, size in (("[a-z]", 26), ("[A-Z]", 26), ("[0-9]", 10), (r"[^\w ]", 32))]
 _SURE_BITS = 56
@@ -39,18 +42,22 @@ _TARGET = re.compile(
     | \(\ *["'](?P<argument>{_NAME})["']\ *,\ *
     | (?:\#define|\bENV) [ \t]++ (?P<declared>{_NAME}) [ \t]++ (?![=:])
     | \. (?:set|with) _? (?P<setter>[A-Za-z]\w*+) \(\ *+ (?!["']{_NAME}["']\ *,)
+    | (?<!\S) -- (?P<option>{_NAME}) \ ++ (?![-=:+?] | [A-Za-z]++[.,;:!?)]*+(?!\S))
     | (?<![\w.-]) -{{0,2}} (?P<name>{_NAME}) ["']? \]? [ \t]*+
       (?: :\ *+ (?:str|bytes|[Ss]tring|&str|Final[\w\[\]]*+) \ *+ = | string\ *+ =
         | := | => | [+?]?=(?![=~]) | :(?![:/]) )
       [ \t]*+""",
     re.VERBOSE | re.ASCII,
 )
-# What may stand before a literal that is still the value: a wrapper or decoder, or a look-up that falls back on it.
+# What may stand before a literal that is still the value: a wrapper or decoder, a look-up that falls back on it,
+# or a bracket or line break that a long value is wrapped with.
 _LEAD_IN = re.compile(
     r"""(?: (?:new\ |\[\])? (?:\w++\.)*+ (?:Secret\w*+|Some|String(?:::from)?|atob|b64decode|bytes?|str) \(\ *+
     | (?:\w++\.)*+ (?:env|fetch|get|getProperty|getenv) \(\ *+ ["'][\w.-]++["'] \ *+,\ *+
     | [\w.]++ (?:[(\[][^()\[\]\n]*+[)\]])? \ *+ (?:\|\||\?[?:]|or\b) \ *+ (?=["'`])
     | "?\$\{\w++:[-=]
+    | \( \s*+ (?=[bfru]{0,2} ["'`] [^"'`\n]*+ ["'`] (?!\s*+,))
+    | \\? \r?\n [ \t]++ (?=["'`] [^"'`\n]*+ ["'`] (?![ \t]*+[:=]))
     )*+""",
     re.VERBOSE | re.ASCII,
 )
@@ -63,6 +70,10 @@ _TERM = re.compile(
 _SCHEME_OF_LOGIN = re.compile(rf"[\w+]++(?={_URL_LOGIN})", re.ASCII)
 _LONG_STRING = re.compile(r"""[bfru]{0,2}("{3}|'{3})(?P<string>.*?)\1""", re.DOTALL)
 _PLUS = re.compile(r"""[ \t]*+\+\s*+|\ *+\.\ *+(?=["'$])""")
+_ADJACENT_STRING = re.compile(r"""\s*+(?=[bfru]{0,2}["'])""")
+_BLOCK_OPENING = re.compile(r"[|>][-+]?[ \t]*+\r?\n")
+_BLOCK = re.compile(r"(?P<indent> ++)(?P<string>[^\r\n]*+(?:\r?\n(?P=indent)[^\r\n]*+)*+)")
+_KEY_INDENT = re.compile(" *+(?:- ++)?")
 _INTERPOLATED = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Z_][A-Z0-9_]*+)\b", re.ASCII)
 _IDENTIFIER = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
 _LABEL = re.compile(rf"""["']?({_NAME})""", re.ASCII)
@@ -98,7 +109,7 @@ def scored_literals(text: str) -> Iterator[ScoredLiteral]:
     The score is the sensitivity of the name times the strength of its whole constant value. It flows back from
     the name through the constants that it was copied, concatenated or interpolated from.
     """
-    if not any(sign in text for sign in ("=", ":", "</", "(", "#define", "ENV")):
+    if not any(sign in text for sign in ("=", ":", "</", "(", "--", "#define", "ENV")):
         return
     reached: dict[_Binding, tuple[float, str]] = {}
     for binding in reversed(_propagated(text, list(_bindings(text)))):
@@ -148,11 +159,15 @@ def _bindings(text: str) -> Iterator[_Binding]:
 def _read_value(text: str, start: int, binding: _Binding, names: set[str]) -> int:
     """Lex the terms of the expression at ``start`` into the binding, and return where to look for the next pair.
 
-    That is inside a lone string, which may hold pairs of its own, as a connection string does, and inside an
-    unquoted address with a password.
+    That is inside a lone string or block, which may hold pairs of its own, as a connection string does, and inside
+    an unquoted address with a password.
     """
     if scheme := _SCHEME_OF_LOGIN.match(text, start):
         return scheme.end()
+    if block := _block_scalar(text, start):
+        _read_string(text, *block.span("string"), binding)
+        return start
+    bracketed = text.startswith("(", start)
     position, strings, terms = _LEAD_IN.match(text, start).end(), 0, 0
     while term := _LONG_STRING.match(text, position) or _TERM.match(text, position):
         terms += 1
@@ -167,13 +182,21 @@ def _read_value(text: str, start: int, binding: _Binding, names: set[str]) -> in
             binding.reads.append(term["bare"])
         else:
             binding.literals.append(term.span("bare"))
-        plus = _PLUS.match(text, term.end())
+        plus = _PLUS.match(text, term.end()) or (bracketed and _ADJACENT_STRING.match(text, term.end()))
         position = plus.end() if plus else term.end()
         if not plus and not term[0].startswith("$") and not text.startswith("$", position):
             break
     return start if strings == terms == 1 else position
 
 
+def _block_scalar(text: str, start: int) -> re.Match | None:
+    """The YAML value that ``|`` or ``>`` opens at ``start``: the lines below that are indented deeper than its key."""
+    if not (opening := _BLOCK_OPENING.match(text, start)):
+        return None
+    key_indent = len(_KEY_INDENT.match(text, text.rfind("\n", 0, start) + 1)[0])
+    return _BLOCK.match(text, opening.end()) if text.startswith(" " * (key_indent + 1), opening.end()) else None
+
+
 def _read_string(text: str, start: int, end: int, binding: _Binding) -> None:
     for hole in _INTERPOLATED.finditer(text, start, end):
         binding.literals.append((start, hole.start()))
@@ -217,7 +240,9 @@ def _propagated(text: str, bindings: list[_Binding]) -> list[_Binding]:
 
 
 def _could_be_secret(literal: str) -> bool:
-    return bool(literal.strip()) and literal.count(" ") < 4 and not _PLACEHOLDER.fullmatch(literal)
+    if literal.count(" ") > _MAX_BLANKS:
+        return bool(_PRIVATE_KEY.match(literal))
+    return bool(literal.strip()) and not _PLACEHOLDER.fullmatch(literal)
 
 
 def _strength(binding: _Binding) -> float:

@@ -50,6 +50,11 @@ def found(text: str) -> list[tuple[str, str]]:
         'password = os.getenv("PW") or "{}"',
         "const auth = process.env.T || '{}';",
         'DB_PASSWORD="${{PW:-{}}}"',
+        "login --user bob --password {} --fast",
+        "database:\n  password: >-\n    {}\n  user: bob",
+        "settings: |\n  DB_PASS={}\n  PORT=1\n",
+        'const token =\n  "{}";',
+        'TOKEN = (\n    "{}"\n)\n"Says who we are."',
     ],
 )
 def test_a_literal_of_a_sensitive_name_is_found_in_any_syntax(source):
@@ -67,6 +72,7 @@ def test_a_literal_of_a_sensitive_name_is_found_in_any_syntax(source):
         ('a = "Old!fake1"\na = "Zq7!fake"\npassword = a\na = "New!fake2"', [("propagated", "Zq7!fake")]),
         ('pw = "Zq7!fake"\nurl = f"mysql://bob:{pw}@db.invalid"', [("propagated", "Zq7!fake")]),
         ('raw = "Zq7!fake"\nclient.setApiKey(new String(raw))', [("propagated", "Zq7!fake")]),
+        ('a = ("Zq7!"\n     "fake")\nsecret = a', [("propagated", "Zq7!"), ("propagated", "fake")]),
         ("a = b\nb = a\npassword = a", []),
     ],
 )
@@ -97,12 +103,29 @@ def test_constants_are_followed_to_the_sensitive_name(source, expected):
         "https://db.invalid:8443/Zq7!fake@2x",
         "postgresql://bob:${DB_PW}@db.invalid",
         "The secret: sooner or later\n",
+        "See the --password option.\nOr use --password instead\n",
+        'auth = ("someone17", entered)',
+        'secret:\n  "name": "vault-17x"',
+        "  password: |\n  other: Zq7!fake",
+        "ssh_key: ~/.ssh/id_ed25519",
+        "tls_key = '/etc/tls/server1.key'",
+        'private_key = "-----BEGIN RSA PRIVATE KEY-----...-----END RSA PRIVATE KEY-----"',
     ],
 )
 def test_harmless_assignments_are_left_alone(source):
     assert found(source) == []
 
 
+@pytest.mark.parametrize(
+    ("source", "line_break"),
+    [("SIGNING_KEY = '''{}'''", "\n"), ('{{"private_key": "{}"}}', "\\n"), ("- tls.key: |\n    {}\n  a: 1", "\n    ")],
+)
+def test_an_armoured_private_key_is_found_whole(source, line_break):
+    # Made up for the test: the body is no key.
+    key = line_break.join(["-----BEGIN RSA PRIVATE KEY-----", "Fake" * 16, "-----END RSA PRIVATE KEY-----"])
+    assert found(source.format(key)) == [("literal", key)]
+
+
 def test_the_lexer_adds_to_the_spans_of_the_patterns():
     assert find_secrets('k = "0123456789abcdef00"; apiKey = k') == [
         ("hex", 5, 23, None, None),
