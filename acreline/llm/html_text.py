@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,14 @@ _FURNITURE_CAPTION = re.compile(
 )
 
 
+class _Peak(NamedTuple):
+    """The container with most points of its own within an element, and how many levels down it lies."""
+
+    container: Element
+    points: float
+    depth: int
+
+
 def main_text(html: Column) -> Column:
     """The article of a whole page as one line of text; empty for a null page or one without an article.
 
@@ -75,7 +84,7 @@ def article_text(html: str) -> str:
     top = best.article or best
     while top.parent and chars[top.parent] == chars[top]:
         top = top.parent
-    kept = {top, *_continuing_siblings(top, best, scores[best], elements, own_points, density)}
+    kept = {top, *_continuing_siblings(top, best, scores[best], elements, own_points, density, chars)}
     for element in elements:
         if element.parent in kept:
             kept.add(element)
@@ -170,6 +179,16 @@ def _points(blocks: list[Block], shares: Sequence[float]) -> dict[Element, float
     return points
 
 
+def _peaks(elements: list[Element], own_points: dict[Element, float]) -> dict[Element, _Peak]:
+    """The best run of paragraphs in or below each element."""
+    peaks = {element: _Peak(element, points, 0) for element, points in own_points.items()}
+    for element in reversed(elements):
+        if element.parent and (peak := peaks.get(element)):
+            if element.parent not in peaks or peak.points > peaks[element.parent].points:
+                peaks[element.parent] = peak._replace(depth=peak.depth + 1)
+    return peaks
+
+
 def _continuing_siblings(
     top: Element,
     best: Element,
@@ -177,16 +196,15 @@ def _continuing_siblings(
     elements: list[Element],
     own_points: dict[Element, float],
     density: dict[Element, float],
+    chars: Counter[Element],
 ) -> list[Element]:
     """The siblings that score well beside the best container, are built like it, or are its title or loose prose.
 
-    A sibling is judged by its best run of paragraphs, so a thread of short posts does not add up to one.
+    A sibling is judged by its best run of paragraphs, so a thread of short posts does not add up to one. Nor does
+    a long post count: it shows itself by being only a part of the sibling, nested deeper than the article's text.
     Where the page itself marks its article, only another article or the title can continue it.
     """
-    peaks = dict(own_points)
-    for element in reversed(elements):
-        if element.parent and element in peaks:
-            peaks[element.parent] = max(peaks.get(element.parent, 0), peaks[element])
+    peaks = _peaks(elements, own_points)
     enough = max(_SIBLING_MIN_POINTS, _SIBLING_SHARE * best_score)
     with_paragraphs = {element.parent for element in density if element.tag == "p"}
     pattern = (top.tag, top.classes) if top.classes or top.tag == "section" else None
@@ -194,7 +212,9 @@ def _continuing_siblings(
 
     def continues(sibling: Element) -> bool:
         outweighs = sibling in with_paragraphs and own_points[sibling] >= best_score
-        scores_well = outweighs or peaks.get(sibling, 0) >= enough
+        peak = peaks[sibling]
+        is_post = peak.depth > peaks[top].depth and chars[peak.container] < chars[sibling]
+        scores_well = outweighs or (own_points.get(sibling, 0) if is_post else peak.points) >= enough
         if titles[sibling] and not titles[top]:
             return sibling.tag == "h1" or top.parent.named_as_content
         if best.article or best.tag == "main":

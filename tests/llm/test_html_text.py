@@ -43,6 +43,10 @@ LAYOUTS = {
     + f"<p>{NOISE}" * 9,
     "unmarked thread": f"<title>Title - Site</title><div><h2>Title</h2>{BODY}</div><div>"
     + f"<div><p>{NOISE}</div>" * 9,
+    "unmarked long post": f"<div><h1>Title</h1>{BODY}</div><div><div><b>ann</b>{f'<p>{NOISE}' * 3}</div>"
+    f"<div><b>bo</b><p>{NOISE}</div></div>",
+    "unnamed halves": f"<div><h1>Title</h1><p>{ONE}</div><div>{LINKS}</div><div><p>{TWO}<p>{THREE}</div>",
+    "wrapped second half": f"<div><h1>Title</h1><p>{ONE}</div><div><div><p>{TWO}<p>{THREE}</div></div>",
     "site name as heading": f"<title>Title - Site</title><div><h1>Site</h1>Motto</div><div><h2>Title</h2>{BODY}</div>",
     "numbered classes": f"<div class=c1>Buy now.</div><div class=c2><h1>Title</h1>{BODY}</div><div class=c3>(c)</div>",
     "prose beside links": f"<article><h1>Title</h1><p>{ONE}<p>{TWO}<div><p>{THREE}</p>{LINKS * 5}</div></article>",
