@@ -7,6 +7,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from itertools import islice
 from typing import NamedTuple
@@ -31,6 +32,8 @@ _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]++\r\n)++)\r\n")
 _RECORD_END = b"\r\n\r\n"
 _INFLATE_STEP = 1 << 14
 _RECORDS_PER_BATCH = 1000
+# Naming a file is a few round trips to the storage, so many are kept in flight.
+_RENAMES_AT_ONCE = 32
 _RECORDS = pa.schema(
     {
         "archive": pa.string(),
@@ -107,10 +110,13 @@ def write_archives(archives: DataFrame, folder: str) -> None:
         raise FileExistsError(f"{folder} is not empty")
     staging = f"{folder}/_staging-{uuid.uuid4().hex}"
     archives.select("archive", checked.cast("string")).write.partitionBy("archive").text(staging, "none", lineSep="\0")
-    for partition in files.child_names(spark, staging):
-        if partition.startswith("archive="):
-            (written,) = files.child_names(spark, f"{staging}/{partition}")
-            files.rename(spark, f"{staging}/{partition}/{written}", f"{folder}/{unquote(partition.partition('=')[2])}")
+
+    def name_file(partition: str) -> None:
+        (written,) = files.child_names(spark, f"{staging}/{partition}")
+        files.rename(spark, f"{staging}/{partition}/{written}", f"{folder}/{unquote(partition.partition('=')[2])}")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(name_file, [name for name in files.child_names(spark, staging) if name.startswith("archive=")]))
     files.remove(spark, staging)
 
 
