@@ -8,12 +8,26 @@ from pyspark.sql import functions as F
 
 from acreline.sources.tables import table_path
 
+BATCH_BYTES = 4 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder, such as ``documents``, ``pages``, ``benchmark`` or ``labels``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python ``BATCH_BYTES`` at a time, unless its owner has chosen a size.
+
+    Spark's default suits narrow rows. A batch of whole texts is held several times over, all outside the heap.
+    No result changes: a text longer than a batch still arrives whole.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character as it is."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

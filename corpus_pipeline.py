@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acreline import build_session
-from acreline.llm.corpus import read_table, unused_name
+from acreline.llm.corpus import prefer_small_batches, read_table, unused_name
 from acreline.llm.decontamination import drop_contaminated
 from acreline.llm.language import fit_languages, keep_identified
 from acreline.llm.line_dedup import delete_repeated_runs
@@ -26,6 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without a letter go. A null ``lang`` only keeps a document out of training, and
     repeated rows stay or go together.
     """
+    prefer_small_batches(spark)
     return keep_identified(docs, fit_languages(docs))
 
 
@@ -45,6 +46,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and wordless texts form one group. All rows of the id that stays are kept, and so are rows without an id.
     """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
