@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 ORDER = 4
 SAMPLE_BYTES = 16_000_000
 
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 18
 _PREDICTION = "lang_pred string, score double, bits_per_byte double"
 
 # One depth of a tree: its sorted grams (a context and the byte after it) with the bits that code each, and
@@ -43,8 +43,7 @@ class LanguageModel:
         """The exact bits of each lower-cased text under each language, [text, language], and its bytes."""
         bits, sizes = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for rows, lengths, grams in _gram_chunks(texts, self.order):
-            encoded = pa.array(grams).dictionary_encode()
-            distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+            distinct, places = _sorted_distinct(grams)
             starts = np.cumsum(lengths) - lengths
             np.add.at(sizes, rows, lengths)
             for language, tree in enumerate(self.trees.value):
@@ -173,6 +172,13 @@ def _grams(pieces: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array([len(piece) - order for piece in pieces]), grams.view(np.int64)
 
 
+def _sorted_distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams in order, in which a tree is searched fastest, and the place of each gram among them."""
+    encoded = pa.array(grams).dictionary_encode()
+    distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, ranks.take(encoded.indices.to_numpy())
+
+
 def _context_tree(longest_grams: np.ndarray, counts: np.ndarray, order: int) -> list[Level]:
     """The levels of one language, from the empty context down.
 
