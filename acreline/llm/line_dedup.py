@@ -8,7 +8,8 @@ from acreline.operators.joins import skew_join
 from acreline.sources.workspace import materialized, release
 
 MIN_LINES = 3
-MIN_WORDS = 50
+MIN_WORDS = 10
+MIN_COPIES = 3
 
 _BLANKS = " \t\r\f\v"
 
@@ -20,11 +21,14 @@ def delete_repeated_runs(
     id_col: str = "doc_id",
     text_col: str = "text",
     deleted_col: str = "deleted_lines",
+    min_copies: int = MIN_COPIES,
 ) -> DataFrame:
     """The documents without every run of lines that also starts at an earlier place in the corpus.
 
-    A run counts if it has ``min_lines`` lines or ``min_words`` words, so a copied paragraph goes while a
-    short line that recurs by chance stays. Earlier means in a document of lesser id, or higher up in the
+    A run counts if it has ``min_lines`` lines or ``min_words`` words, which is too long to recur by chance.
+    A shorter line is a run of its own if the corpus has it in ``min_copies`` places, or if it recurs with
+    the ``min_words`` words before or after it, as in a passage copied from mid-line. So only a repeat that
+    is short, rare and isolated stays. Earlier means in a document of lesser id, or higher up in the
     same one, so the first copy of every line survives. Lines are compared without the blanks around them.
     Blank lines do not interrupt a run, and go with it if they lie inside. ``deleted_col`` gets the sorted
     numbers of the deleted lines, from 0.
@@ -37,9 +41,11 @@ def delete_repeated_runs(
         raise ValueError("min_lines must be 2 or more; set min_words to 1 to delete every repeated line")
     texts = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
     anchors = materialized(winnow(texts, min_lines, min_words))
+    short = materialized(_short_lines(texts, min_words))
+    runs = _matched_runs(anchors, min_lines, min_words).unionByName(_one_line_runs(short, min_copies))
     key, numbers = unused_name(docs, "doc"), unused_name(docs, "numbers")
-    deletions = materialized(_later_lines(_matched_runs(anchors, min_lines, min_words)).toDF(key, numbers))
-    release(anchors)
+    deletions = materialized(_later_lines(runs).toDF(key, numbers))
+    release(anchors, short)
 
     joined = docs.join(per_document(deletions), document_key(id_col, text_col) == F.col(key), "left")
     shortened = F.when(F.isnull(numbers), F.col(text_col)).otherwise(_without_lines(F.col(text_col), F.col(numbers)))
@@ -108,6 +114,57 @@ def _matched_runs(anchors: DataFrame, min_lines: int, min_words: int) -> DataFra
     )
 
 
+def _short_lines(texts: DataFrame, min_words: int) -> DataFrame:
+    """``doc, line, hash, before, after`` of the lines with fewer than ``min_words`` words.
+
+    ``before`` and ``after`` are hashes of that many words on either side, or null where the text has fewer.
+    """
+
+    def described(line: Column, number: Column) -> Column:
+        return let(
+            F.regexp_extract_all(line, F.lit(r"\S+"), 0),
+            lambda words: F.struct(
+                number.alias("number"),
+                F.xxhash64(F.btrim(line, F.lit(_BLANKS))).alias("hash"),
+                F.size(words).alias("words"),
+                F.slice(words, 1, min_words).alias("head"),
+                F.slice(words, F.greatest(F.size(words) - min_words + 1, F.lit(1)), min_words).alias("tail"),
+            ),
+        )
+
+    def hashed(words: Column) -> Column:
+        return F.when(F.size(words) == min_words, F.xxhash64(words))
+
+    def placed(line: Column, index: Column) -> Column:
+        above = F.least(index, F.lit(min_words))
+        before = F.flatten(F.slice("lines", index - above + 1, above)["tail"])
+        after = F.flatten(F.slice("lines", index + 2, min_words)["head"])
+        fields = F.struct(
+            line["number"].alias("line"),
+            line["hash"].alias("hash"),
+            hashed(F.slice(before, -min_words, min_words)).alias("before"),
+            hashed(F.slice(after, 1, min_words)).alias("after"),
+        )
+        return F.when(line["words"] < min_words, fields)
+
+    lines = F.filter(F.transform(F.split("text", "\n"), described), lambda line: line["words"] > 0)
+    filled = texts.select("doc", computed_once(lines).alias("lines"))
+    return filled.select("doc", F.inline(F.array_compact(F.transform("lines", placed))))
+
+
+def _one_line_runs(short: DataFrame, min_copies: int) -> DataFrame:
+    """Short lines as runs: a common one matches all its copies, a rare one those that have the same words beside it."""
+    start = F.struct("doc", "line")
+    copies = short.groupBy("hash").agg(F.count_distinct(start).alias("copies")).filter("copies > 1")
+    beside = F.array(
+        F.when(F.isnotnull("before"), F.array("before", "hash")), F.when(F.isnotnull("after"), F.array("hash", "after"))
+    )
+    matches = F.when(F.col("copies") >= min_copies, F.array(F.array("hash"))).otherwise(F.array_compact(beside))
+    return skew_join(short, copies, "hash").select(
+        F.explode(matches).alias("hashes"), start.alias("start"), F.col("line").alias("last_line")
+    )
+
+
 def _later_lines(runs: DataFrame) -> DataFrame:
     """Per document, the numbers of its lines that lie in any but the first copy of a run."""
     firsts = runs.groupBy("hashes").agg(F.min("start").alias("first_start"))

@@ -1,6 +1,7 @@
 """Winnowed line deduplication against a list of every run."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -9,13 +10,21 @@ from acreline.llm.queries import deduplicated_lines
 from tests.llm.support import TEXTS, frame, in_any_order, prose, with_extras
 
 
-def without_repeats(texts: dict[int, str], min_lines: int, min_words: int) -> dict[int, str]:
-    """Remember every run of every length, and delete those that were seen before."""
+def without_repeats(texts: dict[int, str], min_lines: int, min_words: int, min_copies: int) -> dict[int, str]:
+    """Remember every run of every length and every line with the words beside it, and delete those seen before."""
+    copies = Counter(line.strip() for text in texts.values() for line in text.split("\n"))
     seen, results = set(), {}
     for doc_id, text in sorted(texts.items()):
         lines, deleted = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
         for start, first in enumerate(filled):
+            line = lines[first].strip()
+            before, after = " ".join(lines[:first]).split(), " ".join(lines[first + 1 :]).split()
+            sides = enumerate([before[-min_words:], after[:min_words]])
+            passages = {(side, line, *beside) for side, beside in sides if len(beside) == min_words}
+            if passages & seen or ((line,) in seen and copies[line] >= min_copies):
+                deleted.add(first)
+            seen |= passages
             run, words = (), 0
             for last in filled[start:]:
                 run, words = (*run, lines[last].strip()), words + len(lines[last].split())
@@ -26,19 +35,43 @@ def without_repeats(texts: dict[int, str], min_lines: int, min_words: int) -> di
     return results
 
 
+@pytest.mark.parametrize("min_copies", [70, 10_000], ids=["some lines common", "no line common"])
 @pytest.mark.parametrize(("min_lines", "min_words"), [(3, 50), (5, 12), (2, 1)])
-def test_random_documents_of_few_distinct_lines(spark, min_lines, min_words):
+def test_random_documents_of_few_distinct_lines(spark, min_lines, min_words, min_copies):
     dice = random.Random(min_lines)
     lines = ["", "  ", *(prose(dice, words) for words in (1, 1, 2, 3, 6, 30, 60))]
     texts = {n: "\n".join(dice.choice(["", " "]) + line for line in dice.choices(lines, k=n % 17)) for n in range(80)}
-    result = delete_repeated_runs(frame(spark, TEXTS, texts.items()).repartition(5), min_lines, min_words)
-    assert dict(result.select("doc_id", "text").collect()) == without_repeats(texts, min_lines, min_words)
+    docs = frame(spark, TEXTS, texts.items()).repartition(5)
+    result = delete_repeated_runs(docs, min_lines, min_words, min_copies=min_copies)
+    assert dict(result.select("doc_id", "text").collect()) == without_repeats(texts, min_lines, min_words, min_copies)
 
 
 def test_sample_documents(spark, sample_dir):
     texts = dict(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect())
     shortened = dict(deduplicated_lines(spark, sample_dir).select("doc_id", "text").collect())
-    assert shortened == without_repeats(texts, 3, 50) != texts
+    assert shortened == without_repeats(texts, 3, 10, 3) != texts
+
+
+def test_only_short_rare_isolated_repeats_stay(spark):
+    # All text is made up for the test.
+    dice = random.Random(5)
+    sentence, passage = prose(dice, 10), prose(dice, 60)
+    cases = [
+        (1, "one\nAll rights reserved.", "one\nAll rights reserved."),
+        (2, "All rights reserved.\ntwo", "two"),
+        (3, "three\n All rights reserved.", "three"),
+        (4, f"four\n{sentence}", f"four\n{sentence}"),
+        (5, f"{sentence}\nfive", "five"),
+        (6, f"six {passage}\nThe end", f"six {passage}\nThe end"),
+        (7, f"seven {passage}\nThe end", f"seven {passage}"),
+        (8, f"A title\n{passage} eight", f"A title\n{passage} eight"),
+        (9, f"A title\n{passage} nine", f"{passage} nine"),
+        (10, "ten\nThank you.", "ten\nThank you."),
+        (10, "ten\nThank you.", "ten\nThank you."),
+        (11, "eleven\nThank you.", "eleven\nThank you."),
+    ]
+    result = delete_repeated_runs(frame(spark, TEXTS, [case[:2] for case in cases])).select("doc_id", "text")
+    assert in_any_order(result.collect()) == in_any_order((doc_id, text) for doc_id, _, text in cases)
 
 
 def test_winnowing_keeps_about_two_lines_per_window(spark):
