@@ -6,6 +6,8 @@ on these totals, since every document feeds several. So each document gets its o
 with projected gradient steps from an even start.
 """
 
+import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -30,9 +32,9 @@ class Targets:
     domains: Mapping[str, float]
     # Shares of all tokens for the sources named. The other sources, null among them, share what is left.
     sources: Mapping[str, float] = field(default_factory=dict)
-    # The tokens of the mixture as a multiple of the corpus's, and the most copies of one document.
+    # The tokens of the mixture as a multiple of the corpus's, and the most copies of one document, if any.
     size: float = 1.0
-    max_rate: float = 4.0
+    max_rate: float = math.inf
     # Fitting ends when every total is this close to its target, as a share of all tokens, or cannot get closer.
     tolerance: float = 1e-3
 
@@ -100,12 +102,17 @@ class _Descent:
 def even_source_shares(docs: DataFrame, min_share: float = 0.01, source_col: str = "source") -> dict[str, float]:
     """Source targets that level the large sources: those with ``min_share`` of the rows split their total evenly.
 
-    There are at most ``1 / min_share`` of them, however many sources the corpus has.
+    The smaller sources take part together, as one source for each full ``min_share`` that they hold. So a hot
+    source is levelled with a long tail too, yet a source of a few rows is not blown up to the size of a large one.
+    At most ``1 / min_share`` sources are named, however many the corpus has.
     """
     rows = docs.count()
     counted = docs.groupBy(F.col(source_col).cast("string").alias("source")).count().dropna()
     large = dict(counted.filter(F.col("count") >= min_share * rows).collect())
-    return {source: sum(large.values()) / rows / len(large) for source in sorted(large)}
+    small_rows = counted.filter(F.col("count") < min_share * rows).agg(F.sum("count")).first()[0]
+    bundles = small_rows // (min_share * rows) if small_rows else 0
+    levelled = sum(large.values()) + bundles * min_share * rows
+    return {source: levelled / rows / (len(large) + bundles) for source in sorted(large)}
 
 
 def fit_mixture(
@@ -120,7 +127,8 @@ def fit_mixture(
     """Fit a rate between 0 and ``max_rate`` for every document, and round it to ``copies`` by a seeded hash.
 
     The texts are read once. Each step is then one pass over the stored posteriors, from which only one total
-    per target reaches the application. Targets that cannot all be met are met as nearly as the bounds allow.
+    per target reaches the application. Targets that cannot all be met are met as nearly as the bounds allow,
+    and each miss is logged as a warning.
 
     A null or empty text has no tokens and gets rate 0. Documents that tie in posteriors and source get the
     same rate. Repeated rows each count, and rows equal in id and text are rounded alike; a null id is an id
@@ -154,6 +162,9 @@ def fit_mixture(
     wanted = _target_tokens(targets, model.domains, present=totals / descent.start)
     slack = targets.tolerance * wanted[domain_count:].sum()
     totals = descent.approach(wanted, totals, measure, slack, min_gain=targets.tolerance)
+    for name, total, target in zip(names, totals, wanted):
+        if abs(total - target) > slack:
+            logging.getLogger(__name__).warning("%s %s gets %.0f tokens for a target of %.0f", *name, total, target)
 
     by_domain = F.map_from_arrays(F.lit(list(model.domains)).cast("array<string>"), "posteriors")
     rated = described.withColumn("rate", rate(*inputs)).withColumns({"posteriors": by_domain, "copies": _copies(seed)})

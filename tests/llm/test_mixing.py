@@ -73,6 +73,25 @@ def test_without_labels_only_the_large_sources_are_levelled(spark):
     assert rates == pytest.approx({"hot": 48 / 70, "a": 48 / 26, "x": 1, "y": 1, "z": 1, None: 1}, abs=0.01)
 
 
+def test_a_source_of_short_texts_reaches_its_share(spark, caplog):
+    rows = [(n, "word " * 99, "long", None) if n % 2 else (n, "word", "short", None) for n in range(20)]
+    docs = frame(spark, CORPUS, rows).coalesce(1)
+    mixture = fit_mixture(docs, fit_domains(docs), Targets({}, even_source_shares(docs)))
+    rates = dict(mixture.rates.select("source", "rate").collect())
+    assert rates == pytest.approx({"short": 50, "long": 50 / 99}, rel=0.01)
+    assert "for a target" not in caplog.text
+
+    fit_mixture(docs, fit_domains(docs), Targets({}, even_source_shares(docs), max_rate=4))
+    assert "source short gets 40 tokens for a target of 500" in caplog.text
+
+
+def test_a_hot_source_is_levelled_with_a_tail_of_small_ones(spark):
+    sources = ["hot"] * 100 + [f"small{n}" for n in range(200)]
+    docs = frame(spark, CORPUS, [(n, "two words", source, None) for n, source in enumerate(sources)]).coalesce(1)
+    mixture = fit_mixture(docs, fit_domains(docs), Targets({}, even_source_shares(docs)))
+    assert mixture.expected_tokens["source", "hot"] / 600 == pytest.approx(1 / 67, abs=2e-3)
+
+
 def test_no_documents(spark, model):
     docs = frame(spark, CORPUS, [])
     assert resample(docs, fit_mixture(docs, model, Targets({"law": 1}, even_source_shares(docs)))).collect() == []
