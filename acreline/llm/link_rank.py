@@ -63,6 +63,32 @@ def personalised_pagerank(
     return visits.select("walk", "node", (F.col("visits") / lookup("walk", totals)).alias("score"))
 
 
+def exposure(
+    edges: DataFrame, hosts: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """``host, exposure``: the chance that a walker from one of ``hosts`` comes to a seed, by way of such hosts only.
+
+    That is the share of its links that lead to seeds, directly or not, damped at each step. Unlike distrust, it
+    does not depend on how many others link to the same seed. ``hosts`` and ``seeds`` have one row per ``host``
+    and none in common. A seed has 1, and a host that reaches none is left out.
+    """
+    leaving = skew_join(edges, hosts.select(F.col("host").alias("source")), "source", "left_semi")
+    backward = _shares(leaving, ["source"], "target").select(F.lit("exposure"), "target", "source", "share")
+    moves = materialized(backward.toDF("walk", "node", "target", "share"))
+    starts = materialized(seeds.select(F.lit("exposure"), "host", F.lit(1.0)).toDF("walk", "node", "visits"))
+
+    decay = damping**_STEPS_PER_PASS
+    chances, settled = starts.select("*"), False
+    while not settled:
+        earlier, chances = chances, materialized(_advanced(chances, starts, moves, damping))
+        changes = chances.union(earlier.withColumn("visits", -F.col("visits")))
+        gain = changes.groupBy("node").agg(F.sum("visits").alias("gain")).agg(F.max("gain")).first()[0] or 0.0
+        release(earlier)
+        settled = gain * decay / (1 - decay) <= tolerance
+    release(moves, starts)
+    return chances.select("node", "visits").toDF("host", "exposure")
+
+
 def _shares(weighted: DataFrame, group: list[str], member: str) -> DataFrame:
     """Each member's ``share`` of the weight of its group."""
     weights = weighted.dropna(subset=[*group, member]).filter("weight > 0")

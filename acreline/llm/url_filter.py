@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acreline.llm.corpus import ascii_lower
-from acreline.llm.link_rank import DAMPING, TOLERANCE, trust_and_distrust
+from acreline.llm.link_rank import DAMPING, TOLERANCE, exposure, trust_and_distrust
 from acreline.operators.joins import flag_matches, lookup_join
-from acreline.sources.workspace import materialized
+from acreline.sources.workspace import materialized, release
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -41,10 +41,12 @@ class UrlPolicy:
     rules: Sequence[Rule] = ()
     # A host with one of these words in its name is a blocked seed.
     spam_words: Sequence[str] = ("bets", "betting", "casino", "pills", "poker", "porn", "viagra", "xxx")
-    # A host is blocked if distrust makes up this share of its two scores together, and is also at least
-    # ``min_distrust`` times that of the mean host, so that a faint, distant tie to spam is not enough.
+    # A host is blocked if distrust makes up this share of its two scores together, unless its tie to spam is faint:
+    # it has less than ``min_distrust`` times the distrust of the mean host, and less than ``min_exposure`` of its
+    # links lead to blocked seeds. The hosts of a large farm split their seed's distrust, but not their exposure.
     distrust_share: float = 0.9
     min_distrust: float = 1.0
+    min_exposure: float = 0.5
     # A host and the domain above it vouch for each other with the weight of this many linking pages, unless
     # strangers share that domain.
     domain_weight: float = 1.0
@@ -115,12 +117,21 @@ def host_reputations(edges: DataFrame, seeds: DataFrame, policy: UrlPolicy) -> D
     seeds = materialized(seeds.filter(_is_host(F.col("host"))))
     scores = trust_and_distrust(edges, seeds, policy.damping, policy.tolerance)
     host_count = scores.count()
-    trust, distrust = F.col("trust") * host_count, F.col("distrust") * host_count
-    distrusted = (distrust >= policy.min_distrust) & (distrust >= policy.distrust_share * (trust + distrust))
-    judged = flag_matches(scores, seeds.filter("distrust >= 1"), "host", "listed").select(
-        "host", trust.alias("trust"), distrust.alias("distrust"), (F.col("listed") | distrusted).alias("blocked")
-    )
-    return materialized(judged)
+    trust, distrust = F.col("trust"), F.col("distrust")
+    scaled = scores.select("host", (trust * host_count).alias("trust"), (distrust * host_count).alias("distrust"))
+    listed = seeds.filter("distrust >= 1").select("host").distinct()
+    distrusted = distrust >= policy.distrust_share * (trust + distrust)
+    blocked = F.col("blocked") | (distrusted & (distrust >= policy.min_distrust))
+    judged = materialized(flag_matches(scaled, listed, "host", "blocked").withColumn("blocked", blocked))
+
+    if judged.filter(distrusted & ~F.col("blocked")).isEmpty():
+        return judged
+    suspects = judged.filter(distrusted).join(listed, "host", "left_anti")
+    exposures = exposure(edges, suspects, listed, policy.damping, policy.tolerance)
+    flagged = flag_matches(judged, exposures.filter(F.col("exposure") >= policy.min_exposure), "host", "exposed")
+    reputations = materialized(flagged.withColumn("blocked", F.col("blocked") | F.col("exposed")).drop("exposed"))
+    release(judged)
+    return reputations
 
 
 def _is_host(name: Column) -> Column:

@@ -72,5 +72,23 @@ def test_linking_to_spam_blocks_a_host_unless_trusted_hosts_vouch_for_it(spark):
     assert {host for host in links if verdicts[host] == BLOCK} == {"casino-royal.net", "farm.net", "listed.net"}
 
 
+def test_a_large_farm_is_blocked_although_its_hosts_split_the_distrust(spark):
+    spam = {"casino.net": [], "poker.net": [], "pills.net": []}
+    farm = {f"farm{n}.net": ["casino.net"] for n in range(100)} | {"feeder.net": ["farm1.net", "farm2.net"]}
+    others = {
+        "library.org": ["reporter.net"],
+        "reporter.net": ["casino.net"],
+        "portal.net": ["casino.net", *(f"shop{n}.net" for n in range(9))],
+        "reader.net": ["portal.net"],
+    }
+    rows = [
+        (n, f"http://{host}/", "".join(f'<a href="http://{target}/">' for target in targets))
+        for n, (host, targets) in enumerate((spam | farm | others).items())
+    ]
+    judged = judge_urls(frame(spark, PAGES, rows), CRAWL_POLICY).collect()
+    assert all(row.distrust < CRAWL_POLICY.min_distrust for row in judged if row.host in farm)
+    assert {row.host for row in judged if row.verdict == BLOCK} == {*spam, *farm}
+
+
 def test_no_pages(spark):
     assert judge_urls(frame(spark, PAGES, []), CRAWL_POLICY).collect() == []
