@@ -27,8 +27,10 @@ _PLACEHOLDER = re.compile(
     r"(?i)change_?me|example|false|nil|none|null|optional|password|placeholder|redacted|required|secret|string"
     r"|todo|token|true|undefined|your[-_ ].*|<.*>|%.*|\{.*\}|(.)\1*|(?:~|\.\.?)/.*|[\w./-]+\.(?:key|pem|pub)"
 )
-# A literal with more blanks than this is taken for prose, unless it is an armoured private key.
+# A literal with more blanks than this is a phrase, unless it is an armoured private key. A phrase may be mere prose,
+# so it has only this strength, however long it is, and takes a sure name to score over a half.
 _MAX_BLANKS = 3
+_PHRASE_STRENGTH = 0.55
 _PRIVATE_KEY = re.compile(r"\s*+-----BEGIN [A-Z ]{0,20}PRIVATE KEY.*?[A-Za-z0-9+/]{32}", re.DOTALL)
 # Kinds of character and how many there are of each. A value of this many bits is taken to be a secret for sure.
 _ALPHABETS = [(re.compile(kind), size) for kind, size in (("[a-z]", 26), ("[A-Z]", 26), ("[0-9]", 10), (r"[^\w ]", 32))]
@@ -97,10 +99,12 @@ class _Binding:
 
     name: str
     literals: list[tuple[int, int]] = field(default_factory=list)
+    phrases: list[tuple[int, int]] = field(default_factory=list)
     reads: list[str] = field(default_factory=list)
     sources: list["_Binding"] = field(default_factory=list)
     length: int = 0
     alphabets: frozenset[int] = frozenset()
+    has_phrase: bool = False
 
 
 def scored_literals(text: str) -> Iterator[ScoredLiteral]:
@@ -120,6 +124,8 @@ def scored_literals(text: str) -> Iterator[ScoredLiteral]:
             for source in binding.sources:
                 reached[source] = max(reached.get(source, (0.0, "")), (score, target))
             yield from (ScoredLiteral(*span, target, score, own < inherited) for span in binding.literals)
+            phrase_score = min(score, _PHRASE_STRENGTH * sensitivity(target))
+            yield from (ScoredLiteral(*span, target, phrase_score, own < inherited) for span in binding.phrases)
 
 
 def sensitivity(name: str) -> float:
@@ -229,25 +235,33 @@ def _propagated(text: str, bindings: list[_Binding]) -> list[_Binding]:
 
     ordered = plain + [binding for binding in bindings if binding.reads]
     for binding in ordered:
-        binding.literals = [span for span in binding.literals if _could_be_secret(text[slice(*span)])]
+        spans = [span for span in binding.literals if _could_be_secret(text[slice(*span)])]
+        binding.literals = [span for span in spans if not _is_phrase(text[slice(*span)])]
         own = "".join(text[start:end] for start, end in binding.literals)
         kinds = frozenset(index for index, (kind, _) in enumerate(_ALPHABETS) if kind.search(own))
         binding.alphabets = kinds.union(*(source.alphabets for source in binding.sources))
         # Text around a value that is only known at run time, as in "Bearer {token}", is a template.
-        known = len(binding.sources) == len(binding.reads) and all(source.length for source in binding.sources)
+        known = sum(bool(source.length or source.has_phrase) for source in binding.sources) == len(binding.reads)
+        binding.phrases = [span for span in spans if known and _is_phrase(text[slice(*span)])]
+        binding.has_phrase = bool(binding.phrases) or any(source.has_phrase for source in binding.sources)
         binding.length = min(known * len(own) + sum(source.length for source in binding.sources), _SURE_BITS)
     return ordered
 
 
 def _could_be_secret(literal: str) -> bool:
-    if literal.count(" ") > _MAX_BLANKS:
+    if literal.count(" ") > _MAX_BLANKS and literal.lstrip().startswith("-----BEGIN "):
         return bool(_PRIVATE_KEY.match(literal))
     return bool(literal.strip()) and not _PLACEHOLDER.fullmatch(literal)
 
 
+def _is_phrase(literal: str) -> bool:
+    return literal.count(" ") > _MAX_BLANKS and not _PRIVATE_KEY.match(literal)
+
+
 def _strength(binding: _Binding) -> float:
     alphabet = sum(_ALPHABETS[index][1] for index in binding.alphabets)
-    return min(1.0, binding.length * math.log2(alphabet or 1) / _SURE_BITS)
+    bits = binding.length * math.log2(alphabet or 1)
+    return max(min(1.0, bits / _SURE_BITS), _PHRASE_STRENGTH * binding.has_phrase)
 
 
 def _unqualified(name: str) -> str:

@@ -126,6 +126,30 @@ def test_an_armoured_private_key_is_found_whole(source, line_break):
     assert found(source.format(key)) == [("literal", key)]
 
 
+@pytest.mark.parametrize(
+    ("source", "kinds"),
+    [
+        ('passphrase = "{}"', ["literal"]),
+        ("<password>{}</password>", ["literal"]),
+        ('words = "{}"\ncopy = words\ndb_password = copy', ["propagated"]),
+        ('token = "{}"', []),
+        ('password_hint = "{}"', []),
+        ('password = f"{} {{unknown}}"', []),
+        ('password = "your {}"', []),
+    ],
+)
+def test_a_phrase_is_found_under_a_sure_name(source, kinds):
+    # Made up for the test.
+    phrase = "correct horse battery staple now"
+    assert found(source.format(phrase)) == [(kind, phrase) for kind in kinds]
+
+
+def test_many_blanks_only_lower_the_score():
+    # Made up for the test.
+    [(*_, score)] = find_secrets('token = "correct horse battery staple now"', min_score=0.1)
+    assert 0.1 < score < 0.5
+
+
 def test_the_lexer_adds_to_the_spans_of_the_patterns():
     assert find_secrets('k = "0123456789abcdef00"; apiKey = k') == [
         ("hex", 5, 23, None, None),
