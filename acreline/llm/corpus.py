@@ -11,6 +11,7 @@ from acreline.sources.tables import table_path
 BATCH_BYTES = 4 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_COPIES_PER_BLOCK = 1 << 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,6 +69,14 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def numbered_copies(rows: DataFrame, copies: Column, name: str) -> DataFrame:
+    """Repeat each row one or more times, numbering its copies from 1. No array ever holds all of a row's numbers."""
+    first = unused_name(rows, f"first_{name}")
+    blocks = rows.withColumn(first, F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_BLOCK))))
+    last = F.col(first) + F.least(copies - F.col(first), F.lit(_COPIES_PER_BLOCK - 1))
+    return blocks.withColumn(name, F.explode(F.sequence(first, last))).drop(first)
+
+
 def per_document(decisions: DataFrame) -> DataFrame:
     """Mark narrow rows about documents for joining back to the texts.
 

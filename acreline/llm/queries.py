@@ -8,10 +8,14 @@ from acreline.llm.decontamination import contamination_report
 from acreline.llm.html_text import extract_main_text
 from acreline.llm.language import fit_languages, identify_languages
 from acreline.llm.line_dedup import delete_repeated_runs
+from acreline.llm.manifest import Manifest, verify_documents
+from acreline.llm.quality import fit_quality_rules, quality_verdict, text_statistics
 from acreline.llm.recipes import CRAWL_POLICY, QUALITY_WEIGHTS, quality_mixture
 from acreline.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from acreline.llm.simhash import near_duplicate_groups
 from acreline.llm.url_filter import judge_urls
+from acreline.operators.joins import skew_join
+from acreline.sources.workspace import materialized
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +91,22 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         for domain in QUALITY_WEIGHTS
     )
     return mixture.rates.select(F.col("doc.id").alias("doc_id"), "source", "n_tokens", *posteriors, "rate", "copies")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether it passes the base rules and those learned from ``labels``."""
+    docs = read_table(spark, data_dir, "documents")
+    described = materialized(docs.select("doc_id", text_statistics(F.col("text")).alias("statistics")))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality").distinct()
+    rules = fit_quality_rules(skew_join(described, labels, "doc_id"), F.col("statistics"), F.col("quality") == 1)
+    counts = (f"statistics.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
+    judged = described.withColumn("verdict", quality_verdict(F.col("statistics"), rules))
+    return judged.select("doc_id", *counts, "verdict.*")
+
+
+def manifest_audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """Whether each document is as a manifest has it, with a digest of its proof in place of the proof itself."""
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    digest = F.sha2(siblings, 256).alias("proof_sha256")
+    checked = verify_documents(manifest, docs)
+    return checked.select(manifest.fields[0], "leaf", "subroot", "root", digest, "folded_root", "verified")
