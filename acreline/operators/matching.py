@@ -1,14 +1,20 @@
 """Inexact text joins, turned into equi-joins on derived keys so that no match is missed."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acreline.operators.joins import skew_join
+from acreline.operators.tagging import stacked
+from acreline.sources.workspace import materialized
 
 # Wider blocks mean fewer keys per text, but more texts that share a key without matching.
 BLOCK_WIDTH = 2
 # The lengths of the literal stretches by which a wildcard pattern can be looked up.
 GRAM_WIDTHS = (3, 8)
+# A key that more texts than this offer is lengthened by further literals, as long as its pattern has any.
+FEW_TEXTS = 2
 
 
 def wildcard_join(patterns: DataFrame, texts: DataFrame, pattern: str, text: str) -> DataFrame:
@@ -30,10 +36,11 @@ def wildcard_join(patterns: DataFrame, texts: DataFrame, pattern: str, text: str
 
 
 def wildcard_candidates(patterns: DataFrame, texts: DataFrame, pattern: str, text: str) -> DataFrame:
-    """Pair each pattern with the texts that have the rarest of its literal parts, as every match must.
+    """Pair each pattern with the texts that offer its key, as every match must. Part of the work runs at once.
 
-    The parts are its n-grams without a wildcard, and its two literal ends taken together. How many keys a text
-    offers depends on its length alone, not on the number of patterns or on where their wildcards stand.
+    A key starts as the rarest of the pattern's literal parts: its n-grams without a wildcard, and its two ends taken
+    together. While it is not selective it takes in one more run of literals, with its position. So a pattern ends
+    with ``FEW_TEXTS`` candidates at most, or with only those that have all its literals in place.
     """
     ended = patterns.withColumns(
         {
@@ -55,8 +62,76 @@ def wildcard_candidates(patterns: DataFrame, texts: DataFrame, pattern: str, tex
     )
 
     counted = skew_join(options, offers.groupBy("_key").count(), "_key", "left")
-    rarest = counted.groupBy(pattern).agg(F.min(F.struct(F.zeroifnull("count"), "_key"))["_key"].alias("_key"))
-    return skew_join(offers, skew_join(patterns, rarest, pattern), "_key").drop("_key")
+    rarest = counted.groupBy(pattern).agg(F.min(F.struct(F.zeroifnull("count").alias("_texts"), "_key")).alias("part"))
+    keyed = skew_join(patterns, rarest.select(pattern, "part.*"), pattern).withColumn("_runs", _literal_runs(pattern))
+    settled = _lengthened(keyed, offers.withColumn("_ends", F.array(F.lit(0))), text)
+    return stacked(pairs.select(*texts.columns, *patterns.columns) for pairs in settled)
+
+
+def _lengthened(patterns: DataFrame, offers: DataFrame, text: str) -> Iterator[DataFrame]:
+    """Join patterns to offers on keys that grow run by run, each pattern at the first key that is selective.
+
+    The keys form a trie. A text looks once per ``place`` at which the patterns of its key go on, however many of
+    them do, and follows only the literals that some pattern has there. ``_ends`` are where its last run can end.
+    """
+    goes_on = (F.col("_texts") > FEW_TEXTS) & (F.size("_runs") > 0)
+    longer_key = F.xxhash64("_key", "_place", "_literal")
+
+    def literal_at(start: Column) -> Column:
+        return F.substr(text, start + 1, F.col("_place.width"))
+
+    while True:
+        patterns = materialized(patterns)
+        yield skew_join(offers, patterns.filter(~goes_on), "_key")
+        if patterns.filter(goes_on).isEmpty():
+            return
+        run, later = F.col("_runs")[0], F.slice("_runs", 2, F.size("_runs"))
+        patterns = patterns.filter(goes_on).withColumns({"_place": run["place"], "_literal": run["literal"]})
+        looks = skew_join(offers, patterns.select("_key", "_place").distinct(), "_key")
+        looks = looks.withColumn("_literal", F.explode(F.array_distinct(F.transform(_starts(text), literal_at))))
+        patterns = patterns.withColumns({"_key": longer_key, "_runs": later}).drop("_place", "_literal", "_texts")
+
+        followed = skew_join(looks.withColumn("_key", longer_key), patterns.select("_key").distinct(), "_key")
+        starts = F.filter(_starts(text), lambda start: literal_at(start) == F.col("_literal"))
+        ends = F.transform(starts, lambda start: start + F.col("_place.width"))
+        offers = materialized(followed.withColumn("_ends", ends).drop("_place", "_literal"))
+        patterns = skew_join(patterns, offers.groupBy("_key").agg(F.count("*").alias("_texts")), "_key")
+
+
+def _literal_runs(pattern: str) -> Column:
+    """The pattern's runs of literals in order; none if it is only two ends, which its first key already covers.
+
+    A run's ``place`` is ``gap`` characters after the run before it, or that or more if a ``%`` lets it ``float``.
+    The first run after the last ``%`` also lies a known distance ``from_end``; for the others that is 0.
+    """
+    last_stretch = F.substring_index(pattern, "%", -1)
+    pieces = F.regexp_extract_all(F.rtrim(pattern, F.lit("_%")), F.lit("[_%]*[^_%]+"), 0)
+    anchored = F.regexp_count(pattern, F.lit("[^_%]+")) - F.regexp_count(last_stretch, F.lit("[^_%]+"))
+
+    def run(piece: Column, index: Column) -> Column:
+        literal, floats = F.ltrim(piece, F.lit("_%")), piece.contains("%")
+        place = F.struct(
+            F.regexp_count(piece, F.lit("_")).alias("gap"),
+            floats.alias("floats"),
+            F.when(floats & (index == anchored), F.length(F.ltrim(last_stretch, F.lit("_"))))
+            .otherwise(0)
+            .alias("from_end"),
+            F.length(literal).alias("width"),
+        )
+        return F.struct(place.alias("place"), literal.alias("literal"))
+
+    return F.when(F.col(pattern).rlike(r"^[^_%]*[_%]+[^_%]*\z"), F.array()).otherwise(F.transform(pieces, run))
+
+
+def _starts(text: str) -> Column:
+    """The offsets in the text at which a run of the row's ``_place`` can start."""
+    place, earliest = F.col("_place"), F.array_min("_ends") + F.col("_place.gap")
+    starts = (
+        F.when(place["from_end"] > 0, F.array(F.length(text) - place["from_end"]))
+        .when(place["floats"], F.sequence(F.lit(0), F.length(text)))
+        .otherwise(F.transform("_ends", lambda end: end + place["gap"]))
+    )
+    return F.filter(starts, lambda start: start.between(earliest, F.length(text) - place["width"]))
 
 
 def _gram_keys(text: str) -> Column:

@@ -146,6 +146,28 @@ def test_scattered_wildcards_give_about_one_candidate_each(spark, size):
     assert set(zip(patterns, texts)) <= set(candidates) and len(candidates) <= 1.01 * size
 
 
+@pytest.mark.parametrize("frame", ["_{}_", "%{}_", "%{}%"], ids=["fixed", "from the end", "floating"])
+def test_candidates_grow_with_the_input_when_no_three_literals_are_adjacent(spark, frame):
+    for size in (1000, 4000):
+        dice = random.Random(size)
+        texts = [f"{dice.getrandbits(128):032x}" for _ in range(size)]
+        masks = ("".join("x" * dice.randint(1, 2) + "_" * dice.randint(1, 3) for _ in range(15)) for _ in texts)
+        inner = (zip(text[1:-1], mask) for text, mask in zip(texts, masks))
+        patterns = [frame.format("".join(a if kept == "x" else "_" for a, kept in pairs)) for pairs in inner]
+        candidates = wildcard_candidates(column(spark, "p", patterns), column(spark, "t", texts), "p", "t")
+        candidates = values(candidates, "p", "t")
+        assert set(zip(patterns, texts)) <= set(candidates) and len(candidates) <= 1.5 * size
+
+
+def test_long_patterns_over_few_letters_lose_no_match(spark):
+    dice = random.Random(8)
+    texts = ["".join(dice.choices("ab", k=dice.randint(0, 12))) for _ in range(300)]
+    patterns = ["".join(dice.choices("aabb__%", k=dice.randint(1, 10))) for _ in range(300)]
+    expected = [(p, t) for p in patterns for t in texts if re.fullmatch(p.replace("_", ".").replace("%", ".*"), t)]
+    found = wildcard_join(column(spark, "p", patterns), column(spark, "t", texts), "p", "t")
+    assert values(found, "p", "t") == sorted(expected)
+
+
 def test_serial_numbers_are_told_apart_by_both_ends(spark):
     texts = [f"unit-{number:05}" for number in range(5000)]
     patterns = column(spark, "p", sorted({f"{text[:7]}_{text[8:]}" for text in texts}))
