@@ -59,6 +59,8 @@ class OrderRules:
     invoice_wait_days: int = 180
     # Orders placed on or before this date are too old to guide prices.
     history_after: date = date(2020, 1, 1)
+    # An order is placed early enough for this share of past orders like it to have arrived.
+    lead_time_percent: int = 90
     # Models learn from orders placed before this date and score the rest.
     training_cutoff: date = date(2022, 7, 1)
 
