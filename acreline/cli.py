@@ -1,4 +1,4 @@
-"""The command line: list and run queries, refresh the stored reports, check the sources, follow a stream."""
+"""The command line: run queries, load and check the sources, publish views, refresh the reports, follow a stream."""
 
 import argparse
 import inspect
@@ -8,19 +8,24 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from acreline.catalog import QUERIES
+from acreline.jobs.counties import county_budget
 from acreline.jobs.history import measure_history, scheduled_run
-from acreline.jobs.queries import refresh_all_reports
-from acreline.jobs.refresh import publish_reports, report_sizes, stored_reports
+from acreline.jobs.queries import load_sources, refresh_all_reports
+from acreline.jobs.refresh import catalog_reports, publish_reports, report_sizes, stored_reports
 from acreline.jobs.validation import validate
 from acreline.session import build_session
 from acreline.settings import DEFAULTS, Settings, moment
 from acreline.sources.formats import EXPORT_OPTIONS
+from acreline.sources.schemas import SCHEMAS
 from acreline.sources.store import StoredTable, tables_under
 from acreline.sources.tables import Tables
+from acreline.sources.warehouse import output_schema
 from acreline.streaming.live_table import arriving_files
 from acreline.streaming.queries import LIVE_TABLES
+from acreline.views import publishing
 
 
 def _settings_file(path: str) -> Settings:
@@ -39,27 +44,54 @@ def _list(_arguments: argparse.Namespace) -> None:
         print(f"{name:<30}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _run(arguments: argparse.Namespace) -> None:
-    query = QUERIES[arguments.query]
-    options = {"settings": _settings(arguments)} if "settings" in inspect.signature(query).parameters else {}
-    rows = query(build_session(), arguments.data, **options)
+def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         rows.write.save(arguments.output, format=arguments.format, **EXPORT_OPTIONS[arguments.format])
     else:
         rows.show(arguments.show)
 
 
+def _tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
+    schema = arguments.schema
+    return Tables.from_catalog(spark, schema) if schema else Tables.from_folder(spark, arguments.data)
+
+
+def _run(arguments: argparse.Namespace) -> None:
+    query = QUERIES[arguments.query]
+    options = {"settings": _settings(arguments)} if "settings" in inspect.signature(query).parameters else {}
+    _deliver(query(build_session(), arguments.data, **options), arguments)
+
+
+def _county_budget(arguments: argparse.Namespace) -> None:
+    _deliver(county_budget(build_session(), arguments.schema, arguments.counties, _settings(arguments)), arguments)
+
+
+def _load(arguments: argparse.Namespace) -> None:
+    parts = load_sources(build_session(), arguments.data, arguments.schema, arguments.buckets, _settings(arguments))
+    parts.groupBy("table_name").sum("row_count").show(truncate=False)
+
+
+def _views(arguments: argparse.Namespace) -> None:
+    spark, schema = build_session(), arguments.schema
+    _tables(spark, arguments).check(*SCHEMAS)
+    sources = publishing.in_schema(schema) if schema else publishing.in_folder(spark, arguments.data)
+    publishing.define_all(spark, sources, _settings(arguments), output_schema(spark, arguments.database, "views"))
+
+
 def _refresh(arguments: argparse.Namespace) -> None:
-    spark, settings = build_session(), _settings(arguments)
-    if arguments.schema:
-        scheduled_run(spark, arguments.schema, arguments.output, arguments.as_of or "now", settings, arguments.database)
+    spark, settings, database = build_session(), _settings(arguments), arguments.database
+    if not arguments.schema:
+        sizes = refresh_all_reports(spark, arguments.data, arguments.output, settings=settings, database=database)
+    elif database:
+        scheduled_run(spark, arguments.schema, database, arguments.as_of or "now", settings)
+        sizes = report_sizes(catalog_reports(spark, database))
     else:
-        refresh_all_reports(spark, arguments.data, arguments.output, settings=settings, database=arguments.database)
-    report_sizes(stored_reports(spark, arguments.output)).show(truncate=False)
+        raise ValueError("a run from a catalog schema stores its reports and snapshots in a --database")
+    sizes.show(truncate=False)
 
 
 def _history(arguments: argparse.Namespace) -> None:
-    measured = measure_history(build_session(), arguments.output)
+    measured = measure_history(build_session(), arguments.database)
     measured.orderBy(measured.as_of_date.desc(), "report", "segment", "report_year").show(arguments.show, False)
 
 
@@ -70,15 +102,18 @@ def _expired(arguments: argparse.Namespace) -> None:
 
 
 def _sql(arguments: argparse.Namespace) -> None:
-    spark = build_session()
-    publish_reports(stored_reports(spark, arguments.output))
+    spark, database = build_session(), arguments.database
+    stored = catalog_reports(spark, database) if database else stored_reports(spark, arguments.output)
+    publish_reports(stored)
+    publishing.define_functions(spark, _settings(arguments))
+    for name in stored:
+        publishing.define_caseless(spark, name, f"{name}_caseless")
     spark.sql(arguments.statement).show(arguments.show, truncate=False)
 
 
 def _validate(arguments: argparse.Namespace) -> None:
-    spark, schema = build_session(), arguments.schema
-    tables = Tables.from_catalog(spark, schema) if schema else Tables.from_folder(spark, arguments.data)
-    validate(tables, StoredTable(spark, f"{arguments.output}/source_findings")).show(truncate=False)
+    spark = build_session()
+    validate(_tables(spark, arguments), StoredTable(spark, f"{arguments.output}/source_findings")).show(truncate=False)
 
 
 def _follow(arguments: argparse.Namespace) -> None:
@@ -97,6 +132,15 @@ def _parser() -> argparse.ArgumentParser:
     either.add_argument("--schema", help="catalog schema that holds the source tables")
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--output", required=True, help="folder for the stored tables")
+    in_catalog = argparse.ArgumentParser(add_help=False)
+    in_catalog.add_argument("--database", required=True, help="catalog schema for the results")
+    anywhere = argparse.ArgumentParser(add_help=False)
+    either = anywhere.add_mutually_exclusive_group(required=True)
+    either.add_argument("--database", help="catalog schema for the reports, as ordinary tables")
+    either.add_argument("--output", help="folder for the reports, as numbered versions")
+    exported = argparse.ArgumentParser(add_help=False)
+    exported.add_argument("--output", help="a new folder to export the whole result to, instead of printing")
+    exported.add_argument("--format", default="parquet", choices=EXPORT_OPTIONS)
     rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument("--as-of", type=moment, help="the time to report as of, such as 2023-06-01, or 'now'")
     rules.add_argument("--settings", type=_settings_file, default=DEFAULTS, help="JSON file of changed rules")
@@ -107,30 +151,40 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="list the queries").set_defaults(action=_list)
 
-    run = commands.add_parser("run", parents=[source, rules, printed], help="show or export one query")
+    run = commands.add_parser("run", parents=[source, rules, printed, exported], help="show or export one query")
     run.add_argument("query", choices=QUERIES, metavar="query", help="a name from 'acreline list'")
-    run.add_argument("--output", help="a new folder to export the whole result to, instead of printing")
-    run.add_argument("--format", default="parquet", choices=EXPORT_OPTIONS)
     run.set_defaults(action=_run)
 
+    load = commands.add_parser("load", parents=[source, rules], help="store the sources by county and by tract")
+    load.add_argument("--schema", required=True, help="catalog schema to store the source tables in")
+    load.add_argument("--buckets", type=int, help="how many buckets the rights and tracts get")
+    load.set_defaults(action=_load)
+
+    local = commands.add_parser("county-budget", parents=[rules, printed, exported], help="budget some counties")
+    local.add_argument("counties", nargs="+", metavar="county")
+    local.add_argument("--schema", required=True, help="catalog schema that 'acreline load' filled")
+    local.set_defaults(action=_county_budget)
+
+    views = commands.add_parser("views", parents=[any_source, in_catalog, rules], help="publish views and functions")
+    views.set_defaults(action=_views)
+
     checks = commands.add_parser("validate", parents=[any_source, stored], help="check the source tables")
     checks.set_defaults(action=_validate)
 
     refresh = commands.add_parser(
         "refresh",
-        parents=[any_source, stored, rules],
+        parents=[any_source, anywhere, rules],
         help="rebuild the six reports; from a schema, as of now by default and with dated snapshots",
     )
-    refresh.add_argument("--database", help="also publish the reports as views in this catalog database")
     refresh.set_defaults(action=_refresh)
 
-    history = commands.add_parser("history", parents=[stored, printed], help="compare the dated snapshots")
+    history = commands.add_parser("history", parents=[in_catalog, printed], help="compare the dated snapshots")
     history.set_defaults(action=_history)
 
     expired = commands.add_parser("expired", parents=[stored], help="list the folders that no stored table needs")
     expired.set_defaults(action=_expired)
 
-    sql = commands.add_parser("sql", parents=[stored, printed], help="query the stored reports by name")
+    sql = commands.add_parser("sql", parents=[anywhere, rules, printed], help="query the stored reports by name")
     sql.add_argument("statement", help="a Spark SQL query")
     sql.set_defaults(action=_sql)
 

@@ -1,6 +1,5 @@
-"""Entry points of the scheduled jobs. ``output_dir`` defaults to a new folder on shared storage."""
+"""Entry points of the scheduled jobs. Unless told where, each stores its output in a new place on shared storage."""
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -9,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acreline.jobs import history, refresh, validation
 from acreline.settings import DEFAULTS, Settings
+from acreline.sources import layout
 from acreline.sources.store import StoredTable
 from acreline.sources.tables import Tables, register_sources
+from acreline.sources.warehouse import output_schema
 from acreline.sources.workspace import new_work_folder
 
 QUARTERLY_RUNS = (datetime(2023, 6, 1), datetime(2023, 9, 1), datetime(2023, 12, 1))
@@ -26,22 +27,27 @@ def refresh_all_reports(
 ) -> DataFrame:
     """Rebuild all six stored reports for one as-of time, and return the rows and subjects stored in each.
 
-    Running it again after a stop builds only the reports that are missing. A change to any source file, to
-    the as-of time or to another setting rebuilds them all. The reports are published as session views,
-    and also as catalog views if a ``database`` is named.
+    They become ordinary tables of the catalog schema ``database``, or versioned folders in ``output_dir``, and can
+    be read in this session by their bare names. Running it again after a stop builds only the reports that are
+    missing. A change to any source file, to the as-of time or to another setting rebuilds them all.
     """
+    if output_dir and database:
+        raise ValueError("store the reports either in a folder or in a catalog schema")
     settings = replace(settings, as_of=as_of or settings.as_of)
-    stored = refresh.stored_reports(spark, output_dir or new_work_folder(spark, "reports"), settings.keep_replaced)
+    if output_dir:
+        stored = refresh.stored_reports(spark, output_dir, settings.keep_replaced)
+    else:
+        stored = refresh.catalog_reports(spark, output_schema(spark, database, "reports"))
     label = refresh.run_label(spark, data_dir, settings)
     refresh.refresh_reports(Tables.from_folder(spark, data_dir), settings, stored, label)
-    refresh.publish_reports(stored, database)
+    refresh.publish_reports(stored)
     return refresh.report_sizes(stored)
 
 
 def scheduled_report_history(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
+    database: str | None = None,
     run_times: Sequence[datetime | str] = QUARTERLY_RUNS,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -50,17 +56,31 @@ def scheduled_report_history(
     The folder's tables are entered in a catalog schema of their own for the length of the call, and each run
     reads them by name. The order of the runs does not matter, and nor does repeating one.
     """
-    output_dir, schema = output_dir or new_work_folder(spark, "reports"), f"acreline_sources_{uuid.uuid4().hex}"
-    location = new_work_folder(spark, "catalog").replace("'", "''")
-    spark.sql(f"CREATE SCHEMA {schema} LOCATION '{location}'")
+    database, sources = output_schema(spark, database, "reports"), output_schema(spark, None, "sources")
     try:
-        register_sources(spark, data_dir, schema)
+        register_sources(spark, data_dir, sources)
         for as_of in run_times:
-            history.scheduled_run(spark, schema, output_dir, as_of, settings)
+            history.scheduled_run(spark, sources, database, as_of, settings)
     finally:
         # The tables are external, so this forgets their names and leaves their files alone.
-        spark.sql(f"DROP SCHEMA {schema} CASCADE")
-    return history.measure_history(spark, output_dir)
+        spark.sql(f"DROP SCHEMA {sources} CASCADE")
+    return history.measure_history(spark, database)
+
+
+def load_sources(
+    spark: SparkSession,
+    data_dir: str,
+    schema: str | None = None,
+    buckets: int | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Store the source tables in a catalog schema, by county and in buckets by tract, and count the rows of each part.
+
+    Jobs that read the schema then shuffle no rights to group or join them by tract, and can run for one county.
+    """
+    schema = output_schema(spark, schema, "sources")
+    layout.store_sources(spark, Tables.from_folder(spark, data_dir), schema, settings.land.counties, buckets)
+    return layout.layout_sizes(spark, schema)
 
 
 def validate_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

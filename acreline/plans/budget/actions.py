@@ -12,7 +12,7 @@ from acreline.settings.budget import NeedRule, Policy
 from acreline.settings.orders import ABSTRACT, NO_TITLE, OPINION, TARGETED_SCOPE
 
 NOTHING_TO_ORDER = "No Title Needed"
-_NEW_ORDERS = {
+NEW_ORDERS = {
     OPINION: NEW_OPINION.budget_action,
     ABSTRACT: NEW_ABSTRACT.budget_action,
     TARGETED_SCOPE: NEW_TARGETED_SCOPE.budget_action,
@@ -62,7 +62,7 @@ def with_actions(parcels: DataFrame, need: Column) -> DataFrame:
     action = F.when(covered, NOTHING_TO_ORDER).when(upgradable, UPGRADE.budget_action)
     return parcels.withColumn("title_needed", need).withColumns(
         {
-            "title_order_action": action.otherwise(lookup("title_needed", _NEW_ORDERS)),
+            "title_order_action": action.otherwise(lookup("title_needed", NEW_ORDERS)),
             "title_order_action_macro": F.when(covered, "None").when(upgradable, "Upgrade").otherwise("New"),
         }
     )

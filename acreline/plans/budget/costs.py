@@ -21,10 +21,10 @@ from acreline.settings.land import LandRules
 
 # Each schedule's forecast prices carry a prefix, and are those of the year of its earliest date.
 PRODUCTION_PRICES, SANDBOX_PRICES = "lbf_", "sandbox_lbf_"
-_PRICED_DATES = {PRODUCTION_PRICES: "earliest_dev_date", SANDBOX_PRICES: "earliest_sandbox_dev_date"}
+PRICED_DATES = {PRODUCTION_PRICES: "earliest_dev_date", SANDBOX_PRICES: "earliest_sandbox_dev_date"}
 PRICE_COLUMNS = [
     prefix + price
-    for prefix in _PRICED_DATES
+    for prefix in PRICED_DATES
     for price in ("upgrade_cost", "suto_cost", "suab_cost", "targeted_scope")
 ]
 COST_BUCKETS = ["projected_costs", "in_flight_costs", "paid_title_costs"]
@@ -50,7 +50,7 @@ def with_prices(parcels: DataFrame, book: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("plan_year", prices))).alias("prices_by_year")
     )
     looked_up = {}
-    for prefix, date in _PRICED_DATES.items():
+    for prefix, date in PRICED_DATES.items():
         of_year = F.try_element_at("prices_by_year", F.year(date))
         looked_up |= {prefix + product.price_column: of_year[product.price_column] for product in PRODUCTS}
     return skew_join(parcels, by_county, ["state", "county"], "left").withColumns(looked_up).drop("prices_by_year")

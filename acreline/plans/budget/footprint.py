@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from acreline.functions.choices import least_row, nulls_last
 from acreline.functions.parcels import base_parcel
-from acreline.functions.text import comma_list, distinct_list, is_any, lookup, recode
+from acreline.functions.text import comma_list, is_any, lookup, recode
 from acreline.operators.joins import skew_join
+from acreline.operators.lists import with_lists
 from acreline.plans.land.contacts import BUFFER_LAYER, LATERAL, PARCEL_LAYER, SWING, eligible_unit_parcels
 from acreline.plans.land.schedules import PRODUCTION, SANDBOX, first_dates
 from acreline.settings import Settings
@@ -82,18 +83,20 @@ def _earliest_events() -> list[Column]:
     return columns
 
 
-def parcel_rollup(footprint: DataFrame) -> DataFrame:
+def parcel_rollup(footprint: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
     """One row per base parcel with its lists, its tier and its earliest events, from a single aggregation.
 
-    A drilling date is listed once for each different draft date that it is paired with.
+    A drilling date is listed once for each different draft date that it is paired with. The wells and runs of
+    ``crowded`` parcels are listed across tasks.
     """
     kinds = [F.when(F.bool_or(F.col("wellbore_status") == kind), kind) for kind in sorted(CONTACT_TIERS)]
     date_pairs = F.collect_set(F.when(F.isnotnull("start_date"), F.struct("start_date", "sandbox_start")))
-    return footprint.groupBy("parcel_number").agg(
+    aggregates = [
         F.concat_ws(",", *kinds).alias("wellbore_statuses"),
-        distinct_list("well_name").alias("wells"),
-        distinct_list("dev_run").alias("devruns"),
         comma_list(F.sort_array(date_pairs["start_date"])).alias("hz_dates"),
         F.min(lookup("wellbore_status", CONTACT_TIERS)).alias("tier"),
         *_earliest_events(),
-    )
+    ]
+    lists = {"wells": "well_name", "devruns": "dev_run"}
+    parcels = with_lists(footprint, ["parcel_number"], lists, aggregates, crowded)
+    return parcels.selectExpr("parcel_number", "wellbore_statuses", *lists, "hz_dates", "tier", *EARLIEST_COLUMNS)

@@ -2,17 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acreline.plans.budget import actions, costs, footprint, funding, gaps, report, scenarios, summaries
+from acreline.plans.budget import actions, costs, footprint, funding, gaps, ordering, report, scenarios, summaries
 from acreline.plans.budget.stages import Budget
 from acreline.settings import DEFAULTS, Settings
 from acreline.sources.store import KeyedTable
-from acreline.sources.tables import Tables, planning_table, publish
-from acreline.sources.workspace import new_work_folder
+from acreline.sources.tables import Tables, planning_table
+from acreline.sources.warehouse import CatalogTable, output_schema
+from acreline.sources.workspace import new_work_folder, scratch
+from acreline.views.publishing import with_view
 
 
 def title_budget(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The title work and cost of every scheduled parcel per policy, published as the view ``title_budget``."""
-    return publish(report.title_budget(Budget.from_folder(spark, data_dir, settings)), "title_budget")
+    budget = Budget.from_folder(spark, data_dir, settings)
+    return with_view(spark, data_dir, "title_budget", settings, lambda: report.title_budget(budget))
+
+
+def budget_default_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, database: str | None = None
+) -> DataFrame:
+    """Store the budget, and count per policy and column the values that only stand in for missing data.
+
+    The table is ``<database>.title_budget``; the schema defaults to a new one on shared storage.
+    """
+    table = CatalogTable(spark, f"{output_schema(spark, database, 'budget')}.title_budget")
+    with scratch():
+        return report.store_budget(Budget.from_folder(spark, data_dir, settings), table)
+
+
+def title_order_calendar(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The last day to place each needed order, so that it arrives before the parcel's first ownership review."""
+    return ordering.order_calendar(Budget.from_folder(spark, data_dir, settings))
 
 
 def budget_footprint(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acreline.functions.text import recode
+from acreline.operators.lists import crowded_groups
 from acreline.plans.budget import costs
 from acreline.plans.budget.footprint import budget_footprint, closest_contacts, parcel_rollup, with_runs
 from acreline.plans.land.acreage import merged_acreage
@@ -37,10 +38,14 @@ class Budget:
         """The budget over the source tables in a folder."""
         return cls(Tables.from_folder(spark, data_dir), settings)
 
+    @cached_property
+    def _contacts(self) -> DataFrame:
+        return materialized(closest_contacts(self.tables, self.settings))
+
     @cached_property
     def footprint(self) -> DataFrame:
         """One row per scheduled well and piece of land, computed once for the stages that share it."""
-        return with_runs(materialized(closest_contacts(self.tables, self.settings)), self.tables.wells)
+        return with_runs(self._contacts, self.tables.wells)
 
     def scheduled_parcels(self) -> DataFrame:
         """One row per base parcel, with its place, lists, tier and earliest events."""
@@ -50,7 +55,8 @@ class Budget:
         """:meth:`scheduled_parcels` with their total acreage and the lists of their pieces."""
         self.tables.check(*MAP_TABLES, "parcels")
         acreage = merged_acreage(self.footprint, self.tables.parcels, by=["parcel_number"])
-        parcels = costs.with_place(parcel_rollup(self.footprint), self.settings.land)
+        crowded = crowded_groups(self._contacts, ["parcel_number"])
+        parcels = costs.with_place(parcel_rollup(self.footprint, crowded), self.settings.land)
         return parcels.join(acreage, "parcel_number", "left")
 
     def graded_parcels(self) -> DataFrame:

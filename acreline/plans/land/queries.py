@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acreline.plans.land import contacts, regions, schedules, units
 from acreline.settings import DEFAULTS, Settings
-from acreline.sources.tables import Tables, publish
+from acreline.sources.tables import Tables
+from acreline.views.publishing import with_view
 
 
 def fee_in_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active fee agreements on the parcels of each unit, also published as the view ``fee_in_unit``."""
-    return publish(units.fee_in_unit(Tables.from_folder(spark, data_dir)), "fee_in_unit")
+    tables = Tables.from_folder(spark, data_dir)
+    return with_view(spark, data_dir, "fee_in_unit", DEFAULTS, lambda: units.fee_in_unit(tables))
 
 
 def parcel_regions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,39 +1,46 @@
 """Queries on the ownership reviews. Each reads the source tables in ``data_dir``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from acreline.operators.concurrency import side_by_side
 from acreline.plans.land.acreage import merged_acreage
 from acreline.plans.reviews import assignment, deadlines, footprint, reports
 from acreline.plans.staff.teams import review_teams
 from acreline.settings import DEFAULTS, Settings
 from acreline.settings.reviews import TIL, WBCO
-from acreline.sources.store import StoredTable
-from acreline.sources.tables import Tables, planning_table, publish
-from acreline.sources.workspace import new_work_folder
+from acreline.sources.tables import Tables, planning_table
+from acreline.sources.warehouse import CatalogTable, output_schema
+from acreline.views.publishing import REPORT_VIEWS, define_reports, in_folder, with_view
 
 
 def til_review(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Deadline and effort of each parcel's review before first sales, published as the view ``til_review``."""
-    effort = reports.review_effort(Tables.from_folder(spark, data_dir), settings, [TIL])
-    return publish(reports.til_report(effort), "til_review")
+    effort = partial(reports.review_effort, Tables.from_folder(spark, data_dir), settings, [TIL])
+    return reports.til_report(with_view(spark, data_dir, "til_review", settings, effort))
 
 
 def wbco_review(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Deadline and effort of each parcel's review before drilling, published as the view ``wbco_review``."""
-    effort = reports.review_effort(Tables.from_folder(spark, data_dir), settings, [WBCO])
-    return publish(reports.wbco_report(effort), "wbco_review")
+    effort = partial(reports.review_effort, Tables.from_folder(spark, data_dir), settings, [WBCO])
+    return reports.wbco_report(with_view(spark, data_dir, "wbco_review", settings, effort))
 
 
 def combined_review_table(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, database: str | None = None
 ) -> DataFrame:
     """Rebuild the stored table of both reviews with their analyst need, and read it back.
 
-    The table is ``<output_dir>/combined_review_table``; the folder defaults to a new one on shared storage.
+    The table is ``<database>.combined_review_table``, built from the two review views, which are defined beside it.
+    The schema defaults to a new one on shared storage.
     """
-    path = f"{output_dir or new_work_folder(spark, 'reviews')}/combined_review_table"
-    table = StoredTable(spark, path, keep=settings.keep_replaced)
-    table.replace(reports.combined_review(Tables.from_folder(spark, data_dir), settings))
+    Tables.from_folder(spark, data_dir).check(*REPORT_VIEWS["til_review"].tables)
+    schema, views = output_schema(spark, database, "reviews"), ["til_review", "wbco_review"]
+    define_reports(spark, in_folder(spark, data_dir), settings, schema, views)
+    table = CatalogTable(spark, f"{schema}.combined_review_table")
+    til, wbco = side_by_side(spark.table, [f"{schema}.{view}" for view in views])
+    reports.rebuild_combined(til, wbco, table, settings.reviews)
     return table.read()
 
 
@@ -45,7 +52,7 @@ def review_footprint(spark: SparkSession, data_dir: str, settings: Settings = DE
 def review_deadlines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each parcel's review deadlines, counted back from the first well that needs it."""
     contacts = footprint.review_contacts(Tables.from_folder(spark, data_dir), settings)
-    return deadlines.review_deadlines(contacts, settings)
+    return deadlines.listed_deadlines(contacts, settings)
 
 
 def review_parcel_acreage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

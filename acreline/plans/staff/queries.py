@@ -1,16 +1,19 @@
 """Queries on analysts and teams. Each reads the source tables in ``data_dir``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from acreline.plans.staff import productivity, teams
 from acreline.settings import DEFAULTS, Settings
-from acreline.sources.tables import Tables, publish
+from acreline.sources.tables import Tables
+from acreline.views.publishing import with_view
 
 
 def analyst_productivity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rights entered per active day by each analyst, also published as the view ``analyst_productivity``."""
-    report = productivity.analyst_productivity(Tables.from_folder(spark, data_dir), settings)
-    return publish(report, "analyst_productivity")
+    plan = partial(productivity.analyst_productivity, Tables.from_folder(spark, data_dir), settings)
+    return with_view(spark, data_dir, "analyst_productivity", settings, plan)
 
 
 def analyst_daily_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,6 +1,5 @@
 """The source tables of one run."""
 
-import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +8,8 @@ from acreline.operators.concurrency import side_by_side
 from acreline.sources import files
 from acreline.sources.schemas import SCHEMAS, conformed
 
-# Keeps two threads that publish under one name from reading back each other's rows.
-_PUBLISHING = threading.Lock()
+# In a catalog, a source may be a view of two tables whose names end so: its bucketed rows, and the others.
+BUCKETED, LOOSE = "_bucketed", "_loose"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -37,8 +36,11 @@ class Tables:
     that it reads.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self, open_table: Callable[[str], DataFrame], is_split: Callable[[str], bool] = lambda name: False
+    ) -> None:
         self._open_table = open_table
+        self._is_split = is_split
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -49,7 +51,10 @@ class Tables:
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "Tables":
         """Tables or views registered as ``<database>.<name>``."""
-        return cls(lambda name: spark.table(f"{database}.{name}"))
+        return cls(
+            lambda name: spark.table(f"{database}.{name}"),
+            lambda name: spark.catalog.tableExists(f"{database}.{name}{BUCKETED}"),
+        )
 
     @classmethod
     def from_frames(cls, **frames: DataFrame) -> "Tables":
@@ -58,7 +63,17 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """These tables with some swapped out, for what-if runs."""
-        return Tables(lambda name: frames[name] if name in frames else self[name])
+
+        def open_table(name: str) -> DataFrame:
+            return frames[name] if name in frames else self[name] if name in SCHEMAS else self._open_table(name)
+
+        return Tables(open_table, lambda name: name not in frames and self._is_split(name))
+
+    def parts(self, name: str) -> dict[str, DataFrame]:
+        """A table's rows under ``BUCKETED`` and ``LOOSE``. All are loose unless it was stored in those two parts."""
+        if not self._is_split(name):
+            return {LOOSE: self[name]}
+        return {part: conformed(name, self._open_table(name + part)) for part in (BUCKETED, LOOSE)}
 
     def check(self, *names: str) -> None:
         """Open these tables now and together, so that a schema fault surfaces before any work is done."""
@@ -74,10 +89,3 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(f"there is no source table named {name}")
         return self[name]
-
-
-def publish(rows: DataFrame, view: str) -> DataFrame:
-    """Create or replace a session view, and return its rows as later queries will read them."""
-    with _PUBLISHING:
-        rows.createOrReplaceTempView(view)
-        return rows.sparkSession.table(view)

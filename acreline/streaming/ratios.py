@@ -41,8 +41,7 @@ class CountyRatios(LiveTable):
     def _additions(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's rights per parcel, with a ``parcel_count`` of 0 where an earlier batch has counted it."""
         by_tract = rights_by_tract(batch, self.settings.ownership)
-        touched = self.tables.replacing(tracts=self.tables.tracts.join(by_tract, "tract_id", "left_semi"))
-        reached = rights_by_parcel(by_tract, touched, self.settings.ownership)
+        reached = rights_by_parcel([by_tract], self.tables, self.settings.ownership)
         parcel = F.struct(*COUNTY_KEY, "gis_link")
         reached = materialized(reached.withColumns({"parcel": parcel, "bucket": F.pmod(F.hash(parcel), _BUCKETS)}))
         if not self._counted.exists():
