@@ -1,143 +1,134 @@
-"""Giving every review an analyst and a week.
+"""Giving every review an analyst, a place in their queue and a week.
 
-Reviews with the same deadline and effort are interchangeable, so they are counted into lots, and a team's
-calendar is planned from those counts (see :mod:`~acreline.plans.reviews.team_plan`). Each review then finds its
-booking by its turn within its lot, and its dates from its analyst's working time.
+Reviews with the same deadline and workdays are interchangeable, so they are counted into lots. Workdays come from
+the county, so the calendar and the counties bound the number of lots, however many parcels there are.
 
-An analyst does one review at a time, Monday to Friday. Work runs on over weekends and absences.
+1. Running sums over each team's pooled working time admit the most reviews that can be on time.
+2. :mod:`~acreline.plans.reviews.sharing` splits the count of each lot among the analysts.
+3. Each analyst's late reviews are merged into their punctual ones wherever they first delay none of them.
+4. A running sum of workdays along each queue gives the finishing dates.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from acreline.functions.numbers import whole_quotient
 from acreline.operators.joins import skew_join
-from acreline.operators.running import with_position
+from acreline.operators.running import with_position, with_running
 from acreline.plans.reviews.deadlines import PARCEL_KEY
-from acreline.plans.reviews.team_plan import BOOKINGS, plan_team
+from acreline.plans.reviews.sharing import BOOKINGS, TOLERANCE, share_lots
+from acreline.plans.reviews.working_time import finish_date, supply_before, with_stretches, workdays_before
 from acreline.sources.schemas import PLANNING_SCHEMAS, no_rows
 from acreline.sources.workspace import materialized
 
-WORKDAYS_PER_WEEK = 5
-# Effort is booked in whole hundredths of a workday, rounded up.
-UNITS_PER_WORKDAY = 100
-# Assumed for a review without an estimate when its track has none to average.
-FALLBACK_WORKDAYS = 1.0
+# A review counts as finished when no more than this is left of it.
+FINISHED_WORKDAYS = 1e-6
 
-_LOT = ["category", "due_day", "effort"]
+_LOT = ["category", "due_day", "workdays"]
+_ANALYST = ["category", "user_id"]
 
 
 def sized_reviews(combined: DataFrame) -> DataFrame:
-    """One row per track and parcel with its ``workdays``: its largest estimate, else the track's mean."""
+    """One row per track and parcel with its ``workdays``: its largest estimate, else the track's mean, else 0."""
     reviews = materialized(
         combined.groupBy(*PARCEL_KEY, "ooc_review_date").agg(F.max("analyst_workdays_per_parcel").alias("estimate"))
     )
     # One row per track, which bounds the broadcast.
-    means = reviews.groupBy("category").agg(F.round(F.avg("estimate"), 2).alias("mean"))
+    means = materialized(reviews.groupBy("category").agg(F.avg("estimate").alias("mean")))
     return reviews.join(F.broadcast(means), "category").select(
-        *PARCEL_KEY,
-        "ooc_review_date",
-        F.coalesce("estimate", "mean", F.lit(FALLBACK_WORKDAYS)).alias("workdays"),
-        F.isnull("estimate").alias("workdays_assumed"),
+        *PARCEL_KEY, "ooc_review_date", F.coalesce("estimate", "mean", F.lit(0.0)).alias("workdays")
     )
 
 
 def assign_reviews(
     reviews: DataFrame, analysts: DataFrame, today: date, availability: DataFrame | None = None
 ) -> DataFrame:
-    """Add an analyst, ``week_start``, ``start_date``, ``finish_date`` and ``on_time`` to :func:`sized_reviews`.
+    """Add ``user_id``, ``work_order``, ``finish_date``, ``week_start`` and ``on_time`` to :func:`sized_reviews`.
 
-    ``analysts`` holds ``(category, user_id, user_name)``, and ``availability`` their absences and part-time
-    periods. Work begins on the first Monday from ``today`` on. ``week_start`` is the Monday of the week in which
-    a review starts, and it is on time if it finishes by its deadline. A track without analysts keeps its
-    reviews, unassigned.
-
-    A planning task sees one row per lot, never single reviews, so the calendar and the counties bound its size.
+    ``analysts`` holds ``(category, user_id)``, and ``availability`` their absences and part-time periods. From the
+    first Monday from ``today`` on, each works through their queue without a pause. ``week_start`` is the Monday of
+    the week in which a review is finished. A track without analysts keeps its reviews, unassigned.
     """
     monday = today + timedelta(days=-today.weekday() % 7)
     if availability is None:
         availability = no_rows(reviews.sparkSession, PLANNING_SCHEMAS["staff_availability"])
-    calendars = materialized(working_time(analysts, availability, monday))
-
-    measured = reviews.withColumns(
-        {
-            "due_day": _workdays_before(F.date_add("ooc_review_date", 1), monday),
-            "effort": F.greatest(F.ceil(F.round(F.col("workdays") * UNITS_PER_WORKDAY, 4)), F.lit(1)),
-        }
-    )
-    queued = with_position(measured, "position", order=[*_LOT, "parcel_number"])
-    lots = queued.groupBy(*_LOT).agg(F.min("position").alias("first_position"), F.count("*").alias("reviews"))
-    bookings = lots.groupBy("category").cogroup(calendars.groupBy("category")).applyInPandas(plan_team, BOOKINGS)
-    details = F.struct("first_position", "user_id", "first_start", "stride")
-    by_lot = bookings.groupBy(*_LOT).agg(F.sort_array(F.collect_list(details)).alias("bookings"))
-
-    booking = _last_reached("bookings", "first_position", F.col("position"))
-    booked = skew_join(queued, by_lot, _LOT, "left").withColumn("booking", booking).select(*queued.columns, "booking.*")
-    start = F.floor(F.col("first_start") + (F.col("position") - F.col("first_position")) * F.col("stride"))
-    dates = {"start_date": _date_of(start, monday), "finish_date": _date_of(start + F.col("effort") - 1, monday)}
+    calendars = materialized(with_stretches(analysts.select(*_ANALYST), availability, monday))
+
+    dated = reviews.withColumn("due_day", workdays_before(F.date_add("ooc_review_date", 1), monday))
+    queued = with_position(dated, "position", order=[*_LOT, "parcel_number"])
+    counted = queued.groupBy(*_LOT).agg(F.min("position").alias("first_position"), F.count("*").alias("reviews"))
+    lots = materialized(with_admitted(counted, calendars))
+    shared = lots.groupBy("category").cogroup(calendars.groupBy("category")).applyInPandas(share_lots, BOOKINGS)
+    described = shared.join(lots.select(*_LOT, "first_position"), ["category", "first_position"])
+    bookings = _sequenced(described.join(calendars, _ANALYST).withColumn("supplied", supply_before(F.col("due_day"))))
+
+    own = F.try_element_at(F.filter("bookings", lambda each: each["from_position"] <= F.col("position")), F.lit(-1))
+    booked = skew_join(queued, bookings, _LOT, "left").withColumn("booking", own).select(*queued.columns, "booking.*")
+    late_through = F.col("before") + (F.col("position") - F.col("from_position") + 1) * F.col("workdays")
+    placed = booked.withColumn("delay", F.when(F.col("punctual"), F.col("spare") + TOLERANCE).otherwise(late_through))
+    sums = {"work_order": ("sum", F.lit(1)), "through": ("sum", F.col("workdays"))}
+    worked = with_running(materialized(placed), sums, ["delay", "punctual", "turn", "position"], _ANALYST)
     return (
-        skew_join(booked, calendars, ["category", "user_id"], "left")
-        .withColumns(dates)
+        skew_join(worked, calendars, _ANALYST, "left")
+        .withColumn("finish_date", finish_date(F.col("through") - FINISHED_WORKDAYS, monday))
         .select(
             *reviews.columns,
             "user_id",
-            "user_name",
-            F.trunc("start_date", "week").alias("week_start"),
-            *dates,
+            F.when(F.isnotnull("user_id"), F.col("work_order")).alias("work_order"),
+            "finish_date",
+            F.trunc("finish_date", "week").alias("week_start"),
             F.coalesce(F.col("finish_date") <= F.col("ooc_review_date"), F.lit(False)).alias("on_time"),
         )
     )
 
 
-def working_time(analysts: DataFrame, availability: DataFrame, monday: date) -> DataFrame:
-    """Add each analyst's ``stretches``: from workday ``day`` on, ``rate`` units a day, after ``before`` in all.
+def with_admitted(lots: DataFrame, calendars: DataFrame) -> DataFrame:
+    """Add how many reviews of each lot are ``admitted``: shortest first, which lets most fit the team's pooled time.
 
-    Where periods overlap, the lowest share holds. Shares are held between 0 and 1. A period without dates or a
-    share, or that ends before it starts, is ignored. After the last period everyone works full days.
+    The work that cannot be on time is the largest excess of work due over time supplied, at any deadline. A lot is
+    admitted as far as adding it to all shorter reviews, and to the earlier ones of its size, does not raise that.
     """
-    period = F.struct(
-        F.greatest(_workdays_before(F.col("from_date"), monday), F.lit(0)).alias("first"),
-        _workdays_before(F.date_add("to_date", 1), monday).alias("end"),
-        F.floor(F.greatest(F.least("work_share", F.lit(1)), F.lit(0)) * UNITS_PER_WORKDAY).cast("long").alias("rate"),
-    )
-    periods = (
-        availability.dropna(subset=["from_date", "to_date", "work_share"])
-        .filter(period["first"] < period["end"])
-        .groupBy("user_id")
-        .agg(F.collect_set(period).alias("periods"))
+    due = lots.filter("due_day > 0")
+    deadlines = due.select("category", "due_day").distinct().join(calendars, "category")
+    supply = deadlines.groupBy("category", "due_day").agg(F.sum(supply_before(F.col("due_day"))).alias("supply"))
+    sizes = F.collect_set("workdays").over(Window.partitionBy("category"))
+    of_size = Window.partitionBy("category", "size")
+    so_far, from_here = of_size.orderBy("due_day"), of_size.orderBy(F.desc("due_day"))
+    own, excess = F.col("own"), F.col("excess")
+    overflow = F.greatest(F.max(excess + own).over(so_far), F.max(excess).over(from_here) + own, F.lit(0))
+    fitting = own - overflow + F.greatest(F.max(excess).over(of_size), F.lit(0))
+    counts = (
+        due.withColumn("sizes", sizes)
+        .withColumn("size", F.explode("sizes"))
+        .groupBy("category", "size", "due_day")
+        .agg(
+            F.expr("sum(if(workdays < size, workdays * reviews, 0)) AS shorter"),
+            F.expr("sum(if(workdays = size, workdays * reviews, 0)) AS own"),
+        )
+        .join(supply, ["category", "due_day"])
+        .withColumns({"own": F.sum(own).over(so_far), "excess": F.sum("shorter").over(so_far) - F.col("supply")})
+        .withColumn("taken", F.floor(F.try_divide(fitting + TOLERANCE, "size")))
+        .withColumn("admitted", F.col("taken") - F.lag("taken", default=0).over(so_far))
+        .selectExpr("category", "due_day", "size AS workdays", "admitted")
     )
-    own = F.coalesce("periods", F.array())
-
-    def stretch(day: Column, before: Column) -> Column:
-        covering = F.filter(own, lambda each: (each["first"] <= day) & (day < each["end"]))
-        rate = F.coalesce(F.array_min(covering["rate"]), F.lit(UNITS_PER_WORKDAY))
-        return F.array(F.struct(day.alias("day"), rate.alias("rate"), before.alias("before")))
-
-    def extended(so_far: Column, day: Column) -> Column:
-        last = F.element_at(so_far, -1)
-        return F.concat(so_far, stretch(day, last["before"] + (day - last["day"]) * last["rate"]))
+    costless = F.when(F.col("due_day") > 0, F.col("reviews")).otherwise(0)
+    return lots.join(counts, _LOT, "left").withColumn("admitted", F.least(F.coalesce("admitted", costless), "reviews"))
 
-    zero = F.lit(0).cast("long")
-    changes = F.sort_array(F.array_remove(F.array_union(own["first"], own["end"]), 0))
-    stretches = F.aggregate(changes, stretch(zero, zero), extended).alias("stretches")
-    return analysts.join(periods, "user_id", "left").select(*analysts.columns, stretches)
 
+def _sequenced(bookings: DataFrame) -> DataFrame:
+    """Per lot, its ``bookings``. Each takes the lot's reviews ``from_position`` on.
 
-def _workdays_before(day: Column, monday: date) -> Column:
-    """The workdays from ``monday`` up to the day, which is also the number of the first workday from it on."""
-    days = F.datediff(day, F.lit(monday))
-    return F.floor(days / 7) * WORKDAYS_PER_WEEK + F.least(F.pmod(days, 7), F.lit(WORKDAYS_PER_WEEK))
-
-
-def _date_of(unit: Column, monday: date) -> Column:
-    """The date on which the row's analyst works the given unit of time, counted from 0."""
-    stretch = _last_reached("stretches", "before", unit)
-    workday = stretch["day"] + whole_quotient(unit - stretch["before"], stretch["rate"])
-    days = F.floor(workday / WORKDAYS_PER_WEEK) * 7 + workday % WORKDAYS_PER_WEEK
-    return F.date_add(F.lit(monday), days.cast("int"))
-
-
-def _last_reached(ordered: str, field: str, value: Column) -> Column:
-    return F.try_element_at(F.filter(ordered, lambda each: each[field] <= value), F.lit(-1))
+    It has ``before`` workdays of its own kind ahead of it. A punctual one can let ``spare`` workdays of late work
+    go first without making itself or a later one late.
+    """
+    work, queue = F.col("reviews") * F.col("workdays"), Window.partitionBy(*_ANALYST, "punctual")
+    in_lot = Window.partitionBy(*_LOT).orderBy(F.desc("punctual"), "user_id", "turn")
+    details = F.struct("from_position", "user_id", "punctual", "turn", "before", "spare")
+    return (
+        bookings.withColumn("before", F.sum(work).over(queue.orderBy("turn")) - work)
+        .withColumn("spare", F.min(F.col("supplied") - F.col("before") - work).over(queue.orderBy(F.desc("turn"))))
+        .withColumn("from_position", F.col("first_position") + F.sum("reviews").over(in_lot) - F.col("reviews"))
+        .groupBy(*_LOT)
+        .agg(F.sort_array(F.collect_list(details)).alias("bookings"))
+    )

@@ -1,21 +1,23 @@
 """Assigning reviews: the plan is feasible, level and close to the best possible."""
 
+import bisect
 import heapq
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import product
+from itertools import accumulate, product
 
 import pyarrow.parquet as pq
 import pytest
 
 from acreline.plans.reviews.assignment import assign_reviews
 from acreline.plans.reviews.queries import review_assignment
-from acreline.plans.reviews.team_plan import Lot, WorkingTime, share_punctual
 from tests.support.compare import by_key, defined_rows
 from tests.support.tables import arrow_table
 
 TODAY, FIRST_MONDAY = date(2023, 6, 1), date(2023, 6, 5)
+WORKDAYS = [FIRST_MONDAY + timedelta(weeks=week, days=day) for week in range(1000) for day in range(5)]
+REVIEWS = "category string, parcel_number string, ooc_review_date date, workdays double"
 
 
 def friday(week: int) -> date:
@@ -25,8 +27,8 @@ def friday(week: int) -> date:
 def plan(spark, reviews, team_size, periods=()):
     """Assign ``(deadline, workdays)`` reviews to a team, check the plan, and return them in the order given."""
     rows = [("TIL", f"{number:05}", *review) for number, review in enumerate(reviews)]
-    work = spark.createDataFrame(rows, "category string, parcel_number string, ooc_review_date date, workdays double")
-    team = spark.range(team_size).selectExpr("'TIL' AS category", "id AS user_id", "string(id) AS user_name")
+    work = spark.createDataFrame(rows, REVIEWS)
+    team = spark.range(team_size).selectExpr("'TIL' AS category", "id AS user_id")
     columns = ("user_id", "from_date", "to_date", "work_share")
     away = arrow_table("staff_availability", [dict(zip(columns, period)) for period in periods])
     assigned = by_key(assign_reviews(work, team, TODAY, spark.createDataFrame(away)), "parcel_number")
@@ -37,26 +39,29 @@ def plan(spark, reviews, team_size, periods=()):
 
 
 def assert_workable(assigned, periods) -> None:
-    """Live through every analyst's calendar day by day, and require each review to be done between its dates."""
-    shares, queues = {}, defaultdict(list)
-    for period in (period for period in periods if None not in map(period.get, ("from_date", "to_date", "work_share"))):
-        for offset in range((period["to_date"] - period["from_date"]).days + 1):
-            key = period["user_id"], period["from_date"] + timedelta(offset)
-            shares[key] = min(shares.get(key, 1), max(float(period["work_share"]), 0))
-    for row in sorted(assigned, key=lambda row: (row.start_date, row.finish_date)):
-        assert row.week_start == row.start_date - timedelta(row.start_date.weekday()) >= FIRST_MONDAY
-        assert row.on_time == (row.finish_date <= row.ooc_review_date)
-        queues[row.user_id].append(row)
-    for user, queue in queues.items():
-        day, time_left = TODAY, 0.0
-        for row in queue:
-            if day < row.start_date:
-                day, time_left = row.start_date - timedelta(1), 0.0
-            time_left -= row.workdays
-            while time_left < -1e-6:
-                day += timedelta(1)
-                time_left += shares.get((user, day), 1) * (day.weekday() < 5)
-            assert day <= row.finish_date
+    """Live through every analyst's calendar day by day. No last review may be much better off with a teammate."""
+    queues, supplies = defaultdict(list), {}
+    for row in sorted(assigned, key=lambda row: row.work_order):
+        queues[row.category, row.user_id].append(row)
+    dated = [period for period in periods if None not in map(period.get, ("from_date", "to_date", "work_share"))]
+    for _, user in queues:
+        shares = [1.0] * len(WORKDAYS)
+        for period in (period for period in dated if period["user_id"] == user and 0 <= period["work_share"] <= 1):
+            days = slice(bisect.bisect_left(WORKDAYS, period["from_date"]), bisect.bisect(WORKDAYS, period["to_date"]))
+            shares[days] = [min(share, float(period["work_share"])) for share in shares[days]]
+        supplies[user] = list(accumulate(shares))
+
+    def finish(user: int, work: float) -> date:
+        return WORKDAYS[bisect.bisect_left(supplies[user], work - 1e-6)]
+
+    loads = {analyst: sum(row.workdays for row in queue) for analyst, queue in queues.items()}
+    for (category, user), queue in queues.items():
+        assert [row.work_order for row in queue] == list(range(1, len(queue) + 1))
+        for row, work in zip(queue, accumulate(row.workdays for row in queue)):
+            assert row.finish_date == finish(user, work) and row.on_time == (row.finish_date <= row.ooc_review_date)
+            assert row.week_start == row.finish_date - timedelta(row.finish_date.weekday())
+        moved = (finish(mate, load + queue[-1].workdays) for (own, mate), load in loads.items() if own == category)
+        assert queue[-1].finish_date - min(moved) <= timedelta(14)
 
 
 def most_on_time(reviews, days_until) -> int:
@@ -94,20 +99,22 @@ def test_an_overloaded_team_misses_nearly_as_few_deadlines_as_possible(spark):
     assert max(totals) <= 1.05 * min(totals)
 
 
-def test_small_teams_match_an_exhaustive_search():
-    dice, shortfalls = random.Random(17), Counter()
-    for _ in range(150):
+def test_small_teams_match_an_exhaustive_search(spark):
+    dice, rows, teams, best = random.Random(17), [], [], {}
+    for case in map(str, range(150)):
         team_size = dice.randint(1, 3)
         reviews = [(dice.randint(1, 7), dice.randint(1, 5)) for _ in range(9 - team_size)]
-        best = max(
+        best[case] = max(
             sum(most_on_time([r for r, s in zip(reviews, seats) if s == seat], int) for seat in range(team_size))
             for seats in product(range(team_size), repeat=len(reviews))
         )
-        full_time = WorkingTime([[{"day": 0, "rate": 1, "before": 0}]] * team_size)
-        lots = [Lot(*review, count) for review, count in sorted(Counter(reviews).items())]
-        shares, slack = share_punctual(lots, full_time)
-        assert slack.min() >= 0
-        shortfalls[best - shares.sum()] += 1
+        rows += [(case, str(n), WORKDAYS[days - 1], float(size)) for n, (days, size) in enumerate(reviews)]
+        teams += [(case, seat) for seat in range(team_size)]
+    analysts = spark.createDataFrame(teams, "category string, user_id long")
+    assigned = assign_reviews(spark.createDataFrame(rows, REVIEWS), analysts, TODAY).collect()
+    assert_workable(assigned, [])
+    on_time = Counter(row.category for row in assigned if row.on_time)
+    shortfalls = Counter(best[case] - on_time[case] for case in best)
     assert set(shortfalls) <= {0, 1} and shortfalls[1] <= 3
 
 
@@ -124,14 +131,16 @@ def test_a_full_calendar_misses_nothing(spark, reviews, team_size):
     assert all(row.on_time for row in plan(spark, reviews, team_size))
 
 
-def test_a_peak_is_levelled_over_earlier_weeks_and_backlog_starts_at_once(spark):
-    assigned, loads = plan(spark, [(friday(9), 1.0)] * 36 + [(TODAY, 2.5)] * 4, team_size=2), Counter()
-    for row in assigned:
-        loads[row.user_id, row.week_start] += row.workdays
+def test_the_load_is_level_and_backlog_starts_at_once(spark):
+    assigned = plan(spark, [(friday(9), 1.0)] * 36 + [(TODAY, 2.5)] * 4, team_size=2)
     assert [row.on_time for row in assigned] == [True] * 36 + [False] * 4
-    assert loads == {
-        (user, FIRST_MONDAY + timedelta(weeks=week)): 2 if week else 5 for user in (0, 1) for week in range(10)
-    }
+    assert [sum(row.workdays for row in assigned if row.user_id == user) for user in (0, 1)] == [23, 23]
+    assert {row.week_start for row in assigned[36:]} == {FIRST_MONDAY}
+
+
+def test_no_last_review_waits_out_a_long_absence(spark):
+    assigned = plan(spark, [(friday(200), 1.5)] * 12, team_size=2, periods=[(0, "2023-06-07", "2023-06-30", 0)])
+    assert max(row.finish_date for row in assigned) <= friday(4)
 
 
 def test_one_long_review_gives_way_to_several_short_ones(spark):
@@ -146,7 +155,8 @@ def test_long_overdue_reviews_delay_no_others(spark):
 
 def test_absences_and_part_time_take_working_time_away(spark):
     periods = [
-        (0, "2023-05-01", "2023-06-30", -1),
+        (0, "2023-05-01", "2023-06-30", 0),
+        (1, "2023-06-14", "2023-06-14", -1),
         (1, "2023-06-05", "2023-06-12", "0.5"),
         (1, "2023-06-05", "2023-06-06", 0),
         (1, "2023-06-13", "2023-06-13", 7),
@@ -154,9 +164,9 @@ def test_absences_and_part_time_take_working_time_away(spark):
         (1, "2023-06-01", None, 0),
     ]
     (row,) = plan(spark, [(date(2023, 6, 14), 3.5)], team_size=2, periods=periods)
-    assert (row.user_id, row.start_date, row.finish_date) == (1, date(2023, 6, 7), date(2023, 6, 14))
+    assert (row.user_id, row.week_start, row.finish_date) == (1, date(2023, 6, 12), date(2023, 6, 14))
 
 
 def test_a_track_without_analysts_keeps_its_reviews_unassigned(spark):
     (row,) = plan(spark, [(friday(3), 1.0)], team_size=0)
-    assert (row.user_id, row.week_start, row.on_time) == (None, None, False)
+    assert row[4:] == (None, None, None, None, False)
