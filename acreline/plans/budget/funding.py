@@ -3,28 +3,28 @@
 A well is *cleared* once every order that it needs is funded, in its drilling year or earlier. Clearing the
 most wells is a knapsack problem in which items share their weight, and is NP-hard, so this is a greedy method.
 Each pass splits the price of every open order among the wells that want it, shortlists the wells with the
-lightest burden, and cuts the list into shards of neighbours. Every shard spends its part of each year's money
-well by well. The next pass pools what they leave over, and sees their orders as paid.
+lightest burden, and cuts the list into shards of neighbours. Every shard gets money by its share of the burden
+and spends it well by well. The next pass pools what they leave over, and sees their orders as paid.
 
-Passes go on until no well fits the money that is left. Whatever the data, no year exceeds its limit and every
-funded order helps to clear a well.
+Passes go on until no well is known to fit the money that is left. Whatever the data, no year exceeds its limit and
+every funded order helps to clear a well.
 """
 
 from collections.abc import Mapping
 from decimal import ROUND_DOWN, Decimal
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acreline.functions.numbers import MONEY, MONEY_TOTAL, total
+from acreline.functions.numbers import MONEY, MONEY_TOTAL, rounded_quotient, total
 from acreline.functions.text import is_any, lookup
-from acreline.operators.joins import flag_matches, skew_join
+from acreline.operators.joins import skew_join
 from acreline.operators.running import with_running
 from acreline.plans.budget.actions import needs_order
-from acreline.plans.budget.purchasing import Purses, clear_wells, paying_years
+from acreline.plans.budget.purchasing import DOES_NOT_FIT, FITS, Purses, clear_wells, paying_years
 from acreline.plans.budget.stages import Budget
-from acreline.plans.orders.prices import PRODUCTS, price_book
 from acreline.settings.budget import FundingRules
 from acreline.sources.workspace import held, materialized, release, scratch_result
 
@@ -35,26 +35,40 @@ SHORTLIST_REACH = 1.5
 # For the shortlist, wells are counted by burden in steps of one percent.
 STEPS_PER_LOG_UNIT = 100
 
+CLEARED = "cleared"
 
-def well_needs(budget: Budget) -> DataFrame:
-    """One row per well on the production schedule and order that it needs under the policy in force.
 
-    ``due_year`` is the drilling year, or the current one if that has passed. An order without a forecast is
-    not free: it takes the mean forecast price of the same work, and stays null if there is none.
+class Funding(NamedTuple):
+    """What :func:`plan_funding` decided on, and what it decided."""
+
+    orders: DataFrame
+    needs: DataFrame
+    limits: Mapping[int, Decimal]
+    funded: DataFrame
+
+
+def priced_orders(budget: Budget) -> DataFrame:
+    """``parcel_number, title_order_action, price`` of every order that the policy in force needs.
+
+    An order without a forecast takes the mean price of the other orders for the same work, or 0 if none has one.
     """
-    means = [F.avg(product.price_column).cast(MONEY).alias(product.budget_action) for product in PRODUCTS]
-    typical = price_book(budget.tables.cost_forecasts).agg(*means).unpivot([], None, "title_order_action", "typical")
     orders = budget.current_policy().filter(needs_order())
+    orders = materialized(orders.select("parcel_number", "title_order_action", "action_price"))
+    mean = rounded_quotient(F.sum("action_price"), F.count("action_price"), 18, 2).alias("mean")
     # One row per product, which bounds the broadcast.
-    priced = orders.join(F.broadcast(typical), "title_order_action", "left").selectExpr(
-        "parcel_number",
-        "title_order_action",
-        "coalesce(action_price, typical) AS price",
-        "action_price IS NULL AS price_estimated",
-    )
+    means = F.broadcast(orders.groupBy("title_order_action").agg(mean))
+    price = F.coalesce("action_price", "mean", F.lit(0)).cast(MONEY).alias("price")
+    return orders.join(means, "title_order_action").select("parcel_number", "title_order_action", price)
+
+
+def well_needs(budget: Budget, orders: DataFrame) -> DataFrame:
+    """One row per well on the production schedule and one of the :func:`priced_orders` on its parcels.
+
+    ``due_year`` is the drilling year, or the current one if that has passed.
+    """
     due_year = F.greatest(F.year("start_date"), F.lit(budget.settings.as_of.year)).alias("due_year")
     contacts = budget.footprint.filter(F.isnotnull("start_date")).select("well_uid", due_year, "parcel_number")
-    return skew_join(contacts.distinct(), priced, "parcel_number")
+    return skew_join(contacts.distinct(), orders, "parcel_number")
 
 
 def select_orders(needs: DataFrame, limits: Mapping[int, Decimal], shard_needs: int = SHARD_NEEDS) -> DataFrame:
@@ -63,13 +77,11 @@ def select_orders(needs: DataFrame, limits: Mapping[int, Decimal], shard_needs:
     A well's orders may be paid in different years. An order that is funded too late for a well stays open for
     it. If that well is chosen, the order moves to an earlier year and the later one gets its money back.
     """
-    cents = F.when(F.isnotnull("price"), (_outlay() * 100).cast("long")).alias("cents")
-    needs = needs.select("well_uid", "due_year", "parcel_number", cents)
+    needs = _in_cents(needs)
     funded = needs.select("parcel_number", "cents", F.col("due_year").alias("funding_year")).limit(0)
     wells_before = None
     while True:
-        spent = dict(funded.groupBy("funding_year").agg(F.sum("cents")).collect())
-        purses = {year: max(int(limit * 100), 0) - spent.get(year, 0) for year, limit in limits.items()}
+        purses = _purses(limits, funded)
         with held(_affordable(_unmet(needs, funded.drop("cents")), purses)) as affordable:
             if not (wells := affordable.select("well_uid").distinct().count()):
                 return funded.drop("cents")
@@ -79,28 +91,31 @@ def select_orders(needs: DataFrame, limits: Mapping[int, Decimal], shard_needs:
         release(earlier)
 
 
-def funded_orders(budget: Budget, allotments: DataFrame | None = None) -> DataFrame:
-    """Every order that a scheduled well needs, with the year that funds it, if any, and the wells it clears.
-
-    ``yearly_limit`` is that of the funding year, or of the year in which an unfunded order is needed.
-    """
-    needs = materialized(well_needs(budget))
-    this_year = budget.settings.as_of.year
+def plan_funding(budget: Budget, allotments: DataFrame | None = None) -> Funding:
+    """Select the orders to fund under the :func:`yearly_limits`."""
+    orders = priced_orders(budget)
+    needs, this_year = materialized(well_needs(budget, orders)), budget.settings.as_of.year
     years = range(this_year, (needs.agg(F.max("due_year")).first()[0] or this_year) + 1)
     limits = yearly_limits(needs, years, budget.settings.funding, allotments)
-    funded = select_orders(needs, limits)
-    limit = lookup(F.coalesce("funding_year", "needed_year"), limits).cast(MONEY_TOTAL)
-    return (
-        flag_matches(needs, _unmet(needs, funded), "well_uid", "blocked")
-        .groupBy("parcel_number", "title_order_action", "price", "price_estimated")
-        .agg(
-            F.min("due_year").alias("needed_year"),
-            F.count("*").alias("wells_needing"),
-            F.count_if(~F.col("blocked")).alias("wells_cleared"),
-        )
-        .join(funded, "parcel_number", "left")
-        .withColumns({"funded": F.isnotnull("funding_year"), "yearly_limit": limit})
-    )
+    return Funding(orders, needs, limits, select_orders(needs, limits))
+
+
+def funded_orders(plan: Funding) -> DataFrame:
+    """Every needed order with the year that funds it, if any."""
+    return plan.orders.join(plan.funded.withColumnRenamed("funding_year", "funded_year"), "parcel_number", "left")
+
+
+def well_outcomes(plan: Funding) -> DataFrame:
+    """Each well that needs an order: its ``due_year``, ``orders``, ``open_orders`` and ``outcome``.
+
+    A well that is not cleared either does not fit the money that is left, or is undecided because the search for
+    a way to pay for it was broken off.
+    """
+    needs = _in_cents(plan.needs)
+    purses = _purses(plan.limits, needs.select("parcel_number", "cents").distinct().join(plan.funded, "parcel_number"))
+    wells = needs.groupBy("well_uid", "due_year").agg(F.count("*").alias("orders"))
+    verdicts = _verdicts(_unmet(needs, plan.funded), purses)
+    return wells.join(verdicts, ["well_uid", "due_year"], "left").fillna({"open_orders": 0, "outcome": CLEARED})
 
 
 def yearly_limits(
@@ -131,17 +146,33 @@ def _unmet(needs: DataFrame, funded: DataFrame) -> DataFrame:
     return decided.filter("funding_year IS NULL OR funding_year > due_year").drop("funding_year")
 
 
-def _affordable(unmet: DataFrame, purses: Purses) -> DataFrame:
-    """The needs of the wells that the remaining money could clear if it went to them alone."""
+def _in_cents(needs: DataFrame) -> DataFrame:
+    cents = F.when(F.isnotnull("price"), (_outlay() * 100).cast("long")).alias("cents")
+    return needs.select("well_uid", "due_year", "parcel_number", cents)
+
 
-    @F.pandas_udf("boolean")
-    def fits(prices: pd.Series, due_years: pd.Series) -> pd.Series:
-        plans = (paying_years(map(int, cents), due_year, purses) for cents, due_year in zip(prices, due_years))
-        return pd.Series([plan is not None for plan in plans], dtype=bool)
+def _purses(limits: Mapping[int, Decimal], funded: DataFrame) -> Purses:
+    spent = dict(funded.groupBy("funding_year").agg(F.sum("cents")).collect())
+    return {year: max(int(limit * 100), 0) - spent.get(year, 0) for year, limit in limits.items()}
 
-    wells = unmet.groupBy("well_uid", "due_year").agg(F.collect_list("cents").alias("prices"), F.count("*").alias("n"))
-    all_priced = wells.filter("size(prices) = n")
-    return skew_join(unmet, all_priced.filter(fits("prices", "due_year")), "well_uid", "left_semi")
+
+def _verdicts(unmet: DataFrame, purses: Purses) -> DataFrame:
+    """Per well, its ``open_orders`` and as its ``outcome`` whether all the remaining money could pay for them."""
+
+    @F.pandas_udf("string")
+    def verdicts(prices: pd.Series, due_years: pd.Series) -> pd.Series:
+        searches = (paying_years(map(int, cents), due_year, purses) for cents, due_year in zip(prices, due_years))
+        return pd.Series([verdict for verdict, _ in searches], dtype=object)
+
+    open_orders = F.count("*").alias("open_orders")
+    wells = unmet.groupBy("well_uid", "due_year").agg(F.collect_list("cents").alias("prices"), open_orders)
+    outcome = F.when(F.size("prices") == F.col("open_orders"), verdicts("prices", "due_year")).otherwise(DOES_NOT_FIT)
+    return wells.withColumn("outcome", outcome).drop("prices")
+
+
+def _affordable(unmet: DataFrame, purses: Purses) -> DataFrame:
+    """The needs of the wells that the remaining money could clear if it went to them alone."""
+    return skew_join(unmet, _verdicts(unmet, purses).filter(F.col("outcome") == FITS), "well_uid", "left_semi")
 
 
 def _with_parts(needs: DataFrame) -> DataFrame:
@@ -168,15 +199,27 @@ def _after_pass(funded: DataFrame, needs: DataFrame, purses: Purses, reach: floa
     (listed_needs,) = listed.agg(total("needs")).first()
     shards = max(1, round(listed_needs / shard_needs)) if reach else 1
     shard = F.floor((F.col("through") - F.col("needs")) * shards / max(listed_needs, 1)).alias("shard")
-    allowance = {year: cents // shards for year, cents in purses.items()}
-    bought = (
-        skew_join(parts, listed.select("well_uid", shard), "well_uid")
-        .groupBy("shard")
-        .applyInPandas(lambda frame: clear_wells(frame, allowance), funded.schema.toNullable())
-    )
+    sharded = listed.withColumn("shard", shard).withColumn("claim", F.ceil("burden") + 1)
+    claims = dict(sharded.groupBy("due_year").agg(F.sum("claim")).collect())
+
+    def spend(frame: pd.DataFrame) -> pd.DataFrame:
+        own = frame.drop_duplicates("well_uid").groupby("due_year")["claim"].sum().to_dict()
+        return clear_wells(frame, _allowance(purses, own, claims))
+
+    members = skew_join(parts, sharded.select("well_uid", "shard", "claim"), "well_uid")
+    bought = members.groupBy("shard").applyInPandas(spend, funded.schema.toNullable())
     return funded.union(bought).groupBy("parcel_number", "cents").agg(F.min("funding_year").alias("funding_year"))
 
 
+def _allowance(purses: Purses, own: Mapping[int, int], claims: Mapping[int, int]) -> Purses:
+    """A shard's part of each year's money: its share of the burden of the wells due then, or else next."""
+    allowance = {}
+    for year, cents in purses.items():
+        due = min((due for due in claims if due >= year), default=max(claims))
+        allowance[year] = cents * own.get(due, 0) // claims[due]
+    return allowance
+
+
 def _shortlist(wells: DataFrame, purses: Purses, reach: float, min_needs: int) -> DataFrame:
     """The lightest wells whose burdens fit ``reach`` times the money up to each year, or about ``min_needs`` needs.
 

@@ -1,7 +1,8 @@
 """Within one task: paying for a shard of wells out of several years' money. Amounts are whole cents."""
 
 import heapq
-from collections import defaultdict
+import operator
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 
 import pandas as pd
@@ -9,34 +10,40 @@ import pandas as pd
 # The money left in each year.
 Purses = Mapping[int, int]
 
-# Fitting orders into years is bin packing. The search for one well gives up after this many dead ends.
-_MAX_DEAD_ENDS = 2000
+# Fitting orders into years is bin packing, so a search can take longer than any run. A well whose search has
+# taken this many steps, some seconds, stays unfunded and is reported as undecided.
+SEARCH_STEPS = 2_000_000
 
+FITS, DOES_NOT_FIT, UNDECIDED = "fits", "does not fit", "undecided"
 
-def paying_years(prices: Iterable[int], due_year: int, purses: Purses) -> list[int] | None:
-    """A year for each price, from the dearest down, that overdraws no purse; ``None`` if none is found.
 
-    Later years are tried first, which saves early money for the wells that have no other.
+def paying_years(prices: Iterable[int], due_year: int, purses: Purses) -> tuple[str, list[int]]:
+    """Whether the prices fit the purses up to a year and, if so, a year for each price from the dearest down.
+
+    The years are filled one by one, the latest first, which saves early money for the wells that have no other.
+    Equal prices are counted, not told apart, and no year may leave more unspent than all of them have to spare.
     """
-    prices = sorted(prices, reverse=True)
-    years = sorted(year for year in purses if year <= due_year)
-    pending, tried = [(tuple(purses[year] for year in years), sum(prices), 0, None)], set()
-    chosen: list[int] = []
-    while pending and len(tried) <= len(prices) + _MAX_DEAD_ENDS:
-        left, owed, paid, year = pending.pop()
-        chosen[max(paid - 1, 0) :] = [year] if paid else []
-        if paid == len(prices):
-            return chosen
-        state = (paid, tuple(sorted(left)))
-        if state not in tried and owed <= sum(cents for cents in left if cents >= prices[-1]):
-            tried.add(state)
-            price = prices[paid]
-            pending += [
-                ((*left[:index], cents - price, *left[index + 1 :]), owed - price, paid + 1, years[index])
-                for index, cents in enumerate(left)
-                if cents >= price
-            ]
-    return None
+    counts = dict(sorted(Counter(prices).items(), reverse=True))
+    kinds, years = list(counts), sorted((year for year in purses if year <= due_year), reverse=True)
+    to_spare = sum(purses[year] for year in years) - sum(price * count for price, count in counts.items())
+    pending, tried = [(-1, len(kinds), tuple(counts.values()), 0, to_spare, ())], set()
+    for _ in range(SEARCH_STEPS):
+        if not pending:
+            return DOES_NOT_FIT, []
+        turn, kind, unpaid, room, to_spare, payments = pending.pop()
+        if not any(unpaid):
+            return FITS, [year for _, year, count in sorted(payments) for _ in range(count)]
+        if room - sum(map(operator.mul, kinds[kind:], unpaid[kind:])) > to_spare:
+            continue
+        if kind < len(kinds):
+            price, most = kinds[kind], unpaid[kind]
+            for count in range(min(most, room // price) + 1) if price else [most]:
+                rest, paid = (*unpaid[:kind], most - count, *unpaid[kind + 1 :]), (kind, years[turn], count)
+                pending.append((turn, kind + 1, rest, room - count * price, to_spare, (*payments, paid)))
+        elif turn + 1 < len(years) and (turn, unpaid) not in tried:
+            tried.add((turn, unpaid))
+            pending.append((turn + 1, 0, unpaid, purses[years[turn + 1]], to_spare - room, payments))
+    return UNDECIDED, []
 
 
 def clear_wells(needs: pd.DataFrame, allowance: Purses) -> pd.DataFrame:
@@ -60,7 +67,7 @@ def clear_wells(needs: pd.DataFrame, allowance: Purses) -> pd.DataFrame:
         if burden != burdens[well]:
             continue
         parcels = sorted(open_parts[well], key=lambda parcel: (-price[parcel], parcel))
-        for parcel, year in zip(parcels, paying_years(map(price.get, parcels), due[well], purses) or []):
+        for parcel, year in zip(parcels, paying_years(map(price.get, parcels), due[well], purses)[1]):
             if parcel in bought:
                 purses[bought[parcel]] += price[parcel]
             bought[parcel] = year

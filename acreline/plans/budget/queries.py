@@ -168,8 +168,14 @@ def hidden_title_orders(spark: SparkSession, data_dir: str, settings: Settings =
 def funded_order_selection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The orders to pay for in each year so that the most wells are cleared within the spending limits.
 
-    One row per order that a well on the production schedule needs, funded or not. A well is cleared when
-    all its orders are funded by its drilling year, and an order that wells share is paid for once.
+    One row per order that the policy in force needs, funded or not. A well is cleared when all its orders are
+    funded by its drilling year, and an order that wells share is paid for once.
     """
     allotments = planning_table(spark, data_dir, "spending_limits")
-    return funding.funded_orders(Budget.from_folder(spark, data_dir, settings), allotments)
+    return funding.funded_orders(funding.plan_funding(Budget.from_folder(spark, data_dir, settings), allotments))
+
+
+def well_funding_outcomes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which wells the funded orders clear, and whether the money left is known to be too little for the others."""
+    allotments = planning_table(spark, data_dir, "spending_limits")
+    return funding.well_outcomes(funding.plan_funding(Budget.from_folder(spark, data_dir, settings), allotments))

@@ -3,14 +3,15 @@
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
 
 import pytest
 
+from acreline.plans.budget import purchasing
 from acreline.plans.budget.funding import select_orders, yearly_limits
-from acreline.plans.budget.purchasing import paying_years
-from acreline.plans.budget.queries import funded_order_selection
+from acreline.plans.budget.purchasing import DOES_NOT_FIT, FITS, UNDECIDED, paying_years
+from acreline.plans.budget.queries import funded_order_selection, well_funding_outcomes
 from acreline.settings import DEFAULTS
 from acreline.settings.budget import FundingRules
 from tests.support.compare import by_key, defined_rows, run_sql
@@ -65,6 +66,17 @@ def cheapest_first(wells, prices, limits) -> int:
     return cleared
 
 
+def lightest_first(wells, prices, limits) -> int:
+    """How many wells are cleared in the order of their equal shares of the prices, each paid in its due year."""
+    sharers, left, funded = Counter(parcel for parcels in wells.values() for parcel in parcels), dict(limits), {}
+    for _, well in sorted((sum(prices[p] / sharers[p] for p in parcels), well) for well, parcels in wells.items()):
+        new = [parcel for parcel in wells[well] if parcel not in funded]
+        if (cost := sum(prices[parcel] for parcel in new)) <= left[well[1]]:
+            left[well[1]] -= cost
+            funded |= dict.fromkeys(new, well[1])
+    return sum(all(funded.get(parcel, 9999) <= due for parcel in parcels) for (_, due), parcels in wells.items())
+
+
 @pytest.mark.parametrize(("tables", "yearly_limit"), [("large_dir", None), ("messy_dir", Decimal(30_000))])
 def test_the_selection_is_feasible_maximal_and_beats_cheapest_first(spark, request, tables, yearly_limit):
     data_dir = request.getfixturevalue(tables)
@@ -75,7 +87,6 @@ def test_the_selection_is_feasible_maximal_and_beats_cheapest_first(spark, reque
         approved = """SELECT plan_year, sum(amount) FROM spending_limits
                       WHERE rtrim(allotment_status) ILIKE 'approved' AND plan_year >= 2023 GROUP BY 1"""
         limits |= (row.values() for row in run_sql(data_dir, approved).to_pylist())
-    assert all(order.yearly_limit == limits[order.funding_year or order.needed_year] for order in orders.values())
 
     forecasts = {
         row["parcel_number"]: row["action_price"]
@@ -86,15 +97,23 @@ def test_the_selection_is_feasible_maximal_and_beats_cheapest_first(spark, reque
     for row in defined_rows(data_dir, "budget_footprint").to_pylist():
         if row["start_date"] and row["parcel_number"] in forecasts:
             wells[row["well_uid"], max(row["start_date"].year, 2023)].add(row["parcel_number"])
-    assert set(orders) == set().union(*wells.values())
-    assert all(forecasts[name] == (None if order.price_estimated else order.price) for name, order in orders.items())
+    assert set(orders) == set(forecasts)
+    for action in {order.title_order_action for order in orders.values()}:
+        alike = [name for name, order in orders.items() if order.title_order_action == action]
+        known = [forecasts[name] for name in alike if forecasts[name] is not None]
+        mean = (sum(known) / len(known)).quantize(Decimal("0.01"), ROUND_HALF_UP) if known else 0
+        assert all(orders[name].price == (mean if forecasts[name] is None else forecasts[name]) for name in alike)
 
     prices = {name: order.price for name, order in orders.items()}
-    funded = {name: order.funding_year for name, order in orders.items() if order.funded}
+    funded = {name: order.funded_year for name, order in orders.items() if order.funded_year}
     cleared = cleared_wells(wells, prices, limits, funded)
-    served = Counter(parcel for well in cleared for parcel in wells[well])
-    assert served == {name: orders[name].wells_cleared for name in funded}
-    assert cheapest_first(wells, prices, limits) <= len(cleared) < len(wells)
+    assert {parcel for well in cleared for parcel in wells[well]} == set(funded)
+    assert all(rival(wells, prices, limits) <= len(cleared) < len(wells) for rival in (cheapest_first, lightest_first))
+    if yearly_limit:
+        outcomes = by_key(well_funding_outcomes(spark, data_dir, settings), "well_uid", "due_year")
+        assert {well: (row.orders, row.outcome) for well, row in outcomes.items()} == {
+            well: (len(parcels), "cleared" if well in cleared else DOES_NOT_FIT) for well, parcels in wells.items()
+        }
 
 
 @pytest.mark.parametrize("costs", [range(10, 100), [1900]], ids=["cheap orders", "dearer than a shard's money"])
@@ -129,13 +148,23 @@ def test_a_way_to_pay_is_found_whenever_there_is_one():
     for _ in range(2000):
         prices = sorted((dice.randint(0, 9) for _ in range(dice.randint(0, 7))), reverse=True)
         purses = {year: dice.randint(0, 15) for year in range(2023, 2027)}
-        years = paying_years(prices, 2025, purses)
-        assert (years is not None) == can_pay(tuple(prices), tuple(purses.values())[:3])
-        for price, year in zip(prices, years) if years else []:
+        verdict, years = paying_years(prices, 2025, purses)
+        assert verdict == (FITS if can_pay(tuple(prices), tuple(purses.values())[:3]) else DOES_NOT_FIT)
+        for price, year in zip(prices, years):
             purses[year] -= price
             assert year <= 2025 and purses[year] >= 0 and len(years) == len(prices)
 
 
+def test_orders_that_fill_three_years_to_the_cent_are_placed_or_left_undecided(monkeypatch):
+    dice = random.Random(7)
+    for _ in range(50):
+        prices = [dice.randint(100_000, 2_000_000) for _ in range(16)]
+        purses = {2023: sum(prices[:5]), 2024: sum(prices[5:10]), 2025: sum(prices[10:])}
+        assert paying_years(prices, 2025, purses)[0] == FITS
+    monkeypatch.setattr(purchasing, "SEARCH_STEPS", 20)
+    assert paying_years(prices, 2025, purses) == (UNDECIDED, [])
+
+
 def test_a_year_may_spend_its_approved_allotments_less_its_cuts(spark):
     rows = [(2022, "Approved", 9), (2023, "approved ", 70), (2023, "Approved", -20), (2023, "Requested", 9)]
     rows += [(2024, "Approved", -5), (None, "Approved", 9), (2025, "Approved", None), (2025, None, 9)]
