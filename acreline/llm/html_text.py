@@ -1,8 +1,7 @@
 """The main text of web pages, found by scoring the tree of each."""
 
-import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -10,23 +9,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acreline.llm.corpus import readable
-from acreline.llm.html_tree import HEADINGS, PARAGRAPHS, Block, Element, parse_page
+from acreline.llm.html_furniture import confirmed_suspects, find_furniture, under_headline
+from acreline.llm.html_names import ADDED_WORDS
+from acreline.llm.html_tree import (
+    PARAGRAPHS,
+    Block,
+    Element,
+    container_of,
+    parse_page,
+    subtree_totals,
+    with_ancestors,
+    with_descendants,
+)
 
 # The shares of a paragraph's points that go to its container and to the ancestors above that.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 # Extra points for a container that holds the headline, or whose tag, class or id says that it is the content.
 _HEAD_START = 25
+# The penalty for a name that hints at furniture: however much text the element has, it earns less than this.
+_SUSPECT_POINTS = 8
 _SIBLING_SHARE = 0.2
 _SIBLING_MIN_POINTS = 10
 _PROSE_LINK_DENSITY = 0.25
 _MENU_LINK_DENSITY = 0.6
-_LANDMARKS = ("article", "h1", "main")
-# A container that opens with one of these lines says what it is, whatever its markup.
-_FURNITURE_CAPTION = re.compile(
-    r"(?i)(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?|leave a (comment|reply)|advertisement|sponsored"
-    r"|related (articles|posts|stories)"
-)
 
 
 class _Peak(NamedTuple):
@@ -42,10 +48,13 @@ def main_text(html: Column) -> Column:
 
     Paragraphs earn points for their length and commas and pass them up to their ancestors. Each container's
     points are discounted by the share of its text that lies in links, and the best container is kept with those
-    of its siblings that continue it. Menus, page headers, footers, sidebars, notices, adverts, forms, scripts
-    and reader comments earn nothing and are left out wherever they stand. Character references are decoded,
-    white space is collapsed, and the blocks are joined in page order by one space. Of containers that tie,
-    the first wins.
+    of its siblings that continue it. Of containers that tie, the first wins.
+
+    What the page declares to be a menu, header, footer, sidebar, notice, advert, form or comment earns nothing,
+    unless it turns out to wrap the article. A name that only hints at such a thing, like ``market-share``, lowers
+    the score. Within the article it loses its text only if links, buttons or a lack of prose bear the hint out.
+
+    Character references are decoded, white space is collapsed, and the blocks are joined in page order by one space.
     """
 
     @F.arrow_udf("string")
@@ -69,108 +78,57 @@ def extract_main_text(
 def article_text(html: str) -> str:
     """:func:`main_text` of one page."""
     elements, blocks, title = parse_page(html)
-    furniture = _furniture(elements, blocks)
+    furniture, suspects = find_furniture(elements, blocks, title)
     blocks = [block for block in blocks if block.element not in furniture]
-    chars = _subtree_totals(elements, ((block.element, len(block.text)) for block in blocks))
-    link_chars = _subtree_totals(elements, ((block.element, block.link_chars) for block in blocks))
+    chars = subtree_totals(elements, ((block.element, len(block.text)) for block in blocks))
+    link_chars = subtree_totals(elements, ((block.element, block.link_chars) for block in blocks))
     density = {element: link_chars[element] / size for element, size in chars.items()}
-    own_points = _points(blocks, _ANCESTOR_SHARES[:1])
-    scores = {element: points * (1 - density[element]) for element, points in _points(blocks, _ANCESTOR_SHARES).items()}
+    earned = _earnings(elements, blocks, suspects)
+    own_points = _points(earned, _ANCESTOR_SHARES[:1])
+    scores = {element: points * (1 - density[element]) for element, points in _points(earned, _ANCESTOR_SHARES).items()}
     if not any(scores.values()):
         return ""
 
-    favoured = {element for element in scores if element.named_as_content} | _under_headline(blocks, title, chars)
+    favoured = {element for element in scores if element.naming.as_content} | under_headline(blocks, title)
+    favoured -= with_descendants(elements, suspects)
     best = max(scores, key=lambda each: scores[each] + (each in favoured) * _HEAD_START * (1 - density[each]))
     top = best.article or best
     while top.parent and chars[top.parent] == chars[top]:
         top = top.parent
-    kept = {top, *_continuing_siblings(top, best, scores[best], elements, own_points, density, chars)}
-    for element in elements:
-        if element.parent in kept:
-            kept.add(element)
+    siblings = _continuing_siblings(top, best, scores[best], elements, own_points, density, chars)
+    # Outside the container, a plain name or a word for something added needs no further evidence.
+    outsiders = {each for each in suspects if each.naming.plain or each.naming.furniture & ADDED_WORDS}
+    confirmed = confirmed_suspects(elements, blocks, suspects.intersection(density), density) - with_ancestors(best)
+    kept = with_descendants(elements, {top, *set(siblings) - outsiders}) - with_descendants(elements, confirmed)
     return " ".join(block.text for block in blocks if block.element in kept and not _is_menu_item(block, density))
 
 
 def _is_menu_item(block: Block, density: dict[Element, float]) -> bool:
     """Whether a block is mostly link and stands among more of its kind. A table's cells are data."""
-    container = _container(block.element)
+    container = container_of(block.element)
     link_density = min(block.link_chars / len(block.text), density[container])
     return link_density > _MENU_LINK_DENSITY and container.tag not in ("td", "tr")
 
 
-def _subtree_totals(elements: list[Element], amounts: Iterable[tuple[Element, int]]) -> Counter[Element]:
-    totals: Counter[Element] = Counter()
-    for element, amount in amounts:
-        totals[element] += amount
-    for element in reversed(elements):
-        if element.parent and element in totals:
-            totals[element.parent] += totals[element]
-    return totals
-
-
-def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements that are, or lie in, page furniture.
-
-    An article's own header is not furniture. Nor is a wrapper that only has such a name, like a form around
-    the whole page. It shows itself by holding the main element, or most of the text together with the title.
-    """
-    root = elements[0]
-    paragraphs = ((block.element, len(block.text)) for block in blocks if block.element.tag not in HEADINGS)
-    chars = _subtree_totals(elements, paragraphs)
-    mains, titles, landmarks = (
-        _subtree_totals(elements, ((element, 1) for element in elements if element.tag in tags))
-        for tags in (["main"], ["h1"], _LANDMARKS)
-    )
-
-    def is_wrapper(element: Element) -> bool:
-        if element.tag == "article" and titles[element] == titles[root] > 0:
-            return True
-        if 2 * chars[element] <= chars[root] or not element.furniture.isdisjoint(("banner", "header", "masthead")):
-            return False
-        nothing_else = landmarks[element] == landmarks[root] and (element.tag == "form" or element.named_as_content)
-        return bool(titles[element]) or nothing_else
-
-    found, captioned = set(), _captioned_as_furniture(blocks)
-    for element in elements:
-        own_header = element.furniture == {"header"} and (element.article or element.named_as_content)
-        named = element.furniture and not (mains[element] or own_header or is_wrapper(element))
-        if element.parent in found or named or (element in captioned and not titles[element] and not mains[element]):
-            found.add(element)
-    return found
-
-
-def _captioned_as_furniture(blocks: list[Block]) -> set[Element]:
-    """The containers whose first line is a caption such as "12 comments"."""
-    captioned, begun = set(), set()
+def _earnings(elements: list[Element], blocks: list[Block], suspects: set[Element]) -> list[tuple[Element, float]]:
+    """Each block's element and its points for length and commas, less the penalty if it lies in a suspect."""
+    outermost: dict[Element, Element] = {}
+    for element in elements if suspects else ():
+        if suspect := outermost.get(element.parent, element if element in suspects else None):
+            outermost[element] = suspect
+    earned, totals = [], Counter()
     for element, text, _ in blocks:
-        container = _container(element)
-        if container not in begun and container.tag in ("div", "section") and _FURNITURE_CAPTION.fullmatch(text):
-            captioned.add(container)
-        while container and container not in begun:
-            begun.add(container)
-            container = container.parent
-    return {container for container in captioned if not container.named_as_content}
-
-
-def _container(element: Element) -> Element:
-    return element.parent if element.tag in PARAGRAPHS else element
-
-
-def _under_headline(blocks: list[Block], title: str, chars: Counter[Element]) -> set[Element]:
-    """The container, if any, that holds more text along with the heading that the page's title starts with."""
-    for element, text, link_chars in blocks:
-        if element.tag in HEADINGS and not link_chars and (title.startswith(text) if title else element.tag == "h1"):
-            is_part = element.parent.tag not in ("", "body") and chars[element.parent] > len(text)
-            return {element.parent} if is_part else set()
-    return set()
+        commas = text.count(",") + text.count("，") + text.count("、")
+        earned.append((element, min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + commas + min(len(text) / 100, 3)))
+        if element in outermost:
+            totals[outermost[element]] += earned[-1][1]
+    return [(element, points / (1 + totals[outermost.get(element)] / _SUSPECT_POINTS)) for element, points in earned]
 
 
-def _points(blocks: list[Block], shares: Sequence[float]) -> dict[Element, float]:
+def _points(earnings: list[tuple[Element, float]], shares: Sequence[float]) -> dict[Element, float]:
     points: dict[Element, float] = defaultdict(float)
-    for element, text, _ in blocks:
-        commas = text.count(",") + text.count("，") + text.count("、")
-        earned = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + commas + min(len(text) / 100, 3)
-        container = _container(element)
+    for element, earned in earnings:
+        container = container_of(element)
         for share in shares:
             if container is None:
                 break
@@ -208,20 +166,20 @@ def _continuing_siblings(
     enough = max(_SIBLING_MIN_POINTS, _SIBLING_SHARE * best_score)
     with_paragraphs = {element.parent for element in density if element.tag == "p"}
     pattern = (top.tag, top.classes) if top.classes or top.tag == "section" else None
-    titles = _subtree_totals(elements, ((element, 1) for element in density if element.tag == "h1"))
+    titles = subtree_totals(elements, ((element, 1) for element in density if element.tag == "h1"))
 
     def continues(sibling: Element) -> bool:
         outweighs = sibling in with_paragraphs and own_points[sibling] >= best_score
-        peak = peaks[sibling]
+        peak = peaks.get(sibling, _Peak(sibling, 0, 0))
         is_post = peak.depth > peaks[top].depth and chars[peak.container] < chars[sibling]
         scores_well = outweighs or (own_points.get(sibling, 0) if is_post else peak.points) >= enough
         if titles[sibling] and not titles[top]:
-            return sibling.tag == "h1" or top.parent.named_as_content
+            return sibling.tag == "h1" or top.parent.naming.as_content
         if best.article or best.tag == "main":
             return sibling.tag == "article" and scores_well
         built_alike = (sibling.tag, sibling.classes) == pattern
         loose_prose = sibling.tag in PARAGRAPHS or sibling.tag in ("blockquote", "dl", "ol", "ul")
-        within_content = top.parent.named_as_content or not best.named_as_content
+        within_content = top.parent.naming.as_content or not best.naming.as_content
         return scores_well or built_alike or (loose_prose and within_content)
 
     siblings = (element for element in density if element.parent is top.parent and element is not top)

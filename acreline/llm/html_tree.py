@@ -2,10 +2,13 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from html.parser import HTMLParser
+from itertools import groupby
 from typing import NamedTuple
 
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+from acreline.llm.html_names import HEADINGS, UNNAMED, Naming, ends_sentence, read_names
+
 # Block elements that hold one run of text, and those that group others.
 PARAGRAPHS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary th".split())
 _CONTAINERS = frozenset(
@@ -22,32 +25,18 @@ _UNSEEN = frozenset(
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
 
-# Tags, and words in a class, id or role, that say what an element is for.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert alert aside banner breadcrumb comment complementary consent contentinfo cookie copyright dialog
-    disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo related replies reply search share sharing side sidebar social sponsor subscribe toolbar topbar
-    widget""".split()
-)
-# These also count inside a longer word, as in "commentlist" or "sitefooter".
-_FURNITURE_STEM = re.compile("advert|banner|breadcrumb|comment(?!ar)|cookie|footer|menu|navbar|sidebar|sponsor")
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-_HINT_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Classes such as "has-sidebar" or "tag-cookies" describe the surroundings or the subject, not the element.
-_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+_CONTROLS = frozenset("button input select textarea".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No character has such a number, and Python refuses to parse one with thousands of digits.
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
 class Element:
-    """A block element. ``furniture`` holds the reasons to think that it is no part of the article."""
+    """A block element, what its names say about it, and whether it holds a button or a field of its own."""
 
-    def __init__(self, tag: str, parent: "Element | None", hints: frozenset[str], classes: str = "") -> None:
-        self.tag, self.parent, self.classes = tag, parent, classes
-        self.furniture = (hints & _FURNITURE_WORDS) | (_FURNITURE_TAGS & {tag})
-        self.named_as_content = tag in ("article", "main") or not hints.isdisjoint(_CONTENT_WORDS)
+    def __init__(self, tag: str, parent: "Element | None", naming: Naming = UNNAMED, classes: str = "") -> None:
+        self.tag, self.parent, self.naming, self.classes = tag, parent, naming, classes
+        self.has_controls = False
         self.article = self if tag == "article" else parent and parent.article
 
 
@@ -64,6 +53,8 @@ class _Open(NamedTuple):
     element: Element
     in_link: bool
     unseen: bool
+    # The naming of the inline element, if any, that the text lies in and that is named like furniture.
+    aside: Naming | None = None
 
 
 def parse_page(html: str) -> tuple[list[Element], list[Block], str]:
@@ -78,18 +69,49 @@ def parse_page(html: str) -> tuple[list[Element], list[Block], str]:
     return parser.elements, parser.blocks, " ".join(parser.title.split())
 
 
+def subtree_totals(elements: list[Element], amounts: Iterable[tuple[Element, int]]) -> Counter[Element]:
+    totals: Counter[Element] = Counter()
+    for element, amount in amounts:
+        totals[element] += amount
+    for element in reversed(elements):
+        if element.parent and element in totals:
+            totals[element.parent] += totals[element]
+    return totals
+
+
+def with_descendants(elements: list[Element], roots: set[Element]) -> set[Element]:
+    found = set(roots)
+    for element in elements if roots else ():
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
+def with_ancestors(element: Element | None) -> set[Element]:
+    found = set()
+    while element:
+        found.add(element)
+        element = element.parent
+    return found
+
+
+def container_of(element: Element) -> Element:
+    return element.parent if element.tag in PARAGRAPHS else element
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.elements = [Element("", None, frozenset())]
+        self.elements = [Element("", None)]
         self.blocks: list[Block] = []
         self.title = ""
         self._stack = [_Open("", self.elements[0], in_link=False, unseen=False)]
         self._open_count: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._link_chars = 0
+        self._pieces: list[tuple[str, _Open]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in _CONTROLS:
+            self._stack[-1].element.has_controls = True
         if tag in _VOID:
             if tag in ("br", "hr"):
                 self.handle_data(" ")
@@ -100,17 +122,17 @@ class _TreeBuilder(HTMLParser):
             self.handle_endtag(tag)
 
         attributes = {name: value or "" for name, value in attrs}
-        hints = _hints(tag, attributes)
-        _, element, in_link, unseen = self._stack[-1]
+        naming = read_names(tag, attributes)
+        _, element, in_link, unseen, aside = self._stack[-1]
         unseen = unseen or tag in _UNSEEN or _is_hidden(tag, attributes)
         if tag in _BLOCKS:
             if not unseen:
                 self.end_block()
-            element = Element(tag, element, hints, attributes.get("class", ""))
+            element, aside = Element(tag, element, aside or naming, attributes.get("class", "")), None
             self.elements.append(element)
-        elif not hints.isdisjoint(_FURNITURE_WORDS) and not (self._open_count["pre"] or self._open_count["code"]):
-            unseen = True
-        self._stack.append(_Open(tag, element, in_link or (tag == "a" and "href" in attributes), unseen))
+        elif naming.furniture and not (self._open_count["pre"] or self._open_count["code"]):
+            aside = naming
+        self._stack.append(_Open(tag, element, in_link or (tag == "a" and "href" in attributes), unseen, aside))
         self._open_count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -124,9 +146,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].unseen:
-            self._pieces.append(data)
-            if self._stack[-1].in_link:
-                self._link_chars += len(data.strip())
+            self._pieces.append((data, self._stack[-1]))
         elif self._stack[-1].tag == "title":
             self.title = self.title or data
 
@@ -136,9 +156,10 @@ class _TreeBuilder(HTMLParser):
 
     def end_block(self) -> None:
         if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(self._stack[-1].element, text, min(self._link_chars, len(text))))
-            self._pieces, self._link_chars = [], 0
+            pieces, self._pieces = _without_asides(self._pieces), []
+            if text := " ".join(_joined(pieces).split()):
+                link_chars = sum(len(piece.strip()) for piece, within in pieces if within.in_link)
+                self.blocks.append(Block(self._stack[-1].element, text, min(link_chars, len(text))))
 
     def _end_implied(self, starting: str) -> None:
         while (current := self._stack[-1].element.tag) == "p" or current in _ENDS.get(starting, ()):
@@ -147,13 +168,23 @@ class _TreeBuilder(HTMLParser):
             self.handle_endtag(current)
 
 
-def _hints(tag: str, attributes: dict[str, str]) -> frozenset[str]:
-    """The words of the class, role and id. A heading's id repeats its text, and the body's classes name a layout."""
-    if tag in ("html", "body") or attributes.keys().isdisjoint(("class", "role", "id")):
-        return frozenset()
-    names = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
-    described = _QUALIFIER.sub("", " ".join(attributes.get(name, "") for name in names))
-    return frozenset([*map(str.lower, _HINT_WORD.findall(described)), *_FURNITURE_STEM.findall(described.lower())])
+def _joined(pieces: list[tuple[str, _Open]]) -> str:
+    return "".join(piece for piece, _ in pieces)
+
+
+def _without_asides(pieces: list[tuple[str, _Open]]) -> list[tuple[str, _Open]]:
+    """A block's pieces without inline furniture, such as a "Share" label. No part of a sentence is that."""
+    if not any(within.aside for _, within in pieces):
+        return pieces
+    runs = [(aside, list(run)) for aside, run in groupby(pieces, lambda piece: piece[1].aside)]
+    texts = [_joined(run).strip() for _, run in runs]
+    kept, in_sentence = [], False
+    for (aside, run), text, following in zip(runs, texts, [*texts[1:], ""]):
+        stands_apart = not in_sentence and (not following or following[0].isupper())
+        if not (aside and stands_apart and (aside.is_sure or aside.is_label(text))):
+            kept += run
+            in_sentence = not ends_sentence(text) if text else in_sentence
+    return kept
 
 
 def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:

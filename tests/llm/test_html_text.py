@@ -50,6 +50,16 @@ LAYOUTS = {
     "site name as heading": f"<title>Title - Site</title><div><h1>Site</h1>Motto</div><div><h2>Title</h2>{BODY}</div>",
     "numbered classes": f"<div class=c1>Buy now.</div><div class=c2><h1>Title</h1>{BODY}</div><div class=c3>(c)</div>",
     "prose beside links": f"<article><h1>Title</h1><p>{ONE}<p>{TWO}<div><p>{THREE}</p>{LINKS * 5}</div></article>",
+    **{
+        f"wrapped in {wrapper}": f"<div><h1>Site</h1>Motto</div><{wrapper}><div><h2>Title</h2>{BODY}</div>"
+        f"<div class=sidebar>{LINKS}<p>{NOISE}</div>"
+        for wrapper in ("div class=content-sidebar-wrap", "div class='layout right-sidebar'", "form", "div id=nav-push")
+    },
+    "short beside a long sidebar": f"<div><h1>Title</h1>{BODY}</div><div class=right-sidebar>" + f"<p>{NOISE}" * 30,
+    "oddly named thread": f"<div><h1>Title</h1>{BODY}</div><div class=acme-comments-v2>" + f"<p>{NOISE}" * 300,
+    "hints borne out": f"<article><h1>Title</h1>{BODY}<div class=yarpp-related><p>See: <a href=x>the other story</a>."
+    f"</div><div class=acme-subscribe><p>{NOISE}</p><button>Go</button></div><div class=share-count>12 shares</div>"
+    f"<div class=acme-comments><div><p>{NOISE}</div><div><p>{NOISE}</div></div><p><span class=ad>Buy now.</span>",
     "cut off": f"<title>Site</title><!-- <p>x --><![if IE]></b></div><h1>Title</h1>{BODY}<a href='",
 }
 
@@ -66,6 +76,52 @@ def test_everything_in_the_article_is_kept_and_tidied():
     assert article_text(page) == "A bc d &lt; é© e link f g h i # j k 1 < 2 whole link"
 
 
+@pytest.mark.parametrize(
+    "name", ["related-work", "binary-search", "side-effects", "market-share", "cookie-recipes", "ad-hoc", "alert"]
+)
+@pytest.mark.parametrize(
+    "part", ["<section id={0}><h2>{0}</h2><p>{1}</section>", "<div class={0}><p>{0} {1}</div>", "<p id={0}>{0} {1}</p>"]
+)
+@pytest.mark.parametrize("holder", ["article", "div"])
+def test_a_part_that_is_named_after_its_subject_stays(holder, part, name):
+    page = f"<nav>{LINKS}</nav><{holder}><h1>Title</h1><p>{ONE}</p>{part.format(name, TWO)}<p>{THREE}</{holder}>"
+    assert article_text(page) == f"Title {ONE} {name} {TWO} {THREE}"
+
+
+def test_no_name_takes_a_word_out_of_a_sentence():
+    page = """<p>Growth in <a class="related-link" href=x>Brazil</a> was <span class="alert">not</span> strong.
+        <b class=sponsor>Acme</b> paid for <i class=ad>it</i>"""
+    assert article_text(page) == "Growth in Brazil was not strong. Acme paid for it"
+
+
+def test_the_container_with_the_best_plain_score_is_kept():
+    dice, shares = random.Random(9), (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+
+    def grow(depth: int, scored: list) -> tuple[str, list[tuple[str, bool, int]]]:
+        """A container's markup and its ``(text, is a link, depth)`` paragraphs. Its score is added to the list."""
+        markup, paragraphs = "", []
+        for _ in range(dice.randint(1, 5)):
+            if depth and dice.random() < 0.5:
+                inner, below = grow(depth - 1, scored)
+                markup, paragraphs = markup + inner, paragraphs + [(text, link, down + 1) for text, link, down in below]
+            else:
+                text = ", ".join(prose(dice, dice.randint(2, 12)) for _ in range(dice.randint(1, 6)))
+                paragraphs.append((text, is_link := dice.random() < 0.2, 0))
+                markup += f"<p><a href=x>{text}</a></p>" if is_link else f"<p>{text}</p>"
+        points = sum(shares[d] * (min(len(t) / 25, 1) + t.count(",") + min(len(t) / 100, 3)) for t, _, d in paragraphs)
+        plain = [text for text, is_link, _ in paragraphs if not is_link]
+        scored.append((points * sum(map(len, plain)) / sum(len(text) for text, _, _ in paragraphs), plain))
+        return f"<div>{markup}</div>", paragraphs
+
+    left_out = 0
+    for _ in range(300):
+        page, paragraphs = grow(3, scored := [])
+        text = article_text(page)
+        assert all(paragraph in text for paragraph in max(scored)[1])
+        left_out += any(paragraph not in text for paragraph, is_link, _ in paragraphs if not is_link)
+    assert left_out > 50
+
+
 def test_the_first_of_two_equal_containers_wins():
     assert article_text("<div class=post>One.</div><div class=story>Two.</div>") == "One."
 
