@@ -25,7 +25,8 @@ _ABOUT_A_SECRET = frozenset(
 )
 _PLACEHOLDER = re.compile(
     r"(?i)change_?me|example|false|nil|none|null|optional|password|placeholder|redacted|required|secret|string"
-    r"|todo|token|true|undefined|your[-_ ].*|<.*>|%.*|\{.*\}|(.)\1*|(?:~|\.\.?)/.*|[\w./-]+\.(?:key|pem|pub)"
+    r"|todo|token|true|undefined|your[-_ ].*|<.*>|(.)\1*|(?:~|\.\.?)/.*|[\w./-]+\.(?:key|pem|pub)"
+    r"|(?:%(?:\(\w+\))?[dqrsv]\W?)+|%[A-Za-z_][\w.()]*%|%?\{[\w.]*\}|\{\{.*\}\}|\{\s*[\"'\\].*\}"
 )
 # A literal with more blanks than this is a phrase, unless it is an armoured private key. A phrase may be mere prose,
 # so it has only this strength, however long it is, and takes a sure name to score over a half.
@@ -45,11 +46,12 @@ _TARGET = re.compile(
     | (?:\#define|\bENV) [ \t]++ (?P<declared>{_NAME}) [ \t]++ (?![=:])
     | \. (?:set|with) _? (?P<setter>[A-Za-z]\w*+) \(\ *+ (?!["']{_NAME}["']\ *,)
     | (?<!\S) -- (?P<option>{_NAME}) \ ++ (?![-=:+?] | [A-Za-z]++[.,;:!?)]*+(?!\S))
+    | ^ [ \t]*+ (?:(?:const|let|var)\ ++)? [(\[]? (?P<names>{_NAME} (?:,\ *+{_NAME})++) [)\]]? \ *+ :?=\ *+ [(\[]?
     | (?<![\w.-]) -{{0,2}} (?P<name>{_NAME}) ["']? \]? [ \t]*+
       (?: :\ *+ (?:str|bytes|[Ss]tring|&str|Final[\w\[\]]*+) \ *+ = | string\ *+ =
         | := | => | [+?]?=(?![=~]) | :(?![:/]) )
       [ \t]*+""",
-    re.VERBOSE | re.ASCII,
+    re.VERBOSE | re.ASCII | re.MULTILINE,
 )
 # What may stand before a literal that is still the value: a wrapper or decoder, a look-up that falls back on it,
 # or a bracket or line break that a long value is wrapped with.
@@ -76,7 +78,19 @@ _ADJACENT_STRING = re.compile(r"""\s*+(?=[bfru]{0,2}["'])""")
 _BLOCK_OPENING = re.compile(r"[|>][-+]?[ \t]*+\r?\n")
 _BLOCK = re.compile(r"(?P<indent> ++)(?P<string>[^\r\n]*+(?:\r?\n(?P=indent)[^\r\n]*+)*+)")
 _KEY_INDENT = re.compile(" *+(?:- ++)?")
-_INTERPOLATED = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Z_][A-Z0-9_]*+)\b", re.ASCII)
+# Holes for other values. Outside an f-string, bare braces are one only where they stand apart, as in a template.
+_HOLE_NAME = r"([A-Za-z_][\w.]*+)"
+_SHELL_HOLES = rf"\$\{{{_HOLE_NAME}\}}|(?<![A-Za-z0-9])\$([A-Z_][A-Z0-9_]*+)\b"
+_HOLES = re.compile(rf"""{_SHELL_HOLES}|(?<![^\s"'`:/=])\{{{_HOLE_NAME}\}}(?![^\s:/@;&])""", re.ASCII)
+_F_STRING_HOLES = re.compile(rf"{_SHELL_HOLES}|\{{{_HOLE_NAME}\}}", re.ASCII)
+_F_STRING = re.compile("[bru]?f")
+# An unquoted value that runs to the end of its line with no further pair, and the signs that it is an expression.
+_LINE_VALUE = re.compile(
+    r"""[^\s"'`$(\[{<|>&*!] (?:(?![&;,]\w++[=:])[^\s"'`])*+ (?<![,;(\[{\\]) (?=[ \t]*+(?:[\#\r\n]|\Z))""",
+    re.VERBOSE,
+)
+_EXPRESSION = re.compile(r"^[\w.:>!?-]++(?:\(.*\)|\[.*\]|<.*>)|^[\w.]++[)\]}]++$|\$[{(]|</", re.ASCII)
+_COMMA = re.compile(" *+, *+")
 _IDENTIFIER = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
 _LABEL = re.compile(rf"""["']?({_NAME})""", re.ASCII)
 _LINE_END = re.compile(r"[ \t]*+(?:[#\r\n]|\Z)")
@@ -146,6 +160,11 @@ def sensitivity(name: str) -> float:
 def _bindings(text: str) -> Iterator[_Binding]:
     position, names, label = 0, set(), None
     while target := _TARGET.search(text, position):
+        if target.lastgroup == "names":
+            unpacked, position = _unpacked(text, target, names)
+            names.update(_unqualified(binding.name) for binding in unpacked)
+            yield from unpacked
+            continue
         name, position = "password" if target.lastgroup == "url_user" else target[target.lastgroup], target.end()
         # In ``name: API_KEY, value: ...`` the first pair names the second.
         binding = _Binding(label[1] if label and name == "value" else name)
@@ -154,6 +173,9 @@ def _bindings(text: str) -> Iterator[_Binding]:
             binding.literals.append((position, text.index("</", position)))
         elif target.lastgroup == "url_user":
             _read_string(text, position, text.index("@", position), binding)
+        elif sensitivity(binding.name) and (line := _whole_line_value(text, target)):
+            binding.literals.append(line.span())
+            position = line.end()
         else:
             position = _read_value(text, position, binding, names)
         if "+=" in target[0]:
@@ -162,6 +184,19 @@ def _bindings(text: str) -> Iterator[_Binding]:
         yield binding
 
 
+def _unpacked(text: str, target: re.Match, names: set[str]) -> tuple[list[_Binding], int]:
+    """Pair the names of ``a, b = x, y`` with their values. If those do not pair up, only the last name is assigned."""
+    bindings, position = [_Binding(name) for name in _COMMA.split(target["names"])], target.end()
+    for binding in bindings:
+        term = _TERM.match(text, position)
+        follows = term and (_COMMA.match(text, term.end()) if binding is not bindings[-1] else term)
+        if not follows or (term["bare"] and "=" in term["bare"]):
+            return [], target.end("names") - len(bindings[-1].name)
+        _read_value(text, position, binding, names)
+        position = follows.end()
+    return bindings, position
+
+
 def _read_value(text: str, start: int, binding: _Binding, names: set[str]) -> int:
     """Lex the terms of the expression at ``start`` into the binding, and return where to look for the next pair.
 
@@ -179,7 +214,7 @@ def _read_value(text: str, start: int, binding: _Binding, names: set[str]) -> in
         terms += 1
         if term["string"] is not None:
             strings += 1
-            _read_string(text, *term.span("string"), binding)
+            _read_string(text, *term.span("string"), binding, _F_STRING_HOLES if _F_STRING.match(term[0]) else _HOLES)
         elif term["variable"]:
             binding.reads.append(term["variable"])
         elif term["call"]:
@@ -203,10 +238,20 @@ def _block_scalar(text: str, start: int) -> re.Match | None:
     return _BLOCK.match(text, opening.end()) if text.startswith(" " * (key_indent + 1), opening.end()) else None
 
 
-def _read_string(text: str, start: int, end: int, binding: _Binding) -> None:
-    for hole in _INTERPOLATED.finditer(text, start, end):
+def _whole_line_value(text: str, target: re.Match) -> re.Match | None:
+    """The value of a configuration line, if it holds characters at which a term of source code would end."""
+    opens_word = target.start() == 0 or text[target.start() - 1].isspace()
+    line = opens_word and _LINE_VALUE.match(text, target.end())
+    if not line or _EXPRESSION.search(line[0]):
+        return None
+    term = _TERM.match(text, target.end())
+    return line if term and term.end("bare") < line.end() else None
+
+
+def _read_string(text: str, start: int, end: int, binding: _Binding, holes: re.Pattern = _HOLES) -> None:
+    for hole in holes.finditer(text, start, end):
         binding.literals.append((start, hole.start()))
-        binding.reads.append(hole[1] or hole[2])
+        binding.reads.append(hole[hole.lastindex])
         start = hole.end()
     binding.literals.append((start, end))
 

@@ -34,6 +34,9 @@ def found(text: str) -> list[tuple[str, str]]:
         '<add key="ApiKey" value="{}"/>',
         "- name: DB_PASSWORD\n  value: {}",
         'connect(host="db", password="""{}""")',
+        'user, password = "Admin-17", "{}"',
+        'const [token, user] = ["{}", "administrator"];',
+        '    host, password="{}", user="administrator"',
         '#define WIFI_PASSWORD "{}"',
         "FROM base\nENV DB_PASSWORD {}",
         'source.setPassword("{}");',
@@ -61,6 +64,12 @@ def test_a_literal_of_a_sensitive_name_is_found_in_any_syntax(source):
     assert found(source.format("Zq7!fake")) == [("literal", "Zq7!fake")]
 
 
+@pytest.mark.parametrize("value", ["%Xk29vLq!8mZt4", "Xk29{vLq}8mZt4!a", "Xk2$9vLq8mZt4&aa", "Xk2$VLQ9!(8m;Zt4"])
+@pytest.mark.parametrize("source", ['db_password = "{}"', "DB_PASSWORD={}\nPORT=1", "  password: {}  # rotate"])
+def test_punctuation_does_not_hide_a_password(source, value):
+    assert found(source.format(value)) == [("literal", value)]
+
+
 @pytest.mark.parametrize(
     ("source", "expected"),
     [
@@ -94,6 +103,13 @@ def test_constants_are_followed_to_the_sensitive_name(source, expected):
         'password = "********"',
         'password = "${UNSET}"',
         'auth = f"Bearer {token}"',
+        'auth = "Bearer {token}".format(token=token)',
+        'password = "%(db_password)s"',
+        "set PASSWORD=%VAULT_PASS1%",
+        'password: "{{ vault_password1 }}"',
+        "login(password=entered_pw)",
+        "password = vault.read(path1).strip()",
+        "token: Optional<Bearer2>",
         "max_token = 4096",
         "She kept the secret: nobody would know.",
         'tokenizer = "Zq7!fake"',
@@ -155,6 +171,10 @@ def test_the_lexer_adds_to_the_spans_of_the_patterns():
         ("hex", 5, 23, None, None),
         ("propagated", 5, 23, "apiKey", 1.0),
     ]
+    assert found('user, password = "administrator", "Zq7!fake"') == [
+        ("assign", 'password = "administrator'),
+        ("literal", "Zq7!fake"),
+    ]
     assert found('my_token = "Zq7fakefake1"') == [("assign", 'token = "Zq7fakefake1'), ("literal", "Zq7fakefake1")]
 
 
