@@ -25,7 +25,7 @@ _MAX_ARCHIVE_BYTES = 1 << 31
 def audit_replicas(
     spark: SparkSession, replicas: Mapping[str, str], leaf_bytes: int = LEAF_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
-    """Compare the archives of the same name in the folders of ``replicas``, and locate what is damaged.
+    """Compare the archives of the same path within the folders of ``replicas``, and locate what is damaged.
 
     Returns ``archive, replica, root, finding, offset, length, record_id, target_uri``: a row per finding, and one
     ``intact`` row for each copy that has none. At each offset the true record is the intact one that most
@@ -36,7 +36,8 @@ def audit_replicas(
     - ``moved`` if the copy holds it at another offset, as after an insertion or a cut;
     - ``missing`` if the copy lacks it, and ``extra`` if most replicas have no record there.
 
-    ``absent`` means that the replica lacks the whole file, or that it is empty. No archives give no rows.
+    ``absent`` means that the replica lacks the whole file, or that it is empty. Records that were gzipped together
+    have no offsets of their own, and are judged as one. No archives give no rows.
     """
     if not replicas or fan_out < 2 or leaf_bytes < 1:
         raise ValueError("an audit needs a replica, a fan-out of two or more and leaves of a byte or more")
@@ -44,7 +45,7 @@ def audit_replicas(
     scans = (read_warc(spark, replicas[name], with_content=False).withColumn("replica", F.lit(name)) for name in names)
     records = materialized(reduce(DataFrame.union, scans).withColumn("node", _node(F.col("offset"), leaf_bytes)))
     levels = merkle_levels(records, leaf_bytes, fan_out)
-    findings = _findings(lookup_join(records, suspect_leaves(levels), "node", "inner"), names)
+    findings = _findings(_per_offset(lookup_join(records, suspect_leaves(levels), "node", "inner")), names)
     release(*levels[:-1])
 
     roots = levels[-1].groupBy("node.archive").agg(F.map_from_entries(F.collect_list(F.struct("replica", "digest"))))
@@ -63,7 +64,7 @@ def merkle_levels(records: DataFrame, leaf_bytes: int = LEAF_BYTES, fan_out: int
     levels, span = [], leaf_bytes
     children = records.selectExpr("replica", "node AS parent", "offset AS place", "digest", "intact")
     while not levels or span < _MAX_ARCHIVE_BYTES * fan_out:
-        ordered = F.sort_array(F.collect_list(F.struct("place", "digest")))
+        ordered = F.sort_array(F.collect_set(F.struct("place", "digest")))
         listing = F.array_join(F.transform(ordered, lambda c: F.concat_ws(":", c["place"], F.hex(c["digest"]))), ",")
         nodes = children.groupBy("replica", F.col("parent").alias("node")).agg(
             F.unhex(F.sha2(listing, 256)).alias("digest"), F.bool_and("intact").alias("intact")
@@ -95,6 +96,11 @@ def _node(place: Column, per_node: int, archive: str = "archive") -> Column:
     return F.struct(F.col(archive).alias("archive"), F.floor(place / per_node).alias("index"))
 
 
+def _per_offset(records: DataFrame) -> DataFrame:
+    first = F.min(F.struct("intact", "place", "digest", "length", "record_id", "target_uri")).alias("first")
+    return records.groupBy("archive", "offset", "replica", "holders").agg(first).select("*", "first.*").drop("first")
+
+
 def _precedence(replica: Column, names: list[str]) -> Column:
     return -F.array_position(F.lit(names), replica)
 

@@ -9,7 +9,7 @@ import zlib
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from itertools import islice
+from itertools import groupby, islice
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -39,6 +39,7 @@ _RECORDS = pa.schema(
         "archive": pa.string(),
         "offset": pa.int64(),
         "length": pa.int64(),
+        "place": pa.int64(),
         "digest": pa.binary(),
         "intact": pa.bool_(),
         "record_id": pa.string(),
@@ -50,7 +51,10 @@ _RECORDS = pa.schema(
 
 
 class Record(NamedTuple):
-    """A stretch of an archive: one record, or, without ``headers``, bytes that cannot be read as any."""
+    """A stretch of an archive: one record, or, without ``headers``, bytes that cannot be read as any.
+
+    Records that were gzipped together all have the stretch of their gzip member.
+    """
 
     start: int
     end: int
@@ -121,25 +125,32 @@ def write_archives(archives: DataFrame, folder: str) -> None:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``(archive, content)`` for the ``.warc`` and ``.warc.gz`` files in a folder. A task holds whole files."""
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    return found.select(F.substring_index("path", "/", -1).alias("archive"), "content")
+    """``(archive, content)`` for the ``.warc`` and ``.warc.gz`` files in and below a folder, by their path within it.
+
+    A task holds whole files.
+    """
+    found = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    within = F.substr("path", F.lit(len(files.qualified(spark, folder).rstrip("/")) + 2))
+    return found.select(within.alias("archive"), "content")
 
 
 def read_warc(spark: SparkSession, folder: str, with_content: bool = True) -> DataFrame:
-    """One row per record of the archives in a folder, plain or gzipped record by record.
+    """One row per record of the archives in and below a folder, plain or gzipped.
 
-    The columns are ``archive, offset, length``, the SHA-256 ``digest`` of the stored bytes, ``intact``,
-    ``record_id, record_type, target_uri`` and ``content``. Reading resumes at the next good record after damage,
-    and the bytes between come back as one row that is not intact, so the rows of an archive cover all of it.
-    A record whose content contradicts its own block digest is not intact either. An empty file has no rows.
+    The columns are ``archive, offset, length``, the record's ``place`` among those gzipped together with it, from
+    0, the SHA-256 ``digest`` of the stored bytes, ``intact``, ``record_id, record_type, target_uri`` and
+    ``content``. Reading resumes at the next good record after damage, and the bytes between come back as one row
+    that is not intact, so the rows at place 0 cover all of an archive. A record whose content contradicts its own
+    block digest is not intact either. An empty file has no rows.
     """
 
     def rows(archive: str, data: memoryview) -> Iterator[tuple]:
-        for start, end, headers, content in split_records(data):
-            described = (headers.get(f"warc-{name}") for name in ("record-id", "type", "target-uri"))
-            digest, intact = hashlib.sha256(data[start:end]).digest(), _is_intact(headers, content)
-            yield archive, start, end - start, digest, intact, *described, content if with_content else None
+        for (start, end), together in groupby(split_records(data), lambda record: record[:2]):
+            digest = hashlib.sha256(data[start:end]).digest()
+            for place, (_, _, headers, content) in enumerate(together):
+                described = (headers.get(f"warc-{name}") for name in ("record-id", "type", "target-uri"))
+                intact = _is_intact(headers, content)
+                yield archive, start, end - start, place, digest, intact, *described, content if with_content else None
 
     def records(batches: Batches) -> Batches:
         for batch in batches:
@@ -157,30 +168,31 @@ def split_records(data: bytes | memoryview) -> Iterator[Record]:
     covered = position = 0
     while candidate := _RECORD_START.search(data, position):
         position = candidate.start() + 1
-        if record := _record_at(data, candidate.start()):
-            if covered < record.start:
-                yield Record(covered, record.start, {}, None)
-            yield record
-            covered = position = record.end
+        if records := _records_at(data, candidate.start()):
+            if covered < candidate.start():
+                yield Record(covered, candidate.start(), {}, None)
+            yield from records
+            covered = position = records[0].end
     if covered < len(data):
         yield Record(covered, len(data), {}, None)
 
 
-def _record_at(data: bytes | memoryview, start: int) -> Record | None:
+def _records_at(data: bytes | memoryview, start: int) -> list[Record]:
+    """The plain record at ``start``, or all those of the gzip member there; none unless all of it can be read."""
     if data[start : start + len(_GZIP_START)] != _GZIP_START:
-        return _plain_record_at(data, start)
+        return [record] if (record := _plain_record_at(data, start)) else []
     inflater, pieces, fed = zlib.decompressobj(wbits=31), [], start
     try:
         while not inflater.eof and fed < len(data):
             pieces.append(inflater.decompress(data[fed : fed + _INFLATE_STEP]))
             fed = min(fed + _INFLATE_STEP, len(data))
     except zlib.error:
-        return None
-    inflated = b"".join(pieces)
-    record = _plain_record_at(inflated, 0) if inflater.eof else None
-    if record is None or record.end < len(inflated):
-        return None
-    return Record(start, fed - len(inflater.unused_data), record.headers, record.content)
+        return []
+    inflated, records, read = b"".join(pieces), [], 0
+    while inflater.eof and (record := _plain_record_at(inflated, read)):
+        records.append(record._replace(start=start, end=fed - len(inflater.unused_data)))
+        read = record.end
+    return records if read == len(inflated) else []
 
 
 def _plain_record_at(data: bytes | memoryview, start: int) -> Record | None:

@@ -23,8 +23,8 @@ def plain_record(number: int, body: str = "body") -> bytes:
 
 def store(root: Path, **replicas: dict[str, list[bytes]]) -> dict[str, str]:
     for replica, archives in replicas.items():
-        (root / replica).mkdir()
         for name, records in archives.items():
+            (root / replica / name).parent.mkdir(parents=True, exist_ok=True)
             (root / replica / name).write_bytes(b"".join(records))
     return {replica: str(root / replica) for replica in replicas}
 
@@ -105,6 +105,32 @@ def test_of_two_replicas_the_first_says_where_a_record_belongs(spark, tmp_path):
     ]
 
 
+def test_nested_archives_match_a_comparison_record_by_record(spark, tmp_path):
+    dice, paths = random.Random(9), ["n.warc", "seg1/n.warc", "seg 2/day=3/n.warc"]
+    primary = {path: [plain_record(number) for number in range(150)] for path in paths}
+    mirror = {path: [plain_record(n, dice.choice(["body"] * 20 + ["BODY"])) for n in range(150)] for path in paths}
+    expected = [
+        (path, "mirror", "altered", number * len(true))
+        for path in paths
+        for number, (true, copy) in enumerate(zip(primary[path], mirror[path]))
+        if true != copy
+    ]
+    report = audit_replicas(spark, store(tmp_path, primary=primary, mirror=mirror), leaf_bytes=500, fan_out=4096)
+    found = report.filter("finding != 'intact'").select("archive", "replica", "finding", "offset")
+    assert in_any_order(found.collect()) == in_any_order(expected) and {row[0] for row in expected} == set(paths)
+
+
+def test_records_gzipped_together_are_read_and_audited(spark, tmp_path):
+    good = [plain_record(number) for number in range(3)]
+    false_digest = good[1].replace(b"Content-", b"WARC-Block-Digest: md5:0\r\nContent-")
+    whole, bad = ([gzip.compress(b"".join(records), mtime=0)] for records in (good, [good[0], false_digest, good[2]]))
+    replicas = store(tmp_path, a={"1.warc.gz": whole, "2.warc.gz": whole}, b={"1.warc.gz": whole, "2.warc.gz": bad})
+    records = read_warc(spark, replicas["a"]).filter("archive = '1.warc.gz'").select("place", "target_uri", "intact")
+    assert in_any_order(records.collect()) == [(number, f"page-00{number}", True) for number in range(3)]
+    report = audit_replicas(spark, replicas, leaf_bytes=1 << 30).filter("finding != 'intact'")
+    assert [(row.archive, row.replica, row.finding) for row in report.collect()] == [("2.warc.gz", "b", "corrupt")]
+
+
 def test_no_pages_and_no_archives(spark, tmp_path):
     write_warc(frame(spark, PAGES, []), f"{tmp_path}/none", NOON)
     assert audit_replicas(spark, {"only": f"{tmp_path}/none"}, leaf_bytes=1 << 30).collect() == []
