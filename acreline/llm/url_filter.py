@@ -13,6 +13,8 @@ from acreline.sources.workspace import materialized, release
 
 ALLOW, BLOCK = "allow", "block"
 
+# No name in the DNS is longer.
+_MAX_NAME_CHARS = 253
 _URL = "://([^/?#]*)([^?#]*)"
 # An anchor with an absolute or scheme-relative address that its author vouches for.
 _LINK = (
@@ -77,36 +79,39 @@ def judge_urls(
 
     The longest rule that fits decides; of two equally long, the one with the longer host, then the blocking one.
     The rules also seed the link graph: a host is a trusted or a blocked seed by the share of its pages that
-    they allow or block. ``extra_seeds`` adds ``host, trust, distrust`` weights from lists of any size. A page
-    that no rule fits gets its host's verdict. Scores are scaled so that the mean host has 1.
+    they allow or block, and one that is only linked to is blocked if its front page would be. ``extra_seeds`` adds
+    ``host, trust, distrust`` weights from lists of any size. A page that no rule fits gets the verdict of its host,
+    whatever its login or port. Scores are scaled so that the mean host has 1.
 
     A null URL, or one without ``://``, has an empty host and path, takes no part in the graph and is allowed.
-    Null HTML has no links. Rows with a null or repeated id each come back and each count as a page. Other
-    columns are ignored, and no rows give no rows.
+    Null HTML has no links. Pages and hosts of any length are read whole. Rows with a null or repeated id each come
+    back and each count as a page. Other columns are ignored, and no rows give no rows.
     """
     url = F.col(url_col)
-    linked = F.array_distinct(F.transform(F.regexp_extract_all(html_col, F.lit(_LINK)), lambda h: ascii_lower(h)))
+    linked = F.array_distinct(F.transform(F.regexp_extract_all(html_col, F.lit(_LINK)), _site))
     parts = pages.select(id_col, url_host(url), url_path(url), linked).toDF("id", "host", "path", "linked")
-    parsed = materialized(parts.withColumn("fitting", _longest_rule(policy.rules)))
+    parsed = materialized(parts.withColumns({"site": _site(F.col("host")), "fitting": _longest_rule(policy.rules)}))
 
     seeds = _seeds(parsed, policy)
     if extra_seeds is not None:
-        seeds = seeds.unionByName(extra_seeds.select("host", "trust", "distrust"))
-    reputations = host_reputations(host_edges(parsed, policy), seeds, policy)
-    judged = lookup_join(parsed, reputations, "host", "left").fillna(0.0, ["trust", "distrust"])
+        seeds = seeds.unionByName(extra_seeds.select(_site(F.col("host")).alias("host"), "trust", "distrust"))
+    reputations = host_reputations(host_edges(parsed, policy), seeds.withColumn("host", _node("host")), policy)
+    placed = parsed.withColumn("node", _node("site"))
+    judged = lookup_join(placed, reputations.withColumnRenamed("host", "node"), "node", "left")
+    judged = judged.fillna(0.0, ["trust", "distrust"])
     verdict = F.coalesce("fitting.verdict", F.when(F.col("blocked"), BLOCK), F.lit(ALLOW)).alias("verdict")
     return judged.select(F.col("id").alias(id_col), "host", "path", "fitting.rule", verdict, "trust", "distrust")
 
 
 def host_edges(parsed: DataFrame, policy: UrlPolicy) -> DataFrame:
-    """``source, target, weight`` from ``(host, linked)`` pages: their links to other hosts, and domain ties."""
-    links = parsed.select("host", F.explode("linked"), F.lit(1.0)).toDF("source", "target", "weight")
+    """``source, target, weight`` from ``(site, linked)`` pages: their links to other hosts, and domain ties."""
+    links = parsed.select("site", F.explode("linked"), F.lit(1.0)).toDF("source", "target", "weight")
     # The host without its first label, if that leaves two labels and is not the tail of an IP address.
-    domain = F.regexp_extract("host", r"^[^.]+\.([^.].*\.[^.\d][^.]*)$", 1)
-    hosts = parsed.select("host").distinct().withColumns({"domain": domain, "weight": F.lit(policy.domain_weight)})
+    domain = F.regexp_extract("site", r"^[^.]+\.([^.].*\.[^.\d][^.]*)$", 1)
+    hosts = parsed.select("site").distinct().withColumns({"domain": domain, "weight": F.lit(policy.domain_weight)})
     hosts = hosts.filter(~F.col("domain").isin(*policy.shared_domains))
-    edges = links.union(hosts.select("host", "domain", "weight")).union(hosts.select("domain", "host", "weight"))
-    return edges.filter(_is_host(F.col("source")) & _is_host(F.col("target")) & (F.col("source") != F.col("target")))
+    edges = links.union(hosts.select("site", "domain", "weight")).union(hosts.select("domain", "site", "weight"))
+    return edges.withColumns({end: _node(end) for end in ("source", "target")}).filter("source != target")
 
 
 def host_reputations(edges: DataFrame, seeds: DataFrame, policy: UrlPolicy) -> DataFrame:
@@ -114,7 +119,7 @@ def host_reputations(edges: DataFrame, seeds: DataFrame, policy: UrlPolicy) -> D
 
     A blocked seed of full weight stays blocked, whoever links to it.
     """
-    seeds = materialized(seeds.filter(_is_host(F.col("host"))))
+    seeds = materialized(seeds.dropna(subset="host"))
     scores = trust_and_distrust(edges, seeds, policy.damping, policy.tolerance)
     host_count = scores.count()
     trust, distrust = F.col("trust"), F.col("distrust")
@@ -134,9 +139,14 @@ def host_reputations(edges: DataFrame, seeds: DataFrame, policy: UrlPolicy) -> D
     return reputations
 
 
-def _is_host(name: Column) -> Column:
-    """Whether the name has a length that DNS allows, which also bounds the rows of the graph."""
-    return F.length(name).between(1, 253)
+def _site(host: Column) -> Column:
+    """A host without its login, its port and a closing dot, which all leave the site the same."""
+    return F.regexp_replace(ascii_lower(F.substring_index(host, "@", -1)), r"\.?(?::[0-9]*+)?\z", "")
+
+
+def _node(site: str) -> Column:
+    """A site's name in the graph, null if it is empty. An over-long one goes by its hash, which keeps rows narrow."""
+    return F.when(F.length(site) > _MAX_NAME_CHARS, F.sha2(site, 256)).when(F.col(site) != "", F.col(site))
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
@@ -153,8 +163,16 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 
 
 def _seeds(parsed: DataFrame, policy: UrlPolicy) -> DataFrame:
-    shares = (F.avg(F.col("fitting.verdict").eqNullSafe(verdict).cast("int")) for verdict in (ALLOW, BLOCK))
-    hosts = parsed.groupBy("host").agg(*shares).toDF("host", "allowed", "blocked")
+    """``host, trust, distrust`` for every site that is crawled or linked to."""
+    targets = parsed.select(F.explode("linked").alias("host"), F.lit("/").alias("path"))
+    mentions = parsed.select(F.col("site").alias("host"), "fitting.verdict", F.lit(True).alias("crawled")).union(
+        targets.select("host", _longest_rule(policy.rules)["verdict"], F.lit(False))
+    )
+    is_allowed, is_blocked = (F.col("verdict").eqNullSafe(verdict).cast("int") for verdict in (ALLOW, BLOCK))
+    hosts = mentions.groupBy("host").agg(
+        F.avg(F.when(F.col("crawled"), is_allowed)).alias("allowed"),
+        F.coalesce(F.avg(F.when(F.col("crawled"), is_blocked)), F.max(is_blocked)).alias("blocked"),
+    )
     spam = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(policy.spam_words)).cast("array<string>"))
     return hosts.select(
         "host",

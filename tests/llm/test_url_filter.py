@@ -4,7 +4,8 @@ import random
 
 import numpy as np
 
-from acreline.llm.link_rank import trust_and_distrust
+from acreline.llm.link_rank import exposure, trust_and_distrust
+from acreline.llm.queries import url_verdicts
 from acreline.llm.recipes import CRAWL_POLICY
 from acreline.llm.url_filter import ALLOW, BLOCK, Rule, UrlPolicy, judge_urls
 from tests.llm.support import PAGES, frame, in_any_order, with_extras
@@ -90,5 +91,34 @@ def test_a_large_farm_is_blocked_although_its_hosts_split_the_distrust(spark):
     assert {row.host for row in judged if row.verdict == BLOCK} == {*spam, *farm}
 
 
+def test_ports_uncrawled_seeds_and_long_hosts_hide_no_spam(spark, tmp_path):
+    padding = "<p>" + "filler " * 300_000
+    links = {
+        "casino.net": "",
+        "ported.net": "casino.net:443",
+        "login.net:8080": "guest@Casino.NET.",
+        "uncrawled.net": "poker-bets.net",
+        f"casino.{'a' * 260}.net": "",
+        f"{'b' * 100_000}.net": "casino.net",
+        "plain.net": "harmless.net",
+    }
+    pages = [(n, f"http://{host}/", f'{padding}<a href="//{to}/">') for n, (host, to) in enumerate(links.items())]
+    frame(spark, PAGES, pages).write.parquet(f"{tmp_path}/pages.parquet")
+    verdicts = dict(url_verdicts(spark, str(tmp_path)).select("host", "verdict").collect())
+    assert verdicts == dict.fromkeys(links, BLOCK) | {"plain.net": ALLOW}
+
+
+def test_exposure_solves_its_equations(spark):
+    dice, weights = random.Random(6), np.zeros((20, 20))
+    edges = [(dice.randrange(2, 15), dice.randrange(20), dice.randint(1, 3)) for _ in range(60)]
+    for source, target, weight in edges:
+        weights[source, target] += weight
+    moves = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
+    hosts, seeds = (frame(spark, "host int", [(host,) for host in own]) for own in (range(2, 15), range(2)))
+    found = dict(exposure(frame(spark, "source int, target int, weight int", edges), hosts, seeds, 0.5).collect())
+    solved = np.linalg.solve(np.eye(20) - 0.5 * moves, np.arange(20) < 2)
+    assert max(abs(found.get(host, 0) - chance) for host, chance in enumerate(solved)) < 1e-3
+
+
 def test_no_pages(spark):
     assert judge_urls(frame(spark, PAGES, []), CRAWL_POLICY).collect() == []
