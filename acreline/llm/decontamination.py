@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from acreline.llm.corpus import ascii_lower, computed_once, document_key, without
 from acreline.llm.sieve import flag_possible_members
 from acreline.operators.joins import BROADCAST_ROWS, lookup_join, skew_join
-from acreline.sources.workspace import materialized, release
+from acreline.sources.workspace import held, materialized, release
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
@@ -36,13 +36,15 @@ def contamination_report(
     A document's word is hit if it lies in an occurrence of a window, and the document is contaminated if it
     has a hit and at least ``min_hit_percent`` of its words are hit.
 
-    Null and empty texts have no words, on either side. Rows with a null or repeated id are each judged by
-    their own text. A repeated item counts once, and one with a null id hits words but is not listed. Other
-    columns are ignored. With no items nothing is hit, and no documents give no rows.
+    Null and empty texts have no words, on either side, and long ones are searched to their end. Rows with a null or
+    repeated id are each judged by their own text. A repeated item counts once, and one with a null id hits words
+    but is not listed. Other columns are ignored. With no items nothing is hit, and no documents give no rows.
     """
-    occurrences, scanned = _search(_keyed_texts(docs, id_col, text_col), items, window_words)
+    occurrences, item_sets, scanned = _search(_keyed_texts(docs, id_col, text_col), items, window_words)
+    quoted = skew_join(occurrences.select("doc", "item_set").distinct(), item_sets, "item_set")
+    listed = quoted.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     sizes = scanned.filter("opens_text").select("doc", "n_words")
-    report = skew_join(sizes, _hits(occurrences).drop("n_words"), "doc", "left").select(
+    report = skew_join(sizes, _hits(occurrences).drop("n_words").join(listed, "doc"), "doc", "left").select(
         F.col("doc.id").alias(id_col),
         F.col("n_words").cast("long"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
@@ -60,8 +62,10 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """Keep, with all their columns, the rows that :func:`contamination_report` does not call contaminated."""
-    hits = _hits(window_occurrences(_keyed_texts(docs, id_col, text_col), items, window_words))
-    return without(docs, document_key(id_col, text_col), hits.filter(_is_contaminated(min_hit_percent)).select("doc"))
+    occurrences, item_sets, scanned = _search(_keyed_texts(docs, id_col, text_col), items, window_words)
+    release(item_sets, scanned)
+    contaminated = _hits(occurrences).filter(_is_contaminated(min_hit_percent))
+    return without(docs, document_key(id_col, text_col), contaminated.select("doc"))
 
 
 def window_occurrences(
@@ -77,9 +81,9 @@ def window_occurrences(
     further. Nothing of more than ``broadcast_rows`` rows is broadcast, however large the benchmark.
     Hashes only propose candidates: the last step compares the words themselves.
     """
-    occurrences, scanned = _search(texts, items, window_words, shingle_words, broadcast_rows)
+    occurrences, item_sets, scanned = _search(texts, items, window_words, shingle_words, broadcast_rows)
     release(scanned)
-    return occurrences
+    return skew_join(occurrences, item_sets, "item_set").drop("item_set")
 
 
 def _search(
@@ -88,9 +92,16 @@ def _search(
     window_words: int,
     shingle_words: int = SHINGLE_WORDS,
     broadcast_rows: int = BROADCAST_ROWS,
-) -> tuple[DataFrame, DataFrame]:
-    """The stored :func:`window_occurrences`, and the stored :func:`_scan` that they come from."""
-    windows = materialized(_windows(items, window_words, shingle_words))
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Three stored tables: the occurrences, the ``item_id`` values of each ``item_set``, and the :func:`_scan`.
+
+    Many items may share a window, as they do an instruction. It is searched for once, and an occurrence names the
+    set of its items rather than each of them.
+    """
+    with held(_windows(items, window_words, shingle_words)) as owned:
+        digests = (F.bit_xor(F.xxhash64(F.lit(seed), "item_id")).alias(f"digest_{seed}") for seed in (1, 2))
+        windows = materialized(owned.groupBy("shingles", "length", "width").agg(F.struct(*digests).alias("item_set")))
+        item_sets = materialized(skew_join(owned, windows, "shingles").select("item_set", "item_id").distinct())
     members = windows.select("shingles", "length", "width", F.posexplode("shingles").alias("offset", "shingle"))
     members = members.withColumn("token", F.xxhash64(F.split("shingle", " "))).drop("shingle")
     widths = sorted(row.width for row in windows.select("width").distinct().collect()) or [shingle_words]
@@ -110,10 +121,10 @@ def _search(
         .agg(F.sort_array(F.collect_set(F.struct("position", "shingle")))["shingle"].alias("shingles"))
         .filter("size(shingles) = length - width + 1")
     )
-    found = skew_join(contents, windows.select("shingles", "item_id"), "shingles")
-    occurrences = materialized(found.select("doc", "n_words", "start", "length", "item_id"))
+    found = skew_join(contents, windows.select("shingles", "item_set"), "shingles")
+    occurrences = materialized(found.select("doc", "n_words", "start", "length", "item_set"))
     release(windows, prefixes)
-    return occurrences, scanned
+    return occurrences, item_sets, scanned
 
 
 def _keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -173,7 +184,7 @@ def _prefixes(members: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _hits(occurrences: DataFrame) -> DataFrame:
-    """Per document with an occurrence: the words that lie in any, and the items found."""
+    """Per document with an occurrence: the words that lie in any."""
 
     def covering(so_far: Column, span: Column) -> Column:
         end = F.greatest(so_far["end"], span["start"] + span["length"])
@@ -182,8 +193,7 @@ def _hits(occurrences: DataFrame) -> DataFrame:
 
     spans = F.sort_array(F.collect_set(F.struct("start", "length")))
     covered = F.aggregate(spans, F.expr("struct(0 AS words, 0 AS end)"), covering)
-    item_ids = F.sort_array(F.collect_set("item_id"))
-    return occurrences.groupBy("doc", "n_words").agg(covered["words"].alias("n_hit"), item_ids.alias("item_ids"))
+    return occurrences.groupBy("doc", "n_words").agg(covered["words"].alias("n_hit"))
 
 
 def _is_contaminated(min_hit_percent: int) -> Column:

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from acreline.llm import decontamination
 from acreline.llm.decontamination import contamination_report, drop_contaminated, window_occurrences
 from acreline.llm.queries import benchmark_contamination
 from tests.llm.support import TEXTS, frame, in_any_order, prose, with_extras
@@ -72,6 +73,16 @@ def test_odd_rows_and_the_threshold(spark):
     assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == [1, 2, 4, 5, 6, 7, 8]
 
 
+def test_a_preamble_that_all_items_share_costs_rows_in_line_with_the_text(spark, monkeypatch):
+    dice, sizes, store = random.Random(5), [], decontamination.materialized
+    monkeypatch.setattr(decontamination, "materialized", lambda rows: sizes.append((own := store(rows)).count()) or own)
+    preamble = prose(dice, 20)
+    items = [(number, f"{preamble} {prose(dice, 15, 'uvwxyz')}") for number in range(500)]
+    docs = frame(spark, TEXTS, [(1, " ".join(text for _, text in items))])
+    (row,) = contamination_report(docs, frame(spark, ITEMS, items)).collect()
+    assert row[1:] == (17_500, 17_500, list(range(500)), True) and max(sizes) <= row.n_words
+
+
 def test_no_items_or_no_documents(spark):
     texts = [(1, "some words")]
     assert in_any_order(contamination_report(frame(spark, TEXTS, texts), frame(spark, ITEMS, [])).collect()) == [
