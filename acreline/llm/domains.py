@@ -1,82 +1,125 @@
-"""A classifier that gives each document a probability of belonging to each domain."""
+"""A classifier that gives each document a probability of belonging to each domain.
+
+It is naive Bayes over all the words of the labelled texts, kept as a Spark table. A word is evidence against each
+domain that has it less often than the domain that has it most. Naive Bayes is overconfident, above all about rare
+words, so the evidence is sorted into bands by how sure it is, and a logistic regression learns what each band is
+worth on documents that are left out of the counts.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acreline.llm.corpus import computed_once, readable
+from acreline.llm.corpus import computed_once, numbered_copies, readable
 from acreline.llm.fitting import training_sample
-from acreline.sources.workspace import held
+from acreline.operators.joins import lookup_join, skew_join
+from acreline.sources.workspace import held, materialized
 
 SAMPLE_BYTES = 24_000_000
-FEATURE_WORDS = 2048
 
-# The L1 part of the penalty silences chance words, so that a long document is not judged by its many ordinary ones.
-_REGRESSION = {"family": "multinomial", "regParam": 0.004, "elasticNetParam": 0.9, "maxIter": 40, "tol": 1e-4}
+# Band n holds the evidence of about 2^n standard errors, and the last one all that is surer still.
+_BANDS = 5
+_PRIOR_COUNT = 0.5
+_REGRESSION = {"family": "multinomial", "regParam": 0.01, "standardization": False, "maxIter": 60, "tol": 1e-4}
 
 
 @dataclass(frozen=True)
 class DomainModel:
-    """Multinomial logistic regression on the presence of telling words, as made by :func:`fit_domains`."""
+    """What :func:`fit_domains` learns: ``weights`` has a row per ``word``, by hash, with a column per domain."""
 
     domains: Sequence[str]
-    classifier: PipelineModel | None
+    weights: DataFrame | None = None
+    intercepts: Sequence[float] = ()
 
     def with_posteriors(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``n_tokens``, its words between white space, and ``posteriors``, one per domain.
 
-        A null or empty text has no tokens and gets the intercepts' posteriors. With one domain all are 1.
+        Every distinct word of a text counts, however long it is. A null or empty text has no tokens and gets the
+        intercepts' posteriors. With one domain all are 1.
         """
-        scored = _tokenized(texts)
-        posteriors = F.lit([1.0] * len(self.domains)).cast("array<double>")
-        if self.classifier:
-            scored, posteriors = self.classifier.transform(scored), vector_to_array("probability")
         others = [name for name in texts.columns if name != "text"]
-        return scored.select(*others, F.size("tokens").cast("long").alias("n_tokens"), posteriors.alias("posteriors"))
+        rows = texts.select(F.struct(*others).alias("row"), F.xxhash64("text").alias("version"), _tokens())
+        rows = rows.withColumn("n_tokens", F.size("tokens").cast("long"))
+        if self.weights is None:
+            certain = F.lit([1.0] * len(self.domains)).cast("array<double>")
+            return rows.select("row.*", "n_tokens", certain.alias("posteriors"))
+
+        words = rows.select("row", "version", "n_tokens", F.posexplode_outer(_words()).alias("place", "word"))
+        # Equal rows fall into one group, and each has exactly one first word, or none.
+        copies = F.count_if(F.zeroifnull("place") == 0)
+        logits = (F.zeroifnull(F.sum(f"weight_{n}")) / copies + start for n, start in enumerate(self.intercepts))
+        scored = (
+            lookup_join(words, self.weights, "word", "left")
+            .groupBy("row", "version", "n_tokens")
+            .agg(copies.alias("copies"), F.array(*(F.round(logit, 6) for logit in logits)).alias("logits"))
+            .withColumn("odds", F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits"))))
+        )
+        posteriors = F.transform("odds", lambda odds: odds / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))
+        each_row = numbered_copies(scored, F.col("copies"), "copy")
+        return each_row.select("row.*", "n_tokens", posteriors.alias("posteriors"))
 
 
 def fit_domains(
-    labelled: DataFrame,
-    sample_bytes: int = SAMPLE_BYTES,
-    feature_words: int = FEATURE_WORDS,
-    text_col: str = "text",
-    domain_col: str = "domain",
+    labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES, text_col: str = "text", domain_col: str = "domain"
 ) -> DomainModel:
     """Learn the domains of the rows that have a domain and a word; with no such rows there are no domains.
 
     The fit uses a sample of ``sample_bytes`` of whole, distinct texts, shared equally among the domains and
-    weighted back to each domain's share of all labelled rows, so that the posteriors stay calibrated. Its
-    features are the ``feature_words`` words of the sample that depend most on the domain.
+    weighted back to each domain's share of all labelled rows, so that the posteriors stay calibrated. Every word
+    of the sample gets a weight.
     """
     rows = labelled.select(F.col(domain_col).cast("string").alias("label"), F.col(text_col).alias("text"))
     sample, row_counts = training_sample(rows.filter(F.col("text").rlike(r"\S")), sample_bytes)
     domains = list(row_counts)
     if len(domains) < 2:
-        return DomainModel(domains, None)
-    index = F.array_position(F.lit(domains), F.col("label")).cast("int") - 1
-    with held(_tokenized(sample).select(index.alias("label"), F.array_distinct("tokens").alias("tokens"))) as examples:
-        sampled = [count for _, count in sorted(examples.groupBy("label").count().collect())]
-        words = _telling_words(examples, sampled, feature_words)
-        presence = CountVectorizerModel.from_vocabulary(words, inputCol="tokens", outputCol="features", binary=True)
-        weights = F.lit([row_counts[domain] / count for domain, count in zip(domains, sampled)])
-        pipeline = Pipeline(stages=[presence, LogisticRegression(weightCol="weight", **_REGRESSION)])
-        return DomainModel(domains, pipeline.fit(examples.withColumn("weight", weights[F.col("label")])))
-
-
-def _tokenized(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("tokens", computed_once(F.regexp_extract_all(readable("text"), F.lit(r"\S+"), 0)))
-
-
-def _telling_words(examples: DataFrame, sampled: list[int], count: int) -> list[str]:
-    """The words with the greatest chi-squared against an even spread over the examples of all domains."""
-    share = F.lit([size / sum(sampled) for size in sampled])[F.col("label")]
-    seen = examples.select("label", F.explode("tokens").alias("word")).groupBy("word", "label").count()
-    chi_squared = F.sum(F.col("count") ** 2 / share) / F.sum("count") - F.sum("count")
-    ranked = seen.groupBy("word").agg(F.round(chi_squared, 6).alias("score")).orderBy(F.desc("score"), "word")
-    return [row.word for row in ranked.take(count)]
+        return DomainModel(domains)
+    labels, label = range(len(domains)), (F.array_position(F.lit(domains), F.col("label")) - 1).alias("label")
+    examples = sample.select(label, F.xxhash64("text").alias("example"), _tokens())
+    with held(examples.select("label", "example", F.explode(_words()).alias("word"))) as seen:
+        sizes = sorted(seen.groupBy("label").agg(F.count("*"), F.count_distinct("example")).collect())
+        exposures = [words * len(sizes) / sum(size[1] for size in sizes) for _, words, _ in sizes]
+        stands_for = [row_counts[domain] / sampled for domain, (_, _, sampled) in zip(domains, sizes)]
+        per_domain = (F.count_if(F.col("label") == n).alias(f"count_{n}") for n in labels)
+        with held(seen.groupBy("word").agg(*per_domain)) as counts:
+            worth, intercepts = _calibrated(skew_join(seen, counts, "word"), exposures, stands_for)
+            weights = (
+                sum(F.lit(worth[own][n])[F.col(f"band_{n}")] * F.col(f"against_{n}") for n in labels) for own in labels
+            )
+            table = _with_evidence(counts, exposures).select("word", *(weight.cast("float") for weight in weights))
+            return DomainModel(domains, materialized(table.toDF("word", *(f"weight_{n}" for n in labels))), intercepts)
+
+
+def _tokens() -> Column:
+    return computed_once(F.regexp_extract_all(readable("text"), F.lit(r"\S+"), 0)).alias("tokens")
+
+
+def _words() -> Column:
+    return F.array_distinct(F.transform("tokens", lambda token: F.xxhash64(token)))
+
+
+def _with_evidence(counts: DataFrame, exposures: Sequence[float]) -> DataFrame:
+    """Add each word's log-ratio ``against`` each domain, and the ``band`` that says how sure that is."""
+    rates = [F.col(f"count_{n}") / exposure + _PRIOR_COUNT for n, exposure in enumerate(exposures)]
+    top, evidence = F.col("top"), {}
+    for n, rate in enumerate(rates):
+        errors = (top - rate) / F.sqrt(top + rate)
+        evidence[f"against_{n}"] = F.log(top / rate)
+        evidence[f"band_{n}"] = F.least(F.log2(1 + errors).cast("int"), F.lit(_BANDS - 1))
+    return counts.withColumn("top", F.greatest(*rates)).withColumns(evidence)
+
+
+def _calibrated(seen: DataFrame, exposures: Sequence[float], stands_for: Sequence[float]) -> tuple[list, list[float]]:
+    """What a unit of evidence is worth, as [for domain][against domain][band], and each domain's intercept."""
+    labels = range(len(exposures))
+    left_out = seen.withColumns({f"count_{n}": F.expr(f"count_{n} - int(label = {n})") for n in labels})
+    sums = (F.expr(f"sum(if(band_{n} = {band}, against_{n}, 0))") for n in labels for band in range(_BANDS))
+    features = array_to_vector(F.array(*sums)).alias("features")
+    examples = _with_evidence(left_out, exposures).groupBy("label", "example").agg(features)
+    with held(examples.withColumn("weight", F.lit(list(stands_for))[F.col("label").cast("int")])) as stored:
+        model = LogisticRegression(weightCol="weight", **_REGRESSION).fit(stored)
+    worth = model.coefficientMatrix.toArray().reshape(len(labels), len(labels), _BANDS)
+    return worth.tolist(), model.interceptVector.toArray().tolist()

@@ -3,24 +3,32 @@
 A document's rate is how many copies of it the mixture holds on average. With ``t`` tokens and posterior ``p``
 for a domain, it adds ``rate * t * p`` expected tokens to that domain. One rate per domain cannot meet targets
 on these totals, since every document feeds several. So each document gets its own, fitted by least squares
-with projected gradient steps from an even start.
+with projected gradient steps from an even start. Sources take part as domains of certain membership; there can
+be any number of them, so their targets and gradients are kept in a table.
 """
 
 import logging
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acreline.llm.corpus import document_key, per_document, unused_name
+from acreline.llm.corpus import document_key, numbered_copies, per_document, unused_name
 from acreline.llm.domains import DomainModel
-from acreline.llm.fitting import summed
-from acreline.operators.joins import skew_join
-from acreline.sources.workspace import materialized
+from acreline.operators.joins import lookup_join, skew_join
+from acreline.sources.workspace import held, materialized, release
+
+# The rates are stored after this many steps. Until then they follow from the last stored ones and the steps since.
+_STEPS_PER_STORE = 8
+# A row of the table of sources holds those steps, so fewer of them may be broadcast than of narrow rows.
+_BROADCAST_SOURCES = 250_000
+# However small a source is, it may miss its target by no more than this many times the tolerance, relatively.
+_SMALL_SOURCE_LEEWAY = 20
+_LOGGED_MISSES = 20
+_TOTALS = "kind string, name string, expected_tokens double, target_tokens double, missed boolean"
 
 
 @dataclass(frozen=True)
@@ -30,8 +38,9 @@ class Targets:
     # Relative token weights of the model's domains. One that is not named should get no tokens. Those that the
     # corpus lacks are left out, and if that leaves no weight, domains are not mixed.
     domains: Mapping[str, float]
-    # Shares of all tokens for the sources named. The other sources, null among them, share what is left.
-    sources: Mapping[str, float] = field(default_factory=dict)
+    # Shares of all tokens for the sources named, or a table with one ``source, share`` row for each. The other
+    # sources, null among them, share what is left.
+    sources: Mapping[str, float] | DataFrame = field(default_factory=dict)
     # The tokens of the mixture as a multiple of the corpus's, and the most copies of one document, if any.
     size: float = 1.0
     max_rate: float = math.inf
@@ -41,7 +50,8 @@ class Targets:
     def __post_init__(self) -> None:
         if min(self.size, self.max_rate, self.tolerance) <= 0:
             raise ValueError("size, max_rate and tolerance must be positive")
-        if any(weight < 0 for weight in (*self.domains.values(), *self.sources.values())):
+        shares = self.sources.values() if isinstance(self.sources, Mapping) else ()
+        if any(weight < 0 for weight in (*self.domains.values(), *shares)):
             raise ValueError("target weights cannot be negative")
 
 
@@ -50,69 +60,124 @@ class Mixture:
     """Fitted rates, and what they achieve.
 
     ``rates`` has one row per input row: ``doc`` (its id and text hash), ``source, n_tokens, posteriors, rate``
-    and ``copies``. ``expected_tokens`` and ``target_tokens`` are keyed by ``("domain" | "source", name)``.
+    and ``copies``. ``totals`` has the ``expected_tokens`` and ``target_tokens`` of each domain and source, by
+    ``kind`` and ``name``, and whether the target is ``missed``. The unnamed sources are one, with a null name.
     """
 
     rates: DataFrame
-    expected_tokens: Mapping[tuple[str, str | None], float]
-    target_tokens: Mapping[tuple[str, str | None], float]
+    totals: DataFrame
     steps: int
 
 
-@dataclass
 class _Descent:
-    """The gradient steps so far. A document's gradient is its memberships times the step's pull on each total.
+    """Projected gradient steps with momentum. A document's gradient is its memberships times the pull on each total.
 
-    Its rate therefore follows from its own row and this short history, so no step has to store rates,
-    and a lost executor loses nothing.
+    Weighing each squared miss by one over the tokens present bounds the curvature by 2, one for the domains and
+    one for the sources, so half a step is always safe.
     """
 
-    start: float
-    max_rate: float
-    pulls: list[np.ndarray] = field(default_factory=list)
-    momenta: list[float] = field(default_factory=list)
-
-    def rates(self, memberships: np.ndarray) -> np.ndarray:
-        rates = before = np.full(len(memberships), self.start)
-        for pull, momentum in zip(self.pulls, self.momenta):
-            ahead = rates + momentum * (rates - before)
-            before, rates = rates, np.clip(ahead + memberships @ pull, 0, self.max_rate)
-        return rates
-
-    def approach(
-        self, wanted: np.ndarray, totals: np.ndarray, measure: Callable[[], np.ndarray], slack: float, min_gain: float
-    ) -> np.ndarray:
-        """Step from the starting ``totals`` until all are within ``slack`` of those wanted, or the loss stalls.
-
-        Weighing each squared miss by one over the tokens present bounds the curvature by 2, one for the domains
-        and one for the sources, so half a step is always safe. Momentum starts anew whenever the loss rises.
-        """
-        weights = np.divide(self.start, totals, out=np.zeros_like(totals), where=totals > 0)
-        before, losses, streak = totals, [weights @ (totals - wanted) ** 2], 0
-        while np.abs(totals - wanted).max() > slack and not _stalled(losses, min_gain):
-            momentum = streak / (streak + 3)
-            self.pulls.append(weights * (wanted - totals - momentum * (totals - before)) / 2)
-            self.momenta.append(momentum)
-            before, totals = totals, measure()
-            losses.append(weights @ (totals - wanted) ** 2)
-            streak = streak + 1 if losses[-1] < losses[-2] else 0
-        return totals
-
-
-def even_source_shares(docs: DataFrame, min_share: float = 0.01, source_col: str = "source") -> dict[str, float]:
-    """Source targets that level the large sources: those with ``min_share`` of the rows split their total evenly.
-
-    The smaller sources take part together, as one source for each full ``min_share`` that they hold. So a hot
-    source is levelled with a long tail too, yet a source of a few rows is not blown up to the size of a large one.
-    At most ``1 / min_share`` sources are named, however many the corpus has.
+    def __init__(self, described: DataFrame, domains: Sequence[str], targets: Targets, left_over: float) -> None:
+        self._targets, self._domains = targets, range(len(domains))
+        start = min(targets.size, targets.max_rate)
+        self._stored = described.withColumns({"rate": F.lit(float(start)), "before": F.lit(float(start))})
+        self._steps: list[tuple[float, np.ndarray]] = []
+
+        share = F.coalesce("share", F.lit(left_over)).alias("share")
+        with held(described.groupBy("pool", share).agg(*self._token_sums(F.lit(1.0)))) as pools:
+            usable = F.sum(F.when(F.col("total") > 0, F.col("share")))
+            shares, tokens, *present = (value or 0.0 for value in pools.agg(usable, *self._summed()).first())
+            self._budget = targets.size * tokens
+            wanted = F.col("share") / shares * self._budget if shares else F.col("total") * targets.size
+            self.pools = materialized(
+                pools.select(
+                    "pool",
+                    F.zeroifnull(F.try_divide(F.lit(1.0), "total")).alias("weight"),
+                    F.when(F.col("total") > 0, wanted).otherwise(0.0).alias("wanted"),
+                    (F.col("total") * start).alias("earlier"),
+                    *((F.col(name) * start).alias(name) for name in self._total_names()),
+                )
+            )
+        present = np.array(present)
+        self._weights = np.divide(1.0, present, out=np.zeros_like(present), where=present > 0)
+        self.wanted = self._budget * _shares([targets.domains.get(domain, 0.0) for domain in domains], present)
+        self.totals = self._earlier = present * start
+
+    def run(self) -> int:
+        """Step until no target is missed or the loss stalls, and return the steps. A rising loss ends the momentum."""
+        losses, streak = [], 0
+        while True:
+            squares = F.sum(F.col("weight") * (F.col("total") - F.col("wanted")) ** 2)
+            missed, loss, _, *totals = self.pools.agg(F.bool_or(self.source_missed()), squares, *self._summed()).first()
+            self._earlier, self.totals = self.totals, np.array([total or 0.0 for total in totals])
+            losses.append((loss or 0.0) + self._weights @ (self.totals - self.wanted) ** 2)
+            if not (missed or self.domains_missed().any()) or _stalled(losses, self._targets.tolerance):
+                return len(losses) - 1
+            streak = streak + 1 if len(losses) > 1 and losses[-1] < losses[-2] else 0
+            self._step(momentum=streak / (streak + 3))
+
+    def rated(self) -> DataFrame:
+        """The documents with their present ``rate``."""
+        return self._replayed(self.pools).select(*self._stored.columns)
+
+    def source_missed(self) -> Column:
+        """Whether a row of ``pools`` is too far from its target."""
+        leeway = self._targets.tolerance * F.least(F.lit(self._budget), _SMALL_SOURCE_LEEWAY * F.col("wanted"))
+        return F.abs(F.col("total") - F.col("wanted")) > leeway
+
+    def domains_missed(self) -> np.ndarray:
+        """Whether each domain is too far from its target."""
+        return np.abs(self.totals - self.wanted) > self._targets.tolerance * self._budget
+
+    def _step(self, momentum: float) -> None:
+        def pull(weight, wanted, total, earlier):
+            return weight * (wanted - total - momentum * (total - earlier)) / 2
+
+        if len(self._steps) == _STEPS_PER_STORE:
+            outdated, self._stored, self._steps = self._stored, materialized(self.rated()), []
+            release(outdated)
+        *earlier_pulls, name = (f"pull_{number}" for number in range(len(self._steps) + 1))
+        on_source = pull(*map(F.col, ("weight", "wanted", "total", "earlier"))).alias(name)
+        pulled = self.pools.select("pool", "weight", "wanted", F.expr("total AS earlier"), *earlier_pulls, on_source)
+        self._steps.append((momentum, pull(self._weights, self.wanted, self.totals, self._earlier)))
+        measured = self._replayed(pulled).groupBy(*pulled.columns).agg(*self._token_sums(F.col("rate")))
+        outdated, self.pools = self.pools, materialized(measured)
+        release(outdated)
+
+    def _replayed(self, pools: DataFrame) -> DataFrame:
+        rows, rate = lookup_join(self._stored, pools, "pool", "inner", _BROADCAST_SOURCES), F.col("rate")
+        for number, (momentum, on_domains) in enumerate(self._steps):
+            gradient = F.col(f"pull_{number}") + sum(F.col("posteriors")[n] * own for n, own in enumerate(on_domains))
+            moved = rate + momentum * (rate - F.col("before")) + gradient
+            projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(self._targets.max_rate))
+            rows = rows.withColumns({"before": rate, "rate": projected})
+        return rows
+
+    def _total_names(self) -> list[str]:
+        return ["total", *(f"in_domain_{n}" for n in self._domains)]
+
+    def _token_sums(self, rate: Column) -> list[Column]:
+        memberships = zip(self._total_names(), [F.lit(1.0), *(F.col("posteriors")[n] for n in self._domains)])
+        return [F.sum(F.col("n_tokens") * rate * membership).alias(name) for name, membership in memberships]
+
+    def _summed(self) -> list[Column]:
+        return [F.sum(name) for name in self._total_names()]
+
+
+def even_source_shares(docs: DataFrame, max_growth: float = 10.0, source_col: str = "source") -> DataFrame:
+    """``source, share`` targets that level all the sources, however many there are. Null keeps its share of the rows.
+
+    So that a few stray rows are not blown up to the size of a large source, none is to get more than ``max_growth``
+    times its share of the rows. The others split the rest evenly (Chung et al., 2023).
     """
-    rows = docs.count()
-    counted = docs.groupBy(F.col(source_col).cast("string").alias("source")).count().dropna()
-    large = dict(counted.filter(F.col("count") >= min_share * rows).collect())
-    small_rows = counted.filter(F.col("count") < min_share * rows).agg(F.sum("count")).first()[0]
-    bundles = small_rows // (min_share * rows) if small_rows else 0
-    levelled = sum(large.values()) + bundles * min_share * rows
-    return {source: levelled / rows / (len(large) + bundles) for source in sorted(large)}
+    if max_growth < 1:
+        raise ValueError("max_growth must be 1 or more")
+    rows, ceiling = docs.count(), max_growth * F.col("count")
+    counted = materialized(docs.groupBy(F.col(source_col).cast("string").alias("source")).count().dropna())
+    level, earlier = 0.0, -1.0
+    while level > earlier:
+        spare = F.sum("count") - F.sum(F.when(ceiling < level, ceiling).otherwise(0))
+        earlier, level = level, counted.agg(F.try_divide(spare, F.count_if(ceiling >= level))).first()[0] or level
+    return counted.select("source", (F.least(ceiling, F.lit(level)) / max(rows, 1)).alias("share"))
 
 
 def fit_mixture(
@@ -126,49 +191,35 @@ def fit_mixture(
 ) -> Mixture:
     """Fit a rate between 0 and ``max_rate`` for every document, and round it to ``copies`` by a seeded hash.
 
-    The texts are read once. Each step is then one pass over the stored posteriors, from which only one total
-    per target reaches the application. Targets that cannot all be met are met as nearly as the bounds allow,
-    and each miss is logged as a warning.
+    The texts are read once, and whole however long they are. Each step is then one pass over the stored posteriors,
+    from which only one total per domain reaches the application. Targets that cannot all be met are met as nearly
+    as the bounds allow, and the greatest misses are logged as warnings.
 
     A null or empty text has no tokens and gets rate 0. Documents that tie in posteriors and source get the
     same rate. Repeated rows each count, and rows equal in id and text are rounded alike; a null id is an id
     like any other. Other columns are ignored, and no rows give no rows.
     """
+    spark, named = docs.sparkSession, targets.sources
+    if isinstance(named, Mapping):
+        named = spark.createDataFrame(zip(named, map(float, named.values())), "source string, share double")
     source = F.col(source_col).cast("string").alias("source")
     texts = docs.select(document_key(id_col, text_col).alias("doc"), source, F.col(text_col).alias("text"))
-    described = materialized(model.with_posteriors(texts))
-    sources = [None, *targets.sources]
-    place = F.array_position(F.lit(sources[1:]).cast("array<string>"), F.col("source"))
-    inputs = [F.col("n_tokens"), F.col("posteriors"), F.coalesce(place, F.lit(0)).alias("source_index")]
-    names = [*(("domain", domain) for domain in model.domains), *(("source", name) for name in sources)]
-    domain_count, descent = len(model.domains), _Descent(min(targets.size, targets.max_rate), targets.max_rate)
-
-    def memberships(posteriors: pa.Array, source_index: pa.Array) -> np.ndarray:
-        soft = posteriors.flatten().to_numpy().reshape(len(posteriors), domain_count)
-        return np.hstack([soft, source_index.to_numpy()[:, None] == np.arange(len(sources))])
-
-    def expected_tokens(batch: pa.RecordBatch) -> np.ndarray:
-        belonging = memberships(batch["posteriors"], batch["source_index"])
-        return (batch["n_tokens"].to_numpy() * descent.rates(belonging)) @ belonging
-
-    @F.arrow_udf("double")
-    def rate(n_tokens: pa.Array, posteriors: pa.Array, source_index: pa.Array) -> pa.Array:
-        return pa.array((n_tokens.to_numpy() > 0) * descent.rates(memberships(posteriors, source_index)).round(6))
+    pool = F.struct(F.when(F.isnotnull("share"), F.col("source")).alias("name"))
+    with_shares = lookup_join(model.with_posteriors(texts), named, "source", "left")
+    described = materialized(with_shares.withColumn("pool", pool))
+    descent = _Descent(described, model.domains, targets, max(0.0, 1 - (named.agg(F.sum("share")).first()[0] or 0.0)))
+    steps = descent.run()
 
-    def measure() -> np.ndarray:
-        return summed(described.select(*inputs), expected_tokens, (len(names),))
+    of_domains = zip(model.domains, descent.totals.tolist(), descent.wanted.tolist(), descent.domains_missed().tolist())
+    of_sources = descent.pools.select(F.lit("source"), "pool.name", "total", "wanted", descent.source_missed())
+    totals = spark.createDataFrame([("domain", *row) for row in of_domains], _TOTALS).coalesce(1).union(of_sources)
+    for miss in totals.filter("missed").orderBy(F.expr("-abs(expected_tokens - target_tokens)")).take(_LOGGED_MISSES):
+        logging.getLogger(__name__).warning("%s %s gets %.0f tokens for a target of %.0f", *miss[:4])
 
-    totals = measure()
-    wanted = _target_tokens(targets, model.domains, present=totals / descent.start)
-    slack = targets.tolerance * wanted[domain_count:].sum()
-    totals = descent.approach(wanted, totals, measure, slack, min_gain=targets.tolerance)
-    for name, total, target in zip(names, totals, wanted):
-        if abs(total - target) > slack:
-            logging.getLogger(__name__).warning("%s %s gets %.0f tokens for a target of %.0f", *name, total, target)
-
-    by_domain = F.map_from_arrays(F.lit(list(model.domains)).cast("array<string>"), "posteriors")
-    rated = described.withColumn("rate", rate(*inputs)).withColumns({"posteriors": by_domain, "copies": _copies(seed)})
-    return Mixture(rated, dict(zip(names, totals.tolist())), dict(zip(names, wanted.tolist())), len(descent.pulls))
+    by_domain = F.map_from_arrays(F.lit(list(model.domains)).cast("array<string>"), "posteriors").alias("posteriors")
+    rate = F.when(F.col("n_tokens") > 0, F.round("rate", 6)).otherwise(0.0).alias("rate")
+    rated = descent.rated().select("doc", "source", "n_tokens", by_domain, rate)
+    return Mixture(rated.withColumn("copies", _copies(seed)), totals, steps)
 
 
 def resample(
@@ -180,22 +231,15 @@ def resample(
 ) -> DataFrame:
     """Each of the rows that ``mixture`` was fitted on, as often as it says, with all its columns.
 
-    Adds the document's ``rate`` and the number of the ``copy``, from 1; they replace columns of those names.
+    Adds the document's ``rate`` and the number of the ``copy``, from 1. If the rows have a column of either name,
+    it stays as it is and the new one ends in an underscore.
     """
     key, drawn = unused_name(docs, "mixed"), unused_name(docs, "drawn")
     chosen = mixture.rates.filter("copies > 0").select(F.struct("doc", "source"), F.struct("rate", "copies"))
     own_key = F.struct(document_key(id_col, text_col).alias("doc"), F.col(source_col).cast("string").alias("source"))
     joined = skew_join(docs.withColumn(key, own_key), per_document(chosen.toDF(key, drawn).distinct()), key)
-    repeated = joined.withColumn("rate", F.col(drawn)["rate"])
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col(drawn)["copies"]))).drop(key, drawn)
-
-
-def _target_tokens(targets: Targets, domains: Sequence[str], present: np.ndarray) -> np.ndarray:
-    """The tokens wanted of each domain, of the unnamed sources together, and of each named source."""
-    by_domain, by_source = np.split(present, [len(domains)])
-    domain_shares = _shares([targets.domains.get(domain, 0.0) for domain in domains], by_domain)
-    source_shares = _shares([max(0.0, 1 - sum(targets.sources.values())), *targets.sources.values()], by_source)
-    return targets.size * by_source.sum() * np.concatenate([domain_shares, source_shares])
+    rated = joined.withColumn(unused_name(docs, "rate"), F.col(drawn)["rate"])
+    return numbered_copies(rated, F.col(drawn)["copies"], unused_name(docs, "copy")).drop(key, drawn)
 
 
 def _shares(weights: list[float], present: np.ndarray) -> np.ndarray:

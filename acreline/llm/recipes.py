@@ -23,7 +23,7 @@ QUALITY_WEIGHTS = {"clean": 0.94, "low_quality": 0.04, "toxic": 0.02}
 
 
 def quality_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
-    """Rates that keep the size of the corpus, give its large sources equal weight and favour clean text.
+    """Rates that keep the size of the corpus, give its sources equal weight and favour clean text.
 
     The domains are learned from those of the documents that ``labels`` marks for ``quality`` and as ``toxic``
     or not. A label that is null where it would decide the domain teaches nothing.

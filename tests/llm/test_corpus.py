@@ -3,11 +3,17 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from acreline.llm.corpus import BATCH_BYTES, prefer_small_batches
+from acreline.llm.corpus import BATCH_BYTES, numbered_copies, prefer_small_batches
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+def test_copies_are_numbered_across_blocks(spark):
+    copies = numbered_copies(spark.range(1, 200_001, 199_999), F.col("id"), "copy")
+    counted = copies.groupBy("id").agg(F.count("*"), F.count_distinct("copy"), F.min("copy"), F.max("copy"))
+    assert sorted(counted.collect()) == [(1, 1, 1, 1, 1), (200_000, 200_000, 200_000, 1, 200_000)]
+
+
 def test_a_batch_ends_with_the_text_that_fills_it(spark):
     @F.arrow_udf("array<long>")
     def bytes_before_and_own(texts: pa.Array) -> pa.Array:

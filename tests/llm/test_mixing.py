@@ -3,10 +3,13 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from acreline.llm.domains import fit_domains
 from acreline.llm.mixing import Targets, even_source_shares, fit_mixture, resample
+from acreline.llm.queries import mixing_rates
+from acreline.llm.recipes import QUALITY_WEIGHTS
 from tests.llm.support import frame, with_extras
 
 CORPUS = "doc_id long, text string, source string, domain string"
@@ -23,6 +26,10 @@ def document(doc_id: int) -> tuple:
 ROWS = [document(doc_id) for doc_id in range(1500)]
 
 
+def totals(mixture) -> dict:
+    return {(row.kind, row.name): row for row in mixture.totals.collect()}
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     unusable = [(1, None, "a", "law"), (2, "any1", "a", None)]
@@ -32,7 +39,7 @@ def model(spark):
 def test_expected_and_drawn_tokens_meet_the_targets(spark, model):
     odd = [(None, "law1 law2", "a", "law"), (-1, None, "a", None), (-2, " ", "a", None), ROWS[0]]
     odd += [(-3, "web1" + " " * 500_000 + "web2", "b", "web")]
-    docs = with_extras(frame(spark, CORPUS, ROWS + odd), "tokens", "features", "doc", "mixed", "probability")
+    docs = with_extras(frame(spark, CORPUS, ROWS + odd), "tokens", "features", "doc", "mixed", "rate", "copy")
     targets = Targets({"code": 1, "law": 1, "web": 2, "unknown": 9}, {"hot": 0.25, "a": 0.25}, size=0.8, max_rate=6)
     mixture = fit_mixture(docs, model, targets)
     rates = mixture.rates.collect()
@@ -47,11 +54,12 @@ def test_expected_and_drawn_tokens_meet_the_targets(spark, model):
             expected[name] += row.rate * row.n_tokens * membership / budget
     wanted = {"code": 0.25, "law": 0.25, "web": 0.5, "hot": 0.25, "a": 0.25}
     assert {name: expected[name] for name in wanted} == pytest.approx(wanted, abs=1.1e-3)
-    assert mixture.expected_tokens["domain", "law"] == pytest.approx(expected["law"] * budget, rel=1e-5)
+    assert totals(mixture)["domain", "law"].expected_tokens == pytest.approx(expected["law"] * budget, rel=1e-5)
 
     mixed = resample(docs, mixture)
-    assert mixed.columns == [*docs.columns, "rate", "copy"]
+    assert mixed.columns == [*docs.columns, "rate_", "copy_"]
     drawn = mixed.collect()
+    assert {(row.rate, row.copy) for row in drawn} == {("rate", "copy")}
     assert Counter(row.doc_id for row in drawn) == Counter(row.doc.id for row in rates for _ in range(row.copies))
     assert sum(len(row.text.split()) for row in drawn if row.domain == "code") == pytest.approx(budget / 4, rel=0.15)
 
@@ -60,17 +68,58 @@ def test_targets_out_of_reach_are_approached_within_the_bounds(spark, model):
     mixture = fit_mixture(frame(spark, CORPUS, ROWS), model, Targets({"code": 1}, max_rate=2, tolerance=0.02))
     rates = mixture.rates.collect()
     assert all(row.rate == 2 for row in rates if row.posteriors["code"] > 0.9)
-    assert mixture.expected_tokens["domain", "code"] < mixture.target_tokens["domain", "code"]
+    code = totals(mixture)["domain", "code"]
+    assert code.missed and code.expected_tokens < code.target_tokens
+
+
+def test_rates_equal_those_of_a_dense_solver(spark, model):
+    targets = Targets({"code": 3, "law": 1, "web": 1}, {"hot": 0.1}, tolerance=1e-4)
+    mixture = fit_mixture(frame(spark, CORPUS, ROWS), model, targets)
+    rows = mixture.rates.collect()
+    tokens = np.array([row.n_tokens for row in rows])
+    members = np.array([[*map(r.posteriors.get, targets.domains), r.source == "hot", r.source != "hot"] for r in rows])
+    wanted, present = tokens.sum() * np.array([0.6, 0.2, 0.2, 0.1, 0.9]), tokens @ members
+
+    def misses(rates: np.ndarray) -> np.ndarray:
+        return (tokens * rates) @ members - wanted
+
+    rates, before, streak = np.ones(len(rows)), np.ones(len(rows)), 0
+    for _ in range(mixture.steps):
+        ahead = rates + streak / (streak + 3) * (rates - before)
+        before, rates = rates, (ahead - members @ (misses(ahead) / present) / 2).clip(0)
+        streak = streak + 1 if (misses(rates) ** 2 / present).sum() < (misses(before) ** 2 / present).sum() else 0
+    assert [row.rate for row in rows] == pytest.approx(rates, abs=1e-5)
+    assert mixture.steps > 8 and np.abs(misses(rates)).max() <= 1e-4 * tokens.sum()
+
+
+def test_nine_thousand_telling_words_all_count(spark):
+    dice = random.Random(1)
+
+    def rows(count: int) -> list[tuple]:
+        domains = dice.choices(["code", "law", "web"], k=count)
+        words = ([f"{kind}{dice.randrange(3000)}" for kind in [domain] * 3 + ["any"] * 20] for domain in domains)
+        return [(n, " ".join(own), None, domain) for n, (own, domain) in enumerate(zip(words, domains))]
+
+    learned = fit_domains(frame(spark, CORPUS, rows(6000)))
+    unseen = learned.with_posteriors(frame(spark, CORPUS, rows(1000))).collect()
+    assert sum(learned.domains[np.argmax(row.posteriors)] == row.domain for row in unseen) > 0.95 * len(unseen)
+
+
+def test_the_sample_corpus_meets_the_recipe(spark, sample_dir):
+    rates = mixing_rates(spark, sample_dir).toPandas()
+    tokens = rates["n_tokens"] * rates["rate"] / rates["n_tokens"].sum()
+    assert {name: tokens @ rates[f"p_{name}"] for name in QUALITY_WEIGHTS} == pytest.approx(QUALITY_WEIGHTS, abs=1.1e-3)
+    assert list(tokens.groupby(rates["source"]).sum()) == pytest.approx([0.05] * 20, abs=1.1e-3)
 
 
-def test_without_labels_only_the_large_sources_are_levelled(spark):
+def test_without_labels_sources_are_levelled_but_stray_rows_are_not_blown_up(spark):
     sources = ["hot"] * 70 + ["a"] * 26 + ["x", "y", "z", None]
     docs = frame(spark, CORPUS, [(n, "two words", source, None) for n, source in enumerate(sources)])
-    shares = even_source_shares(docs, min_share=0.05)
-    assert shares == pytest.approx({"a": 0.48, "hot": 0.48})
-    mixture = fit_mixture(docs, fit_domains(docs), Targets({"law": 1}, shares))
+    shares = even_source_shares(docs, max_growth=3)
+    assert dict(shares.collect()) == pytest.approx({"a": 0.45, "hot": 0.45, "x": 0.03, "y": 0.03, "z": 0.03})
+    mixture = fit_mixture(docs, fit_domains(docs), Targets({"law": 1}, shares, tolerance=1e-4))
     rates = dict(mixture.rates.select("source", "rate").collect())
-    assert rates == pytest.approx({"hot": 48 / 70, "a": 48 / 26, "x": 1, "y": 1, "z": 1, None: 1}, abs=0.01)
+    assert rates == pytest.approx({"hot": 45 / 70, "a": 45 / 26, "x": 3, "y": 3, "z": 3, None: 1}, abs=0.01)
 
 
 def test_a_source_of_short_texts_reaches_its_share(spark, caplog):
@@ -85,11 +134,12 @@ def test_a_source_of_short_texts_reaches_its_share(spark, caplog):
     assert "source short gets 40 tokens for a target of 500" in caplog.text
 
 
-def test_a_hot_source_is_levelled_with_a_tail_of_small_ones(spark):
-    sources = ["hot"] * 100 + [f"small{n}" for n in range(200)]
+def test_a_hot_source_and_two_hundred_small_ones_each_get_their_target(spark):
+    sources = ["hot"] * 500 + [f"small{n}" for n in range(200) for _ in range(1 + n % 9)]
     docs = frame(spark, CORPUS, [(n, "two words", source, None) for n, source in enumerate(sources)]).coalesce(1)
     mixture = fit_mixture(docs, fit_domains(docs), Targets({}, even_source_shares(docs)))
-    assert mixture.expected_tokens["source", "hot"] / 600 == pytest.approx(1 / 67, abs=2e-3)
+    copies = [total for _, total in mixture.rates.groupBy("source").sum("rate").collect()]
+    assert copies == pytest.approx([len(sources) / 201] * 201, rel=0.02)
 
 
 def test_no_documents(spark, model):
