@@ -33,9 +33,10 @@ def delete_repeated_runs(
     Blank lines do not interrupt a run, and go with it if they lie inside. ``deleted_col`` gets the sorted
     numbers of the deleted lines, from 0.
 
-    Every row comes back with its other columns unchanged. A null text stays null, and a text that loses all
-    its lines becomes empty. Rows equal in id and text are one document and get the same result; different
-    texts under one id are ordered by their hash, and a null id is the earliest. No rows give no rows.
+    Every row comes back with its other columns unchanged. Texts of any length are compared whole. A null text stays
+    null, and a text that loses all its lines becomes empty. Rows equal in id and text are one document and get the
+    same result; different texts under one id are ordered by their hash, and a null id is the earliest. No rows give
+    no rows.
     """
     if min_lines < 2:
         raise ValueError("min_lines must be 2 or more; set min_words to 1 to delete every repeated line")

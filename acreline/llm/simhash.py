@@ -12,7 +12,7 @@ from acreline.llm.corpus import without
 from acreline.llm.pigeonhole import BITS, hamming_links
 from acreline.operators.components import connected_components
 from acreline.operators.joins import skew_join
-from acreline.sources.workspace import materialized, release
+from acreline.sources.workspace import held, materialized, release
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -53,9 +53,45 @@ def near_duplicate_groups(
     is one document: if rows with different texts share it, the links of all of them count. A row with a null
     id links to nothing and has a null component. Other columns are ignored, and no rows give no rows.
     """
-    hashed = materialized(
-        docs.select(F.col(id_col).cast("long").alias("node"), simhash(F.col(text_col), shingle_words).alias("code"))
-    )
+    node, code = F.col(id_col).cast("long").alias("node"), simhash(F.col(text_col), shingle_words).alias("code")
+    return _groups(materialized(docs.select(node, code)), max_distance, id_col)
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Keep, with all their columns, the rows of the least id of each group, and rows with a null id."""
+    return _without_copies(docs, near_duplicate_groups(docs, shingle_words, max_distance, id_col, text_col), id_col)
+
+
+def drop_trimmed_duplicates(
+    docs: DataFrame,
+    originals: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """:func:`drop_near_duplicates` for documents that may have lost lines since they were the ``originals``.
+
+    Deleting repeated lines leaves of a near copy just what differs, which resembles nothing. So a document links by
+    its original's fingerprint as well as by its own. An original counts only if it has the document's id and all
+    its lines, and the originals of documents that are gone link nothing.
+    """
+    node, code = F.col(id_col).cast("long").alias("node"), simhash(F.col(text_col), shingle_words).alias("code")
+    lines = F.transform(F.split(text_col, "\n"), lambda line: F.hash(line))
+    with held(docs.select(node, code, lines.alias("kept_lines"))) as present:
+        paired = skew_join(originals.select(node, code, lines.alias("lines")), present.drop("code").distinct(), "node")
+        earlier = paired.filter("size(lines) > size(kept_lines) AND size(array_except(kept_lines, lines)) = 0")
+        hashed = materialized(present.select("node", "code").union(earlier.select("node", "code")))
+    return _without_copies(docs, _groups(hashed, max_distance, id_col), id_col)
+
+
+def _groups(hashed: DataFrame, max_distance: int, id_col: str) -> DataFrame:
     codes = materialized(hashed.dropna().groupBy("code").agg(F.min("node").alias("node")))
     copies = skew_join(hashed.toDF("b", "code"), codes.toDF("code", "a"), "code").filter("a < b").select("a", "b")
     components = connected_components(hamming_links(codes, max_distance).union(copies))
@@ -67,15 +103,7 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    max_distance: int = MAX_DISTANCE,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-) -> DataFrame:
-    """Keep, with all their columns, the rows of the least id of each group, and rows with a null id."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance, id_col, text_col)
+def _without_copies(docs: DataFrame, groups: DataFrame, id_col: str) -> DataFrame:
     return without(docs, F.col(id_col), groups.filter(F.col(id_col) != F.col("component_id")).select(id_col))
 
 

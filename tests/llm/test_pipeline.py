@@ -7,10 +7,11 @@ import pytest
 import corpus_pipeline
 from acreline.sources import files
 from acreline.sources.workspace import materialized, shared_folder
-from tests.llm.support import DOCUMENTS, frame, prose, with_extras
+from tests.llm.support import DOCUMENTS, frame, in_any_order, prose, with_extras
 
 DICE = random.Random(12)
 QUESTION, BOILERPLATE, ORIGINAL = prose(DICE, 20), prose(DICE, 60), prose(DICE, 30_000)
+LINES = [prose(DICE, 100) for _ in range(300)]
 TEXTS = {
     **{doc_id: prose(DICE, 80) for doc_id in range(30)},
     100: None,
@@ -21,14 +22,20 @@ TEXTS = {
     202: f"{BOILERPLATE}\n",
     300: ORIGINAL,
     301: f"{ORIGINAL} abc",
+    304: "\n".join(LINES),
+    305: "\n".join([*LINES[:150], f"{LINES[150]} abc", *LINES[151:]]),
     400: f"{prose(DICE, 80)} {QUESTION.upper()}",
 }
+ROWS = [(n, text, "xx" if n % 5 else None, ["a", "b", "b", None][n % 4], len(text or "")) for n, text in TEXTS.items()]
 
 
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("corpus")
-    frame(spark, DOCUMENTS, []).write.parquet(f"{folder}/documents.parquet")
+    return corpus_folder(spark, tmp_path_factory.mktemp("corpus"), ROWS)
+
+
+def corpus_folder(spark, folder, documents: list[tuple]) -> str:
+    frame(spark, DOCUMENTS, documents).write.parquet(f"{folder}/documents.parquet")
     frame(spark, "item_id long, text string", [(1, QUESTION)]).write.parquet(f"{folder}/benchmark.parquet")
     labels = [(0, 1, 0), (0, 1, 0), (1, None, 0), (2, 0, None), (None, 0, 1)]
     frame(spark, "doc_id long, quality int, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
@@ -36,12 +43,10 @@ def data_dir(spark, tmp_path_factory):
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
-    sources = ["a", "b", "b", None]
-    rows = [(n, text, "xx" if n % 5 else None, sources[n % 4], len(text or "")) for n, text in TEXTS.items()]
-    docs = with_extras(frame(spark, DOCUMENTS, [*rows, rows[1]]), "deleted_lines", "doc", "unwanted", "tokens")
+    docs = with_extras(frame(spark, DOCUMENTS, [*ROWS, ROWS[1]]), "deleted_lines", "doc", "unwanted", "tokens")
     *filters, (_, mix) = corpus_pipeline.STAGES
     left, types = sorted([*TEXTS, 1]), docs.dtypes
-    for (_, stage), removed in zip(filters, [{100, 101, 102}, {202}, {301}, {400}], strict=True):
+    for (_, stage), removed in zip(filters, [{100, 101, 102}, {202}, {301, 305}, {400}], strict=True):
         docs = materialized(stage(spark, docs, data_dir))
         left = [doc_id for doc_id in left if doc_id not in removed]
         kept = docs.collect()
@@ -55,7 +60,25 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     assert rates["b"] > 1 > rates.get("a", 0)
 
 
-def test_an_empty_corpus_runs_through_and_leaves_only_its_result(spark, data_dir):
+@pytest.mark.parametrize(
+    ("stage", "removed"),
+    [
+        ("line_dedup", []),
+        ("simhash_near_dedup", [2, 3]),
+        ("benchmark_decontamination", []),
+        ("source_mixing", [1, 2, 3]),
+    ],
+)
+def test_each_later_stage_takes_odd_rows_by_itself(spark, data_dir, stage, removed):
+    # Ids 304 and 305 are near copies in the folder, but these texts do not come from those.
+    texts = [(1, None), (2, ""), (3, " \n"), (None, TEXTS[4]), (304, TEXTS[5]), (305, TEXTS[6]), *[(7, ORIGINAL)] * 2]
+    docs = with_extras(frame(spark, DOCUMENTS, [(*row, None, None, None) for row in texts]), "rate", "copy", "node")
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, docs, data_dir).select(*docs.columns)
+    assert in_any_order(kept.collect()) == in_any_order(row for row in docs.collect() if row.doc_id not in removed)
+
+
+def test_an_empty_corpus_runs_through_and_leaves_only_its_result(spark, tmp_path):
+    data_dir = corpus_folder(spark, tmp_path, [])
     before = set(files.child_names(spark, shared_folder(spark)))
     assert corpus_pipeline.run(spark, data_dir).collect() == []
     assert len(set(files.child_names(spark, shared_folder(spark))) - before) == 1
