@@ -1,7 +1,8 @@
 """From raw documents to a training mixture in five stages: ``python corpus_pipeline.py DATA OUTPUT``.
 
 Each stage takes the documents that the one before it kept, and returns them with the same columns; the last adds
-each document's rate and copy number. Every stage passes extra columns through and gives no rows for no rows.
+each document's rate and copy number. Every stage reads texts of any length whole, passes extra columns through
+whatever their names, and gives no rows for no rows.
 """
 
 import argparse
@@ -16,15 +17,15 @@ from acreline.llm.language import fit_languages, keep_identified
 from acreline.llm.line_dedup import delete_repeated_runs
 from acreline.llm.mixing import resample
 from acreline.llm.recipes import quality_mixture
-from acreline.llm.simhash import drop_near_duplicates
+from acreline.llm.simhash import drop_trimmed_duplicates
 from acreline.sources.workspace import release, scratch_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are not clearly in any of them.
 
-    Null texts and texts without a letter go. A null ``lang`` only keeps a document out of training, and
-    repeated rows stay or go together.
+    Null texts and texts without a letter go. So does a text on which two languages tie. A null
+    ``lang`` only keeps a document out of training, and repeated rows stay or go together.
     """
     prefer_small_batches(spark)
     return keep_identified(docs, fit_languages(docs))
@@ -44,10 +45,12 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of least id from each group of near duplicates.
 
-    Null and wordless texts form one group. All rows of the id that stays are kept, and so are rows without an id.
+    A document that lost lines in the stage before also links by the text that it had, or no near copy would still
+    be near. Null and wordless texts form one group. All rows of the id that stays are kept, and so are rows without
+    an id.
     """
     prefer_small_batches(spark)
-    return drop_near_duplicates(docs)
+    return drop_trimmed_duplicates(docs, read_table(spark, sf_dir, "documents"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +59,10 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that large sources weigh the same and clean text prevails.
+    """Repeat or leave out documents so that the sources weigh the same and clean text prevails.
 
-    Texts without tokens go. A null source counts among the small sources, and repeated rows are each repeated.
+    Texts without tokens go. Rows with a null source keep their share, documents that tie in source and posteriors
+    get the same rate, and repeated rows are each repeated.
     """
     return resample(docs, quality_mixture(docs, read_table(spark, sf_dir, "labels")))
 
