@@ -116,8 +116,12 @@ class _Descent:
             self._step(momentum=streak / (streak + 3))
 
     def rated(self) -> DataFrame:
-        """The documents with their present ``rate``."""
-        return self._replayed(self.pools).select(*self._stored.columns)
+        """Store the documents with their present ``rate``. A filter on replayed rates would inline every step."""
+        if self._steps:
+            outdated, rated = self._stored, self._replayed(self.pools).select(*self._stored.columns)
+            self._stored, self._steps = materialized(rated), []
+            release(outdated)
+        return self._stored
 
     def source_missed(self) -> Column:
         """Whether a row of ``pools`` is too far from its target."""
@@ -133,8 +137,7 @@ class _Descent:
             return weight * (wanted - total - momentum * (total - earlier)) / 2
 
         if len(self._steps) == _STEPS_PER_STORE:
-            outdated, self._stored, self._steps = self._stored, materialized(self.rated()), []
-            release(outdated)
+            self.rated()
         *earlier_pulls, name = (f"pull_{number}" for number in range(len(self._steps) + 1))
         on_source = pull(*map(F.col, ("weight", "wanted", "total", "earlier"))).alias(name)
         pulled = self.pools.select("pool", "weight", "wanted", F.expr("total AS earlier"), *earlier_pulls, on_source)
