@@ -8,7 +8,7 @@ from acreline.session import build_session
 from acreline.settings import DEFAULTS, Settings
 from acreline.sources.tables import Tables
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 __all__ = ["DEFAULTS", "Settings", "Tables", "build_session"]
 
 # Task functions travel with their code, so executors need no copy of this package.
