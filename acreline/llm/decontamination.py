@@ -17,6 +17,8 @@ WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
 MIN_HIT_PERCENT = 5
 
+# The tables made from a benchmark get a task per this much of its text, not the partitions that suit the corpus.
+_ITEM_BYTES_PER_TASK = 1 << 20
 # Lower-case ASCII letters, digits, and everything outside ASCII.
 _WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
@@ -98,17 +100,20 @@ def _search(
     Many items may share a window, as they do an instruction. It is searched for once, and an occurrence names the
     set of its items rather than each of them.
     """
-    with held(_windows(items, window_words, shingle_words)) as owned:
+    tasks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _ITEM_BYTES_PER_TASK
+    with held(_windows(items, window_words, shingle_words).coalesce(tasks)) as owned:
         digests = (F.bit_xor(F.xxhash64(F.lit(seed), "item_id")).alias(f"digest_{seed}") for seed in (1, 2))
-        windows = materialized(owned.groupBy("shingles", "length", "width").agg(F.struct(*digests).alias("item_set")))
-        item_sets = materialized(skew_join(owned, windows, "shingles").select("item_set", "item_id").distinct())
+        distinct = owned.groupBy("shingles", "length", "width").agg(F.struct(*digests).alias("item_set"))
+        windows = materialized(distinct.coalesce(tasks))
+        owners = skew_join(owned, windows, "shingles").select("item_set", "item_id").distinct()
+        item_sets = materialized(owners.coalesce(tasks))
     members = windows.select("shingles", "length", "width", F.posexplode("shingles").alias("offset", "shingle"))
     members = members.withColumn("token", F.xxhash64(F.split("shingle", " "))).drop("shingle")
     widths = sorted(row.width for row in windows.select("width").distinct().collect()) or [shingle_words]
     scanned = materialized(_scan(texts, members.select("token"), widths, slots=max(broadcast_rows, 1)))
     postings = scanned.filter(F.isnotnull("shingle"))
 
-    prefixes = materialized(_prefixes(members, postings))
+    prefixes = materialized(_prefixes(members, postings).coalesce(tasks))
     candidates = (
         lookup_join(postings.drop("width"), prefixes, "token", "inner", broadcast_rows)
         .filter("length <= n_words AND offset <= position AND position - offset + length <= n_words")
