@@ -9,8 +9,7 @@ worth on documents that are left out of the counts.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +23,9 @@ SAMPLE_BYTES = 24_000_000
 # Band n holds the evidence of about 2^n standard errors, and the last one all that is surer still.
 _BANDS = 5
 _PRIOR_COUNT = 0.5
-_REGRESSION = {"family": "multinomial", "regParam": 0.01, "standardization": False, "maxIter": 60, "tol": 1e-4}
+_RIDGE, _INTERCEPT_RIDGE, _LOSS_TOLERANCE = 0.01, 1e-6, 1e-9
+# The sample does not grow with the corpus, so its own size sets its tasks rather than the session's partitions.
+_SAMPLE_BYTES_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -79,13 +80,16 @@ def fit_domains(
         return DomainModel(domains)
     labels, label = range(len(domains)), (F.array_position(F.lit(domains), F.col("label")) - 1).alias("label")
     examples = sample.select(label, F.xxhash64("text").alias("example"), _tokens())
-    with held(examples.select("label", "example", F.explode(_words()).alias("word"))) as seen:
-        sizes = sorted(seen.groupBy("label").agg(F.count("*"), F.count_distinct("example")).collect())
-        exposures = [words * len(sizes) / sum(size[1] for size in sizes) for _, words, _ in sizes]
+    tasks = 1 + sample_bytes // _SAMPLE_BYTES_PER_TASK
+    words = examples.select("label", "example", F.posexplode(_words()).alias("place", "word"))
+    with held(words.coalesce(tasks)) as seen:
+        per_label = seen.groupBy("label").agg(F.count("*"), F.count_if(F.col("place") == 0))
+        sizes = sorted(per_label.coalesce(1).collect())
+        exposures = [own * len(sizes) / sum(size[1] for size in sizes) for _, own, _ in sizes]
         stands_for = [row_counts[domain] / sampled for domain, (_, _, sampled) in zip(domains, sizes)]
         per_domain = (F.count_if(F.col("label") == n).alias(f"count_{n}") for n in labels)
-        with held(seen.groupBy("word").agg(*per_domain)) as counts:
-            worth, intercepts = _calibrated(skew_join(seen, counts, "word"), exposures, stands_for)
+        with held(seen.groupBy("word").agg(*per_domain).coalesce(tasks)) as counts:
+            worth, intercepts = _calibrated(skew_join(seen, counts, "word").coalesce(tasks), exposures, stands_for)
             weights = (
                 sum(F.lit(worth[own][n])[F.col(f"band_{n}")] * F.col(f"against_{n}") for n in labels) for own in labels
             )
@@ -117,9 +121,34 @@ def _calibrated(seen: DataFrame, exposures: Sequence[float], stands_for: Sequenc
     labels = range(len(exposures))
     left_out = seen.withColumns({f"count_{n}": F.expr(f"count_{n} - int(label = {n})") for n in labels})
     sums = (F.expr(f"sum(if(band_{n} = {band}, against_{n}, 0))") for n in labels for band in range(_BANDS))
-    features = array_to_vector(F.array(*sums)).alias("features")
-    examples = _with_evidence(left_out, exposures).groupBy("label", "example").agg(features)
-    with held(examples.withColumn("weight", F.lit(list(stands_for))[F.col("label").cast("int")])) as stored:
-        model = LogisticRegression(weightCol="weight", **_REGRESSION).fit(stored)
-    worth = model.coefficientMatrix.toArray().reshape(len(labels), len(labels), _BANDS)
-    return worth.tolist(), model.interceptVector.toArray().tolist()
+    examples = _with_evidence(left_out, exposures).groupBy("label", "example").agg(*sums)
+    # One narrow row per text of the sample.
+    label, example, *features = (column.to_numpy() for column in examples.coalesce(1).toArrow().columns)
+    order = np.lexsort((example, label))
+    inputs = np.column_stack([*features, np.ones(len(order))])[order]
+    fitted = _softmax_regression(inputs, np.eye(len(labels))[label[order]], np.array(stands_for)[label[order]])
+    return fitted[:, :-1].reshape(len(labels), len(labels), _BANDS).tolist(), fitted[:, -1].tolist()
+
+
+def _softmax_regression(inputs: np.ndarray, truth: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """[class, input] coefficients of least weighted log loss plus a ridge, by Newton steps. The last input is 1."""
+    weights, classes = weights[:, None] / weights.sum(), range(truth.shape[1])
+    ridge = np.tile([*[_RIDGE] * (inputs.shape[1] - 1), _INTERCEPT_RIDGE], (len(classes), 1))
+
+    def evaluated(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
+        logits = inputs @ coefficients.T
+        logs = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+        return (ridge * coefficients**2).sum() / 2 - (weights * truth * logs).sum(), np.exp(logs)
+
+    fitted = np.zeros_like(ridge)
+    while True:
+        loss, chances = evaluated(fitted)
+        gradient = (weights * (chances - truth)).T @ inputs + ridge * fitted
+        spreads = (weights * chances[:, [a]] * (np.equal(classes, a) - chances) for a in classes)
+        curvature = np.block([[inputs.T @ (inputs * spread[:, [b]]) for b in classes] for spread in spreads])
+        step = np.linalg.solve(curvature + np.diag(ridge.ravel()), gradient.ravel()).reshape(fitted.shape)
+        if (gradient * step).sum() < _LOSS_TOLERANCE:
+            return fitted
+        while evaluated(fitted - step)[0] > loss:
+            step /= 2
+        fitted -= step

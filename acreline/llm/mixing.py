@@ -23,8 +23,8 @@ from acreline.sources.workspace import held, materialized, release
 
 # The rates are stored after this many steps. Until then they follow from the last stored ones and the steps since.
 _STEPS_PER_STORE = 8
-# A row of the table of sources holds those steps, so fewer of them may be broadcast than of narrow rows.
-_BROADCAST_SOURCES = 250_000
+# The rows of the table of sources hold those steps. One task takes this many, and no more are broadcast.
+_SOURCES_PER_TASK = 250_000
 # However small a source is, it may miss its target by no more than this many times the tolerance, relatively.
 _SMALL_SOURCE_LEEWAY = 20
 _LOGGED_MISSES = 20
@@ -76,14 +76,17 @@ class _Descent:
     one for the sources, so half a step is always safe.
     """
 
-    def __init__(self, described: DataFrame, domains: Sequence[str], targets: Targets, left_over: float) -> None:
+    def __init__(self, described: DataFrame, domains: Sequence[str], targets: Targets, named: DataFrame) -> None:
         self._targets, self._domains = targets, range(len(domains))
         start = min(targets.size, targets.max_rate)
         self._stored = described.withColumns({"rate": F.lit(float(start)), "before": F.lit(float(start))})
         self._steps: list[tuple[float, np.ndarray]] = []
 
-        share = F.coalesce("share", F.lit(left_over)).alias("share")
-        with held(described.groupBy("pool", share).agg(*self._token_sums(F.lit(1.0)))) as pools:
+        sources, named_share = named.agg(F.count("*"), F.zeroifnull(F.sum("share"))).first()
+        self._pool_tasks = 1 + sources // _SOURCES_PER_TASK
+        share = F.coalesce("share", F.lit(max(0.0, 1 - float(named_share)))).alias("share")
+        sums = described.groupBy("pool", share).agg(*self._token_sums(F.lit(1.0)))
+        with held(sums.coalesce(self._pool_tasks)) as pools:
             usable = F.sum(F.when(F.col("total") > 0, F.col("share")))
             shares, tokens, *present = (value or 0.0 for value in pools.agg(usable, *self._summed()).first())
             self._budget = targets.size * tokens
@@ -143,11 +146,12 @@ class _Descent:
         pulled = self.pools.select("pool", "weight", "wanted", F.expr("total AS earlier"), *earlier_pulls, on_source)
         self._steps.append((momentum, pull(self._weights, self.wanted, self.totals, self._earlier)))
         measured = self._replayed(pulled).groupBy(*pulled.columns).agg(*self._token_sums(F.col("rate")))
-        outdated, self.pools = self.pools, materialized(measured)
+        outdated, self.pools = self.pools, materialized(measured.coalesce(self._pool_tasks))
         release(outdated)
 
     def _replayed(self, pools: DataFrame) -> DataFrame:
-        rows, rate = lookup_join(self._stored, pools, "pool", "inner", _BROADCAST_SOURCES), F.col("rate")
+        stored, rate = self._stored, F.col("rate")
+        rows = stored.join(F.broadcast(pools), "pool") if self._pool_tasks == 1 else skew_join(stored, pools, "pool")
         for number, (momentum, on_domains) in enumerate(self._steps):
             gradient = F.col(f"pull_{number}") + sum(F.col("posteriors")[n] * own for n, own in enumerate(on_domains))
             moved = rate + momentum * (rate - F.col("before")) + gradient
@@ -210,7 +214,7 @@ def fit_mixture(
     pool = F.struct(F.when(F.isnotnull("share"), F.col("source")).alias("name"))
     with_shares = lookup_join(model.with_posteriors(texts), named, "source", "left")
     described = materialized(with_shares.withColumn("pool", pool))
-    descent = _Descent(described, model.domains, targets, max(0.0, 1 - (named.agg(F.sum("share")).first()[0] or 0.0)))
+    descent = _Descent(described, model.domains, targets, named)
     steps = descent.run()
 
     of_domains = zip(model.domains, descent.totals.tolist(), descent.wanted.tolist(), descent.domains_missed().tolist())
