@@ -12,6 +12,7 @@ from acreline.plans.reviews.deadlines import PARCEL_KEY, first_event, with_deadl
 from acreline.plans.reviews.footprint import WELL_KEY, event_contacts, review_milestones
 from acreline.plans.staff.productivity import analyst_days, daily_entries
 from acreline.sources.store import KeyedTable
+from acreline.sources.workspace import held
 from acreline.streaming.live_table import LiveTable
 
 
@@ -29,7 +30,8 @@ class AnalystDailyCounts(LiveTable):
         return daily_entries(arrivals, self.settings)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._days.merge(analyst_days(batch, self.tables.staff, self.settings.staff))
+        with held(batch) as days:
+            self._days.merge(analyst_days(days, self.tables.staff, self.settings.staff))
 
     def read(self) -> DataFrame:
         return self._days.read()
@@ -103,12 +105,13 @@ class ReviewDeadlines(LiveTable):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        contacts = event_contacts(batch, self.tables, self.settings)
-        offers = contacts.groupBy(*PARCEL_KEY).agg(first_event().alias("first"))
-        if self._deadlines.exists():
-            stored = self._deadlines.read().select(*PARCEL_KEY, F.col("first").alias("stored"))
-            offers = offers.join(stored, PARCEL_KEY, "left").filter("stored IS NULL OR first < stored")
-        self._deadlines.merge(with_deadlines(offers.drop("stored"), self.settings.reviews))
+        with held(batch) as events:
+            contacts = event_contacts(events, self.tables, self.settings)
+            offers = contacts.groupBy(*PARCEL_KEY).agg(first_event().alias("first"))
+            if self._deadlines.exists():
+                stored = self._deadlines.read().select(*PARCEL_KEY, F.col("first").alias("stored"))
+                offers = offers.join(stored, PARCEL_KEY, "left").filter("stored IS NULL OR first < stored")
+            self._deadlines.merge(with_deadlines(offers.drop("stored"), self.settings.reviews))
 
     def read(self) -> DataFrame:
         return self._deadlines.read().select(

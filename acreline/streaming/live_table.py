@@ -70,7 +70,11 @@ class LiveTable(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch of :meth:`updates` to the stored tables. Must be safe to repeat."""
+        """Apply one batch of :meth:`updates` to the stored tables. Must be safe to repeat.
+
+        An aggregation saves its state only as its batch is read, and Spark skips one side of a join if the other
+        is empty. So such a batch must be stored before it is joined.
+        """
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Live tables give the batch result for any arrival order, any batching and any stop."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,12 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from acreline.sources import store
-from acreline.sources.schemas import SCHEMAS, SchemaError
+from acreline.sources.schemas import SCHEMAS, SchemaError, no_rows
 from acreline.sources.store import StoredTable
 from acreline.sources.tables import Tables
 from acreline.streaming.live_table import arriving_files
 from acreline.streaming.queries import LIVE_TABLES
 from tests.support.compare import assert_same_rows, defined_rows, values
+from tests.support.land import Land
 from tests.support.tables import arrow_table, read_tables
 
 DEFINITIONS = {
@@ -85,6 +87,24 @@ def test_a_table_is_empty_until_the_first_file_arrives(spark, messy_dir, tmp_pat
     assert_same_rows(feed.run(), defined_rows(messy_dir, DEFINITIONS[name]))
 
 
+def test_a_milestone_that_arrives_before_any_map_is_remembered(spark, folder_of, tmp_path):
+    land = Land()
+    land.well("W")
+    land.in_unit("W", "42-059-1")
+    feed = Feed(spark, "review_deadlines", folder_of(**land.tables), tmp_path)
+    mapped, sales = feed.tables, {"well_uid": "W", "schedule_name": "production", "milestone": "First_Sales"}
+    feed.tables = mapped.replacing(**{name: no_rows(spark, schema) for name, schema in SCHEMAS.items()})
+    assert feed.deliver({**sales, "start_date": "2024-01-01"}).run().count() == 0
+    feed.tables = mapped
+    assert values(feed.deliver({**sales, "start_date": "2025-01-01"}).run(), "earliest_date") == [date(2024, 1, 1)]
+
+
+def test_rights_can_arrive_while_no_team_has_an_analyst(spark, messy_dir, tmp_path):
+    feed = Feed(spark, "analyst_daily_counts", messy_dir, tmp_path)
+    feed.tables = feed.tables.replacing(staff=no_rows(spark, SCHEMAS["staff"]))
+    assert feed.deliver(*read_tables(messy_dir)["ownership_rights"]).run().count() == 0
+
+
 def test_a_void_leader_removes_the_title_until_a_better_order_arrives(spark, empty_dir, tmp_path):
     feed = Feed(spark, "best_titles", empty_dir, tmp_path)
     arrivals = [
