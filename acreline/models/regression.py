@@ -1,10 +1,11 @@
 """Ridge-penalised linear and logistic regression on mixed, incomplete inputs, with any number of category levels.
 
-Spark ML solves for the numbers and the commonest levels together. If there are more levels than that, all are
+Spark ML solves for the numbers and the commonest levels together. Then all levels, however few or many, are
 backfitted: each level's effect is learned by a grouping, from what the rest of the model leaves unexplained, and
 joined back to the rows. The two steps alternate until the fit stops improving, and no level is ever left out.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -87,15 +88,14 @@ def with_prediction(training: DataFrame, rows: DataFrame, features: Features, fa
         return PipelineModel([indicators, assembler]).transform(inputs)
 
     model = regression.fit(encoded(training))
-    improving = len(commonest) == JOINTLY_SOLVED_LEVELS
-    while improving:
-        error = _squared_error(model.transform(encoded(training)))
+    earlier_error, error = math.inf, _squared_error(model.transform(encoded(training)))
+    while error < (1 - MIN_IMPROVEMENT) * earlier_error:
         for level in features.level_names:
             earlier = [effects[level]] if level in effects else []
             effects[level] = materialized(_level_effects(model.transform(encoded(training)), level, family))
             release(*earlier)
         model = regression.fit(encoded(training))
-        improving = _squared_error(model.transform(encoded(training))) < (1 - MIN_IMPROVEMENT) * error
+        earlier_error, error = error, _squared_error(model.transform(encoded(training)))
     prediction = F.round("prediction", STABLE_DIGITS).alias("prediction")
     return model.transform(encoded(rows)).select(*rows.columns, prediction)
 
