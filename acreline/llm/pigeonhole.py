@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from acreline.llm.fitting import summed
 from acreline.operators.components import least_reachable
-from acreline.operators.joins import skew_join
+from acreline.operators.joins import shuffled_join
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -77,16 +77,16 @@ def hamming_links(
     block_count = F.ceil(F.count("*") / block_size).alias("blocks")
     buckets = entries.groupBy("key").agg(block_count, F.min("node").alias("first"))
     blocks = (
-        skew_join(entries, buckets, "key")
+        shuffled_join(entries, buckets, "key")
         .groupBy("key", F.pmod(F.xxhash64("code"), "blocks").alias("block"))
         .agg(F.collect_list(F.struct("node", "code")).alias("members"))
     )
 
     probes = codes.mapInArrow(lambda batches: _probes(batches, partitions), "node long, code long, key long")
     # Each code's probes find all its links, so it need only look for the lesser nodes.
-    visits = skew_join(probes, buckets, "key").filter("first < node")
+    visits = shuffled_join(probes, buckets, "key").filter("first < node")
     visits = visits.select("node", "code", "key", F.expr("explode(sequence(0L, blocks - 1))").alias("block"))
-    candidates = skew_join(visits, blocks, ["key", "block"]).select("node", "code", "members")
+    candidates = shuffled_join(visits, blocks, ["key", "block"]).select("node", "code", "members")
     return candidates.mapInArrow(
         lambda batches: (_verified_forest(batch, max_distance) for batch in batches), "a long, b long"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from acreline.llm.corpus import without
 from acreline.llm.pigeonhole import BITS, hamming_links
 from acreline.operators.components import connected_components
-from acreline.operators.joins import skew_join
+from acreline.operators.joins import shuffled_join, skew_join
 from acreline.sources.workspace import held, materialized, release
 
 SHINGLE_WORDS = 3
@@ -93,10 +93,10 @@ def drop_trimmed_duplicates(
 
 def _groups(hashed: DataFrame, max_distance: int, id_col: str) -> DataFrame:
     codes = materialized(hashed.dropna().groupBy("code").agg(F.min("node").alias("node")))
-    copies = skew_join(hashed.toDF("b", "code"), codes.toDF("code", "a"), "code").filter("a < b").select("a", "b")
+    copies = shuffled_join(hashed.toDF("b", "code"), codes.toDF("code", "a"), "code").filter("a < b").select("a", "b")
     components = connected_components(hamming_links(codes, max_distance).union(copies))
     release(codes)
-    return skew_join(hashed, components, "node", "left").select(
+    return shuffled_join(hashed, components, "node", "left").select(
         F.col("node").alias(id_col),
         F.col("code").alias("fingerprint"),
         F.coalesce("component", "node").alias("component_id"),

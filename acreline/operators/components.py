@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acreline.operators.joins import skew_join
+from acreline.operators.joins import shuffled_join, skew_join
 from acreline.sources.workspace import materialized, release
 
 Batches = Iterator[pa.RecordBatch]
@@ -49,11 +49,11 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 
     roots = merges.pop()
     for earlier in reversed(merges):
-        followed = skew_join(earlier, roots.toDF("root", "final_root"), "root", "left")
+        followed = shuffled_join(earlier, roots.toDF("root", "final_root"), "root", "left")
         later, roots = roots, materialized(followed.select("node", F.coalesce("final_root", "root").alias("root")))
         release(earlier, later)
     names = roots.groupBy("root").agg(F.min("node").alias("component"))
-    return skew_join(roots, names, "root").select("node", "component")
+    return shuffled_join(roots, names, "root").select("node", "component")
 
 
 def with_groups(nodes: DataFrame, edges: DataFrame, node: str, group: str) -> DataFrame:
@@ -82,8 +82,8 @@ def least_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The edges that still connect different nodes after a merge."""
-    moved = skew_join(edges, merge.toDF("a", "a_root"), "a")
-    moved = skew_join(moved, merge.toDF("b", "b_root"), "b").filter("a_root != b_root")
+    moved = shuffled_join(edges, merge.toDF("a", "a_root"), "a")
+    moved = shuffled_join(moved, merge.toDF("b", "b_root"), "b").filter("a_root != b_root")
     return moved.selectExpr("least(a_root, b_root) AS a", "greatest(a_root, b_root) AS b").distinct()
 
 

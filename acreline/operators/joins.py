@@ -33,6 +33,15 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return joined.drop(_DIGEST)
 
 
+def shuffled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A :func:`skew_join` of two sides that both grow with the data, so that neither is ever broadcast.
+
+    Spark sizes exploded rows and the output of Python by the file that they came from, and a small file of narrow
+    rows makes a large hash table. Going by those sizes, it would collect far more than the driver can hold.
+    """
+    return skew_join(left, right.hint("merge"), on, how)
+
+
 def lookup_join(left: DataFrame, lookup: DataFrame, on: str, how: str, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Join a stored table of narrow rows: by broadcast if it is counted to be small, else by :func:`skew_join`.
 

@@ -13,6 +13,7 @@ from acreline.llm import pigeonhole
 from acreline.llm.queries import simhash_groups
 from acreline.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import TEXTS, frame, in_any_order, prose, with_extras
+from tests.support.session import plans_run_by
 
 
 def plain_simhash(text: str | None) -> int:
@@ -108,5 +109,12 @@ def test_odd_rows(spark):
     assert in_any_order(kept.select("doc_id").collect()) == [(1,), (4,), (6,), (7,), (8,), (None,)]
 
 
+def test_no_fingerprints_probes_or_links_are_broadcast(spark):
+    dice = random.Random(3)
+    docs = frame(spark, TEXTS, list(enumerate([prose(dice, 20) for _ in range(10)] * 2)))
+    plans = plans_run_by(spark, lambda: near_duplicate_groups(docs).collect())
+    assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(frame(spark, TEXTS, [])).collect() == []

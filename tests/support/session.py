@@ -1,6 +1,6 @@
 """Looking at and adjusting the test session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,3 +22,17 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def physical_plan(rows: DataFrame) -> str:
     """The physical plan as text; after ``collect`` it is the one that adaptive execution settled on."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def plans_run_by(spark: SparkSession, job: Callable[[], object]) -> list[str]:
+    """The physical plan of every query that a job runs, also of those that store its working tables."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def last_id() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = last_id()
+    job()
+    executions = (store.execution(number) for number in range(before + 1, last_id() + 1))
+    return [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
