@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from acreline.llm.corpus import without
 from acreline.llm.pigeonhole import BITS, hamming_links
 from acreline.operators.components import connected_components
-from acreline.operators.joins import shuffled_join, skew_join
+from acreline.operators.joins import shuffled_join
 from acreline.sources.workspace import held, materialized, release
 
 SHINGLE_WORDS = 3
@@ -85,7 +85,8 @@ def drop_trimmed_duplicates(
     node, code = F.col(id_col).cast("long").alias("node"), simhash(F.col(text_col), shingle_words).alias("code")
     lines = F.transform(F.split(text_col, "\n"), lambda line: F.hash(line))
     with held(docs.select(node, code, lines.alias("kept_lines"))) as present:
-        paired = skew_join(originals.select(node, code, lines.alias("lines")), present.drop("code").distinct(), "node")
+        untrimmed = originals.select(node, code, lines.alias("lines"))
+        paired = shuffled_join(untrimmed, present.drop("code").distinct(), "node")
         earlier = paired.filter("size(lines) > size(kept_lines) AND size(array_except(kept_lines, lines)) = 0")
         hashed = materialized(present.select("node", "code").union(earlier.select("node", "code")))
     return _without_copies(docs, _groups(hashed, max_distance, id_col), id_col)

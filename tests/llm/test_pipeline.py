@@ -8,6 +8,7 @@ import corpus_pipeline
 from acreline.sources import files
 from acreline.sources.workspace import materialized, shared_folder
 from tests.llm.support import DOCUMENTS, frame, in_any_order, prose, with_extras
+from tests.support.session import plans_run_by
 
 DICE = random.Random(12)
 QUESTION, BOILERPLATE, ORIGINAL = prose(DICE, 20), prose(DICE, 60), prose(DICE, 30_000)
@@ -77,6 +78,12 @@ def test_each_later_stage_takes_odd_rows_by_itself(spark, data_dir, stage, remov
     assert in_any_order(kept.collect()) == in_any_order(row for row in docs.collect() if row.doc_id not in removed)
 
 
+def test_the_near_duplicate_stage_broadcasts_nothing(spark, data_dir):
+    docs = frame(spark, DOCUMENTS, ROWS)
+    plans = plans_run_by(spark, lambda: corpus_pipeline.keep_one_of_each_group(spark, docs, data_dir).count())
+    assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_an_empty_corpus_runs_through_and_leaves_only_its_result(spark, tmp_path):
     data_dir = corpus_folder(spark, tmp_path, [])
     before = set(files.child_names(spark, shared_folder(spark)))
