@@ -11,7 +11,7 @@ from acreline.operators.tagging import stacked
 from acreline.sources.formats import EXPORT_OPTIONS
 from acreline.sources.workspace import materialized
 
-# Under each report's name, the ``digest`` of each of its distinct rows and its number of ``copies``.
+# Under each report's name, the ``digest`` of each of its rows, repeats included.
 Reading = Mapping[str, DataFrame]
 
 
@@ -24,7 +24,7 @@ def take_reading(reports: Mapping[str, DataFrame]) -> Reading:
     """Evaluate the reports now, side by side, and store their digests."""
 
     def digests(rows: DataFrame) -> DataFrame:
-        return materialized(rows.groupBy(row_digest(rows.columns).alias("digest")).agg(F.count("*").alias("copies")))
+        return materialized(rows.select(row_digest(rows.columns).alias("digest")), compact=True)
 
     return dict(zip(reports, side_by_side(digests, list(reports.values()))))
 
@@ -33,10 +33,10 @@ def drift(reading: Reading, earlier: Reading) -> DataFrame:
     """``report, row_count, added_rows, removed_rows``, counting repeats. The last two are null on a first reading."""
 
     def measured(report: str) -> DataFrame:
-        is_known, rows = report in earlier, reading[report].withColumn("gain", F.col("copies"))
+        is_known, net = report in earlier, reading[report].selectExpr("digest", "1 AS copies", "1 AS gain")
         if is_known:
-            rows = rows.union(earlier[report].selectExpr("digest", "0", "-copies"))
-        net = rows.groupBy("digest").agg(F.sum("copies").alias("copies"), F.sum("gain").alias("gain"))
+            both = net.union(earlier[report].selectExpr("digest", "0", "-1"))
+            net = both.groupBy("digest").agg(F.sum("copies").alias("copies"), F.sum("gain").alias("gain"))
         return net.agg(
             F.lit(report).alias("report"),
             total("copies").alias("row_count"),

@@ -85,15 +85,18 @@ def _parcels(settings: Settings) -> Steps:
                 {sql.comma_list(f"sort_array({date_pairs}.start_date)")} AS hz_dates,
                 min({sql.lookup("contact", CONTACT_TIERS)}) AS tier,
                 {", ".join(earliest)}
-            FROM footprint GROUP BY parcel_number""",
-        "recorded": "SELECT DISTINCT gis_link, round(coalesce(post_drilling_acreage, gross_acreage), 6) AS acres "
-        "FROM parcels",
+            FROM (SELECT * FROM footprint DISTRIBUTE BY parcel_number) GROUP BY parcel_number""",
+        "recorded": """
+            SELECT gis_link, collect_set(struct(round(coalesce(post_drilling_acreage, gross_acreage), 6))) AS records
+            FROM parcels WHERE gis_link IS NOT NULL GROUP BY gis_link""",
+        "touched": f"""
+            SELECT DISTINCT gis_link FROM contacts c JOIN drilling d ON {sql.same("c", "d", "well_uid")}
+            WHERE gis_link IS NOT NULL AND closeness IS NOT NULL""",
         "pieces": f"""
-            SELECT parcel_number, sum(acres) AS parcel_acreage,
-                sort_array(collect_list(struct(f.gis_link, acres))) AS own
-            FROM (SELECT DISTINCT parcel_number, gis_link FROM footprint) f
-            LEFT JOIN recorded r ON {sql.same("f", "r", "gis_link")}
-            GROUP BY parcel_number""",
+            SELECT {sql.base_parcel("gis_link")} AS parcel_number, sum(acres) AS parcel_acreage,
+                sort_array(collect_list(struct(gis_link, acres))) AS own
+            FROM (SELECT gis_link, inline_outer(records) AS acres FROM touched LEFT JOIN recorded USING (gis_link))
+            GROUP BY ALL""",
         "acreage": f"""
             SELECT parcel_number, parcel_acreage, {sql.comma_list("own.gis_link")} AS unmodified_parcels,
                 if(parcel_acreage IS NULL, NULL, {sql.comma_list("own.acres")}) AS split_parcel_acreages

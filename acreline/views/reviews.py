@@ -67,8 +67,12 @@ def _deadlines(track: ReviewTrack, settings: Settings) -> Steps:
             SELECT w.well_uid, well_name, gis_link, stage
             FROM crossings c JOIN wells_in_scope w ON {sql.same("c", "w", "well_uid")}
             WHERE {settings.reviews.include_out_of_unit}""",
+        "contacts": f"""
+            SELECT {sql.review_parcel("gis_link")} AS parcel_number, gis_link, well_name, stage, e.*
+            FROM touched t JOIN events e ON {sql.same("t", "e", "well_uid")}
+            DISTRIBUTE BY parcel_number""",
         "reviewed": f"""
-            SELECT {sql.review_parcel("gis_link")} AS parcel_number,
+            SELECT parcel_number,
                 {sql.distinct_list("gis_link")} AS unmodified_parcels,
                 {sql.distinct_list("well_name")} AS wells,
                 {sql.distinct_list("start_date")} AS dates,
@@ -76,8 +80,7 @@ def _deadlines(track: ReviewTrack, settings: Settings) -> Steps:
                 size(collect_set({sql.lookup("stage", STAGE_LABELS, sql.literal(NOT_CROSSED))})) AS kinds,
                 min(struct(start_date, well_name IS NULL, well_name, dev_run IS NULL, dev_run,
                     dev_run_start IS NULL, dev_run_start)) AS earliest
-            FROM touched t JOIN events e ON {sql.same("t", "e", "well_uid")}
-            GROUP BY ALL""",
+            FROM contacts GROUP BY parcel_number""",
         "deadlines": f"""
             SELECT parcel_number, unmodified_parcels, wells, dates,
                 {sql.lookup_prefix("parcel_number", {county.prefix: county.state for county in counties})} AS state,
