@@ -1,25 +1,20 @@
 """How far published reports have moved between two reads. Only a digest of each row is kept in between."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acreline.functions.numbers import total
+from acreline.operators.changes import row_digest
 from acreline.operators.concurrency import side_by_side
 from acreline.operators.tagging import stacked
-from acreline.sources.formats import EXPORT_OPTIONS
 from acreline.sources.workspace import materialized
 
 # Under each report's name, the ``digest`` of each of its rows, repeats included.
 Reading = Mapping[str, DataFrame]
 
 
-def row_digest(columns: Sequence[str]) -> Column:
-    """The SHA-256 of a whole row, by which wide rows are compared without being shuffled. Nulls are equal."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns), EXPORT_OPTIONS["json"]), 256))
-
-
 def take_reading(reports: Mapping[str, DataFrame]) -> Reading:
     """Evaluate the reports now, side by side, and store their digests."""
 

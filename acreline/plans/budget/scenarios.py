@@ -119,7 +119,7 @@ def adopt_draft_schedule(tables: Tables, settings: Settings, stored: KeyedTable)
 
     if not stored.exists():
         stored.replace(budget_under(PRODUCTION))
-    return stored.sync(budget_under(SANDBOX)).selectExpr(
+    return stored.sync(budget_under(SANDBOX), recalled=["earliest_dev_date", "consolidated_costs"]).selectExpr(
         BUDGET_KEY,
         "merge_action",
         "old.earliest_dev_date AS old_dev_date",

@@ -14,7 +14,7 @@ from acreline.sources.store import KeyedTable, StoredTable, spread_evenly
 from acreline.sources.tables import Tables
 from acreline.sources.workspace import materialized, scratch, scratch_result, shared_folder
 from tests.support.compare import values
-from tests.support.session import configured
+from tests.support.session import configured, plans_run_by
 
 
 def test_every_schema_fault_is_named(spark, tiny_dir, tmp_path):
@@ -134,6 +134,28 @@ def test_a_sync_writes_only_the_differences(spark, tmp_path):
     assert spark.read.parquet(*map(str, tmp_path.glob("*-changed"))).count() == 3
 
 
+def test_a_sync_shuffles_only_once(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(10).withColumn("value", F.lit(0)))
+    plans = plans_run_by(spark, lambda: table.sync(spark.range(5, 15).withColumn("value", F.lit(1))))
+    (shuffling,) = [plan for plan in plans if "Exchange" in plan]
+    assert "Join" not in shuffling
+
+
+def test_a_sync_notices_changes_in_columns_that_it_does_not_recall(spark, tmp_path):
+    def rows(*changed: tuple):
+        frame = spark.createDataFrame(list(changed), "id int, at long")
+        return frame.selectExpr("id", "'x' AS name", "timestamp_micros(at) AS at")
+
+    table, target = KeyedTable(spark, str(tmp_path), ["id"]), rows((1, None), (2, 2), (3, None), (4, 1))
+    table.replace(rows((None, 1), (1, None), (2, 1), (3, 1)))
+    log = table.sync(target, recalled=["name"])
+    actions = {None: "deleted", 1: "unchanged", 2: "updated", 3: "updated", 4: "inserted"}
+    assert dict(log.select("id", "merge_action").collect()) == actions and log.select("old.*").columns == ["name"]
+    assert sorted(table.read().collect()) == target.collect()
+    assert set(values(table.sync(target, recalled=["name"]), "merge_action")) == {"unchanged"}
+
+
 def test_intermediate_data_goes_to_the_shared_folder(spark):
     folder = Path(shared_folder(spark).removeprefix("file:"))
     written = materialized(spark.range(3)).inputFiles()
