@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _DIGEST = "_key_digest"
+# A hash does not compress, so rows carry only enough of it to speed up their sorting.
+_DIGEST_MASK = 0xFFFF
 
 # The most narrow rows that are copied to every executor: about 100 MB as a hash table.
 BROADCAST_ROWS = 1_000_000
@@ -28,7 +30,7 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     for key in keys:
         if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
             raise TypeError(f"join key {key} has a different type on each side")
-    digest = F.xxhash64(*keys)
+    digest = F.xxhash64(*keys).bitwiseAND(_DIGEST_MASK)
     joined = left.withColumn(_DIGEST, digest).join(right.withColumn(_DIGEST, digest), [_DIGEST, *keys], how)
     return joined.drop(_DIGEST)
 

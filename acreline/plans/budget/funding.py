@@ -15,12 +15,12 @@ from decimal import ROUND_DOWN, Decimal
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acreline.functions.numbers import MONEY, MONEY_TOTAL, rounded_quotient, total
 from acreline.functions.text import is_any, lookup
-from acreline.operators.joins import skew_join
+from acreline.operators.joins import shuffled_join, skew_join
 from acreline.operators.running import with_running
 from acreline.plans.budget.actions import needs_order
 from acreline.plans.budget.purchasing import DOES_NOT_FIT, FITS, Purses, clear_wells, paying_years
@@ -68,7 +68,7 @@ def well_needs(budget: Budget, orders: DataFrame) -> DataFrame:
     """
     due_year = F.greatest(F.year("start_date"), F.lit(budget.settings.as_of.year)).alias("due_year")
     contacts = budget.footprint.filter(F.isnotnull("start_date")).select("well_uid", due_year, "parcel_number")
-    return skew_join(contacts.distinct(), orders, "parcel_number")
+    return shuffled_join(contacts.distinct(), orders, "parcel_number")
 
 
 def select_orders(needs: DataFrame, limits: Mapping[int, Decimal], shard_needs: int = SHARD_NEEDS) -> DataFrame:
@@ -82,7 +82,7 @@ def select_orders(needs: DataFrame, limits: Mapping[int, Decimal], shard_needs:
     wells_before = None
     while True:
         purses = _purses(limits, funded)
-        with held(_affordable(_unmet(needs, funded.drop("cents")), purses)) as affordable:
+        with held(_affordable(_unmet(needs, funded.drop("cents")), purses), compact=True) as affordable:
             if not (wells := affordable.select("well_uid").distinct().count()):
                 return funded.drop("cents")
             # If no shard's part of the money was enough for any well, one shard gets all of it, and must clear one.
@@ -94,7 +94,7 @@ def select_orders(needs: DataFrame, limits: Mapping[int, Decimal], shard_needs:
 def plan_funding(budget: Budget, allotments: DataFrame | None = None) -> Funding:
     """Select the orders to fund under the :func:`yearly_limits`."""
     orders = priced_orders(budget)
-    needs, this_year = materialized(well_needs(budget, orders)), budget.settings.as_of.year
+    needs, this_year = materialized(well_needs(budget, orders), compact=True), budget.settings.as_of.year
     years = range(this_year, (needs.agg(F.max("due_year")).first()[0] or this_year) + 1)
     limits = yearly_limits(needs, years, budget.settings.funding, allotments)
     return Funding(orders, needs, limits, select_orders(needs, limits))
@@ -114,7 +114,9 @@ def well_outcomes(plan: Funding) -> DataFrame:
     needs = _in_cents(plan.needs)
     purses = _purses(plan.limits, needs.select("parcel_number", "cents").distinct().join(plan.funded, "parcel_number"))
     wells = needs.groupBy("well_uid", "due_year").agg(F.count("*").alias("orders"))
-    verdicts = _verdicts(_unmet(needs, plan.funded), purses)
+    prices = F.collect_list(F.struct("cents")).alias("open")
+    unmet = _unmet(needs, plan.funded).groupBy("well_uid", "due_year").agg(prices, F.count("*").alias("open_orders"))
+    verdicts = unmet.withColumn("outcome", _outcome(F.col("open.cents"), purses)).drop("open")
     return wells.join(verdicts, ["well_uid", "due_year"], "left").fillna({"open_orders": 0, "outcome": CLEARED})
 
 
@@ -156,39 +158,40 @@ def _purses(limits: Mapping[int, Decimal], funded: DataFrame) -> Purses:
     return {year: max(int(limit * 100), 0) - spent.get(year, 0) for year, limit in limits.items()}
 
 
-def _verdicts(unmet: DataFrame, purses: Purses) -> DataFrame:
-    """Per well, its ``open_orders`` and as its ``outcome`` whether all the remaining money could pay for them."""
+def _outcome(open_prices: Column, purses: Purses) -> Column:
+    """Whether all the remaining money could pay a well's array of open prices by its ``due_year``."""
 
     @F.pandas_udf("string")
     def verdicts(prices: pd.Series, due_years: pd.Series) -> pd.Series:
         searches = (paying_years(map(int, cents), due_year, purses) for cents, due_year in zip(prices, due_years))
         return pd.Series([verdict for verdict, _ in searches], dtype=object)
 
-    open_orders = F.count("*").alias("open_orders")
-    wells = unmet.groupBy("well_uid", "due_year").agg(F.collect_list("cents").alias("prices"), open_orders)
-    outcome = F.when(F.size("prices") == F.col("open_orders"), verdicts("prices", "due_year")).otherwise(DOES_NOT_FIT)
-    return wells.withColumn("outcome", outcome).drop("prices")
+    known = F.array_compact(open_prices)
+    return F.when(F.size(known) == F.size(open_prices), verdicts(known, "due_year")).otherwise(DOES_NOT_FIT)
 
 
 def _affordable(unmet: DataFrame, purses: Purses) -> DataFrame:
     """The needs of the wells that the remaining money could clear if it went to them alone."""
-    return skew_join(unmet, _verdicts(unmet, purses).filter(F.col("outcome") == FITS), "well_uid", "left_semi")
+    orders = F.collect_list(F.struct("parcel_number", "cents")).alias("open")
+    wells = unmet.filter(F.isnotnull("well_uid")).groupBy("well_uid", "due_year").agg(orders)
+    return wells.filter(_outcome(F.col("open.cents"), purses) == FITS).select("well_uid", "due_year", F.inline("open"))
 
 
 def _with_parts(needs: DataFrame) -> DataFrame:
     """Split each price among the wells that need the order, in proportion to their ``weight``."""
     demand = needs.groupBy("parcel_number").agg(F.sum("weight").alias("demand"))
     part = F.round(F.col("cents") * (F.col("weight") / F.col("demand"))).cast("long")
-    return skew_join(needs, demand, "parcel_number").withColumn("part", part).drop("weight", "demand")
+    return shuffled_join(needs, demand, "parcel_number").withColumn("part", part).drop("weight", "demand")
 
 
 def _after_pass(funded: DataFrame, needs: DataFrame, purses: Purses, reach: float, shard_needs: int) -> DataFrame:
     """``funded`` with the orders that one pass over the affordable ``needs`` adds or moves."""
     burden = F.sum(F.col("part").cast("double"))
     # Splitting again in favour of light wells discounts partners that are unlikely to be chosen.
-    weight = F.ceil(1e12 / (10_000 + burden)).alias("weight")
-    weights = _with_parts(needs.withColumn("weight", F.lit(1))).groupBy("well_uid").agg(weight)
-    parts = materialized(_with_parts(skew_join(needs, weights, "well_uid")))
+    weight = F.ceil(1e12 / (10_000 + burden.over(Window.partitionBy("well_uid"))))
+    evenly_split = _with_parts(needs.withColumn("weight", F.lit(1)))
+    with held(evenly_split.withColumn("weight", weight).drop("part"), compact=True) as weighted:
+        parts = materialized(_with_parts(weighted).sortWithinPartitions("well_uid"), compact=True)
     # Wells that share orders tend to share their order of least hash, and so to fall into the same shard.
     wells = parts.groupBy("well_uid", "due_year").agg(
         burden.alias("burden"), F.count("*").alias("needs"), F.min(F.xxhash64("parcel_number")).alias("vicinity")
@@ -206,7 +209,7 @@ def _after_pass(funded: DataFrame, needs: DataFrame, purses: Purses, reach: floa
         own = frame.drop_duplicates("well_uid").groupby("due_year")["claim"].sum().to_dict()
         return clear_wells(frame, _allowance(purses, own, claims))
 
-    members = skew_join(parts, sharded.select("well_uid", "shard", "claim"), "well_uid")
+    members = shuffled_join(parts, sharded.select("well_uid", "shard", "claim"), "well_uid")
     bought = members.groupBy("shard").applyInPandas(spend, funded.schema.toNullable())
     return funded.union(bought).groupBy("parcel_number", "cents").agg(F.min("funding_year").alias("funding_year"))
 

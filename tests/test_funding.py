@@ -15,6 +15,7 @@ from acreline.plans.budget.queries import funded_order_selection, well_funding_o
 from acreline.settings import DEFAULTS
 from acreline.settings.budget import FundingRules
 from tests.support.compare import by_key, defined_rows, run_sql
+from tests.support.session import plans_run_by
 from tests.support.tables import arrow_table
 
 
@@ -187,3 +188,11 @@ def test_spare_money_pays_ahead_but_never_late(spark):
 
 def test_free_orders_need_no_money(spark):
     assert selected(spark, {"free": (2023, "f"), "dear": (2023, "fd")}, {"f": 0, "d": 1}, {2023: 0}) == {"f": 2023}
+
+
+def test_needs_are_neither_joined_back_to_their_verdicts_nor_broadcast(spark):
+    wells, funded = {"A": (2023, "xy"), "B": (2023, "yz"), "C": (2023, "xn")}, {}
+    prices = {"x": 10, "y": 10, "z": 500, "n": None}
+    plans = plans_run_by(spark, lambda: funded.update(selected(spark, wells, prices, {2023: 100})))
+    assert funded == {"x": 2023, "y": 2023}
+    assert plans and not any("LeftSemi" in plan or "BroadcastHashJoin Inner" in plan for plan in plans)
