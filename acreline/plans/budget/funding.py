@@ -111,13 +111,12 @@ def well_outcomes(plan: Funding) -> DataFrame:
     A well that is not cleared either does not fit the money that is left, or is undecided because the search for
     a way to pay for it was broken off.
     """
-    needs = _in_cents(plan.needs)
-    purses = _purses(plan.limits, needs.select("parcel_number", "cents").distinct().join(plan.funded, "parcel_number"))
-    wells = needs.groupBy("well_uid", "due_year").agg(F.count("*").alias("orders"))
-    prices = F.collect_list(F.struct("cents")).alias("open")
-    unmet = _unmet(needs, plan.funded).groupBy("well_uid", "due_year").agg(prices, F.count("*").alias("open_orders"))
-    verdicts = unmet.withColumn("outcome", _outcome(F.col("open.cents"), purses)).drop("open")
-    return wells.join(verdicts, ["well_uid", "due_year"], "left").fillna({"open_orders": 0, "outcome": CLEARED})
+    decided = skew_join(_in_cents(plan.needs), plan.funded, "parcel_number", "left")
+    purses = _purses(plan.limits, plan.orders.select("parcel_number", _cents()).join(plan.funded, "parcel_number"))
+    still_open = F.collect_list(F.when(_is_open(), F.struct("cents"))).alias("open")
+    wells = decided.groupBy("well_uid", "due_year").agg(F.count("*").alias("orders"), still_open)
+    outcome = F.when(F.size("open") == 0, CLEARED).otherwise(_outcome(F.col("open.cents"), purses))
+    return wells.withColumns({"open_orders": F.size("open").cast("long"), "outcome": outcome}).drop("open")
 
 
 def yearly_limits(
@@ -142,15 +141,21 @@ def _outlay() -> Column:
     return F.greatest("price", F.lit(0))
 
 
+def _is_open() -> Column:
+    """Whether a need's order is not funded, or not in time."""
+    return F.expr("funding_year IS NULL OR funding_year > due_year")
+
+
 def _unmet(needs: DataFrame, funded: DataFrame) -> DataFrame:
-    """The needs whose order is not funded, or not in time."""
-    decided = skew_join(needs, funded, "parcel_number", "left")
-    return decided.filter("funding_year IS NULL OR funding_year > due_year").drop("funding_year")
+    return skew_join(needs, funded, "parcel_number", "left").filter(_is_open()).drop("funding_year")
+
+
+def _cents() -> Column:
+    return F.when(F.isnotnull("price"), (_outlay() * 100).cast("long")).alias("cents")
 
 
 def _in_cents(needs: DataFrame) -> DataFrame:
-    cents = F.when(F.isnotnull("price"), (_outlay() * 100).cast("long")).alias("cents")
-    return needs.select("well_uid", "due_year", "parcel_number", cents)
+    return needs.select("well_uid", "due_year", "parcel_number", _cents())
 
 
 def _purses(limits: Mapping[int, Decimal], funded: DataFrame) -> Purses:

@@ -15,7 +15,7 @@ from acreline.plans.budget.queries import funded_order_selection, well_funding_o
 from acreline.settings import DEFAULTS
 from acreline.settings.budget import FundingRules
 from tests.support.compare import by_key, defined_rows, run_sql
-from tests.support.session import plans_run_by
+from tests.support.session import physical_plan, plans_run_by
 from tests.support.tables import arrow_table
 
 
@@ -196,3 +196,8 @@ def test_needs_are_neither_joined_back_to_their_verdicts_nor_broadcast(spark):
     plans = plans_run_by(spark, lambda: funded.update(selected(spark, wells, prices, {2023: 100})))
     assert funded == {"x": 2023, "y": 2023}
     assert plans and not any("LeftSemi" in plan or "BroadcastHashJoin Inner" in plan for plan in plans)
+
+
+def test_outcomes_take_one_shuffle_by_well(spark, tiny_dir):
+    plan = physical_plan(well_funding_outcomes(spark, tiny_dir))
+    assert plan.count("Exchange hashpartitioning(well_uid") == 1
