@@ -10,7 +10,7 @@ from acreline.catalog import QUERIES
 from acreline.operators import lists
 from acreline.operators.lists import crowded_groups, with_lists
 from tests.support.compare import assert_same_rows, by_key, defined_rows
-from tests.support.session import configured, physical_plan
+from tests.support.session import configured, physical_plan, plans_run_by
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -28,6 +28,13 @@ def test_a_parcel_with_a_million_wells_is_listed_range_by_range(spark):
     assert crowded.count() == 1 and "rangepartitioning" in physical_plan(digests)
 
 
+def test_no_keys_are_shuffled_to_find_that_no_group_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr(lists, "CROWDED_ROWS", 200)
+    rows, found = spark.range(2000).selectExpr("string(id % 1000) AS parcel"), []
+    plans = plans_run_by(spark, lambda: found.append(crowded_groups(rows, ["parcel"])))
+    assert found == [None] and plans and not any("struct(parcel" in plan for plan in plans)
+
+
 def test_null_keys_null_values_and_empty_texts(spark, monkeypatch):
     monkeypatch.setattr(lists, "CROWDED_ROWS", 50)
     dice = random.Random(4)

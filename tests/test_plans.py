@@ -57,6 +57,15 @@ def test_the_budget_shuffles_each_parcel_fact_once(plan_of):
     assert len(shuffles) == len(facts)
 
 
+@pytest.mark.parametrize("name", ["title_budget", "til_review"])
+def test_contacts_are_shuffled_rather_than_part_lists(plan_of, name):
+    assert re.search(r"parcel_number#\d+, 8\), REPARTITION_BY_COL", plan_of(name))
+
+
+def test_pieces_meet_their_acreage_in_one_shuffle_each(plan_of):
+    assert len(re.findall(r"Exchange hashpartitioning\(.*gis_link", plan_of("budget_parcels"))) == 2
+
+
 def test_the_rights_scan_is_pruned_and_filtered(plan_of):
     (scan,) = [line for line in plan_of("rights_per_parcel").splitlines() if "ownership_rights.parquet" in line]
     assert "EqualTo(unit_formation,1)" in scan
